@@ -26,7 +26,9 @@ def is_integer_text(text: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """Read a literal as a double that is safe to truncate to 64 bits. Anything else gives null."""
     number = as_column(text).try_cast("double")
-    return F.when(is_number_text(text) & (number >= -_INTEGER_LIMIT) & (number < _INTEGER_LIMIT), number)
+    # Nearly all values are too short to be out of range, which saves parsing them for the comparison.
+    in_range = (F.octet_length(text) <= len("9e9")) | ((number >= -_INTEGER_LIMIT) & (number < _INTEGER_LIMIT))
+    return F.when(is_number_text(text) & in_range, number)
 
 
 def parse_integer(text: ColumnOrName) -> Column:

@@ -13,13 +13,17 @@ from seatkeeper.operators.keys import Keyed, require_unique
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import Measured, stored
 from seatkeeper.operators.sequence import in_sequence
+from seatkeeper.plans.admission import both_plans
+from seatkeeper.plans.lookups import guarded_lookups
 from seatkeeper.plans.offer import OFFER_KEY, OFFER_ORDER, OfferPlan
 from seatkeeper.plans.roster import ATTRIBUTES, ROSTER_COLUMNS, SEAT, RosterPlan, typed_records
 from seatkeeper.reports.distributions import administration_counts, region_counts
 from seatkeeper.reports.funnels import AUDIT_STEPS, audit_lines, funnel_lines, intake_counts
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
+from seatkeeper.sources.schemas import JOB_INPUTS, OFFER_INPUTS, ROSTER_INPUTS, STUDENT_INPUTS
 from seatkeeper.sources.sinks import output_folder, read_delimited, write_delimited, write_table
-from seatkeeper.sources.tables import Source, read_table
+from seatkeeper.sources.tables import Source, open_inputs, read_table
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +77,8 @@ def course_offer(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
     """Build and deliver next year's course offer, with seats per school and course."""
-    offer, _ = deliver_offer(OfferPlan(spark, source, rules), output_folder(spark, output))
+    plan = OfferPlan(spark, open_inputs(spark, source, OFFER_INPUTS), rules)
+    offer, _ = deliver_offer(plan, output_folder(spark, output))
     return offer
 
 
@@ -81,7 +86,8 @@ def preenrollment_roster(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
     """Build and deliver the roster of students with a guaranteed seat, against the supplied offer."""
-    roster, _ = deliver_roster(RosterPlan(spark, source, rules), output_folder(spark, output))
+    plan = RosterPlan(spark, open_inputs(spark, source, ROSTER_INPUTS), rules)
+    roster, _ = deliver_roster(plan, output_folder(spark, output))
     return roster
 
 
@@ -89,7 +95,8 @@ def roster_with_attributes(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
     """Deliver the roster, and return it with the region and administration of each winning record."""
-    roster, _ = deliver_roster(RosterPlan(spark, source, rules), output_folder(spark, output), *ATTRIBUTES)
+    plan = RosterPlan(spark, open_inputs(spark, source, ROSTER_INPUTS), rules)
+    roster, _ = deliver_roster(plan, output_folder(spark, output), *ATTRIBUTES)
     return roster
 
 
@@ -98,9 +105,11 @@ def chained_offer_roster(
 ) -> DataFrame:
     """Deliver the offer, then the roster that rests on it, for runs without a supplied offer."""
     folder = output_folder(spark, output)
-    offer_plan, roster_plan = OfferPlan(spark, source, rules), RosterPlan(spark, source, rules)
-    offer, _ = deliver_offer(offer_plan, folder)
-    roster, _ = deliver_roster(roster_plan.against(offer), folder)
+    inputs = open_inputs(spark, source, [*OFFER_INPUTS, *STUDENT_INPUTS])
+    # The roster's key check comes first, so that bad level codes cannot leave a new offer beside an old roster.
+    guarded_lookups(spark, inputs, "level_codes")
+    offer, _ = deliver_offer(OfferPlan(spark, inputs, rules), folder)
+    roster, _ = deliver_roster(RosterPlan(spark, inputs, rules, offer), folder)
     return roster
 
 
@@ -112,8 +121,8 @@ def batch_job(spark: SparkSession, source: Source, output: str | None = None, ru
     """
     folder = output_folder(spark, output)
     try:
-        _, offer_counts = deliver_offer(OfferPlan(spark, source, rules), folder)
-        _, roster_counts = deliver_roster(RosterPlan(spark, source, rules), folder)
+        _, offer_counts = deliver_offer(OfferPlan(spark, open_inputs(spark, source, OFFER_INPUTS), rules), folder)
+        _, roster_counts = deliver_roster(RosterPlan(spark, open_inputs(spark, source, ROSTER_INPUTS), rules), folder)
     except Exception as error:
         log.error("The batch job for %s stopped: %s", folder, error)
         raise
@@ -125,9 +134,10 @@ def continuity_report_job(
 ) -> DataFrame:
     """Deliver both files, and store the funnel and the distributions of the same run in `report.parquet`."""
     folder = output_folder(spark, output)
-    offer_plan, roster_plan = OfferPlan(spark, source, rules), RosterPlan(spark, source, rules)
-    offer, _ = deliver_offer(offer_plan, folder)
-    roster, counts = deliver_roster(roster_plan, folder, *ATTRIBUTES)
+    offer_plan, roster_plan = both_plans(spark, open_inputs(spark, source, JOB_INPUTS), rules)
+    (offer, _), (roster, counts) = side_by_side(
+        spark, lambda: deliver_offer(offer_plan, folder), lambda: deliver_roster(roster_plan, folder, *ATTRIBUTES)
+    )
 
     known = (F.lit(counts[name]).cast("bigint").alias(name) for name in ("n_candidates", "n_students"))
     totals = typed_records(roster_plan.enrollments, rules).select(*intake_counts(), *known)
@@ -147,8 +157,8 @@ def school_roster_lists(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
     """Deliver each school its numbered list of pre-enrolled students, in `school_lists.csv`."""
-    roster = RosterPlan(spark, source, rules).winners("rbd")
-    list_order = F.struct("cod_nivel_2019", F.col("sal_run").isNull().alias("unidentified"), "sal_run")
+    roster = RosterPlan(spark, source, rules).winners("rbd").withColumn("unidentified", F.col("sal_run").isNull())
+    list_order = ["cod_nivel_2019", "unidentified", "sal_run"]
     (names,) = Lookup.checked(Keyed("schools", read_table(spark, source, "schools"), ["rbd"]))
     named = names.renamed(rbd="rbd_2019").attach(in_sequence(roster, ["rbd_2019"], list_order), spread_by="position")
     lists = stored(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.delimited import clean_name, join_fields, null_if_token
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.deliveries import explode_records, loaded_records, rejected_files, with_format
 from seatkeeper.sources.sinks import output_folder, publish, write_table
 from seatkeeper.sources.tables import Source, read_table
@@ -11,8 +12,12 @@ from seatkeeper.sources.tables import Source, read_table
 
 def load_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     """Store the records of the files that load, quarantine the other files, and return the records."""
-    write_table(rejected_files(deliveries), f"{folder}/quarantined_files.parquet")
-    return write_table(loaded_records(deliveries), f"{folder}/delivered_records.parquet")
+    records, _ = side_by_side(
+        deliveries.sparkSession,
+        lambda: write_table(loaded_records(deliveries), f"{folder}/delivered_records.parquet"),
+        lambda: write_table(rejected_files(deliveries), f"{folder}/quarantined_files.parquet"),
+    )
+    return records
 
 
 def csv_enrollment_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -14,9 +14,8 @@ from seatkeeper.sources.stored_tables import KeyedTable
 from seatkeeper.sources.tables import Source
 
 
-def stored_offer(plan: OfferPlan, folder: str) -> KeyedTable:
-    """The offer kept in `folder`, with the declaration and line that each course rests on."""
-    catalog = plan.catalog.rows
+def stored_offer(catalog: DataFrame, folder: str) -> KeyedTable:
+    """The offer kept in `folder`, with the line that each course rests on. Course codes have the catalog's type."""
     fields = [
         catalog.schema[name] if name in catalog.columns else StructField(name, LongType())
         for name in (*OFFER_COLUMNS, "id_log_cupo", "src_order")
@@ -43,7 +42,7 @@ def update_offer(
     `source` gives the log and the lookups. Invalid lines delete nothing.
     """
     plan = OfferPlan(spark, source, rules)
-    offer = stored_offer(plan, output_folder(spark, output))
+    offer = stored_offer(plan.lookups.catalog.rows, output_folder(spark, output))
     for lines in batches:
         merge_lines(offer, plan.valid(lines))
     return offer.read()

@@ -13,6 +13,8 @@ from seatkeeper.operators.scratch import stored
 from seatkeeper.plans.offer import OfferPlan
 from seatkeeper.plans.roster import ROSTER_COLUMNS, SEAT, RosterPlan, seat_preference
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
+from seatkeeper.sources.schemas import RECORD_COLUMNS
 from seatkeeper.sources.sinks import output_folder
 from seatkeeper.sources.stored_tables import KeyedTable
 from seatkeeper.sources.tables import Source, read_table
@@ -49,14 +51,24 @@ def roster_refresh_on_offer_change(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
     """Move the stored roster from the supplied offer to the computed one, and list the students affected."""
-    plan = RosterPlan(spark, source, rules)
-    offer = stored(OfferPlan(spark, source, rules).valid().select("rbd", "cod_nivel").distinct()).rows
-    roster = stored_roster(plan, output_folder(spark, output))
-    changes = stored(seat_changes(roster.read(), plan.against(offer).winners()).where(~_is("same"))).rows
+    roster, new_plan = side_by_side(
+        spark,
+        lambda: stored_roster(RosterPlan(spark, source, rules), output_folder(spark, output)),
+        lambda: RosterPlan(spark, source, rules, offer=OfferPlan(spark, source, rules).valid()),
+    )
+    changes = stored(seat_changes(roster.read(), new_plan.winners()).where(~_is("same"))).rows
     roster.upsert(changes, delete_where=_is("delete"))
     return changes
 
 
+def _corrected_students(enrollments: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
+    """All records, after the corrections, of the students whom the files name."""
+    corrections = load_corrections(deliveries, folder)
+    named = Lookup(corrections.rows.select("sal_run").distinct(), ["sal_run"], corrections.n_bytes)
+    records = with_corrections(uncorrected(named.attach(enrollments, "semi")), corrections)
+    return stored(records.select("src_order", *RECORD_COLUMNS)).rows
+
+
 def roster_upsert_corrections(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
@@ -66,18 +78,18 @@ def roster_upsert_corrections(
     """
     folder = output_folder(spark, output)
     plan = RosterPlan(spark, source, rules)
-    roster = stored_roster(plan, folder)
-    corrections = load_corrections(read_table(spark, source, "deliveries"), folder)
-    named = Lookup(corrections.rows.select("sal_run").distinct(), ["sal_run"], corrections.n_bytes)
-
-    records = with_corrections(uncorrected(named.attach(plan.enrollments, "semi")), corrections)
+    roster, records = side_by_side(
+        spark,
+        lambda: stored_roster(plan, folder),
+        lambda: _corrected_students(plan.enrollments, read_table(spark, source, "deliveries"), folder),
+    )
     # Inserted records have no place in the file, so they lose its ties, and among them the lower school wins.
     preference = F.struct(seat_preference().alias("seat"), lowest_wins("rbd"))
     winners = keep_best(plan.candidates(records), ["sal_run"], preference, SEAT)
 
-    old = roster.read()
-    changes = stored(seat_changes(old.join(named.rows, "sal_run", "semi"), winners)).rows
-    others = old.join(named.rows, "sal_run", "anti").select("sal_run", F.lit("same"), *SEAT, *SEAT)
+    old, named = roster.read(), records.select("sal_run").distinct()
+    changes = stored(seat_changes(old.join(named, "sal_run", "semi"), winners)).rows
+    others = old.join(changes, "sal_run", "anti").select("sal_run", F.lit("same"), *SEAT, *SEAT)
     comparison = changes.union(others)
     require_unique(Keyed("the corrected roster", comparison.where(~_is("delete")).select("sal_run"), ["sal_run"]))
     roster.upsert(changes.where(~_is("same")), delete_where=_is("delete"))

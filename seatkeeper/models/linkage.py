@@ -123,7 +123,7 @@ def _moves_between(stays: Measured, rules: Rules) -> DataFrame:
     events = events.where(F.col("arrives") | (F.col("handover") == withdrawn.isNotNull())).drop("stay")
 
     pool = ["handover", "area", "cod_gra", "birth_year"]
-    order = F.struct("day", "arrives", "stay_id")
+    order = ["day", "arrives", "stay_id"]
     timeline = in_sequence(events, [*pool, "born"], order, previous=["arrives", "stay_id", "withdrawn"])
     in_time = ~F.col("handover") | (F.datediff(joined, "previous.withdrawn") <= HANDOVER_DAYS_LATE)
     pairs = timeline.where(F.col("arrives") & ~F.col("previous.arrives") & in_time)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from seatkeeper.models.split import held_out
 from seatkeeper.operators.combine import unfold, union_all
 from seatkeeper.operators.scratch import checkpointed
-from seatkeeper.plans.offer import OfferPlan
-from seatkeeper.plans.roster import RosterPlan
+from seatkeeper.plans.admission import both_plans
 from seatkeeper.reports.capacity import SCHOOL_LEVEL, balance, seat_holders
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source
@@ -25,7 +24,7 @@ SIZES = ("guaranteed", "n_present", "n_rising")
 
 def declared_seats_model(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Predict the seats of each school level that has seats and students, and flag those far from it."""
-    plan = RosterPlan(spark, source, rules)
+    offer_plan, plan = both_plans(spark, source, rules)
     classes = plan.levelled().where("regular").groupBy("rbd", "cod_nivel", "cod_nivel_2019").count()
     both_years = unfold(
         [
@@ -34,7 +33,7 @@ def declared_seats_model(spark: SparkSession, source: Source, rules: Rules = RUL
         ]
     )
     demand = union_all([seat_holders(plan), classes.select("rbd", both_years)])
-    levels = balance(OfferPlan(spark, source, rules).offer(), demand).where(F.least("seats", "guaranteed") > 0)
+    levels = balance(offer_plan.offer(), demand).where(F.least("seats", "guaranteed") > 0)
     levels = checkpointed(levels.withColumn("held_out", held_out("rbd")), n_training=F.count_if(~F.col("held_out")))
 
     if levels.totals["n_training"]:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from seatkeeper.operators.combine import join_matching_nulls
 from seatkeeper.operators.keys import Keyed, require_unique
 from seatkeeper.operators.scratch import checkpointed
-from seatkeeper.session import broadcast_limit, shuffle_partitions
+from seatkeeper.session import broadcast_limit, hot_key_rows, shuffle_partitions
 
-ROWS_PER_LANE = 20_000
 # The busiest keys get lanes; any other key holds less than one row in this many and needs none.
 MAX_HOT_KEYS = 10_000
 # A stream cannot be counted beforehand, so all its keys get the same number of lanes.
@@ -77,7 +76,8 @@ class Lookup:
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The busiest keys with their number of lanes, checkpointed so that both sides see the same."""
-        counts = facts.groupBy(*self.keys).agg(F.count("*").alias("_n")).where(F.col("_n") > ROWS_PER_LANE)
-        lanes = F.least(F.ceil(F.col("_n") / ROWS_PER_LANE), F.lit(4 * shuffle_partitions(facts.sparkSession)))
+        rows_per_lane = hot_key_rows(facts.sparkSession)
+        counts = facts.groupBy(*self.keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_lane)
+        lanes = F.least(F.ceil(F.col("_n") / rows_per_lane), F.lit(4 * shuffle_partitions(facts.sparkSession)))
         busiest = counts.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS)
         return checkpointed(busiest.select(*self.keys, lanes.alias("_lanes"))).rows

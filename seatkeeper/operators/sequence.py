@@ -6,110 +6,111 @@ a summary with one row per slice carries the count and the last row over to the
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import lottery
-from seatkeeper.operators.combine import join_matching_nulls
+from seatkeeper.operators.combine import join_matching_nulls, union_all
 from seatkeeper.operators.scratch import Measured, checkpointed, stored
-from seatkeeper.session import shuffle_partitions
+from seatkeeper.session import hot_key_rows, shuffle_partitions
 
-MIN_SLICE_ROWS = 50_000
 # Bounds the cut points and the slice summary, which are broadcast, whatever the size of the table.
 MAX_SLICES = 16_384
 PROBES_PER_SLICE = 32
 
 
+class _Scan(NamedTuple):
+    """What to accumulate along a group: `step` positions per row, and the value `handed_on` to the next row."""
+
+    order: Sequence[str]
+    descending: bool
+    step: Column
+    handed_on: Column | None
+
+    def over(self, keys: Sequence[str]) -> dict[str, Column]:
+        ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if self.descending else F.asc, self.order))
+        start = Window.unboundedPreceding
+        columns = {
+            "position": F.sum(self.step).over(ordered.rowsBetween(start, Window.currentRow)),
+            "group_size": F.sum(self.step).over(ordered.rowsBetween(start, Window.unboundedFollowing)),
+        }
+        if self.handed_on is not None:
+            columns["previous"] = F.lag(self.handed_on).over(ordered)
+        return columns
+
+
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Column,
+    order: Sequence[str],
     *,
     descending: bool = False,
     previous: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Add `position` (from 1) and `group_size` to every row. `order` must be unique within a group.
+    """Add `position` (from 1) and `group_size` to every row.
 
+    The `order` columns, in which null is the lowest value, must tell the rows of a group apart.
     `previous` names columns to fetch from the row before, into a struct `previous` that is null on a
     group's first row. With `weight` a row takes that many positions, and `position` is the last.
     """
-    table = stored(rows.withColumn("_order", order))
-    step = F.lit(1).cast("bigint") if weight is None else F.col(weight)
-    handed_on = F.struct(*previous) if previous else None
+    table = stored(rows)
+    step = F.lit(1) if weight is None else F.col(weight)
+    scan = _Scan(order, descending, step, F.struct(*previous) if previous else None)
     grouped = table.rows if keys else table.rows.withColumn("_all", F.lit(0))
     keys = list(keys) or ["_all"]
 
-    cuts = _cut_points(grouped, keys, table.n_rows)
+    cuts = _cut_points(grouped, keys, order, table.n_rows)
     if cuts is None:
-        numbered = grouped.withColumns(_running(keys, "_order", descending, step, handed_on))
+        numbered = grouped.withColumns(scan.over(keys))
     else:
-        numbered = _number_slices(_sliced(grouped, keys, cuts), keys, descending, step, handed_on)
+        whole = join_matching_nulls(grouped, F.broadcast(cuts.rows), keys, "anti").withColumns(scan.over(keys))
+        numbered = union_all([whole, _scanned_in_slices(_sliced(grouped, keys, order, cuts), keys, scan)])
     return numbered.select(*rows.columns, "position", "group_size", *(["previous"] if previous else []))
 
 
-def _running(
-    keys: Sequence[str], order: str, descending: bool, step: Column, handed_on: Column | None
-) -> dict[str, Column]:
-    ordered = Window.partitionBy(*keys).orderBy(F.desc(order) if descending else F.asc(order))
-    columns = {
-        "position": F.sum(step).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "group_size": F.sum(step).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
-    if handed_on is not None:
-        columns["previous"] = F.lag(handed_on).over(ordered)
-    return columns
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], n_rows: int) -> Measured | None:
-    """For each oversized group, the sorted values of `_order` to cut it at; None if there is no such group.
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> Measured | None:
+    """For each oversized group, the sorted values of `order` to cut it at; None if there is no such group.
 
     The cuts come from evenly drawn probes. They decide how work is shared, never what the result is.
     """
     n_slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    slice_rows = max(MIN_SLICE_ROWS, n_rows // n_slices)
+    slice_rows = max(hot_key_rows(rows.sparkSession), n_rows // n_slices)
     if n_rows <= slice_rows:
         return None
-    probes = rows.where(lottery("cut points", *keys, "_order") < PROBES_PER_SLICE / slice_rows)
-    spaced = F.filter(F.sort_array(F.collect_set("_order")), lambda _, index: (index + 1) % PROBES_PER_SLICE == 0)
+    probes = rows.where(lottery("cut points", *keys, *order) < PROBES_PER_SLICE / slice_rows)
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % PROBES_PER_SLICE == 0)
     oversized = probes.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
     cuts = checkpointed(oversized, longest=F.max(F.size("_cuts")))
     return cuts if cuts.n_rows else None
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], cuts: Measured) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row, by binary search; null in uncut groups."""
-    rows = join_matching_nulls(rows, F.broadcast(cuts.rows), keys, "left")
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Measured) -> DataFrame:
+    """The rows of the oversized groups with their `_slice`: the number of cuts up to the row, by binary search."""
+    rows = join_matching_nulls(rows, F.broadcast(cuts.rows), keys)
+    rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
     for power in reversed(range(cuts.totals["longest"].bit_length())):
-        further = F.col("_slice") + 2**power
-        passed = F.try_element_at("_cuts", further) <= F.col("_order")
-        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+        passed = F.get("_cuts", F.col("_slice") + (2**power - 1)) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**power).otherwise(0))
+    return rows.drop("_cuts", "_place")
 
 
-def _number_slices(
-    rows: DataFrame, keys: Sequence[str], descending: bool, step: Column, handed_on: Column | None
-) -> DataFrame:
+def _scanned_in_slices(rows: DataFrame, keys: Sequence[str], scan: _Scan) -> DataFrame:
     slice_keys = [*keys, "_slice"]
-    last_of = F.min_by if descending else F.max_by
-    last = F.lit(None) if handed_on is None else last_of(handed_on, "_order")
-    slices = rows.where(F.col("_slice").isNotNull()).groupBy(*slice_keys)
-    summary = slices.agg(F.sum(step).alias("_size"), last.alias("_last"))
-    across = _running(keys, "_slice", descending, F.col("_size"), F.col("_last"))
-    carried = summary.select(
-        *slice_keys,
-        (across["position"] - F.col("_size")).alias("_before"),
-        across["group_size"].alias("_total"),
-        across["previous"].alias("_entering"),
-    )
-
-    within = rows.withColumns(_running(slice_keys, "_order", descending, step, handed_on))
-    corrected = {
-        "position": F.col("position") + F.coalesce("_before", F.lit(0)),
-        "group_size": F.coalesce("_total", "group_size"),
-    }
-    if handed_on is not None:
-        corrected["previous"] = F.coalesce("previous", "_entering")
-    return join_matching_nulls(within, F.broadcast(carried), slice_keys, "left").withColumns(corrected)
+    totals = [F.sum(scan.step).alias("_size")]
+    before_slice = F.col("_position") - F.col("_size")
+    corrected = {"position": before_slice + F.col("position"), "group_size": F.col("_group_size")}
+    across = _Scan(["_slice"], scan.descending, F.col("_size"), None)
+    if scan.handed_on is not None:
+        last_of = F.min_by if scan.descending else F.max_by
+        totals.append(last_of(scan.handed_on, F.struct(*scan.order)).alias("_last"))
+        corrected["previous"] = F.coalesce("previous", "_previous")
+        across = across._replace(handed_on=F.col("_last"))
+
+    summary = rows.groupBy(*slice_keys).agg(*totals)
+    carried = summary.withColumns({f"_{name}": column for name, column in across.over(keys).items()})
+    within = rows.withColumns(scan.over(slice_keys))
+    return join_matching_nulls(within, F.broadcast(carried), slice_keys).withColumns(corrected)

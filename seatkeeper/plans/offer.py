@@ -6,6 +6,7 @@ So a newer declaration that omits the course, or gives it no seats, does not can
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from seatkeeper.operators.lookup import Lookup
 from seatkeeper.plans.declarations import published_ids
 from seatkeeper.plans.lookups import guarded_lookups
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.tables import Source, read_table
 
 OFFER_KEY = ("rbd", "cod_nivel", "cod_curso")
@@ -75,38 +77,43 @@ def winning_lines(valid_lines: DataFrame) -> DataFrame:
     return best.select(*OFFER_KEY, total, "id_log_cupo", "src_order")
 
 
+class CourseLookups(NamedTuple):
+    """The tables that say whether a line describes a real course at a participating school."""
+
+    annexes: Lookup
+    catalog: Lookup
+    schools: Lookup
+
+    @classmethod
+    def checked(cls, spark: SparkSession, source: Source) -> "CourseLookups":
+        return cls(*guarded_lookups(spark, source, "annexes", "course_catalog", "schools"))
+
+    def publishable(self, lines: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
+        """The `lines`, which may be a stream, that are valid once their declaration is published."""
+        keyed = with_campus(typed_lines(lines, rules).where(has_seats()), self.annexes, rules)
+        return self.schools.attach(self.catalog.attach(keyed, "inner"), "semi", counted_on=lines)
+
+
 class OfferPlan:
-    """The offer rules over one set of inputs. Creating it checks the keys of the lookups."""
+    """The offer rules over one set of inputs. Creating it checks the keys of the lookups and measures them."""
 
     def __init__(self, spark: SparkSession, source: Source, rules: Rules = RULES_2019):
         self._spark = spark
         self._source = source
         self.rules = rules
-        self.annexes, self.catalog, self.schools = guarded_lookups(
-            spark, source, "annexes", "course_catalog", "schools"
+        self.log = read_table(spark, source, "declaration_log")
+        self.lookups, self.published = side_by_side(
+            spark, lambda: CourseLookups.checked(spark, source), lambda: published_ids(self.log, rules)
         )
 
     @cached_property
     def lines(self) -> DataFrame:
         return read_table(self._spark, self._source, "course_lines")
 
-    @cached_property
-    def log(self) -> DataFrame:
-        return read_table(self._spark, self._source, "declaration_log")
-
-    @cached_property
-    def published(self) -> Lookup:
-        return published_ids(self.log, self.rules)
-
-    def publishable(self, lines: DataFrame) -> DataFrame:
-        """The `lines`, which may be a stream, that are valid once their declaration is published."""
-        keyed = with_campus(typed_lines(lines, self.rules).where(has_seats()), self.annexes, self.rules)
-        return self.schools.attach(self.catalog.attach(keyed, "inner"), "semi", counted_on=lines)
-
     def valid(self, lines: DataFrame | None = None) -> DataFrame:
         """The valid ones among `lines`, by default among all course lines."""
         lines = self.lines if lines is None else lines
-        return self.published.attach(self.publishable(lines), "semi", counted_on=lines)
+        return self.published.attach(self.lookups.publishable(lines, self.rules), "semi", counted_on=lines)
 
     def offer(self) -> DataFrame:
         """One row per school and course, with its seats."""
@@ -117,9 +124,10 @@ class OfferPlan:
 
         All valid lines stop at 'superseded' here; `winning_lines` tells which of them are offered.
         """
-        lines = self.catalog.attach(with_campus(typed_lines(self.lines, self.rules), self.annexes, self.rules))
+        annexes, catalog, schools = self.lookups
+        lines = catalog.attach(with_campus(typed_lines(self.lines, self.rules), annexes, self.rules))
         lines = self.published.flag(lines, "published", counted_on=self.lines)
-        lines = self.schools.flag(lines, "listed", counted_on=self.lines)
+        lines = schools.flag(lines, "listed", counted_on=self.lines)
         failures = {
             LINE_STAGES["unpublished"]: ~F.col("published"),
             LINE_STAGES["no_seats"]: ~has_seats(),

@@ -6,7 +6,6 @@ the next level. A student's *winner* is chosen among the candidates only, so a s
 record has no continuity keeps the seat of an older one. All records without an id count as one student.
 """
 
-from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from seatkeeper.operators.lookup import Lookup
 from seatkeeper.plans.lookups import guarded_lookups
 from seatkeeper.plans.routes import ROUTE_KEY, all_routes, best_routes
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.schemas import DATE_COLUMNS
 from seatkeeper.sources.tables import Source, read_table
 
@@ -90,38 +90,28 @@ def record_outcome() -> Column:
 
 
 class RosterPlan:
-    """The roster rules over one set of inputs. Creating it checks the key of the level codes.
+    """The roster rules over one set of inputs. Creating it checks the level codes and works out the routes.
 
-    Methods apply to the source's enrollments, or to other `records`, which may be a stream.
+    `offer` takes the place of the supplied offer. Methods apply to the source's enrollments, or to other
+    `records`, which may be a stream.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, rules: Rules = RULES_2019):
+    def __init__(self, spark: SparkSession, source: Source, rules: Rules = RULES_2019, offer: DataFrame | None = None):
         self._spark = spark
         self._source = source
         self.rules = rules
+        self.offer = read_table(spark, source, "supplied_offer") if offer is None else offer
         self.mergers = read_table(spark, source, "mergers")
-        (self.levels,) = guarded_lookups(spark, source, "level_codes")
+        (self.levels,), self.routes = side_by_side(
+            spark,
+            lambda: guarded_lookups(spark, source, "level_codes"),
+            lambda: Lookup.computed(best_routes(all_routes(self.mergers, self.offer)), ROUTE_KEY),
+        )
 
     @cached_property
     def enrollments(self) -> DataFrame:
         return read_table(self._spark, self._source, "enrollments")
 
-    @cached_property
-    def offer(self) -> DataFrame:
-        return read_table(self._spark, self._source, "supplied_offer")
-
-    @cached_property
-    def routes(self) -> Lookup:
-        """The winning destination of each school and next level."""
-        return Lookup.computed(best_routes(all_routes(self.mergers, self.offer)), ROUTE_KEY)
-
-    def against(self, offer: DataFrame) -> "RosterPlan":
-        """The same plan with `offer` in place of the supplied one."""
-        plan = copy(self)
-        plan.offer = offer
-        vars(plan).pop("routes", None)
-        return plan
-
     def levelled(self, records: DataFrame | None = None) -> DataFrame:
         return with_levels(self.enrollments if records is None else records, self.levels, self.rules)
 

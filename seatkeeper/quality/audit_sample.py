@@ -1,25 +1,45 @@
 """Choosing students whose seat is checked by hand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import lottery
+from seatkeeper.operators.lookup import Lookup
+from seatkeeper.operators.scratch import stored
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.roster import ROSTER_COLUMNS, RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source
 
+STRATUM = ("cod_region", "cod_nivel_2019")
+TICKET_BINS = 64
+
 
 def roster_audit_sample(
     spark: SparkSession, source: Source, rules: Rules = RULES_2019, one_in: int = 100, draw: str = "audit"
 ) -> DataFrame:
     """Draw a repeatable sample of the roster from every region and level, with weights that add up to its size.
 
-    A stratum of n students gives exactly the ceiling of n / `one_in`. Another `draw` gives another sample.
+    A stratum of n students gives exactly the ceiling of n / `one_in`: those with the lowest lottery
+    tickets. Another `draw` gives another sample.
     """
     roster = RosterPlan(spark, source, rules).winners("cod_region").dropna(subset="sal_run")
-    ticket = F.struct(lottery(draw, "sal_run").alias("ticket"), "sal_run")
-    shuffled = in_sequence(roster, ["cod_region", "cod_nivel_2019"], ticket)
-    n_drawn = F.ceil(F.col("group_size") / one_in)
-    weight = (F.col("group_size") / n_drawn).alias("weight")
-    return shuffled.where(F.col("position") <= n_drawn).select(*ROSTER_COLUMNS, "cod_region", weight)
+    students = stored(roster).rows.withColumn("ticket", lottery(draw, "sal_run"))
+    quotas = Lookup.computed(_quotas(students, one_in), STRATUM)
+    in_reach = quotas.attach(students, spread_by="sal_run").where(F.col("ticket") < F.col("ticket_limit"))
+    drawn = in_sequence(in_reach, STRATUM, ["ticket", "sal_run"]).where(F.col("position") <= F.col("quota"))
+    return drawn.select(*ROSTER_COLUMNS, "cod_region", (F.col("n_students") / F.col("quota")).alias("weight"))
+
+
+def _quotas(students: DataFrame, one_in: int) -> DataFrame:
+    """Per stratum its size, its `quota` and a `ticket_limit` that at least the quota stays below.
+
+    The limit is read off a histogram of the tickets, so that only the few students below it need sorting.
+    """
+    bin_end = ((F.floor(F.col("ticket") * TICKET_BINS) + 1) / TICKET_BINS).alias("bin_end")
+    stratum = Window.partitionBy(*STRATUM)
+    bins = students.groupBy(*STRATUM, bin_end).count().withColumn("n_students", F.sum("count").over(stratum))
+    enough = bins.withColumns(
+        {"quota": F.ceil(F.col("n_students") / one_in), "n_below": F.sum("count").over(stratum.orderBy("bin_end"))}
+    ).where(F.col("n_below") >= F.col("quota"))
+    return enough.groupBy(*STRATUM, "n_students", "quota").agg(F.min("bin_end").alias("ticket_limit"))

@@ -7,7 +7,7 @@ from seatkeeper.functions.columns import lowest_wins
 from seatkeeper.operators.best import keep_best, keep_top
 from seatkeeper.operators.combine import add_up, join_matching_nulls
 from seatkeeper.operators.scratch import checkpointed
-from seatkeeper.plans.offer import OfferPlan
+from seatkeeper.plans.admission import both_plans
 from seatkeeper.plans.roster import RECORD_STAGES, SEAT, RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source
@@ -47,20 +47,26 @@ def balance(offer: DataFrame, demand: DataFrame) -> DataFrame:
 
 def seat_balance(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Set the offered seats against the guaranteed ones per school and level, to find vacancies and overbooking."""
-    return balance(OfferPlan(spark, source, rules).offer(), seat_holders(RosterPlan(spark, source, rules)))
+    offer_plan, plan = both_plans(spark, source, rules)
+    return balance(offer_plan.offer(), seat_holders(plan))
 
 
-def vacancies_by_region_level(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
-    """Compare the free seats with the students who must find a new school, per region and level."""
-    plan = RosterPlan(spark, source, rules)
-    students = plan.closest_records("rbd", "cod_nivel", *SEAT).where(F.col("seated") | is_displaced(rules))
-    demand = students.select(
+def seat_seekers(plan: RosterPlan) -> DataFrame:
+    """Each student who is `guaranteed` a seat or counts in `n_displaced`, with their school and next level."""
+    students = plan.closest_records("rbd", "cod_nivel", *SEAT).where(F.col("seated") | is_displaced(plan.rules))
+    return students.select(
+        "sal_run",
         F.coalesce("rbd_2019", "rbd").alias("rbd"),
         F.col("cod_nivel_2019").alias("cod_nivel"),
         F.col("seated").cast("int").alias("guaranteed"),
         (~F.col("seated")).cast("int").alias("n_displaced"),
     )
-    schools = balance(OfferPlan(spark, source, rules).offer(), demand)
+
+
+def vacancies_by_region_level(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
+    """Compare the free seats with the students who must find a new school, per region and level."""
+    offer_plan, plan = both_plans(spark, source, rules)
+    schools = balance(offer_plan.offer(), seat_seekers(plan).drop("sal_run"))
     located = schools.join(school_regions(plan.enrollments), "rbd", "left")
     area = ["cod_region", "cod_nivel"]
     regions = add_up([located.select(*area, "vacancies", "overbooked", "n_displaced")], area)

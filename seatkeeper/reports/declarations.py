@@ -10,7 +10,7 @@ from seatkeeper.operators.combine import unfold
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.declarations import VERSION_KEY, latest_versions, publications, typed_log
-from seatkeeper.plans.offer import LINE_STAGES, OFFER_KEY, OfferPlan, line_preference
+from seatkeeper.plans.offer import LINE_STAGES, OFFER_KEY, CourseLookups, OfferPlan, line_preference, winning_lines
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source, read_table
 
@@ -31,12 +31,12 @@ def declaration_publication_periods(spark: SparkSession, source: Source, rules:
     """
     log = typed_log(read_table(spark, source, "declaration_log"), rules)
     versions = log.select("id_log_cupo", "updated_at", "src_order", "published").dropna()
-    history = in_sequence(versions, ["id_log_cupo"], F.struct("updated_at", "src_order"), previous=["published"])
+    history = in_sequence(versions, ["id_log_cupo"], ["updated_at", "src_order"], previous=["published"])
     opens = F.col("published")
     flips = history.where(opens != is_true("previous.published")).select(
         "id_log_cupo", "updated_at", opens, F.col("position").alias("version"), (F.col("group_size") + 1).alias("end")
     )
-    numbered = in_sequence(flips, ["id_log_cupo"], F.col("version"))
+    numbered = in_sequence(flips, ["id_log_cupo"], ["version"])
     return numbered.groupBy("id_log_cupo", F.ceil(F.col("position") / 2).alias("period_no")).agg(
         F.min("updated_at").alias("published_from"),
         F.max(F.when(~opens, F.col("updated_at"))).alias("published_until"),
@@ -68,7 +68,7 @@ def seat_revision_history(spark: SparkSession, source: Source, rules: Rules = RU
     """Trace how the seats of each offered course changed from one published declaration to the next."""
     lines = OfferPlan(spark, source, rules).valid().withColumn("total_cupos", F.col("seats").cast("bigint"))
     revisions = keep_best(lines, [*OFFER_KEY, "id_log_cupo"], F.col("src_order"), ["total_cupos"])
-    return in_sequence(revisions, OFFER_KEY, F.col("id_log_cupo"), previous=["total_cupos"]).select(
+    return in_sequence(revisions, OFFER_KEY, ["id_log_cupo"], previous=["total_cupos"]).select(
         *OFFER_KEY,
         "id_log_cupo",
         F.col("position").alias("revision"),
@@ -97,15 +97,24 @@ def stale_offer_courses(spark: SparkSession, source: Source, rules: Rules = RULE
     )
 
 
+def retracted_offer_courses(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
+    """Find the offered courses whose declaration was taken back: its last dated version is not published."""
+    plan = OfferPlan(spark, source, rules)
+    versions = typed_log(plan.log, rules).dropna(subset="updated_at")
+    last = keep_best(versions, ["id_log_cupo"], F.struct("updated_at", "src_order"), ["published", "updated_at"])
+    retracted = last.where(~F.col("published")).select("id_log_cupo", F.col("updated_at").alias("last_saved_at"))
+    courses = Lookup.computed(retracted, ["id_log_cupo"]).attach(winning_lines(plan.valid()), "inner")
+    return courses.drop("src_order")
+
+
 def offer_as_of_month_ends(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Rebuild the offer as it stood at each month end of the declaration season, and total it per level."""
-    plan = OfferPlan(spark, source, rules)
     days = [str(day) for day in month_ends(rules.school_year, DECLARATION_MONTHS.start, len(DECLARATION_MONTHS))]
-    dated = typed_log(publications(plan.log, rules), rules)
+    dated = typed_log(publications(read_table(spark, source, "declaration_log"), rules), rules)
     debuts = dated.groupBy("id_log_cupo").agg(F.min("updated_at").cast("date").alias("public_since"))
-    lines = Lookup.computed(debuts, ["id_log_cupo"]).attach(
-        plan.publishable(plan.lines), "inner", counted_on=plan.lines
-    )
+    declared = read_table(spark, source, "course_lines")
+    publishable = CourseLookups.checked(spark, source).publishable(declared, rules)
+    lines = Lookup.computed(debuts, ["id_log_cupo"]).attach(publishable, "inner", counted_on=declared)
     seats_by_day = (
         F.max_by(F.col("seats").cast("bigint"), F.when(F.col("public_since") <= day, line_preference())).alias(day)
         for day in days

@@ -9,7 +9,8 @@ from seatkeeper.functions.numbers import group_thousands
 from seatkeeper.operators.best import first_rows
 from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.sequence import in_sequence
-from seatkeeper.plans.offer import OFFER_COLUMNS, OFFER_ORDER, OfferPlan
+from seatkeeper.plans.admission import both_plans
+from seatkeeper.plans.offer import OFFER_COLUMNS, OFFER_ORDER
 from seatkeeper.plans.roster import RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source
@@ -23,8 +24,8 @@ def _students_by(roster: DataFrame, *groups: Column | str) -> DataFrame:
 
 def _largest_first(counts: DataFrame, code: str) -> DataFrame:
     """Add `position` by falling `n_students`, then rising code, however many codes there are."""
-    order = F.struct(lowest_wins("n_students").alias("fewer"), code)
-    return in_sequence(counts, [], order).drop("group_size").orderBy("position")
+    ranked = in_sequence(counts.withColumn("fewer", -F.col("n_students")), [], ["fewer", code])
+    return ranked.select(*counts.columns, "position").orderBy("position")
 
 
 def region_counts(roster: DataFrame) -> DataFrame:
@@ -76,8 +77,9 @@ def roster_head(spark: SparkSession, source: Source, rules: Rules = RULES_2019,
 
 def deliverable_heads(spark: SparkSession, source: Source, rules: Rules = RULES_2019, n: int = 5) -> DataFrame:
     """Show the first rows of both deliverables, to check them by eye."""
-    offer = first_rows(OfferPlan(spark, source, rules).offer(), [F.asc(name) for name in OFFER_ORDER], n)
-    roster = roster_head(spark, source, rules, n).withColumnsRenamed({"rbd_2019": "rbd", "cod_nivel_2019": "cod_nivel"})
+    offer_plan, roster_plan = both_plans(spark, source, rules)
+    offer = first_rows(offer_plan.offer(), [F.asc(name) for name in OFFER_ORDER], n)
+    roster = first_rows(roster_plan.winners().toDF("sal_run", "rbd", "cod_nivel"), [F.asc_nulls_last("sal_run")], n)
     heads = (rows.withColumn("deliverable", F.lit(name)) for name, rows in {"offer": offer, "roster": roster}.items())
     return union_all(heads).select("deliverable", "position", "sal_run", *OFFER_COLUMNS)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.operators.combine import unfold, union_all
+from seatkeeper.plans.admission import both_plans
 from seatkeeper.plans.offer import LINE_STAGES, OFFER_COLUMNS, OfferPlan, winning_lines
 from seatkeeper.plans.roster import ROSTER_COLUMNS, SEAT, RosterPlan, has_candidate
 from seatkeeper.rules import RULES_2019, Rules
@@ -70,8 +71,9 @@ def filter_funnel(spark: SparkSession, source: Source, rules: Rules = RULES_2019
 
 def audit_dimensions(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Give the row and column counts that the batch job logs, without writing its deliverables."""
-    courses = OfferPlan(spark, source, rules).offer().select(F.count("*").alias("n_courses"))
-    records = roster_totals(RosterPlan(spark, source, rules))
+    offer_plan, roster_plan = both_plans(spark, source, rules)
+    courses = offer_plan.offer().select(F.count("*").alias("n_courses"))
+    records = roster_totals(roster_plan)
     return union_all(
         totals.select(audit_lines({name: F.col(name) for name in totals.columns if name in AUDIT_STEPS}))
         for totals in (courses, records)

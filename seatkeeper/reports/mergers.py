@@ -10,7 +10,7 @@ from seatkeeper.operators.combine import add_up
 from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed
-from seatkeeper.plans.roster import SEAT, RosterPlan, has_candidate
+from seatkeeper.plans.roster import SEAT, RosterPlan
 from seatkeeper.plans.routes import ROUTE_KEY, offered_levels
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source, read_table
@@ -66,13 +66,12 @@ def merger_groups(spark: SparkSession, source: Source) -> DataFrame:
 def merger_chain_lost_seats(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Find the students who have no seat only because mergers are followed for one hop."""
     plan = RosterPlan(spark, source, rules)
-    records = plan.assessed().where(F.col("eligible") & F.col("sal_run").isNotNull()).drop("rbd_2019")
-    options = Lookup.computed(_distant_routes(plan), ROUTE_KEY).attach(records)
-    preference = F.struct(has_candidate(), "joined", lowest_wins("hops"), "rbd_2019", lowest_wins("src_order"))
-    columns = ["rbd", *SEAT, "hops"]
-    relevant = options.where(has_candidate() | F.col("hops").isNotNull())
-    students = keep_best(relevant, ["sal_run"], preference, [*columns, "n_candidates"])
-    return students.where(~has_candidate()).select("sal_run", *columns)
+    records = plan.levelled().where("eligible").dropna(subset="sal_run")
+    options = Lookup.computed(_distant_routes(plan), ROUTE_KEY).attach(records, "inner")
+    preference = F.struct("joined", lowest_wins("hops"), "rbd_2019", lowest_wins("src_order"))
+    best = Lookup.computed(keep_best(options, ["sal_run"], preference, ["rbd", *SEAT, "hops"]), ["sal_run"])
+    seated = plan.candidates(best.attach(plan.enrollments, "semi")).select("sal_run").distinct()
+    return best.rows.join(seated, "sal_run", "anti")
 
 
 def _distant_routes(plan: RosterPlan) -> DataFrame:

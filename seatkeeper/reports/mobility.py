@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from seatkeeper.functions.columns import is_true
 from seatkeeper.functions.dates import month_ends
 from seatkeeper.operators.combine import unfold
+from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.roster import typed_records
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source, read_table
 
 
-def _dated_records(enrollments: DataFrame) -> DataFrame:
-    """The records that can be placed on a student's timeline."""
-    records = typed_records(enrollments).dropna(subset=["sal_run", "joined"])
+def _records_of_movers(enrollments: DataFrame) -> DataFrame:
+    """The dated records of the few students seen at several schools, who alone can move or overlap."""
+    students = enrollments.dropna(subset="sal_run").groupBy("sal_run")
+    movers = students.agg((F.min("rbd") < F.max("rbd")).alias("moved")).where("moved").select("sal_run")
+    records = typed_records(Lookup.computed(movers, ["sal_run"]).attach(enrollments, "semi")).dropna(subset="joined")
     return records.select("sal_run", "src_order", "rbd", "joined", "withdrawn")
 
 
 def moves(enrollments: DataFrame) -> DataFrame:
     """One row per change of school between a student's consecutive records."""
-    timeline = in_sequence(
-        _dated_records(enrollments), ["sal_run"], F.struct("joined", "src_order"), previous=["rbd", "withdrawn"]
-    )
+    records = _records_of_movers(enrollments)
+    timeline = in_sequence(records, ["sal_run"], ["joined", "src_order"], previous=["rbd", "withdrawn"])
     return timeline.where(F.col("previous.rbd") != F.col("rbd")).select(
         "sal_run",
         F.col("previous.rbd").alias("from_rbd"),
@@ -54,7 +56,7 @@ def overlapping_enrollments(spark: SparkSession, source: Source, rules: Rules =
     rows, however many records share an id.
     """
     year_start, year_end = (F.lit(str(date(rules.school_year + n, 1, 1))).cast("date") for n in (0, 1))
-    spans = _dated_records(read_table(spark, source, "enrollments")).select(
+    spans = _records_of_movers(read_table(spark, source, "enrollments")).select(
         "sal_run", "rbd", F.greatest("joined", year_start).alias("start"), F.least("withdrawn", year_end).alias("stop")
     )
     is_stay = F.col("start") < F.col("stop")

@@ -8,23 +8,31 @@ from seatkeeper.operators.best import keep_top
 from seatkeeper.operators.combine import join_matching_nulls
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.sequence import in_sequence
-from seatkeeper.plans.roster import ROSTER_COLUMNS, SEAT, RosterPlan, has_candidate, record_outcome, seat_preference
+from seatkeeper.plans.roster import (
+    ROSTER_COLUMNS,
+    SEAT,
+    RosterPlan,
+    has_candidate,
+    read_levelled,
+    record_outcome,
+    seat_preference,
+)
 from seatkeeper.plans.routes import ROUTE_KEY, all_routes, level_runs
 from seatkeeper.rules import RULES_2019, Rules
-from seatkeeper.sources.tables import Source
+from seatkeeper.sources.tables import Source, read_table
 
 
-def _candidates_along(plan: RosterPlan, routes: DataFrame) -> DataFrame:
+def _candidates_along(records: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per eligible record and route. Repeated merger rows stay folded into `n_candidates`."""
-    candidates = Lookup.computed(routes, ROUTE_KEY).attach(plan.levelled().where("eligible"), "inner")
+    candidates = Lookup.computed(routes, ROUTE_KEY).attach(records.where("eligible"), "inner")
     return candidates.select("sal_run", "src_order", "rbd", "joined", *SEAT, "n_candidates")
 
 
 def continuity_candidates(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """List every seat that a student could keep, ranked in `choice`; choice 1 is the roster."""
-    plan = RosterPlan(spark, source, rules)
-    candidates = _candidates_along(plan, all_routes(plan.mergers, plan.offer))
-    ranked = in_sequence(candidates, ["sal_run"], seat_preference(), descending=True, weight="n_candidates")
+    routes = all_routes(read_table(spark, source, "mergers"), read_table(spark, source, "supplied_offer"))
+    candidates = _candidates_along(read_levelled(spark, source, rules), routes).withColumn("merit", seat_preference())
+    ranked = in_sequence(candidates, ["sal_run"], ["merit"], descending=True, weight="n_candidates")
     choices = F.sequence(F.col("position") - F.col("n_candidates") + 1, "position")
     return ranked.select("sal_run", F.explode(choices).alias("choice"), "src_order", "rbd", "joined", *SEAT)
 
@@ -33,10 +41,12 @@ def duplicate_resolution_audit(spark: SparkSession, source: Source, rules: Rules
     """Show, for each student with several candidates, the runner-up and the tie-break that decided."""
     plan = RosterPlan(spark, source, rules)
     totals = plan.candidates().groupBy("sal_run").agg(F.sum("n_candidates").alias("n_candidates"))
+    contested = Lookup.computed(totals.where(F.col("n_candidates") > 1), ["sal_run"])
+    records = plan.levelled(contested.attach(plan.enrollments, "semi"))
 
     # A student's best two candidates are among the best two destinations of each of their records.
     best_two_routes = keep_top(all_routes(plan.mergers, plan.offer), ROUTE_KEY, F.col("rbd_2019"), 2)
-    finalists = keep_top(_candidates_along(plan, best_two_routes), ["sal_run"], seat_preference(), 2)
+    finalists = keep_top(_candidates_along(records, best_two_routes), ["sal_run"], seat_preference(), 2)
     candidate = F.struct("joined", "src_order", *SEAT, "n_candidates")
     winner, second = F.min_by(candidate, "position"), F.max_by(candidate, "position")
     podium = finalists.groupBy("sal_run").agg(
@@ -45,7 +55,7 @@ def duplicate_resolution_audit(spark: SparkSession, source: Source, rules: Rules
 
     tie_breaks = {"join_date": "joined", "school": "rbd_2019", "file_order": "src_order"}
     differs = {name: ~F.col("winner")[on].eqNullSafe(F.col("runner_up")[on]) for name, on in tie_breaks.items()}
-    return join_matching_nulls(podium, totals.where(F.col("n_candidates") > 1), ["sal_run"]).select(
+    return join_matching_nulls(podium, contested.rows, ["sal_run"]).select(
         "sal_run",
         "n_candidates",
         "winner.rbd_2019",

@@ -1,16 +1,24 @@
 """Spark settings that suit these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark's own default of 10 MB is meant for compressed files, while lookups are measured uncompressed.
+DEFAULT_BROADCAST_LIMIT = "64m"
+DEFAULT_HOT_KEY_ROWS = "50000"
+
 RUNTIME_DEFAULTS = {
-    # Lookups are measured uncompressed, so this admits about a million routes.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most jobs begin with the same stages, which then share their generated and compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,14 +34,30 @@ def build_session(app_name: str = "seatkeeper", settings: Mapping[str, str] | No
     return spark
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, since none of them fills a cluster, and return their results.
+
+    All steps finish before this returns or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows a key may have before they are worth spreading over several tasks."""
+    return int(spark.conf.get("spark.seatkeeper.hotKeyRows", DEFAULT_HOT_KEY_ROWS))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    """The size in bytes up to which a lookup is broadcast; negative when the session turns broadcasts off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    setting = setting.strip().lower().removesuffix("b")
     if setting[-1].isdigit():
         return int(setting)
     return int(setting[:-1]) * 1024 ** ("kmgtp".index(setting[-1]) + 1)

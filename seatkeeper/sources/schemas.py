@@ -60,7 +60,10 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 # The nine tables that the offer and the roster are built from.
-JOB_INPUTS = tuple(name for name in SCHEMAS if name != "deliveries")
+OFFER_INPUTS = ("course_lines", "declaration_log", "annexes", "course_catalog", "schools")
+STUDENT_INPUTS = ("enrollments", "level_codes", "mergers")
+ROSTER_INPUTS = (*STUDENT_INPUTS, "supplied_offer")
+JOB_INPUTS = (*OFFER_INPUTS, *ROSTER_INPUTS)
 
 # The enrollment columns that the roster rules need.
 RECORD_COLUMNS = ("sal_run", "rbd", "fecha_incorporacion", "fecha_retiro", "cod_ens", "cod_gra", "sal_fec_nac")

@@ -1,11 +1,14 @@
 """One way to name the inputs of any job, whether they are Parquet, raw CSV or DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from seatkeeper.errors import SourceError
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.csv_files import CsvSource
 from seatkeeper.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TEXT_OR_NUMBER_IDS, Schema, ddl
 
@@ -16,32 +19,67 @@ In a mapping, a path that ends in `.parquet` is read as Parquet and any other pa
 """
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one input with its declared columns and types, or raise `SourceError` naming it."""
-    given = source.get(name) if isinstance(source, Mapping) else f"{source}/{name}.parquet"
+    with _reading(name):
+        match _resolve(source, name):
+            case DataFrame() as rows:
+                return _conformed(rows, SCHEMAS[name])
+            case CsvSource() as raw:
+                return raw.read(spark, SCHEMAS[name], OPTIONAL_COLUMNS)
+            case path:
+                return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+
+
+def open_inputs(spark: SparkSession, source: Source, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Read several inputs at once, making sure that Parquet files too have the declared columns.
+
+    Spark reads a declared column that a Parquet file lacks as null, which a deliverable must not rest on.
+    """
+
+    def verified(name: str) -> DataFrame:
+        with _reading(name):
+            if isinstance(path := _resolve(source, name), str):
+                _require_columns(spark.read.parquet(path), SCHEMAS[name])
+        return read_table(spark, source, name)
+
+    return dict(zip(names, side_by_side(spark, *(partial(verified, name) for name in names))))
+
+
+@contextmanager
+def _reading(name: str) -> Iterator[None]:
     try:
-        return _read(spark, given, SCHEMAS[name])
+        yield
     except (SourceError, AnalysisException) as error:
         raise SourceError(f"cannot read {name}: {error}") from error
 
 
-def _read(spark: SparkSession, given: str | CsvSource | DataFrame | None, schema: Schema) -> DataFrame:
-    if given is None:
+def _resolve(source: Source, name: str) -> str | CsvSource | DataFrame:
+    """What `source` gives for a table. A path that is left as text is Parquet."""
+    if not isinstance(source, Mapping):
+        return f"{source}/{name}.parquet"
+    if name not in source:
         raise SourceError("no path or table was given for it")
-    if isinstance(given, DataFrame):
-        return _conformed(given, schema)
-    if isinstance(given, CsvSource):
-        return given.read(spark, schema, OPTIONAL_COLUMNS)
-    if str(given).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(ddl(schema)).parquet(str(given))
-    return CsvSource(str(given)).read(spark, schema, OPTIONAL_COLUMNS)
+    if isinstance(source[name], DataFrame | CsvSource):
+        return source[name]
+    path = str(source[name])
+    return path if is_parquet(path) else CsvSource(path)
 
 
-def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
-    found = dict(rows.dtypes)
-    missing = sorted(set(schema) - set(found) - OPTIONAL_COLUMNS)
-    if missing:
+def _require_columns(rows: DataFrame, schema: Schema) -> None:
+    if missing := sorted(set(schema) - {name.lower() for name in rows.columns} - OPTIONAL_COLUMNS):
         raise SourceError(f"it lacks the column(s) {', '.join(missing)}")
+
+
+def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    if rows.dtypes == list(schema.items()):
+        return rows
+    _require_columns(rows, schema)
+    found = {name.lower(): kind for name, kind in rows.dtypes}
     text_ids = {name: "string" for name in TEXT_OR_NUMBER_IDS if name in schema and found[name] == "string"}
     kinds = {**schema, **text_ids}
     return rows.selectExpr(*(f"cast({name if name in found else 'null'} as {kinds[name]}) as {name}" for name in kinds))

@@ -9,7 +9,7 @@ from seatkeeper.jobs.offer_updates import merge_lines, stored_offer
 from seatkeeper.operators.combine import unfold
 from seatkeeper.operators.lookup import STREAM_LANES
 from seatkeeper.plans.declarations import VERSION_KEY, latest_versions, publications, typed_log
-from seatkeeper.plans.offer import OFFER_KEY, OfferPlan
+from seatkeeper.plans.offer import OFFER_KEY, CourseLookups
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source
 from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current, lane
@@ -22,15 +22,15 @@ def offer_stream(
 
     The lines of a declaration wait in several lanes of the join's state, and its publication goes to all.
     """
-    plan = OfferPlan(course_lines.sparkSession, source, rules)
-    waiting = plan.publishable(course_lines).select(
+    lookups = CourseLookups.checked(course_lines.sparkSession, source)
+    waiting = lookups.publishable(course_lines, rules).select(
         *OFFER_KEY, "seats", "id_log_cupo", "src_order", lane("src_order").alias("lane")
     )
     announced = publications(declaration_log, rules).select("id_log_cupo", "src_order")
     published = first_arrivals(announced, ["id_log_cupo"], "src_order").select(
         "id_log_cupo", F.explode(F.sequence(F.lit(0), F.lit(STREAM_LANES - 1))).alias("lane")
     )
-    offer = stored_offer(plan, output)
+    offer = stored_offer(lookups.catalog.rows, output)
     valid = waiting.join(published, ["id_log_cupo", "lane"])
     return StreamJob(valid, "append", partial(merge_lines, offer), output, lambda: offer.read().drop("src_order"))
 

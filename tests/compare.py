@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -22,10 +21,9 @@ SPARK_TYPE_OF = {
 }
 
 
-@cache
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of every input table in `folder`."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
