@@ -40,15 +40,17 @@ class CsvSource:
     """A CSV file with a header, or a folder of parts that share one header and follow in name order.
 
     Short records are padded, surplus fields dropped and unreadable numbers turned into null, unless
-    `strict` asks to fail on them. `text_columns` stay text whatever the schema says. Files above
-    `split_above_bytes` are shared among tasks.
+    `strict` asks to fail on them. `text_columns` stay text whatever the schema says.
+
+    A file can be shared among tasks only if no record spans several lines. A quick pass over the text
+    finds that out, unless `quoted_line_breaks` says so. Files that have them must not mix line ends.
     """
 
     path: str
     encoding: str = RAW_ENCODING
     strict: bool = False
     text_columns: Collection[str] = ()
-    split_above_bytes: int = 32 * 2**20
+    quoted_line_breaks: bool | None = None
 
     def header(self, spark: SparkSession) -> Header:
         """The delimiter and column names, found without scanning the data."""
@@ -68,7 +70,7 @@ class CsvSource:
         if missing:
             raise SourceError(f"{self.path} lacks the column(s) {', '.join(missing)}")
 
-        rows = self._scan(spark, header, files)
+        rows = self._scan(spark, header)
         fields = rows.columns
         columns = []
         for name, kind in schema.items():
@@ -106,7 +108,7 @@ class CsvSource:
                 return Header(delimiter, next(csv.reader([record], delimiter=delimiter)))
         raise SourceError(f"{file.path} has no header with one of the delimiters {' '.join(DELIMITERS)}")
 
-    def _scan(self, spark: SparkSession, header: Header, files: Sequence[DataFile]) -> DataFrame:
+    def _scan(self, spark: SparkSession, header: Header) -> DataFrame:
         """All fields as text. Spark compares each part's header with the first, if its names allow that."""
         comparable = len(set(header.names) - {""}) == len(header.fields)
         fields = header.fields if comparable else [f"_c{index}" for index in range(len(header.fields))]
@@ -118,20 +120,19 @@ class CsvSource:
             header=True,
             enforceSchema=not comparable,
             escape='"',
-            multiLine=not self._can_split(spark, header, files),
+            multiLine=self._records_span_lines(spark, header),
             mode="FAILFAST" if self.strict else "PERMISSIVE",
         )
 
-    def _can_split(self, spark: SparkSession, header: Header, files: Sequence[DataFile]) -> bool:
-        """Whether to share files among tasks, which is exact only if no record spans several lines."""
-        if max(file.size for file in files) <= self.split_above_bytes:
-            return False
+    def _records_span_lines(self, spark: SparkSession, header: Header) -> bool:
+        if self.quoted_line_breaks is not None:
+            return self.quoted_line_breaks
         line = F.decode(F.col("value").cast("binary"), RAW_ENCODING)
         quoted_lines = spark.read.text(self.path).where(F.col("value").contains('"'))
-        if quoted_lines.where(ends_within_quotes(line, header.delimiter)).isEmpty():
-            return True
-        log.warning("%s has line breaks within quotes, so each of its files is read by one task", self.path)
-        return False
+        n_open = quoted_lines.where(ends_within_quotes(line, header.delimiter)).count()
+        if n_open:
+            log.warning("%s has line breaks within quotes, so each of its files is read by one task", self.path)
+        return n_open > 0
 
     def _typed(self, text: Column, name: str, kind: str) -> Column:
         if kind == "string" or name in self.text_columns:
@@ -152,7 +153,7 @@ def _first_record(lines: Iterator[str]) -> str:
     """Join lines until their quotes balance. Empty if the file has no record that could be a header."""
     record = ""
     for line in lines:
-        record = f"{record}\n{line}" if record else line.removeprefix("﻿")
+        record = f"{record}\n{line}" if record else line.removeprefix("\ufeff")
         if record and record.count('"') % 2 == 0:
             return record
         if len(record) > csv.field_size_limit():

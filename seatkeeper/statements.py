@@ -35,10 +35,6 @@ def composed(text: str) -> str:
     return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
 
 
-def statement_names() -> set[str]:
-    return set(_files())
-
-
 def statement(name: str) -> str:
     """The runnable statement in `sql/NAME.sql`."""
     return composed(_text(name))

@@ -4,10 +4,12 @@ from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seatkeeper.sources.schemas import SCHEMAS
+from seatkeeper.statements import statement
 
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
@@ -29,11 +31,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_table(name: str, folder: str) -> pd.DataFrame:
+    return duck(folder).sql(statement(name)).df()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     table: pa.Table = frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints, without going through the standard output that all threads share."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.12g}")

@@ -61,6 +61,11 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def with_tables(folder: str, **replaced: DataFrame) -> dict[str, str | DataFrame]:
+    """The tables in `folder` as a source, some of them replaced."""
+    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | replaced
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """All ten inputs, dense in nulls, ties, junk and cycles, with a third of the rows on one key."""
     random = Random(seed)

@@ -1,15 +1,16 @@
 """Every job that has a DuckDB statement returns exactly that statement's rows."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from seatkeeper.catalog import batch_jobs
-from seatkeeper.statements import statement, statement_names
-from tests.compare import assert_matches
+from seatkeeper.statements import statement
+from tests.compare import assert_matches, assert_rows, physical_plan
 
-JOBS = {name: job for name, job in batch_jobs().items() if name in statement_names()}
+JOBS = batch_jobs()
 # Their results are not fixed, and have tests of their own.
 WITHOUT_STATEMENT = {
     "approx_age_quantiles",
@@ -27,13 +28,18 @@ WITHOUT_STATEMENT = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, crowded_spark, given, awkward) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, crowded_spark, given, awkward, empty) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run a few at a time, since each leaves most cores idle."""
-    settings = {"given": (spark, given), "awkward": (crowded_spark, awkward)}
+    settings = {"given": (spark, given), "awkward": (crowded_spark, awkward), "empty": (spark, empty)}
 
     def compare(name: str, tables: str) -> None:
         session, folder = settings[tables]
-        assert_matches(JOBS[name](session, folder), statement(name), folder)
+        result = JOBS[name](session, folder)
+        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+        if name in WITHOUT_STATEMENT:
+            assert_rows(result, [])
+        else:
+            assert_matches(result, statement(name), folder)
 
     selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
     pool = ThreadPoolExecutor(6)
@@ -41,11 +47,13 @@ def comparisons(request, spark, crowded_spark, given, awkward) -> Iterator[dict[
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["given", "awkward"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_STATEMENT])
 def test_job_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-def test_every_exact_job_has_a_statement():
-    assert set(batch_jobs()) - set(JOBS) == WITHOUT_STATEMENT
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
+def test_job_without_a_statement_gives_nothing_for_nothing(comparisons, name, tables):
+    comparisons[name, tables].result()
