@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper.errors import IntegrityError
 from seatkeeper.functions.numbers import group_thousands
-from seatkeeper.operators.combine import union_all
+from seatkeeper.operators.combine import single_row, union_all
 from seatkeeper.operators.keys import Keyed, require_unique
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import Measured, stored
@@ -126,7 +126,7 @@ def batch_job(spark: SparkSession, source: Source, output: str | None = None, ru
     except Exception as error:
         log.error("The batch job for %s stopped: %s", folder, error)
         raise
-    return spark.range(1, numPartitions=1).select(audit_lines(offer_counts | roster_counts))
+    return single_row(spark).select(audit_lines(offer_counts | roster_counts))
 
 
 def continuity_report_job(

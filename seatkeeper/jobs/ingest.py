@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.delimited import clean_name, join_fields, null_if_token
+from seatkeeper.functions.delimited import OUTPUT_DELIMITER, clean_name, join_fields, null_if_token
+from seatkeeper.operators.scratch import stored
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.deliveries import explode_records, loaded_records, rejected_files, with_format
 from seatkeeper.sources.sinks import output_folder, publish, write_table
@@ -25,23 +26,29 @@ def csv_enrollment_load(spark: SparkSession, source: Source, output: str | None
     return load_deliveries(read_table(spark, source, "deliveries"), output_folder(spark, output)).drop("sent_at")
 
 
+def standard_lines(deliveries: DataFrame) -> DataFrame:
+    """Every record of the readable files as a `line` in the delivery format, as wide as its cleaned header."""
+    files = with_format(deliveries).withColumn("width", F.array_size("column_names"))
+    records = explode_records(files, F.col("width").isNotNull(), "width")
+    values = F.transform(F.sequence(F.lit(1), "width"), lambda place: null_if_token(F.try_element_at("fields", place)))
+    fields = F.when(F.col("record_no") == 0, F.transform("fields", clean_name)).otherwise(values)
+    return records.select("file_id", "record_no", join_fields(fields).alias("line"))
+
+
 def csv_standardize(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Rewrite every readable file as pipe-separated lines with a clean header, and report the unreadable ones.
+    """Rewrite every readable file as pipe-separated UTF-8 with a clean header, and report the unreadable ones.
 
-    The lines go to `standardized.jsonl` as UTF-8 text with their file and record number. Unlike one small
-    file per input, that form stays splittable and keeps line breaks within a record intact.
+    All lines go to `standardized.txt`, each led by its file id and record number, rather than to one small
+    file per input.
     """
     folder = output_folder(spark, output)
     deliveries = read_table(spark, source, "deliveries")
-    unreadable = rejected_files(deliveries).where(F.col("missing").isNull())
-    write_table(unreadable.select("file_id", "file_name", "status"), f"{folder}/unreadable_files.parquet")
-
-    files = with_format(deliveries).withColumn("width", F.array_size("column_names"))
-    records = explode_records(files, F.col("width").isNotNull(), "file_id", "width")
-    values = F.transform(F.sequence(F.lit(1), "width"), lambda place: null_if_token(F.try_element_at("fields", place)))
-    fields = F.when(F.col("record_no") == 0, F.transform("fields", clean_name)).otherwise(values)
-    lines = records.select("file_id", "record_no", join_fields(fields).alias("line"))
-
-    path = f"{folder}/standardized.jsonl"
-    publish(spark, path, lines.write.json)
-    return spark.read.schema(lines.schema).json(path)
+    unreadable = rejected_files(deliveries).where(F.col("missing").isNull()).select("file_id", "file_name", "status")
+    lines, _ = side_by_side(
+        spark,
+        lambda: stored(standard_lines(deliveries)).rows,
+        lambda: write_table(unreadable, f"{folder}/unreadable_files.parquet"),
+    )
+    traced = lines.select(F.concat_ws(OUTPUT_DELIMITER, *lines.columns))
+    publish(spark, f"{folder}/standardized.txt", traced.write.text)
+    return lines

@@ -72,12 +72,14 @@ class Chains:
         if self._has_linked_forks:
             loops = _links_on_cycles(self._links.where(_leaves(_FORK) & _reaches(_FORK)))
             if loops.n_rows:
-                rings = rings.union(self._walked_from(loops.rows.select(F.col("first_stop").alias("target"))))
+                rings = rings.union(self._nodes_along(loops.rows))
         return rings.distinct().toDF("node")
 
-    def _walked_from(self, stops: DataFrame) -> DataFrame:
-        """The stops and all nodes up to the next fork. Any distance is a sum of the passes' strides."""
-        for links in reversed(self._passes[:-1]):
+    def _nodes_along(self, stretched: DataFrame) -> DataFrame:
+        """The nodes that stretched links pass and arrive at. Any distance is a sum of the passes' strides."""
+        (longest,) = stretched.select(F.max("hops")).first()
+        stops = stretched.select(F.col("first_stop").alias("target"))
+        for links in reversed(self._passes[: (longest - 1).bit_length()]):
             onward = stops.join(_relays(links).rows, "target", "left")
             stops = onward.select(F.explode(F.array("target", "onward.target")).alias("target")).dropna().distinct()
         return stops
@@ -158,4 +160,4 @@ def _links_on_cycles(links: DataFrame) -> Measured:
         labels = until_stable(passed_on(left.rows.withColumns(own)), lambda old: passed_on(labelled(left.rows, old)))
         return labelled(left.rows, labels).where(F.col("at_source") == F.col("at_target")).drop(*own)
 
-    return until_stable(links.select("source", "first_stop", "target"), pruned)
+    return until_stable(links.select("source", "first_stop", "target", "hops"), pruned)

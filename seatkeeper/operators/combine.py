@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition = F.expr(" and ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -32,6 +32,11 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row to select constants from, which unlike `createDataFrame` starts no Python worker."""
+    return spark.range(1, numPartitions=1)
+
+
 def unfold(lines: Iterable[Mapping[str, object]]) -> Column:
     """Turn each row into one row per entry of `lines`, which maps column names to columns or constants."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines)

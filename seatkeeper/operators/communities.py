@@ -1,4 +1,4 @@
-"""Communities in a weighted graph, by label propagation after Raghavan, Albert and Kumara (2007)."""
+"""Communities in a weighted graph, by label propagation that climbs modularity, after Barber and Clark (2009)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,49 +11,42 @@ from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import Measured, stored
 
 # Some nodes sit out each pass, or two neighbours would swap labels forever.
-MOVING_SHARE = 0.85
+MOVING_SHARE = 0.8
 
 
 def propagate_labels(links: DataFrame, max_passes: int = 20, tolerance: float = 0.02) -> Lookup:
     """For each `node` of the links `source`, `target`, `weight`, the `label` of its community.
 
-    Nodes keep taking the label that pulls hardest on them, until no more than a share of `tolerance`
-    wants to change. The same links always give the same labels.
+    Nodes keep joining the community that they are tied to most beyond chance, until no more than a share
+    of `tolerance` wants to change. The same links always give the same labels.
     """
-    edges = stored(_pulls(links)).rows
-    closest = keep_best(edges, ["source"], F.struct("pull", lowest_wins("target")), ["target"])
-    labels = stored(closest.select(F.col("source").alias("node"), F.least("source", "target").alias("label")))
+    edges = stored(add_up([both_ways(links, "weight")], ["source", "target"]), weight=F.sum("weight"))
+    sizes = edges.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("size"))
+    labels = stored(sizes.withColumn("label", F.col("node")))
     for number in range(max_passes):
         moves = lottery(f"pass {number}", "node") < MOVING_SHARE
-        moved = _votes(edges, labels).withColumn("label", F.when(moves, F.col("wanted")).otherwise(F.col("held")))
+        moved = _wishes(edges, labels).withColumn("label", F.when(moves, F.col("wanted")).otherwise(F.col("held")))
         labels = stored(moved, restless=F.count_if(F.col("wanted") != F.col("held")))
         if labels.totals["restless"] <= tolerance * labels.n_rows:
             break
-    return _as_lookup(labels)
-
-
-def _as_lookup(labels: Measured) -> Lookup:
     return Lookup(labels.rows.select("node", "label"), ["node"], labels.n_bytes)
 
 
-def _pulls(links: DataFrame) -> DataFrame:
-    """Both directions of every link, weighed against the size of its ends so that no hub draws everyone in.
+def _wishes(edges: Measured, labels: Measured) -> DataFrame:
+    """Per `node`, its `size`, the label it `held` and the label `wanted`, which gains the most modularity.
 
-    Pulls are integers, whose sums do not depend on the order of adding.
+    Subtracting the ties expected by chance keeps a hub, which is tied to everyone, from drawing all in.
     """
-    edges = stored(add_up([both_ways(links, "weight")], ["source", "target"]))
-    sizes = Lookup(edges.rows.groupBy("source").agg(F.sum("weight").alias("size")), ["source"], edges.n_bytes)
-    sized = sizes.attach(edges.rows, spread_by="target")
-    sized = sizes.renamed(source="target", size="other_size").attach(sized, spread_by="source", counted_on=edges.rows)
-    pull = F.col("weight") / F.sqrt("size") / F.sqrt("other_size")
-    return sized.select("source", "target", F.ceil(pull * 2**30).alias("pull"))
-
-
-def _votes(edges: DataFrame, labels: Measured) -> DataFrame:
-    """Per `node`, the label it `held` and the label `wanted`. A tie keeps the old one, or else takes the lowest."""
-    lookup = _as_lookup(labels)
-    seen = lookup.renamed(node="source", label="held").attach(edges, spread_by="target")
-    seen = lookup.renamed(node="target", label="wanted").attach(seen, spread_by="source", counted_on=edges)
-    votes = seen.groupBy(F.col("source").alias("node"), "held", "wanted").agg(F.sum("pull").alias("pull"))
-    preference = F.struct("pull", F.col("wanted") == F.col("held"), lowest_wins("wanted"))
-    return keep_best(votes, ["node"], preference, ["held", "wanted"])
+    members = labels.rows.select("node", "size", F.col("label").alias("held"))
+    neighbours = Lookup(labels.rows.select("node", "label").toDF("target", "wanted"), ["target"], labels.n_bytes)
+    offered = neighbours.attach(edges.rows, spread_by="source").selectExpr("source as node", "wanted", "weight")
+    ties = add_up([offered, members.selectExpr("node", "held as wanted")], ["node", "wanted"])
+
+    volumes = members.groupBy(F.col("held").alias("wanted")).agg(F.sum("size").alias("volume"))
+    options = Lookup(members, ["node"], labels.n_bytes).attach(ties, spread_by="wanted")
+    options = Lookup(volumes, ["wanted"], labels.n_bytes).attach(options, spread_by="node", counted_on=ties)
+
+    stays = F.col("wanted") == F.col("held")
+    others = F.col("volume") - F.when(stays, F.col("size")).otherwise(0)
+    gain = F.col("weight") - others / F.lit(edges.totals["weight"]) * F.col("size")
+    return keep_best(options, ["node"], F.struct(gain, stays, lowest_wins("wanted")), ["size", "held", "wanted"])

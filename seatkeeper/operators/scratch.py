@@ -43,19 +43,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the uncompressed size of `rows` in memory."""
-    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return F.coalesce(F.sum(F.lit(sum(sizes, _WORD))), F.lit(0))
+    row_bytes = " + ".join(_value_bytes(field.name, field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({_WORD} + {row_bytes}), 0)")
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | int:
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD
+        return f"{_WORD} + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * _WORD)
+        return f"{2 * _WORD} + " + " + ".join(_value_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0), lambda size, item: size + _value_bytes(item, kind.elementType))
-        return F.coalesce(items, F.lit(0)) + 2 * _WORD
-    return _WORD
+        item_bytes = _value_bytes("item", kind.elementType)
+        return f"{2 * _WORD} + coalesce(aggregate({value}, 0, (size, item) -> size + {item_bytes}), 0)"
+    return str(_WORD)
 
 
 def _measure(rows: DataFrame, save: Callable[[DataFrame], DataFrame], totals: dict[str, Column]) -> Measured:

@@ -58,7 +58,7 @@ def csv_load_audit(spark: SparkSession, source: Source) -> DataFrame:
 def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:
     """Infer each file's column types from all its values, to spot files whose ids or codes are not numeric."""
     files = with_format(read_table(spark, source, "deliveries"))
-    records = explode_records(files, F.col("delimiter").isNotNull(), "file_id", "column_names")
+    records = explode_records(files, F.col("delimiter").isNotNull(), "column_names")
     # The header stays in as a record without values, so that a file with no others still gets its rows.
     is_data = F.col("record_no") > 0
     cells = records.select("*", F.posexplode("column_names").alias("index", "column_name"))

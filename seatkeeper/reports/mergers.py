@@ -13,6 +13,7 @@ from seatkeeper.operators.scratch import checkpointed
 from seatkeeper.plans.roster import SEAT, RosterPlan
 from seatkeeper.plans.routes import ROUTE_KEY, offered_levels
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.tables import Source, read_table
 
 
@@ -42,10 +43,10 @@ def merger_final_schools(spark: SparkSession, source: Source) -> DataFrame:
     """Follow merger chains to the schools that finally remain, and expose cycles."""
     links = checkpointed(merger_links(read_table(spark, source, "mergers"))).rows
     chains = Chains(links)
-    ends = chains.ends()
+    ends, circling = side_by_side(spark, chains.ends, lambda: Lookup.computed(chains.on_cycles().toDF("rbd"), ["rbd"]))
     stranded = links.select("source").distinct().join(ends.select("source").distinct(), "source", "anti")
     outcomes = ends.unionByName(stranded, allowMissingColumns=True).toDF("rbd", "final_rbd", "hops")
-    return Lookup.computed(chains.on_cycles().toDF("rbd"), ["rbd"]).flag(outcomes, "in_cycle", spread_by="final_rbd")
+    return circling.flag(outcomes, "in_cycle", spread_by="final_rbd")
 
 
 def merger_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,11 +16,15 @@ from seatkeeper.filesystem import DataFile, Location
 from seatkeeper.functions.delimited import DELIMITERS, RAW_ENCODING, ends_within_quotes, null_if_token
 from seatkeeper.functions.inference import narrowest_type
 from seatkeeper.functions.numbers import parse_integer
+from seatkeeper.operators.combine import single_row
+from seatkeeper.operators.lookup import Lookup
 from seatkeeper.sources.schemas import Schema
 
 log = logging.getLogger(__name__)
 
 _SPARK_TYPES = {"empty": "string", "integer": "bigint", "number": "double", "text": "string"}
+# What a row of the file listing takes besides the name.
+_RANK_BYTES = 24
 
 
 class Header(NamedTuple):
@@ -175,7 +179,8 @@ def _with_file_order(rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
     )
     if len(files) == 1:
         return rows
-    names = F.split(F.lit("/".join(file.name for file in files)), "/")
-    ranks = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("_rank", "_file"))
+    listing = "/".join(file.name for file in files)
+    names = F.posexplode(F.split(F.lit(listing), "/")).alias("_rank", "_file")
+    ranks = Lookup(single_row(rows.sparkSession).select(names), ["_file"], len(listing) + _RANK_BYTES * len(files))
     high_bits = F.shiftleft(F.col("_rank").cast("bigint"), 63 - len(files).bit_length())
-    return rows.join(ranks, "_file", "left").withColumn("_file_order", high_bits + F.col("_file_order"))
+    return ranks.attach(rows, spread_by="_file_order").withColumn("_file_order", high_bits + F.col("_file_order"))

@@ -1,7 +1,7 @@
 """Parsing the many small raw files that schools send, held as a table with one file per row.
 
 Every file has its own delimiter and column order, so its header is read once per row of that table and
-its records are then exploded in the same task. Nothing here shuffles.
+its records are then exploded in the same task. Only the records of large files are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,12 @@ from seatkeeper.functions.delimited import (
     split_records,
 )
 from seatkeeper.functions.numbers import parse_integer
+from seatkeeper.session import shuffle_partitions
 from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
 
+# About ten thousand records. Those of a larger file are dealt over all tasks before they are parsed.
+LARGE_FILE_BYTES = 2**20
+
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of files from schools as a `deliveries` table. A file's id is a hash of its path."""
@@ -64,24 +68,24 @@ def with_status(deliveries: DataFrame) -> DataFrame:
 
 
 def explode_records(files: DataFrame, wanted: Column, *carry: str) -> DataFrame:
-    """One row per record of the `wanted` files, with `fields` and a `record_no` that is 0 for the header.
+    """One row per record of the `wanted` files: `file_id`, `record_no` (0 for the header) and `fields`.
 
     The choice of files sits inside the explode: as a filter it would be pushed to the scan, and parse
     every header a second time.
     """
     records = F.posexplode(F.when(wanted, file_records())).alias("record_no", "record")
-    return files.select(*carry, "delimiter", records).select(
-        *carry,
-        F.col("record_no").cast("bigint"),
-        split_fields("record", "delimiter").alias("fields"),
-    )
+    is_large = F.length("content") > LARGE_FILE_BYTES
+    small, large = (files.where(size).select("file_id", *carry, "delimiter", records) for size in (~is_large, is_large))
+    dealt = large.repartition(shuffle_partitions(files.sparkSession), "file_id", "record_no")
+    fields = split_fields("record", "delimiter").alias("fields")
+    return small.union(dealt).select("file_id", *carry, F.col("record_no").cast("bigint"), fields)
 
 
 def loaded_records(deliveries: DataFrame) -> DataFrame:
     """The typed enrollment records of all files that load, with `file_id`, `sent_at` and `record_no`."""
     places = F.array(*(F.array_position("column_names", name).cast("int") for name in RECORD_COLUMNS))
     files = with_status(deliveries).withColumn("places", places)
-    records = explode_records(files, F.col("status") == "loaded", "file_id", "sent_at", "places")
+    records = explode_records(files, F.col("status") == "loaded", "sent_at", "places")
 
     def typed(index: int, name: str) -> Column:
         field = F.try_element_at("fields", F.get("places", index))

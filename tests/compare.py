@@ -7,6 +7,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatkeeper.sources.schemas import SCHEMAS
 from seatkeeper.statements import statement
@@ -40,6 +41,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task."""
+    tasks = Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
 def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     """What `explain` prints, without going through the standard output that all threads share."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)

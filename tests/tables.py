@@ -124,7 +124,7 @@ def _record(random: Random) -> tuple:
         _or(random, f"{random.randint(2008, 2013)}-05-05", ODD_DATES, 0.2),
         random.choice([13, 13, 13, 5, 8, 16, 99, None]),
         random.choice([1, 2, 3, 4, 5, 6, 9, None]),
-        _or(random, None, ["", "NA", 'señala; "a|b"', "dos\nlíneas", "🙂"]),
+        _or(random, None, ["", "NA", 'señala; "a|b"', "dos\nlíneas", "dos\r\nlíneas", "🙂"]),
     )
 
 

@@ -13,7 +13,7 @@ from seatkeeper.jobs.ingest import csv_enrollment_load, csv_standardize
 from seatkeeper.quality.raw_files import csv_load_audit
 from seatkeeper.sources.deliveries import explode_records, loaded_records, read_inbox, with_format
 from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, largest_task_share, rows_of
 from tests.tables import frame
 
 HEADER = ";".join(RECORD_COLUMNS).encode()
@@ -40,7 +40,7 @@ def test_what_a_csv_writer_wrote_is_read_back_and_rewritten_without_loss(spark,
         contents.append(text.getvalue().encode("latin-1"))
         expected += [(number, record_no, record) for record_no, record in enumerate([["x", "y"], *records])]
 
-    parsed = explode_records(with_format(deliveries(spark, *contents)), F.lit(True), "file_id")
+    parsed = explode_records(with_format(deliveries(spark, *contents)), F.lit(True))
     assert_rows(parsed, expected)
     for fields, line in rows_of(parsed.select("fields", join_fields("fields"))):
         assert (next(csv.reader([line], delimiter="|")) or [""]) == fields
@@ -59,11 +59,12 @@ def test_a_stray_quote_spoils_no_other_record(spark):
     assert_rows(loaded_records(files).select("sal_run"), [(1,), (2,), (3,)])
 
 
-def test_long_fields_and_long_files_are_read_whole(spark):
+def test_a_large_file_is_read_whole_and_by_many_tasks(spark):
     long_text = 'a""\n;' * 200_000
     files = deliveries(spark, HEADER + f'\n1;1;"{long_text}"\n'.encode() + b"2;1\n" * 100_000)
     summary = loaded_records(files).select(F.max("record_no"), F.max(F.length("fecha_incorporacion")))
     assert_rows(summary, [(100_001, 800_000)])
+    assert largest_task_share(loaded_records(files).select("record_no")) < 0.2
 
 
 def test_files_that_do_not_load_are_set_aside_with_their_cause(spark, tmp_path):
@@ -77,6 +78,7 @@ def test_files_that_do_not_load_are_set_aside_with_their_cause(spark, tmp_path):
     csv_standardize(spark, source, tmp_path)
     unreadable = spark.read.parquet(f"{tmp_path}/unreadable_files.parquet")
     assert_rows(unreadable, [(1, "a.csv", "empty"), (2, "a.csv", "no_delimiter")])
+    assert ("0|1|1|2|||||",) in rows_of(spark.read.text(f"{tmp_path}/standardized.txt"))
 
 
 def test_a_folder_of_files_serves_as_the_deliveries_table(spark, tmp_path):

@@ -21,7 +21,7 @@ from seatkeeper.sources.tables import read_table
 from seatkeeper.statements import statement
 from tests.compare import assert_matches, assert_rows, expected_table, rows_of
 from tests.example import write_example
-from tests.tables import frame, with_tables
+from tests.tables import FILLER_ID, frame, with_tables
 
 
 def area_under_roc(score: pd.Series, outcome: pd.Series) -> float:
@@ -95,17 +95,20 @@ def test_predictions_are_never_missing_on_awkward_rows(crowded_spark, awkward):
     assert np.isfinite(np.log(declared_seats_model(crowded_spark, awkward).toPandas().expected_seats)).all()
 
 
-def test_school_clusters_are_tight_and_repeatable(spark, crowded_spark, given):
-    result = school_profile_clusters(spark, given)
-    assert_matches(result.drop("cluster_id"), statement("school_shares"), given)
-    assert_rows(school_profile_clusters(crowded_spark, given), rows_of(result))
+# The awkward schools differ by chance only, so less of their spread can be explained.
+@pytest.mark.parametrize(("tables", "unexplained"), [("given", 0.4), ("awkward", 0.6)])
+def test_school_clusters_are_tight_and_repeatable(request, spark, crowded_spark, tables, unexplained):
+    folder = request.getfixturevalue(tables)
+    result = school_profile_clusters(spark, folder)
+    assert_matches(result.drop("cluster_id"), statement("school_shares"), folder)
+    assert_rows(school_profile_clusters(crowded_spark, folder), rows_of(result))
 
     schools = result.toPandas()
     points, means = schools[list(SHARES)].to_numpy(), schools.groupby("cluster_id")[list(SHARES)].mean()
     assert list(means.index) == list(range(6))
     squared = ((points[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == schools.cluster_id).mean() >= 0.98
-    assert squared[schools.index, schools.cluster_id].sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert squared[schools.index, schools.cluster_id].sum() <= unexplained * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 def test_local_areas_predict_the_moves_of_held_out_students(spark, given):
@@ -121,6 +124,20 @@ def test_local_areas_predict_the_moves_of_held_out_students(spark, given):
     assert np.mean(local) > 0.5
 
 
+def test_local_areas_ignore_filler_and_missing_ids(crowded_spark):
+    towns = [(1, 2), (2, 3), (3, 1), (11, 12), (12, 13), (13, 11)]
+    journeys = [*enumerate(towns * 3), (50, (3, 11)), (51, (20, 20)), (None, (1, 11) * 20), (FILLER_ID, (2, 12) * 20)]
+    rows = [
+        (100 * number + leg, student, rbd, "2018-03-01", None, 110, 1, f"{1970 + leg}-01-01", None, None, None)
+        for number, (student, schools) in enumerate(journeys)
+        for leg, rbd in enumerate(schools)
+    ]
+    areas = transfer_communities(crowded_spark, {"enrollments": frame(crowded_spark, rows, **SCHEMAS["enrollments"])})
+    first_town = [(1, 1, 3, 6, 6), (2, 1, 3, 6, 6), (3, 1, 3, 7, 6)]
+    second_town = [(11, 11, 3, 7, 6), (12, 11, 3, 6, 6), (13, 11, 3, 6, 6)]
+    assert_rows(areas, [*first_town, *second_town, (20, 20, 1, 0, 0)])
+
+
 def test_linkage_reunites_students_whose_ids_were_hidden(spark, given):
     enrollments = read_table(spark, given, "enrollments")
     ids = dict(rows_of(enrollments.select("src_order", "sal_run")))

@@ -1,6 +1,5 @@
 """The table operators against brute force, with one key holding a third of the rows."""
 
-from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -14,7 +13,7 @@ from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed, stored
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.session import broadcast_limit, side_by_side
-from tests.compare import assert_rows, physical_plan, rows_of
+from tests.compare import assert_rows, largest_task_share, physical_plan
 from tests.tables import frame
 
 N_ROWS = 6000
@@ -39,11 +38,6 @@ def groups(hot_key: int | None, descending: bool) -> list[list[tuple]]:
     return [list(rows) for _, rows in groupby(ordered, key=lambda row: row[0])]
 
 
-def largest_task_share(rows) -> float:
-    tasks = Counter(row[-1] for row in rows_of(rows.withColumn("task", F.spark_partition_id())))
-    return max(tasks.values()) / tasks.total()
-
-
 @pytest.fixture
 def wide_spark(spark):
     """A session that keeps its tasks apart, so that their shares of the rows can be read off."""

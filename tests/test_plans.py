@@ -4,7 +4,7 @@ import re
 
 from seatkeeper import OfferPlan, RosterPlan
 from seatkeeper.operators.best import keep_top
-from seatkeeper.sources.deliveries import loaded_records
+from seatkeeper.sources.deliveries import LARGE_FILE_BYTES, loaded_records
 from seatkeeper.sources.schemas import RECORD_COLUMNS
 from seatkeeper.sources.tables import read_table
 from seatkeeper.statements import statement
@@ -44,10 +44,12 @@ def test_top_rows_are_thinned_out_before_the_shuffle(spark, given):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(keep_top(records, ["rbd"], records.src_order, 10)))
 
 
-def test_raw_files_are_parsed_once_in_the_jvm_without_a_shuffle(spark, given):
+def test_each_raw_file_is_parsed_once_and_only_large_ones_are_shuffled(spark, given):
     plan = physical_plan(loaded_records(read_table(spark, given, "deliveries")))
-    assert not re.search("Exchange|Python", plan)
-    assert plan.count("regexp_extract(") == 1
+    unshuffled, shuffled = plan.split("Exchange")
+    assert f"<= {LARGE_FILE_BYTES}" in unshuffled and f"> {LARGE_FILE_BYTES}" in shuffled
+    assert unshuffled.count("regexp_extract(") == shuffled.count("regexp_extract(") == 1
+    assert "Python" not in plan
 
 
 def test_generated_code_stays_small_enough_to_be_compiled(spark, given):
