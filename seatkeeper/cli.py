@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from seatkeeper.catalog import batch_jobs, stream_jobs
 from seatkeeper.errors import IntegrityError, SourceError
@@ -50,7 +51,8 @@ def _run(options: Namespace) -> None:
     elif is_parquet(options.save):
         write_table(result, options.save)
     else:
-        write_delimited(result, options.save)
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        write_delimited(result.withColumns(lists), options.save)
 
 
 def _stream(options: Namespace) -> None:

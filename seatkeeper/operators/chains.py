@@ -1,163 +1,48 @@
-"""Following directed links to where they end, through chains of any length and through cycles.
+"""Following directed links to where they end, through chains of any length, forks and cycles."""
 
-A node is an *end* if no link leaves it, a *relay* if one does and a *fork* if several do. Every link
-is stretched over the relays ahead of it, twice as far with each pass. That takes logarithmic time and
-adds no rows, where a transitive closure would hold all pairs along a chain. Only what is left, the
-links from fork to fork, is walked one step at a time.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import lowest_wins
 from seatkeeper.operators.best import keep_top
-from seatkeeper.operators.combine import unfold, union_all
 from seatkeeper.operators.lookup import Lookup
-from seatkeeper.operators.scratch import Measured, stored, until_stable
+from seatkeeper.operators.scratch import Measured, until_stable
 
-_END, _RELAY, _FORK = 0, 1, 2
 
+def reachable_ends(links: DataFrame, within: Sequence[str] = (), nearest: int | None = None) -> DataFrame:
+    """Each `source` with every end `target` that it reaches, and the fewest `hops` to it.
 
-def _leaves(kind: int) -> Column:
-    return F.col("source_kind") == kind
+    `links` are distinct pairs of `source` and `target`, and `arrived` marks those whose target is an end.
+    The columns `within` separate independent graphs. With `nearest`, only that many ends per source are
+    given: those with the fewest hops, then the highest ones.
 
-
-def _reaches(kind: int) -> Column:
-    return F.col("target_kind") == kind
-
-
-class Chains:
-    """The stretched form of `links`, which are distinct pairs of a `source` and a different `target`."""
-
-    def __init__(self, links: DataFrame):
-        exits = links.groupBy("source").agg(F.least(F.count("*"), F.lit(_FORK)).alias("source_kind"))
-        kinds = Lookup.computed(exits, ["source"])
-        typed = kinds.attach(links, spread_by="target")
-        typed = kinds.renamed(source="target", source_kind="target_kind").attach(typed, "left", "source", links)
-        start = typed.fillna(_END, "target_kind").withColumns(
-            {"first_stop": F.col("target"), "hops": F.lit(1).cast("bigint")}
-        )
-        self._passes = [self._saved(start)]
-        while not self._fully_stretched():
-            self._passes.append(self._saved(_stretched(self._passes[-1])))
-        self._links = self._passes[-1].rows
-        self._has_linked_forks = self._passes[-1].totals["between_forks"] > 0
-
-    def ends(self, wanted: Column | None = None, nearest: int | None = None) -> DataFrame:
-        """Each `source` with every end `target` that it reaches, and the fewest `hops` to it.
-
-        `wanted` is a condition on `target` that an end must meet. With `nearest`, only that many ends
-        per source are given: those with the fewest hops, then the highest ones.
-        """
-
-        def shortest(paths: DataFrame) -> DataFrame:
-            best = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-            if nearest is None:
-                return best
-            return keep_top(best, ["source"], F.struct(lowest_wins("hops"), "target"), nearest).drop("position")
-
-        links = self._links if wanted is None else self._links.where(wanted | ~_reaches(_END))
-        from_forks, from_relays = links.where(_leaves(_FORK)), links.where(_leaves(_RELAY))
-        direct = shortest(from_forks.where(_reaches(_END)))
-        if self._has_linked_forks:
-            fork_ends = until_stable(direct, lambda known: shortest(_completed(from_forks, known)))
-        else:
-            fork_ends = stored(direct)
-        return fork_ends.rows.unionByName(_completed(from_relays, fork_ends))
-
-    def on_cycles(self) -> DataFrame:
-        """Each `node` that can reach itself."""
-        # A link that still points to a relay is caught in a ring of relays, and such links cover the ring.
-        rings = self._links.where(_reaches(_RELAY)).select("target")
-        if self._has_linked_forks:
-            loops = _links_on_cycles(self._links.where(_leaves(_FORK) & _reaches(_FORK)))
-            if loops.n_rows:
-                rings = rings.union(self._nodes_along(loops.rows))
-        return rings.distinct().toDF("node")
-
-    def _nodes_along(self, stretched: DataFrame) -> DataFrame:
-        """The nodes that stretched links pass and arrive at. Any distance is a sum of the passes' strides."""
-        (longest,) = stretched.select(F.max("hops")).first()
-        stops = stretched.select(F.col("first_stop").alias("target"))
-        for links in reversed(self._passes[: (longest - 1).bit_length()]):
-            onward = stops.join(_relays(links).rows, "target", "left")
-            stops = onward.select(F.explode(F.array("target", "onward.target")).alias("target")).dropna().distinct()
-        return stops
-
-    @staticmethod
-    def _saved(links: DataFrame) -> Measured:
-        between_forks = F.count_if(_leaves(_FORK) & _reaches(_FORK))
-        return stored(links, under_way=F.count_if(_reaches(_RELAY)), between_forks=between_forks)
-
-    def _fully_stretched(self) -> bool:
-        """Whether all links have arrived, or those under way only circle: the relays they point to stay the same."""
-        under_way = [links.totals["under_way"] for links in self._passes[-2:]]
-        if under_way[-1] == 0:
-            return True
-        if len(under_way) == 1 or under_way[0] != under_way[1]:
-            return False
-        before, after = (links.rows.where(_reaches(_RELAY)).select("target").distinct() for links in self._passes[-2:])
-        return before.join(after, "target", "anti").isEmpty()
-
-
-def _relays(links: Measured) -> Lookup:
-    """Where the one link of each relay leads, to be joined on `target`."""
-    onward = F.struct("target", "target_kind", "hops").alias("onward")
-    relays = links.rows.where(_leaves(_RELAY)).select(F.col("source").alias("target"), onward)
-    return Lookup(relays, ["target"], links.n_bytes)
-
-
-def _stretched(links: Measured) -> DataFrame:
-    extended = _relays(links).attach(links.rows, spread_by="source")
-    return extended.withColumns(
-        {
-            "target": F.coalesce("onward.target", "target"),
-            "target_kind": F.coalesce("onward.target_kind", "target_kind"),
-            "hops": F.col("hops") + F.coalesce("onward.hops", F.lit(0)),
-        }
-    ).drop("onward")
-
-
-def _completed(links: DataFrame, fork_ends: Measured) -> DataFrame:
-    """The paths to an end that start with one of `links`, given the known ends of the forks."""
-    beyond = Lookup(fork_ends.rows.toDF("target", "end", "further"), ["target"], fork_ends.n_bytes)
-    through = beyond.attach(links.where(_reaches(_FORK)), "inner", spread_by="source")
-    return union_all(
-        [
-            links.where(_reaches(_END)).select("source", "target", "hops"),
-            through.select("source", F.col("end").alias("target"), (F.col("hops") + F.col("further")).alias("hops")),
-        ]
-    )
-
-
-def _links_on_cycles(links: DataFrame) -> Measured:
-    """Keep the links within strongly connected components.
-
-    Nodes on one cycle share their lowest ancestor and their lowest descendant, so a link between nodes
-    that differ in either is on no cycle. Once no such link is left, the lowest node of each component
-    reaches, and is reached by, all the others.
+    In each pass a node takes over the ends known to the nodes it points at, and points past those that
+    have a single way onward. Its reach so doubles while its open links never multiply, where a transitive
+    closure would hold all pairs along a chain.
     """
+    node, arrived = [*within, "source"], F.col("arrived")
+
+    def extend(paths: Measured) -> DataFrame:
+        ends, under_way = paths.rows.where(arrived), paths.rows.where(~arrived)
+        single = F.count("*") == 1
+        onward = under_way.groupBy(*node, "arrived").agg(
+            F.when(single, F.min("target")).otherwise(F.col("source")).alias("target"),
+            F.when(single, F.min("hops")).otherwise(0).alias("hops"),
+        )
+        beyond = Lookup(ends.unionByName(onward), node, paths.n_bytes).renamed(source="via", hops="further")
+        joined = beyond.attach(under_way.select(*node, F.col("target").alias("via"), "hops"), "inner", "source")
+        longer = joined.withColumn("hops", F.col("hops") + F.col("further")).select(*ends.columns)
+        known = ends.union(longer.where(arrived | (F.col("source") != F.col("target"))))
+        shortest = known.groupBy(*node, "target", "arrived").agg(F.min("hops").alias("hops"))
+        return shortest if nearest is None else _without_far_ends(shortest, node, nearest)
 
-    def labelled(rows: DataFrame, labels: Measured) -> DataFrame:
-        lookup = Lookup(labels.rows, ["node"], labels.n_bytes)
-        tails = lookup.renamed(node="source", lowest="at_source").attach(rows, spread_by="first_stop")
-        return lookup.renamed(node="target", lowest="at_target").attach(tails, spread_by="source", counted_on=rows)
-
-    def passed_on(rows: DataFrame) -> DataFrame:
-        tail, head = F.col("at_source"), F.col("at_target")
-        offers = [
-            {"node": F.col("source"), "above": tail["above"], "below": F.least(tail["below"], head["below"])},
-            {"node": F.col("target"), "above": F.least(tail["above"], head["above"]), "below": head["below"]},
-        ]
-        lowest = F.struct(F.min("above").alias("above"), F.min("below").alias("below"))
-        return rows.select(unfold(offers)).groupBy("node").agg(lowest.alias("lowest"))
+    start = links.select(*node, "target", "arrived", F.lit(1).cast("bigint").alias("hops"))
+    return until_stable(start, extend, watched=arrived).rows.where(arrived).drop("arrived")
 
-    def pruned(left: Measured) -> DataFrame:
-        own = {
-            f"at_{side}": F.struct(F.col(side).alias("above"), F.col(side).alias("below"))
-            for side in ("source", "target")
-        }
-        labels = until_stable(passed_on(left.rows.withColumns(own)), lambda old: passed_on(labelled(left.rows, old)))
-        return labelled(left.rows, labels).where(F.col("at_source") == F.col("at_target")).drop(*own)
 
-    return until_stable(links.select("source", "first_stop", "target", "hops"), pruned)
+def _without_far_ends(paths: DataFrame, node: Sequence[str], nearest: int) -> DataFrame:
+    """Keep all open links. An end beyond a node's nearest is beyond them for all who come through it, too."""
+    grouped = paths.withColumn("open_to", F.when(~F.col("arrived"), F.col("target")))
+    return keep_top(grouped, [*node, "open_to"], F.struct(lowest_wins("hops"), "target"), nearest).select(paths.columns)

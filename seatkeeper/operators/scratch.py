@@ -90,12 +90,13 @@ def stored(rows: DataFrame, **totals: Column) -> Measured:
     return _measure(rows, save, totals)
 
 
-def until_stable(start: DataFrame, step: Callable[[Measured], DataFrame]) -> Measured:
-    """Apply `step` to a table of distinct rows until it is empty or stops changing."""
-    fingerprint = F.bit_xor(F.xxhash64(*start.columns))
+def until_stable(start: DataFrame, step: Callable[[Measured], DataFrame], watched: Column | None = None) -> Measured:
+    """Apply `step` to a table of distinct rows until it is empty or its rows, or those `watched`, stay the same."""
+    row_hash = F.xxhash64(*start.columns)
+    fingerprint = F.bit_xor(row_hash if watched is None else F.when(watched, row_hash))
     current = stored(start, fingerprint=fingerprint)
     while current.n_rows:
         before, current = current, stored(step(current), fingerprint=fingerprint)
-        if (current.n_rows, current.totals) == (before.n_rows, before.totals):
+        if current.totals == before.totals:
             break
     return current

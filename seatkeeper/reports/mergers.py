@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import lowest_wins
 from seatkeeper.operators.best import keep_best
-from seatkeeper.operators.chains import Chains
-from seatkeeper.operators.combine import add_up
+from seatkeeper.operators.chains import reachable_ends
+from seatkeeper.operators.combine import add_up, union_all
 from seatkeeper.operators.components import connected_components
+from seatkeeper.operators.cycles import links_on_cycles
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed
 from seatkeeper.plans.roster import SEAT, RosterPlan
@@ -41,12 +42,17 @@ def merger_student_flows(spark: SparkSession, source: Source, rules: Rules = RUL
 
 def merger_final_schools(spark: SparkSession, source: Source) -> DataFrame:
     """Follow merger chains to the schools that finally remain, and expose cycles."""
-    links = checkpointed(merger_links(read_table(spark, source, "mergers"))).rows
-    chains = Chains(links)
-    ends, circling = side_by_side(spark, chains.ends, lambda: Lookup.computed(chains.on_cycles().toDF("rbd"), ["rbd"]))
-    stranded = links.select("source").distinct().join(ends.select("source").distinct(), "source", "anti")
-    outcomes = ends.unionByName(stranded, allowMissingColumns=True).toDF("rbd", "final_rbd", "hops")
-    return circling.flag(outcomes, "in_cycle", spread_by="final_rbd")
+    links = merger_links(read_table(spark, source, "mergers"))
+    absorbed = Lookup.computed(links.select("source").distinct(), ["source"])
+    marked = absorbed.renamed(source="target").flag(links, "goes_on", spread_by="source")
+    ends, circling = side_by_side(
+        spark,
+        lambda: reachable_ends(marked.withColumn("arrived", ~F.col("goes_on"))),
+        lambda: Lookup.computed(links_on_cycles(links).select("source").distinct(), ["source"]),
+    )
+    stranded = absorbed.rows.join(ends.select("source").distinct(), "source", "anti")
+    outcomes = circling.flag(union_all([ends, stranded]), "in_cycle", spread_by="target")
+    return outcomes.withColumnsRenamed({"source": "rbd", "target": "final_rbd"})
 
 
 def merger_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,29 +72,31 @@ def merger_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def merger_chain_lost_seats(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Find the students who have no seat only because mergers are followed for one hop."""
-    plan = RosterPlan(spark, source, rules)
-    records = plan.levelled().where("eligible").dropna(subset="sal_run")
-    options = Lookup.computed(_distant_routes(plan), ROUTE_KEY).attach(records, "inner")
+    plan, routes = side_by_side(
+        spark, lambda: RosterPlan(spark, source, rules), lambda: _distant_routes(spark, source, rules)
+    )
+    options = routes.attach(plan.levelled().where("eligible").dropna(subset="sal_run"), "inner")
     preference = F.struct("joined", lowest_wins("hops"), "rbd_2019", lowest_wins("src_order"))
     best = Lookup.computed(keep_best(options, ["sal_run"], preference, ["rbd", *SEAT, "hops"]), ["sal_run"])
     seated = plan.candidates(best.attach(plan.enrollments, "semi")).select("sal_run").distinct()
     return best.rows.join(seated, "sal_run", "anti")
 
 
-def _distant_routes(plan: RosterPlan) -> DataFrame:
+def _distant_routes(spark: SparkSession, source: Source, rules: Rules) -> Lookup:
     """Per school and next level, the nearest other school along the merger links that offers the level.
 
-    Each level gets its own copy of the links, in which a school that offers the level is an end. The
-    nearest end can be the school itself, by way of a cycle, so the two nearest always hold the answer.
+    Each level in the list of level codes gets its own copy of the links, in which a school that offers the
+    level is an end. The nearest end can be the school itself, by way of a cycle, so the two nearest always
+    hold the answer.
     """
-    level_list = plan.levels.rows.select(F.collect_set(F.col("cod_nivel") + plan.rules.promotion_step)).scalar()
-    per_level = merger_links(plan.mergers).withColumn("levels", level_list).withColumn("cod_nivel", F.explode("levels"))
-    offered = Lookup.computed(offered_levels(plan.offer).withColumnRenamed("rbd", "target"), ["target", "cod_nivel"])
-    links = offered.flag(per_level, "offers", spread_by="source").select(
-        F.struct(F.col("source").alias("rbd"), "cod_nivel", F.lit(False).alias("offers")).alias("source"),
-        F.struct(F.col("target").alias("rbd"), "cod_nivel", "offers").alias("target"),
-    )
-    ends = Chains(checkpointed(links).rows).ends(F.col("target.offers"), nearest=2)
-    routes = ends.select("source.rbd", "source.cod_nivel", "target.rbd", "hops").toDF(*ROUTE_KEY, "rbd_2019", "hops")
-    others = routes.where(F.col("rbd") != F.col("rbd_2019"))
-    return keep_best(others, ROUTE_KEY, F.struct(lowest_wins("hops"), "rbd_2019"), ["rbd_2019", "hops"])
+    codes = read_table(spark, source, "level_codes")
+    next_levels = codes.select(F.collect_set(F.col("cod_nivel") + rules.promotion_step))
+    links = merger_links(read_table(spark, source, "mergers")).withColumn("levels", next_levels.scalar())
+    offer = offered_levels(read_table(spark, source, "supplied_offer"))
+    offered = Lookup.computed(offer, ["rbd", "cod_nivel"]).renamed(rbd="target", cod_nivel="cod_nivel_2019")
+    per_level = offered.flag(links.withColumn("cod_nivel_2019", F.explode("levels")), "arrived", spread_by="source")
+
+    ends = reachable_ends(per_level, within=["cod_nivel_2019"], nearest=2)
+    routes = ends.where(F.col("source") != F.col("target")).withColumnsRenamed({"source": "rbd", "target": "rbd_2019"})
+    nearest = keep_best(routes, ROUTE_KEY, F.struct(lowest_wins("hops"), "rbd_2019"), ["rbd_2019", "hops"])
+    return Lookup.computed(nearest, ROUTE_KEY)

@@ -4,6 +4,7 @@ A result is written to a hidden folder and renamed into place when complete. Wha
 `_superseded/` beside it and is never deleted here; how long to keep that is up to the folder's owner.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -16,6 +17,8 @@ from seatkeeper.filesystem import Location
 from seatkeeper.functions.delimited import OUTPUT_DELIMITER
 from seatkeeper.operators.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 # The delivery format. Left to its defaults, Spark would escape with backslashes and trim values.
 _DELIMITED = {"sep": OUTPUT_DELIMITER, "header": True, "encoding": "UTF-8", "escape": '"'}
 _AS_WRITTEN = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,7 +26,10 @@ _AS_WRITTEN = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTraili
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that a job writes to: the one asked for, or a new one in the shared checkpoint folder."""
-    return new_folder(spark, "output") if output is None else str(output).rstrip("/")
+    if output is None:
+        output = new_folder(spark, "output")
+        log.info("No output folder was given; writing to %s", output)
+    return str(output).rstrip("/")
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

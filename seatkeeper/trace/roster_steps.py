@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from seatkeeper.functions.labels import ADMINISTRATIONS, REGIONS, label
 from seatkeeper.functions.numbers import group_thousands
-from seatkeeper.operators.lookup import Lookup
 from seatkeeper.plans.lookups import guarded_lookups
 from seatkeeper.plans.roster import ATTRIBUTES, SEAT, RosterPlan, read_levelled, typed_records
 from seatkeeper.plans.routes import merger_destinations, offered_levels
@@ -73,10 +72,10 @@ def destination_schools(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def record_destinations(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
-    """Show every eligible record with each school that it leads to, whether or not that has an offer."""
-    destinations = Lookup.computed(destination_schools(spark, source), ["rbd"])
-    moved = destinations.attach(eligible_records(spark, source, rules))
-    return moved.withColumn("rbd_2019", F.coalesce("rbd_2019", "rbd")).fillna(0, "n_rows")
+    """Count the eligible records that each school and level sends to each destination, offered or not."""
+    cohorts = eligible_records(spark, source, rules).groupBy("rbd", "cod_nivel").agg(F.count("*").alias("n_records"))
+    moved = cohorts.join(destination_schools(spark, source), "rbd", "left")
+    return moved.select("rbd", "cod_nivel", F.coalesce("rbd_2019", "rbd").alias("rbd_2019"), "n_records")
 
 
 def offered_school_levels(spark: SparkSession, source: Source) -> DataFrame:

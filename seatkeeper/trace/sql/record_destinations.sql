@@ -1,2 +1,2 @@
 -- uses: destinations
-SELECT src_order, sal_run, rbd, cod_nivel, rbd_2019, count(*) FILTER (merged) AS n_rows FROM destinations GROUP BY ALL
+SELECT rbd, cod_nivel, rbd_2019, count(DISTINCT src_order) AS n_records FROM destinations GROUP BY ALL

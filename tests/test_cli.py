@@ -30,6 +30,13 @@ def test_a_report_takes_other_rules_and_is_saved(inputs, tmp_path):
     assert delivered_text(tmp_path / "f.csv").endswith("Continuidad Asegurada Final|9\n")
 
 
+def test_an_inbox_of_raw_files_is_described(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "late.csv").write_text("RBD;Año\n", encoding="latin-1")
+    assert main(["run", "csv_detect_format", "--inbox", f"{tmp_path}/inbox", "--save", f"{tmp_path}/f.csv"]) == 0
+    assert delivered_text(tmp_path / "f.csv").endswith('|;|2|"[""rbd"",""año""]"\n')
+
+
 def test_a_stream_catches_up_and_stops(spark, inputs, tmp_path, capsys):
     read_table(spark, write_example(tmp_path), "enrollments").write.parquet(f"{tmp_path}/enrollments/monday")
     assert main(["stream", "funnel_stream", *inputs, "--landing", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0

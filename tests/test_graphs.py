@@ -1,34 +1,37 @@
 """The graph operators against breadth-first search."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, permutations
 from random import Random
 
 import pytest
 
-from seatkeeper.operators import chains, scratch
-from seatkeeper.operators.chains import Chains
+from seatkeeper.operators import cycles, scratch
+from seatkeeper.operators.chains import reachable_ends
 from seatkeeper.operators.communities import propagate_labels
 from seatkeeper.operators.components import connected_components
+from seatkeeper.operators.cycles import links_on_cycles
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame
 
 
 def tangles() -> list[tuple[int, int]]:
-    """Many small random graphs side by side, from sparse chains to dense knots."""
+    """Many small random graphs side by side, and two knots with a node between them that is on no cycle."""
     random = Random(3)
     links = set()
     for base in range(0, 20_000, 100):
         nodes = range(base, base + random.randint(2, 12))
         links |= {tuple(random.sample(nodes, 2)) for _ in range(int(len(nodes) * random.uniform(0.6, 1.6)))}
-    return sorted(links)
+    knots = [permutations(range(base, base + 3), 2) for base in (-10, -20)]
+    return sorted(links.union(*knots, [(-10, -1), (-1, -20), (-1, -19)]))
 
 
 def long_ways() -> list[tuple[int, int]]:
-    """A long chain, a long tail into a ring, a ring of a power of two, and a long ring with one exit."""
-    ids = Random(4).sample(range(10_000), 1500)
-    chain, lasso, ring, roundabout = ids[:1000], ids[1000:1200], ids[1200:1264], ids[1300:]
-    walks = [chain, [*lasso, lasso[130]], [*ring, ring[0]], [*roundabout, roundabout[0], chain[500]]]
+    """A chain of a thousand, a tail into a ring, rings with and without an exit, and two chains full of forks."""
+    ids = iter(Random(4).sample(range(10_000), 3000))
+    chain, lasso, ring, leaky_ring, comb, braid = (list(islice(ids, n)) for n in (1000, 200, 64, 201, 200, 301))
+    walks = [chain, [*lasso, lasso[130]], [*ring, ring[0]], [*leaky_ring, leaky_ring[0], chain[500]]]
+    walks += [comb, *zip(comb, ids), braid, braid[::2]]
     return [link for walk in walks for link in pairwise(walk)]
 
 
@@ -61,34 +64,33 @@ def passes(monkeypatch) -> Counter:
         counter["stored"] += 1
         return store(rows, **totals)
 
-    for module in (chains, scratch):
+    for module in (cycles, scratch):
         monkeypatch.setattr(module, "stored", counting)
     return counter
 
 
-@pytest.mark.parametrize("graph", [tangles, long_ways])
-def test_chains_find_every_end_and_every_cycle(spark, graph):
+@pytest.mark.parametrize(("graph", "nearest"), [(tangles, None), (tangles, 2), (long_ways, None), (long_ways, 2)])
+def test_ends_are_found_with_their_fewest_hops_within_few_passes(spark, passes, graph, nearest):
     reach = distances(graph())
-    followed = Chains(link_table(spark, graph()))
-    ends = [(start, node, hops) for start in reach for node, hops in reach[start].items() if node not in reach]
-    assert_rows(followed.ends(), ends)
-    assert_rows(followed.on_cycles(), [(start,) for start in reach if start in reach[start]])
-
-
-def test_nearest_ends_are_exact(spark):
-    reach = distances(tangles())
     expected = []
     for start, reached in reach.items():
         ends = sorted((node for node in reached if node not in reach), key=lambda node: (reached[node], -node))
-        expected += [(start, node, reached[node]) for node in ends[:2]]
-    assert_rows(Chains(link_table(spark, tangles())).ends(nearest=2), expected)
-
+        expected += [(start, node, reached[node]) for node in ends[:nearest]]
 
-def test_a_chain_of_a_thousand_takes_a_dozen_passes(spark, passes):
-    Chains(link_table(spark, long_ways())).ends()
+    marked = [(source, target, int(target not in reach)) for source, target in graph()]
+    links = frame(spark, marked, source="bigint", target="bigint", end="bigint").selectExpr("*", "end = 1 as arrived")
+    assert_rows(reachable_ends(links, nearest=nearest), expected)
     assert passes["stored"] <= 14
 
 
+@pytest.mark.parametrize("graph", [tangles, long_ways])
+def test_cycles_are_found_within_few_passes(spark, passes, graph):
+    reach = distances(graph())
+    expected = [(source, target) for source, target in graph() if source in reach.get(target, ())]
+    assert_rows(links_on_cycles(link_table(spark, graph())), expected)
+    assert passes["stored"] <= 30
+
+
 @pytest.mark.parametrize("graph", [tangles, long_ways])
 def test_components_are_named_by_their_lowest_node_within_few_passes(spark, passes, graph):
     reach = distances([*graph(), *((target, source) for source, target in graph())])
