@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.catalog import batch_jobs, stream_jobs
@@ -19,7 +19,7 @@ from seatkeeper.sources.deliveries import read_inbox
 from seatkeeper.sources.schemas import SCHEMAS, TEXT_OR_NUMBER_IDS
 from seatkeeper.sources.sinks import write_delimited, write_table
 from seatkeeper.sources.tables import Source, is_parquet
-from seatkeeper.streaming.job import read_stream
+from seatkeeper.streaming.job import file_reader, read_stream
 
 log = logging.getLogger("seatkeeper")
 
@@ -59,7 +59,7 @@ def _stream(options: Namespace) -> None:
     spark = build_session(f"seatkeeper {options.job}")
     build = stream_jobs()[options.job]
     tables = [name for name in inspect.signature(build).parameters if name in SCHEMAS]
-    streams = {name: read_stream(spark, options.landing, name, options.files_per_batch) for name in tables}
+    streams = {name: _arrivals(spark, name, options) for name in tables}
     job = build(**streams, **_shared_arguments(spark, build, options))
     if options.every is None:
         job.catch_up().show(options.rows, truncate=False)
@@ -67,6 +67,14 @@ def _stream(options: Namespace) -> None:
         job.start(processingTime=options.every).awaitTermination()
 
 
+def _arrivals(spark: SparkSession, table: str, options: Namespace) -> DataFrame:
+    if table == "deliveries" and options.inbox:
+        return read_inbox(file_reader(spark, options.files_per_batch), options.inbox)
+    if options.landing is None:
+        raise SourceError(f"cannot stream {table}: no --landing folder was given")
+    return read_stream(spark, options.landing, table, options.files_per_batch)
+
+
 def _shared_arguments(spark: SparkSession, job: Callable, options: Namespace) -> dict[str, object]:
     rules = replace(RULES_2019, age_cutoff=options.age_cutoff, min_age=options.min_age)
     offered = {"source": _source(spark, options), "output": options.output, "rules": rules}
@@ -79,7 +87,7 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     for name, path in options.input:
         source[name] = path if is_parquet(path) else CsvSource(path, strict=options.strict, text_columns=text_columns)
     if options.inbox:
-        source["deliveries"] = read_inbox(spark, options.inbox)
+        source["deliveries"] = read_inbox(spark.read, options.inbox)
     return source
 
 
@@ -115,7 +123,7 @@ def _parser() -> ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
     stream.add_argument("job", metavar="JOB", choices=stream_jobs())
-    stream.add_argument("--landing", metavar="FOLDER", required=True, help="has a subfolder per streamed table")
+    stream.add_argument("--landing", metavar="FOLDER", help="has a subfolder per streamed table")
     stream.add_argument("--output", metavar="FOLDER", required=True, help="for the job's tables and its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     stream.add_argument("--files-per-batch", metavar="N", type=int)

@@ -23,9 +23,12 @@ CORRECTED_COLUMNS = tuple(name for name in RECORD_COLUMNS if name not in CORRECT
 _STAMP = "struct<sent_at: timestamp_ntz, file_id: bigint, record_no: bigint>"
 
 
-def load_corrections(deliveries: DataFrame, folder: str) -> Lookup:
-    """The last correction per student and school. Bad files and records without either are quarantined."""
-    records = load_deliveries(deliveries, folder)
+def load_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str) -> Lookup:
+    """The last correction per student and school, typed like `enrollments`.
+
+    Files that do not load, and records without a student or a school, are quarantined in `folder`.
+    """
+    records = load_deliveries(deliveries, folder, dict(enrollments.dtypes))
     usable = F.col("sal_run").isNotNull() & F.col("rbd").isNotNull()
     write_table(records.where(~usable), f"{folder}/quarantined_records.parquet")
     stamped = records.where(usable).withColumns(
@@ -60,7 +63,7 @@ def enrollment_corrections_merge(spark: SparkSession, source: Source, output: st
     table = KeyedTable(spark, f"{folder}/enrollments", enrollments.schema, ["src_order", *CORRECTION_KEY])
     if table.is_new():
         table.upsert(enrollments)
-    corrections = load_corrections(read_table(spark, source, "deliveries"), folder)
+    corrections = load_corrections(read_table(spark, source, "deliveries"), enrollments, folder)
     table.upsert(with_corrections(table.read(), corrections).where("changed"))
 
     actions = {"inserted": F.col("src_order").isNull(), "kept": F.col("corrected_by").isNull()}

@@ -1,17 +1,16 @@
 """Building, checking and publishing the two deliverables: the course offer and the roster."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.errors import IntegrityError
 from seatkeeper.functions.numbers import group_thousands
 from seatkeeper.operators.combine import single_row, union_all
-from seatkeeper.operators.keys import Keyed, require_unique
+from seatkeeper.operators.keys import Keyed, stored_if_sound
 from seatkeeper.operators.lookup import Lookup
-from seatkeeper.operators.scratch import Measured, stored
+from seatkeeper.operators.scratch import stored
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.admission import both_plans
 from seatkeeper.plans.lookups import guarded_lookups
@@ -32,17 +31,6 @@ OFFER_FILE = "1_oferta_2019.csv"
 ROSTER_FILE = "2_estudiantes_a_preinscribir.csv"
 
 
-def _verified(table: Keyed, required: Sequence[str], **totals: Column) -> Measured:
-    """Compute a deliverable once, and refuse it if its key repeats or a required column has a null."""
-    gaps = {f"missing_{name}": F.count_if(F.col(name).isNull()) for name in required}
-    result = stored(table.rows, **gaps, **totals)
-    for name in required:
-        if n_missing := result.totals[f"missing_{name}"]:
-            raise IntegrityError(f"{table.name} has no {name} in {n_missing} row(s)")
-    require_unique(table._replace(rows=result.rows.select(*table.keys)))
-    return result
-
-
 def _log_audit(counts: Mapping[str, int]) -> None:
     for name, n_rows in counts.items():
         step, columns = AUDIT_STEPS[name]
@@ -51,7 +39,7 @@ def _log_audit(counts: Mapping[str, int]) -> None:
 
 def deliver_offer(plan: OfferPlan, folder: str) -> tuple[DataFrame, dict[str, int]]:
     """Check and publish the offer. Returns its rows and its count for the audit trail."""
-    offer = _verified(Keyed("the offer", plan.offer(), OFFER_KEY), required=["rbd", "cod_nivel"])
+    offer = stored_if_sound(Keyed("the offer", plan.offer(), OFFER_KEY), required=["rbd", "cod_nivel"])
     write_delimited(offer.rows, f"{folder}/{OFFER_FILE}", OFFER_ORDER)
     counts = {"n_courses": offer.n_rows}
     _log_audit(counts)
@@ -62,7 +50,7 @@ def deliver_roster(plan: RosterPlan, folder: str, *carry: str) -> tuple[DataFram
     """Check and publish the roster. Returns its rows, with `carry` columns, and its counts for the audit trail."""
     winners = plan.winners(*carry, n_candidates=F.sum("n_candidates"))
     n_candidates = F.coalesce(F.sum("n_candidates"), F.lit(0))
-    roster = _verified(Keyed("the roster", winners, ["sal_run"]), required=SEAT, n_candidates=n_candidates)
+    roster = stored_if_sound(Keyed("the roster", winners, ["sal_run"]), required=SEAT, n_candidates=n_candidates)
     write_delimited(roster.rows.select(*ROSTER_COLUMNS), f"{folder}/{ROSTER_FILE}", ["sal_run"])
     counts = {
         "n_raw": plan.enrollments.count(),

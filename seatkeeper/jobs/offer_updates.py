@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from seatkeeper.functions.columns import is_true
+from seatkeeper.operators.lookup import Lookup
 from seatkeeper.plans.offer import OFFER_COLUMNS, OFFER_KEY, OfferPlan, line_preference, winning_lines
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.sinks import output_folder
@@ -25,8 +26,10 @@ def stored_offer(catalog: DataFrame, folder: str) -> KeyedTable:
 
 def merge_lines(offer: KeyedTable, valid_lines: DataFrame, batch: int | None = None) -> None:
     """Store the lines that beat the stored line of their course. Late older lines and replays change nothing."""
-    held = offer.read().select(*OFFER_KEY, line_preference().alias("held"))
-    contenders = winning_lines(valid_lines).join(held, list(OFFER_KEY), "left")
+    arrivals = Lookup.computed(winning_lines(valid_lines), OFFER_KEY)
+    # A small batch picks its courses out of the stored offer during the scan, which is then not shuffled.
+    held = arrivals.attach(offer.read(), "semi").select(*OFFER_KEY, line_preference().alias("held"))
+    contenders = arrivals.rows.join(held, list(OFFER_KEY), "left")
     offer.upsert(contenders.where(~is_true(F.col("held") >= line_preference())), batch)
 
 

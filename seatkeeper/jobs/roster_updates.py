@@ -63,7 +63,7 @@ def roster_refresh_on_offer_change(
 
 def _corrected_students(enrollments: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
     """All records, after the corrections, of the students whom the files name."""
-    corrections = load_corrections(deliveries, folder)
+    corrections = load_corrections(deliveries, enrollments, folder)
     named = Lookup(corrections.rows.select("sal_run").distinct(), ["sal_run"], corrections.n_bytes)
     records = with_corrections(uncorrected(named.attach(enrollments, "semi")), corrections)
     return stored(records.select("src_order", *RECORD_COLUMNS)).rows

@@ -42,6 +42,7 @@ def school_profile_clusters(
     # rows makes the same input give the same clusters on any cluster.
     laid_out = schools.rows.repartition(schools.n_rows // SCHOOLS_PER_TASK + 1, "rbd").sortWithinPartitions("rbd")
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    k_means = KMeans(k=n_clusters, seed=2019, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+    # Spark's other solver fails when there are fewer different schools than clusters.
+    k_means = KMeans(k=n_clusters, seed=2019, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
     model = k_means.fit(assembler.transform(laid_out))
     return model.transform(assembler.transform(schools.rows)).drop("features")

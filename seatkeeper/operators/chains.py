@@ -31,8 +31,9 @@ def reachable_ends(links: DataFrame, within: Sequence[str] = (), nearest: int |
             F.when(single, F.min("target")).otherwise(F.col("source")).alias("target"),
             F.when(single, F.min("hops")).otherwise(0).alias("hops"),
         )
-        beyond = Lookup(ends.unionByName(onward), node, paths.n_bytes).renamed(source="via", hops="further")
-        joined = beyond.attach(under_way.select(*node, F.col("target").alias("via"), "hops"), "inner", "source")
+        beyond = Lookup(ends.unionByName(onward), node, paths.n_bytes, unique=False)
+        first_legs = under_way.select(*node, F.col("target").alias("via"), "hops")
+        joined = beyond.renamed(source="via", hops="further").attach(first_legs, "inner", spread_by="source")
         longer = joined.withColumn("hops", F.col("hops") + F.col("further")).select(*ends.columns)
         known = ends.union(longer.where(arrived | (F.col("source") != F.col("target"))))
         shortest = known.groupBy(*node, "target", "arrived").agg(F.min("hops").alias("hops"))

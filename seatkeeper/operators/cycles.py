@@ -50,8 +50,8 @@ def _shortened(table: Measured, number: int) -> DataFrame:
     )
     nodes = Lookup(described.where("passable").drop("passable"), ["node"], 2 * table.n_bytes)
 
-    entered = nodes.renamed(node="source").attach(links.distinct(), "semi", "target", counted_on=links)
-    led_on = nodes.renamed(node="target").attach(entered, "inner", "source", counted_on=links)
+    entered = nodes.renamed(node="source").attach(links.distinct(), "semi", spread_by="target", counted_on=links)
+    led_on = nodes.renamed(node="target").attach(entered, "inner", spread_by="source", counted_on=links)
     skipped = F.col("skippable") & (lottery(f"pass {number}", target) < SKIPPED_SHARE)
     new_target = F.when(skipped, F.col("exit")).otherwise(target)
     return led_on.select(source, target.alias("via"), new_target.alias("target"), "skippable")
@@ -77,7 +77,8 @@ def _within_components(links: Measured) -> DataFrame:
     def labelled(labels: Measured) -> DataFrame:
         lookup = Lookup(labels.rows, ["node"], labels.n_bytes)
         tails = lookup.renamed(node="source", lowest="at_source").attach(links.rows, spread_by="target")
-        return lookup.renamed(node="target", lowest="at_target").attach(tails, "left", "source", counted_on=links.rows)
+        heads = lookup.renamed(node="target", lowest="at_target")
+        return heads.attach(tails, spread_by="source", counted_on=links.rows)
 
     def passed_on(rows: DataFrame) -> DataFrame:
         offers = [

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.errors import IntegrityError
 from seatkeeper.operators.combine import union_all
-from seatkeeper.operators.scratch import total_bytes
+from seatkeeper.operators.scratch import Measured, stored, total_bytes
 
 
 class Keyed(NamedTuple):
@@ -55,3 +55,21 @@ def require_unique(*tables: Keyed) -> dict[str, int]:
                 f"{counts.n_rows - counts.n_keys} surplus row(s), such as {example}"
             )
     return {name: counts.n_bytes for name, counts in found.items()}
+
+
+def stored_if_sound(table: Keyed, required: Sequence[str], **totals: Column) -> Measured:
+    """Store a result, and raise `IntegrityError` if its key repeats or a `required` column has a null.
+
+    The checks ride along with the one pass that computes it. A result that was just grouped by its key
+    is already laid out for the window, so they cost neither a shuffle nor a sort.
+    """
+    copies = F.count("*").over(Window.partitionBy(*table.keys))
+    faults = {
+        "repeats its key": F.count_if(F.col("_copies") > 1),
+        **{f"has no {name}": F.count_if(F.col(name).isNull()) for name in required},
+    }
+    result = stored(table.rows.withColumn("_copies", copies), **faults, **totals)
+    for fault in faults:
+        if n_rows := result.totals.pop(fault):
+            raise IntegrityError(f"{table.name} {fault} in {n_rows} row(s)")
+    return result._replace(rows=result.rows.drop("_copies"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from seatkeeper.operators.keys import Keyed, require_unique
 from seatkeeper.operators.scratch import checkpointed
 from seatkeeper.session import broadcast_limit, hot_key_rows, shuffle_partitions
 
+PROBES_PER_LANE = 100
 # The busiest keys get lanes; any other key holds less than one row in this many and needs none.
 MAX_HOT_KEYS = 10_000
 # A stream cannot be counted beforehand, so all its keys get the same number of lanes.
@@ -23,30 +25,32 @@ class Lookup:
 
     Within the session's broadcast threshold it is broadcast. Beyond it the join is shuffled, and each
     busy key is salted into lanes: its rows are dealt over the lanes and its lookup rows copied to each.
+    `unique` is false for a lookup that may hold a key many times.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     n_bytes: int
+    unique: bool = True
 
     @classmethod
-    def computed(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def computed(cls, rows: DataFrame, keys: Sequence[str], unique: bool = True) -> Self:
         """Compute a derived table once, measuring it on the way."""
         table = checkpointed(rows)
-        return cls(table.rows, keys, table.n_bytes)
+        return cls(table.rows, keys, table.n_bytes, unique)
 
     @classmethod
-    def checked(cls, *tables: Keyed) -> list["Lookup"]:
+    def checked(cls, *tables: Keyed) -> list[Self]:
         """Lookups for many-to-one joins. A repeated key raises `IntegrityError`, even if nothing uses it."""
         sizes = require_unique(*tables)
         return [cls(table.rows, table.keys, sizes[table.name]) for table in tables]
 
-    def renamed(self, **names: str) -> "Lookup":
+    def renamed(self, **names: str) -> Self:
         """The same lookup with columns renamed, keys included."""
-        return Lookup(self.rows.withColumnsRenamed(names), [names.get(key, key) for key in self.keys], self.n_bytes)
+        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=[names.get(key, key) for key in self.keys])
 
     def attach(
-        self, facts: DataFrame, how: str = "left", spread_by: str = "src_order", counted_on: DataFrame | None = None
+        self, facts: DataFrame, how: str = "left", *, spread_by: str = "src_order", counted_on: DataFrame | None = None
     ) -> DataFrame:
         """Join `facts` to this lookup, null keys matching; `how` is 'left', 'inner', 'semi' or 'anti'.
 
@@ -65,19 +69,31 @@ class Lookup:
         lanes = F.coalesce("_lanes", F.lit(1)).cast("bigint")
         dealt = facts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes)).drop("_lanes")
         copied = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
-        return join_matching_nulls(dealt, copied.hint("merge"), [*self.keys, "_lane"], how).drop("_lane")
+        joined = join_matching_nulls(dealt, copied.hint(self._strategy(facts)), [*self.keys, "_lane"], how)
+        return joined.drop("_lane")
 
     def flag(
-        self, facts: DataFrame, name: str, spread_by: str = "src_order", counted_on: DataFrame | None = None
+        self, facts: DataFrame, name: str, *, spread_by: str = "src_order", counted_on: DataFrame | None = None
     ) -> DataFrame:
         """Add a column `name` that says whether this lookup has the row's key."""
         marks = replace(self, rows=self.rows.select(*self.keys, F.lit(True).alias(name)))
-        return marks.attach(facts, "left", spread_by, counted_on).withColumn(name, F.col(name).isNotNull())
+        return marks.attach(facts, spread_by=spread_by, counted_on=counted_on).withColumn(name, F.col(name).isNotNull())
+
+    def _strategy(self, facts: DataFrame) -> str:
+        """A hash join spares sorting the facts, but cannot spill: each task's share of the lookup must be small."""
+        spark = facts.sparkSession
+        small_shares = self.unique and self.n_bytes <= broadcast_limit(spark) * shuffle_partitions(spark)
+        return "shuffle_hash" if small_shares and not facts.isStreaming else "merge"
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The busiest keys with their number of lanes, checkpointed so that both sides see the same."""
-        rows_per_lane = hot_key_rows(facts.sparkSession)
-        counts = facts.groupBy(*self.keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_lane)
-        lanes = F.least(F.ceil(F.col("_n") / rows_per_lane), F.lit(4 * shuffle_partitions(facts.sparkSession)))
-        busiest = counts.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS)
-        return checkpointed(busiest.select(*self.keys, lanes.alias("_lanes"))).rows
+        """The busiest keys with their number of lanes, checkpointed so that both sides see the same.
+
+        Their sizes are estimated from probes, which decide how work is shared and never what the result is.
+        """
+        spark = facts.sparkSession
+        rows_per_lane = hot_key_rows(spark)
+        probes_per_lane = min(PROBES_PER_LANE, rows_per_lane)
+        probes = facts.select(*self.keys).sample(probes_per_lane / rows_per_lane, seed=0)
+        needs = probes.groupBy(*self.keys).agg(F.ceil(F.count("*") / probes_per_lane).alias("_lanes"))
+        busiest = needs.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS)
+        return checkpointed(busiest.withColumn("_lanes", F.least("_lanes", F.lit(4 * shuffle_partitions(spark))))).rows

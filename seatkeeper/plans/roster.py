@@ -84,6 +84,12 @@ def has_candidate() -> Column:
     return F.col("n_candidates") > 0
 
 
+def _n_routes() -> Column:
+    """The candidates that the routes gave an eligible record. Having no school to start from is an error."""
+    no_school = F.when(F.col("rbd").isNull(), F.raise_error("an eligible enrollment record has no school"))
+    return F.coalesce("n_candidates", no_school, F.lit(0))
+
+
 def record_outcome() -> Column:
     """The name of a record's `stage`."""
     return label("stage", {stage: outcome for outcome, stage in RECORD_STAGES.items()})
@@ -113,11 +119,18 @@ class RosterPlan:
         return read_table(self._spark, self._source, "enrollments")
 
     def levelled(self, records: DataFrame | None = None) -> DataFrame:
+        """Every record with its dates, levels and flags."""
         return with_levels(self.enrollments if records is None else records, self.levels, self.rules)
 
+    def eligible(self, records: DataFrame | None = None) -> DataFrame:
+        """The eligible records, each once, with its `n_candidates` and its best `rbd_2019`, if any."""
+        levelled = self.levelled(records)
+        routed = self.routes.attach(levelled.where("eligible"), counted_on=levelled)
+        return routed.withColumn("n_candidates", _n_routes())
+
     def candidates(self, records: DataFrame | None = None) -> DataFrame:
-        """The records that have a candidate, each once, with its best `rbd_2019` and `n_candidates`."""
-        return self._routed(self.levelled(records).where("eligible"), F.lit(True)).where(has_candidate())
+        """The eligible records that have a candidate."""
+        return self.eligible(records).where(has_candidate())
 
     def winners(self, *carry: str, records: DataFrame | None = None, **totals: Column) -> DataFrame:
         """The roster, with the `carry` columns of each winner and `totals` over the student's candidates."""
@@ -128,14 +141,20 @@ class RosterPlan:
 
         All records with a candidate stop at 'superseded' here; `winners` tells which of them are seated.
         """
-        routed = self._routed(self.levelled(records), F.col("eligible"))
+        eligible = F.col("eligible")
+        routed = self.routes.attach(self.levelled(records)).withColumns(
+            {
+                "rbd_2019": F.when(eligible, F.col("rbd_2019")),
+                "n_candidates": F.when(eligible, _n_routes()).otherwise(0),
+            }
+        )
         failures = {
             RECORD_STAGES["withdrawn"]: ~F.col("active"),
             RECORD_STAGES["not_regular"]: ~F.col("regular"),
             RECORD_STAGES["no_birth_date"]: F.col("born").isNull(),
             RECORD_STAGES["too_young"]: ~F.col("old_enough"),
             RECORD_STAGES["no_level"]: F.col("cod_nivel").isNull(),
-            RECORD_STAGES["level_too_low"]: ~F.col("eligible"),
+            RECORD_STAGES["level_too_low"]: ~eligible,
             RECORD_STAGES["no_offer"]: ~has_candidate(),
         }
         return routed.withColumn("stage", first_match(failures, RECORD_STAGES["superseded"]))
@@ -148,12 +167,3 @@ class RosterPlan:
         closeness = F.struct("stage", seat_preference().alias("seat"))
         students = keep_best(self.assessed(), ["sal_run"], closeness, ["stage", *carry], n_records=F.count("*"))
         return students.withColumn("seated", F.col("stage") > RECORD_STAGES["no_offer"])
-
-    def _routed(self, records: DataFrame, eligible: Column) -> DataFrame:
-        no_school = F.when(F.col("rbd").isNull(), F.raise_error("an eligible enrollment record has no school"))
-        return self.routes.attach(records).withColumns(
-            {
-                "rbd_2019": F.when(eligible, F.col("rbd_2019")),
-                "n_candidates": F.when(eligible, F.coalesce("n_candidates", no_school, F.lit(0))).otherwise(0),
-            }
-        )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import first_match
-from seatkeeper.operators.combine import union_all
 from seatkeeper.plans.roster import ATTRIBUTES, read_levelled
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.tables import Source, read_table
 
 # 2^15 registers give a standard error of 0.6%.
@@ -46,7 +46,10 @@ def approx_age_quantiles(spark: SparkSession, source: Source, rules: Rules = RUL
 def approx_heavy_keys(spark: SparkSession, source: Source, one_in: int = 1_000) -> DataFrame:
     """Spot oversized schools and filler student ids: the values held by at least one record in a thousand."""
     enrollments = read_table(spark, source, "enrollments")
-    return union_all(_heavy_values(enrollments, column, one_in) for column in ("rbd", "sal_run"))
+    schools, students = side_by_side(
+        spark, lambda: _heavy_values(enrollments, "rbd", one_in), lambda: _heavy_values(enrollments, "sal_run", one_in)
+    )
+    return schools.withColumn("value", F.col("value").cast(students.schema["value"].dataType)).union(students)
 
 
 def _heavy_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:

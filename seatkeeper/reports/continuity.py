@@ -26,8 +26,7 @@ def school_level_spans(spark: SparkSession, source: Source) -> DataFrame:
 def continuity_loss_by_level(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Show per level how many eligible records lose continuity: to a gap, the last level or no offer at all."""
     plan = RosterPlan(spark, source, rules)
-    eligible = plan.assessed().where("eligible")
-    cohorts = eligible.groupBy("rbd", "cod_nivel", "cod_nivel_2019", "n_candidates").agg(F.count("*").alias("n"))
+    cohorts = plan.eligible().groupBy("rbd", "cod_nivel", "cod_nivel_2019", "n_candidates").agg(F.count("*").alias("n"))
     reach = plan.routes.rows.groupBy("rbd").agg(F.max("cod_nivel_2019").alias("highest_level"))
     fates = {
         "n_continuing": has_candidate(),

@@ -32,9 +32,8 @@ def displaced_student_placement(spark: SparkSession, source: Source, rules: Rule
     queue = in_sequence(tickets, AREA, ["ticket", "sal_run"]).withColumnRenamed("position", "queue_no")
 
     free = balance(offer_plan.offer(), students.drop("sal_run")).where(F.col("vacancies") > 0)
-    schools = in_sequence(
-        regions.attach(free, "inner", "cod_nivel"), AREA, ["vacancies", "rbd"], descending=True, weight="vacancies"
-    )
+    located = regions.attach(free, "inner", spread_by="cod_nivel")
+    schools = in_sequence(located, AREA, ["vacancies", "rbd"], descending=True, weight="vacancies")
     demand = Lookup.computed(displaced.groupBy(*AREA).agg(F.count("*").alias("n_queued")), AREA)
     seats = demand.attach(schools, "inner", spread_by="rbd").select(
         *AREA,

@@ -24,7 +24,7 @@ from seatkeeper.sources.tables import Source, read_table
 
 def _candidates_along(records: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per eligible record and route. Repeated merger rows stay folded into `n_candidates`."""
-    candidates = Lookup.computed(routes, ROUTE_KEY).attach(records.where("eligible"), "inner")
+    candidates = Lookup.computed(routes, ROUTE_KEY, unique=False).attach(records.where("eligible"), "inner")
     return candidates.select("sal_run", "src_order", "rbd", "joined", *SEAT, "n_candidates")
 
 
@@ -75,7 +75,7 @@ def students_without_seat(spark: SparkSession, source: Source, rules: Rules = RU
 
 def seats_from_older_records(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Find the students who keep a seat through an older record, because their newest has no continuity."""
-    records = RosterPlan(spark, source, rules).assessed().where(F.col("eligible") & F.col("sal_run").isNotNull())
+    records = RosterPlan(spark, source, rules).eligible().dropna(subset="sal_run")
     students = records.groupBy("sal_run").agg(
         F.max_by(F.struct(*SEAT, "joined"), F.when(has_candidate(), seat_preference())).alias("seat"),
         F.max_by(F.struct("rbd", "joined"), F.struct("joined", lowest_wins("src_order"))).alias("newest"),

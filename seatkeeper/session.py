@@ -14,6 +14,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most jobs begin with the same stages, which then share their generated and compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Streams keep a row per student, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

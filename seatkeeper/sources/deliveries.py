@@ -4,8 +4,9 @@ Every file has its own delimiter and column order, so its header is read once pe
 its records are then exploded in the same task. Only the records of large files are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from seatkeeper.functions.columns import first_match
 from seatkeeper.functions.delimited import (
@@ -19,15 +20,16 @@ from seatkeeper.functions.delimited import (
 )
 from seatkeeper.functions.numbers import parse_integer
 from seatkeeper.session import shuffle_partitions
-from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
+from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS, Schema
 
 # About ten thousand records. Those of a larger file are dealt over all tasks before they are parsed.
 LARGE_FILE_BYTES = 2**20
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of files from schools as a `deliveries` table. A file's id is a hash of its path."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def read_inbox(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A folder of files from schools as a `deliveries` table, or stream. A file's id is a hash of its path."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(folder, "binaryFile", schema, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -81,15 +83,15 @@ def explode_records(files: DataFrame, wanted: Column, *carry: str) -> DataFrame:
     return small.union(dealt).select("file_id", *carry, F.col("record_no").cast("bigint"), fields)
 
 
-def loaded_records(deliveries: DataFrame) -> DataFrame:
-    """The typed enrollment records of all files that load, with `file_id`, `sent_at` and `record_no`."""
+def loaded_records(deliveries: DataFrame, schema: Schema = SCHEMAS["enrollments"]) -> DataFrame:
+    """The records of all files that load, typed as in `schema`, with `file_id`, `sent_at` and `record_no`."""
     places = F.array(*(F.array_position("column_names", name).cast("int") for name in RECORD_COLUMNS))
     files = with_status(deliveries).withColumn("places", places)
     records = explode_records(files, F.col("status") == "loaded", "sent_at", "places")
 
     def typed(index: int, name: str) -> Column:
         field = F.try_element_at("fields", F.get("places", index))
-        return (parse_integer if SCHEMAS["enrollments"][name] == "bigint" else null_if_token)(field).alias(name)
+        return (parse_integer if schema[name] == "bigint" else null_if_token)(field).alias(name)
 
     columns = (typed(index, name) for index, name in enumerate(RECORD_COLUMNS))
     return records.where(F.col("record_no") > 0).select("file_id", "sent_at", "record_no", *columns)

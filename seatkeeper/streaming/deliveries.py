@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.deliveries import content_digest, loaded_records, rejected_files
 from seatkeeper.sources.stored_tables import BatchTable
 from seatkeeper.streaming.job import StreamJob, first_arrivals
@@ -18,10 +19,14 @@ def delivery_stream(deliveries: DataFrame, output: str) -> StreamJob:
     quarantine = BatchTable(spark, f"{output}/quarantine", rejected_files(deliveries).schema)
 
     def save(files: DataFrame, batch: int) -> None:
-        files.persist()
         try:
-            records.append(loaded_records(files), batch)
-            quarantine.append(rejected_files(files), batch)
+            # Counting runs the deduplication once, before both writes read its result.
+            files.persist().count()
+            side_by_side(
+                files.sparkSession,
+                lambda: records.append(loaded_records(files), batch),
+                lambda: quarantine.append(rejected_files(files), batch),
+            )
         finally:
             files.unpersist()
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from seatkeeper.operators.lookup import STREAM_LANES
 from seatkeeper.sources.schemas import SCHEMAS, ddl
@@ -39,13 +39,16 @@ class StreamJob:
         return self.result()
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one whose time stamp is a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "3650d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def read_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive under `landing`/`table`, at any depth, with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file whose time stamp is a week behind the newest one it has seen.
-    return reader.option("maxFileAge", "3650d").parquet(f"{landing}/{table}")
+    reader = file_reader(spark, files_per_batch).schema(ddl(SCHEMAS[table]))
+    return reader.parquet(f"{landing}/{table}", recursiveFileLookup=True)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -18,9 +18,12 @@ from seatkeeper.jobs.deliverables import (
     roster_with_attributes,
     school_roster_lists,
 )
+from seatkeeper.jobs.roster_updates import roster_upsert_corrections
+from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
 from seatkeeper.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.example import OFFER, RAW_FILES, ROSTER, delivered_text, write_example
+from tests.tables import frame
 
 
 def with_enrollments(old: str, new: str) -> str:
@@ -148,6 +151,11 @@ def test_student_ids_may_carry_a_check_letter(spark, tmp_path):
     source = paths | {"enrollments": CsvSource(paths["enrollments"], text_columns=["sal_run"])}
     assert_rows(preenrollment_roster(spark, source).where("sal_run like '12%'"), [("12-K", 100, 2)])
 
+    moved = ";".join(RECORD_COLUMNS) + "\n12-K;200;2018-12-01;;110;1;2011-05-05"
+    source["deliveries"] = frame(spark, [(1, "a.csv", datetime(2019, 1, 1), moved.encode())], **SCHEMAS["deliveries"])
+    changes = roster_upsert_corrections(spark, source).where("change <> 'same'")
+    assert_rows(changes, [("12-K", "update", 100, 2, 200, 2)])
+
 
 def test_the_rules_are_parameters(spark, tmp_path):
     rules = replace(RULES_2019, age_cutoff=date(2019, 4, 1), min_level=-2, regular_education=(10, 165))

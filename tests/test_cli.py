@@ -5,7 +5,7 @@ import pytest
 from seatkeeper.cli import main
 from seatkeeper.jobs.deliverables import OFFER_FILE, ROSTER_FILE
 from seatkeeper.sources.tables import read_table
-from tests.example import OFFER, ROSTER, delivered_text, write_example
+from tests.example import OFFER, RAW_FILES, ROSTER, delivered_text, write_example
 
 
 @pytest.fixture
@@ -43,6 +43,14 @@ def test_a_stream_catches_up_and_stops(spark, inputs, tmp_path, capsys):
     assert "|5|3|3|3|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_raw_files_stream_in_from_an_inbox_once_each(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    for name in ("first.csv", "sent again.csv"):
+        (tmp_path / "inbox" / name).write_text(RAW_FILES["enrollments"], encoding="latin-1")
+        assert main(["stream", "delivery_stream", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]) == 0
+        assert "|200|1|4|3|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_missing_input_gives_a_message_and_a_failure_status(spark, caplog):
     assert main(["run", "latest_log_version"]) == 1
     assert "cannot read declaration_log" in caplog.text

@@ -84,4 +84,4 @@ def test_files_that_do_not_load_are_set_aside_with_their_cause(spark, tmp_path):
 def test_a_folder_of_files_serves_as_the_deliveries_table(spark, tmp_path):
     (tmp_path / "liceo").mkdir()
     (tmp_path / "liceo" / "a.csv").write_bytes(HEADER + b"\n7;100")
-    assert_rows(loaded_records(read_inbox(spark, str(tmp_path))).select("sal_run", "rbd"), [(7, 100)])
+    assert_rows(loaded_records(read_inbox(spark.read, str(tmp_path))).select("sal_run", "rbd"), [(7, 100)])

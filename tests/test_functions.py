@@ -108,7 +108,8 @@ def test_counts_are_grouped_with_dots(check):
 
 
 def test_unknown_codes_have_no_label(check):
-    check(lambda code: label(code, ADMINISTRATIONS), {1: "Municipal", 2: "Municipal", 2**32 + 1: None, None: None}, "bigint")
+    labels = {1: "Municipal", 2: "Municipal", 2**32 + 1: None, None: None}
+    check(lambda code: label(code, ADMINISTRATIONS), labels, "bigint")
 
 
 def test_only_a_quote_that_opens_a_field_continues_a_record(check):

@@ -111,6 +111,15 @@ def test_school_clusters_are_tight_and_repeatable(request, spark, crowded_spark,
     assert squared[schools.index, schools.cluster_id].sum() <= unexplained * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("grades", [[4, 4], [4, 4, 9]])
+def test_fewer_kinds_of_school_than_clusters_each_get_their_own(spark, tmp_path, grades):
+    rows = [(n, n, n, None, None, 310, grade, None, None, None, None) for n, grade in enumerate(grades)]
+    source = write_example(tmp_path) | {"enrollments": frame(spark, rows, **SCHEMAS["enrollments"])}
+    cluster_of = dict(rows_of(school_profile_clusters(spark, source).select("rbd", "cluster_id")))
+    assert cluster_of[0] == cluster_of[1]
+    assert len(set(cluster_of.values())) == len(set(grades))
+
+
 def test_local_areas_predict_the_moves_of_held_out_students(spark, given):
     enrollments = read_table(spark, given, "enrollments")
     areas = transfer_communities(spark, {"enrollments": enrollments.where(~held_out("sal_run"))}).toPandas()

@@ -1,5 +1,6 @@
 """The table operators against brute force, with one key holding a third of the rows."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper import IntegrityError
 from seatkeeper.operators.best import keep_best, keep_top
-from seatkeeper.operators.keys import Keyed, require_unique
+from seatkeeper.operators.keys import Keyed, require_unique, stored_if_sound
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed, stored
 from seatkeeper.operators.sequence import in_sequence
@@ -91,12 +92,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(wide_spark):
     assert largest_task_share(lookup.attach(skewed(wide_spark, 0), "inner")) < 0.1
 
 
-def test_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
+@pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHash"), (10_000, "ShuffledHash"), (100_000, "SortMerge")])
+def test_the_join_is_chosen_by_the_bytes_of_the_lookup_and_not_its_rows(spark, width, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
-    for width, shuffled in [(10, False), (10_000, True)]:
-        lookup = Lookup.computed(frame(session, [(1, "x" * width), (2, "y" * width)], key="bigint", t="string"), ["key"])
-        assert ("SortMergeJoin" in physical_plan(lookup.attach(skewed(session, 0)))) == shuffled
+    names = frame(session, [(0, "x" * width), (-1, "y" * width)], key="bigint", name="string")
+    joined = Lookup.computed(names, ["key"]).attach(skewed(session, 0), "inner")
+    assert re.search(r"(\w+)Join", physical_plan(joined))[1] == join
+    assert joined.count() == N_ROWS / 3
 
 
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("10485760b", 10 << 20), ("2GB", 2 << 30)])
@@ -120,6 +123,15 @@ def test_a_failed_key_check_counts_the_surplus_and_gives_an_example(spark):
         require_unique(Keyed("fine", rows.distinct(), ["key"]), Keyed("pupils", rows, ["key"]))
 
 
+def test_a_result_with_a_repeated_key_or_a_missing_value_is_refused(spark):
+    rows = frame(spark, [(1, 5), (None, 5), (None, 5), (2, None)], key="bigint", seat="bigint")
+    with pytest.raises(IntegrityError, match="list repeats its key in 2 row"):
+        stored_if_sound(Keyed("list", rows, ["key"]), ["seat"])
+    with pytest.raises(IntegrityError, match="list has no seat in 1 row"):
+        stored_if_sound(Keyed("list", rows.distinct(), ["key"]), ["seat"])
+    assert_rows(stored_if_sound(Keyed("list", rows.distinct(), ["key"]), []).rows, [(1, 5), (None, 5), (2, None)])
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
