@@ -9,7 +9,7 @@ from seatkeeper.functions.columns import ColumnOrName, as_column
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _INTEGER = r"\A *+[+-]?\d++ *\z"
 _EXPORTED_INTEGER = r"\A *+[+-]?\d++(?:\.0)? *\z"
-_INTEGER_LIMIT = float(2**63)
+_INTEGER_LIMIT = float(2**63 - 1)
 
 
 def is_number_text(text: ColumnOrName) -> Column:
@@ -23,17 +23,25 @@ def is_integer_text(text: ColumnOrName) -> Column:
     return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
 
 
+def _bare_digits(text: Column) -> Column:
+    """The value of text that is nothing but digits, as nearly all is, at a third of the cost of a pattern."""
+    digit_at_both_ends = text.between("0", ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(digit_at_both_ends & ~text.contains("."), text.try_cast("bigint"))
+
+
 def parse_number(text: ColumnOrName) -> Column:
     """Read a literal as a double that is safe to truncate to 64 bits. Anything else gives null."""
-    number = as_column(text).try_cast("double")
-    # Nearly all values are too short to be out of range, which saves parsing them for the comparison.
-    in_range = (F.octet_length(text) <= len("9e9")) | ((number >= -_INTEGER_LIMIT) & (number < _INTEGER_LIMIT))
-    return F.when(is_number_text(text) & in_range, number)
+    text = as_column(text)
+    number = text.try_cast("double")
+    in_range = number.between(-_INTEGER_LIMIT, _INTEGER_LIMIT)
+    return F.coalesce(_bare_digits(text).cast("double"), F.when(is_number_text(text) & in_range, number))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """Read an id or code exactly, accepting the '.0' that spreadsheets append. Anything else gives null."""
-    return F.when(as_column(text).rlike(_EXPORTED_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    text = as_column(text)
+    digits = F.substring_index(text, ".", 1)
+    return F.coalesce(_bare_digits(text), F.when(text.rlike(_EXPORTED_INTEGER), digits.try_cast("bigint")))
 
 
 def whole_number(number: ColumnOrName, what: str) -> Column:

@@ -37,6 +37,7 @@ def merger_destinations(mergers: DataFrame) -> DataFrame:
 def all_routes(mergers: DataFrame, offer: DataFrame) -> DataFrame:
     """Per school and next level, every destination that offers the level."""
     seats = offered_levels(offer).select(F.col("rbd").alias("rbd_2019"), F.col("cod_nivel").alias("cod_nivel_2019"))
+    # Both sides are regrouped for this join, so adaptive execution can split a principal with many schools.
     moving = merger_destinations(mergers).join(seats, "rbd_2019")
     in_place = seats.withColumns({"rbd": F.col("rbd_2019"), "n_candidates": F.lit(1)})
     return moving.unionByName(in_place.join(mergers.select("rbd").distinct(), "rbd", "anti"))

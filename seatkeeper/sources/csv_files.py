@@ -3,7 +3,7 @@
 import csv
 import logging
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -75,17 +75,13 @@ class CsvSource:
             raise SourceError(f"{self.path} lacks the column(s) {', '.join(missing)}")
 
         rows = self._scan(spark, header)
-        fields = rows.columns
-        columns = []
-        for name, kind in schema.items():
-            if name in names:
-                value = self._typed(null_if_token(_field(fields[names.index(name)])), name, kind)
-            elif name == "src_order":
-                rows, value = _with_file_order(rows, files), F.col("_file_order")
-            else:
-                value = F.lit(None).cast(kind)
-            columns.append(value.alias(name))
-        return rows.select(*columns)
+        columns = {
+            name: self._typed(_field(rows.columns[names.index(name)]) if name in names else F.lit(""), name, kind)
+            for name, kind in schema.items()
+        }
+        if "src_order" in schema and "src_order" not in names:
+            return _with_file_order(rows, columns, files)
+        return _selected(rows, columns)
 
     def infer_schema(self, spark: SparkSession) -> dict[str, str]:
         """The narrowest Spark type of each column, judged on all its values in one pass."""
@@ -138,10 +134,11 @@ class CsvSource:
             log.warning("%s has line breaks within quotes, so each of its files is read by one task", self.path)
         return n_open > 0
 
-    def _typed(self, text: Column, name: str, kind: str) -> Column:
+    def _typed(self, field: Column, name: str, kind: str) -> Column:
+        text = null_if_token(field)
         if kind == "string" or name in self.text_columns:
             return text
-        value = parse_integer(text) if kind == "bigint" else text.try_cast(kind)
+        value = parse_integer(field) if kind == "bigint" else text.try_cast(kind)
         if not self.strict:
             return value
         complaint = F.concat(F.lit(f"{self.path}: {name} is not a {kind}: "), text)
@@ -165,22 +162,24 @@ def _first_record(lines: Iterator[str]) -> str:
     return ""
 
 
-def _with_file_order(rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
-    """Add `_file_order`, a number that rises through the files, without a shuffle.
+def _selected(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _with_file_order(scan: DataFrame, columns: Mapping[str, Column], files: Sequence[DataFile]) -> DataFrame:
+    """Select `columns`, with `src_order` a number that rises through the files, without a shuffle.
 
     The file's rank fills the high bits. The low bits are the byte offset of the row's split plus the
     row's index in its task; a task holds fewer rows than a split has bytes, so splits cannot overlap.
+    No filter is pushed below that index, so sharing its projection also has each field parsed only once.
     """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    rows = rows.select(
-        "*",
-        (F.col("_metadata.file_block_start") + row_in_task).alias("_file_order"),
-        F.col("_metadata.file_name").alias("_file"),
-    )
+    place_in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     if len(files) == 1:
-        return rows
+        return _selected(scan, {**columns, "src_order": place_in_file})
+
+    rows = _selected(scan, {**columns, "src_order": place_in_file, "_file": F.col("_metadata.file_name")})
     listing = "/".join(file.name for file in files)
     names = F.posexplode(F.split(F.lit(listing), "/")).alias("_rank", "_file")
-    ranks = Lookup(single_row(rows.sparkSession).select(names), ["_file"], len(listing) + _RANK_BYTES * len(files))
+    ranks = Lookup(single_row(scan.sparkSession).select(names), ["_file"], len(listing) + _RANK_BYTES * len(files))
     high_bits = F.shiftleft(F.col("_rank").cast("bigint"), 63 - len(files).bit_length())
-    return ranks.attach(rows, spread_by="_file_order").withColumn("_file_order", high_bits + F.col("_file_order"))
+    return ranks.attach(rows).withColumn("src_order", high_bits + F.col("src_order")).drop("_file", "_rank")

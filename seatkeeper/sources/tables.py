@@ -5,9 +5,12 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatkeeper.errors import SourceError
+from seatkeeper.functions.numbers import parse_integer
+from seatkeeper.operators.scratch import stored
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.csv_files import CsvSource
 from seatkeeper.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TEXT_OR_NUMBER_IDS, Schema, ddl
@@ -44,7 +47,9 @@ def open_inputs(spark: SparkSession, source: Source, names: Sequence[str]) -> di
     def verified(name: str) -> DataFrame:
         with _reading(name):
             if isinstance(path := _resolve(source, name), str):
-                _require_columns(spark.read.parquet(path), SCHEMAS[name])
+                as_written = spark.read.parquet(path)
+                if not _is_as_declared(as_written, SCHEMAS[name]):
+                    return _conformed(as_written, SCHEMAS[name])
         return read_table(spark, source, name)
 
     return dict(zip(names, side_by_side(spark, *(partial(verified, name) for name in names))))
@@ -70,16 +75,27 @@ def _resolve(source: Source, name: str) -> str | CsvSource | DataFrame:
     return path if is_parquet(path) else CsvSource(path)
 
 
-def _require_columns(rows: DataFrame, schema: Schema) -> None:
-    if missing := sorted(set(schema) - {name.lower() for name in rows.columns} - OPTIONAL_COLUMNS):
-        raise SourceError(f"it lacks the column(s) {', '.join(missing)}")
+def _is_as_declared(rows: DataFrame, schema: Schema) -> bool:
+    return rows.dtypes == list(schema.items())
 
 
 def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
-    if rows.dtypes == list(schema.items()):
+    """Any table that has the needed columns, with the declared types. NaN and junk in a number become null."""
+    if _is_as_declared(rows, schema):
         return rows
-    _require_columns(rows, schema)
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    text_ids = {name: "string" for name in TEXT_OR_NUMBER_IDS if name in schema and found[name] == "string"}
-    kinds = {**schema, **text_ids}
-    return rows.selectExpr(*(f"cast({name if name in found else 'null'} as {kinds[name]}) as {name}" for name in kinds))
+    if missing := sorted(set(schema) - {*found, *OPTIONAL_COLUMNS, "src_order"}):
+        raise SourceError(f"it lacks the column(s) {', '.join(missing)}")
+    if "src_order" in schema and "src_order" not in found:
+        # The order in which the rows come settles ties. It is stored, since it could differ on a second reading.
+        numbered = rows.select(F.monotonically_increasing_id().alias("src_order"), *filter(schema.get, found))
+        return _conformed(stored(numbered).rows, schema)
+
+    def declared(name: str, kind: str) -> Column:
+        if name not in found:
+            return F.lit(None).cast(kind)
+        if (found[name], kind) == ("string", "bigint"):
+            return F.col(name) if name in TEXT_OR_NUMBER_IDS else parse_integer(name)
+        return F.col(name).try_cast(kind)
+
+    return rows.select(*(declared(name, kind).alias(name) for name, kind in schema.items()))

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatkeeper import RULES_2019, CsvSource, IntegrityError, RosterPlan, SourceError
 from seatkeeper.jobs.deliverables import (
@@ -140,6 +141,17 @@ def test_a_parquet_input_without_a_needed_column_is_refused(spark, tmp_path):
         preenrollment_roster(spark, paths | {"enrollments": f"{tmp_path}/short.parquet"}, tmp_path)
 
 
+def test_a_table_with_other_types_and_no_row_numbers_gives_the_same_roster(spark, tmp_path):
+    paths = write_example(tmp_path)
+    loose = CsvSource(paths["enrollments"]).read(spark).withColumns(
+        {"sal_run": F.expr("int(sal_run)"), "cod_region": F.expr("nvl(double(cod_region), double('NaN'))")}
+    )
+    loose.withColumnRenamed("rbd", "RBD").write.parquet(f"{tmp_path}/loose.parquet")
+    roster = roster_with_attributes(spark, paths | {"enrollments": f"{tmp_path}/loose.parquet"}, tmp_path)
+    assert delivered_text(tmp_path / ROSTER_FILE) == ROSTER
+    assert_rows(roster.where("sal_run = 15"), [(15, 100, 2, None, 5)])
+
+
 def test_students_without_an_id_share_one_seat_that_comes_last(spark, tmp_path):
     enrollments = with_enrollments("\n1;100;", "\n;100;").replace("\n4;100;", "\n;100;")
     roster_with_attributes(spark, write_example(tmp_path, enrollments=enrollments), tmp_path)

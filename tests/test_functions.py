@@ -86,11 +86,13 @@ def test_month_ends_cross_years():
 def test_numbers_must_be_plain_literals_within_64_bits(check):
     readable = {" 35 ": 35.0, "1.200": 1.2, "-.5": -0.5, "+1e2": 100.0, "9e9": 9e9, "-9223372036854775808": -(2.0**63)}
     check(parse_number, readable | dict.fromkeys([None, "", ".", "NaN", "inf", "2f", "1d", "35,5", "\t35", "1e19"]))
+    check(parse_number, {"007": 7.0, "1e2": 100.0} | dict.fromkeys(["35\t", "3 5", "0x1p3", "9" * 20]))
+    check(lambda text: whole_number(parse_number(text), "it"), {"9223372036854775807": 2**63 - 1})
 
 
 def test_integers_keep_all_their_digits(check):
     readable = {"9223372036854775807": 2**63 - 1, " +017.0 ": 17, "-3": -3}
-    check(parse_integer, readable | dict.fromkeys(["9223372036854775808", "17.5", "17.00", "17-K", "1e3", ""]))
+    check(parse_integer, readable | dict.fromkeys(["9223372036854775808", "17.5", "17.00", "17-K", "1e3", "7\n", ""]))
 
 
 def test_whole_numbers_are_truncated_and_never_missing(check):
