@@ -16,7 +16,7 @@ from seatkeeper.rules import RULES_2019
 from seatkeeper.session import build_session
 from seatkeeper.sources.csv_files import CsvSource
 from seatkeeper.sources.deliveries import read_inbox
-from seatkeeper.sources.schemas import SCHEMAS, TEXT_OR_NUMBER_IDS
+from seatkeeper.sources.schemas import SCHEMAS, TEXT_OR_NUMBER_IDS, ddl
 from seatkeeper.sources.sinks import write_delimited, write_table
 from seatkeeper.sources.tables import Source, is_parquet
 from seatkeeper.streaming.job import file_reader, read_stream
@@ -42,6 +42,15 @@ def _list(_: Namespace) -> None:
         print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _peek(options: Namespace) -> None:
+    spark = build_session("seatkeeper peek")
+    raw = CsvSource(options.path)
+    print(f"delimiter: {raw.header(spark).delimiter}")
+    if options.types:
+        print(f"types: {ddl(raw.infer_schema(spark))}")
+    raw.preview(spark, options.rows).show(options.rows, truncate=False)
+
+
 def _run(options: Namespace) -> None:
     spark = build_session(f"seatkeeper {options.job}")
     job = batch_jobs()[options.job]
@@ -115,6 +124,12 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
 
+    peek = commands.add_parser("peek", help="check that a raw CSV file parses")
+    peek.add_argument("path", metavar="PATH")
+    peek.add_argument("--rows", metavar="N", type=int, default=1, help="how many records to print")
+    peek.add_argument("--types", action="store_true", help="also infer the column types, from all values")
+    peek.set_defaults(command=_peek)
+
     run = commands.add_parser("run", parents=[shared], help="run a batch job or report")
     run.add_argument("job", metavar="JOB", choices=batch_jobs())
     run.add_argument("--output", metavar="FOLDER", help="where the job publishes its files and keeps its tables")

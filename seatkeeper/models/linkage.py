@@ -20,7 +20,7 @@ from seatkeeper.functions.dates import parse_date, repair_date_text
 from seatkeeper.operators.combine import unfold
 from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.lookup import Lookup
-from seatkeeper.operators.scratch import Measured, stored
+from seatkeeper.operators.scratch import stored
 from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.roster import SEAT, RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
@@ -29,8 +29,10 @@ from seatkeeper.sources.tables import Source, read_table
 
 # Typing errors give a real student two or three birth dates; an id with more belongs to nobody.
 MAX_BIRTH_DATES = 4
-# The highest accepted number of unrelated children expected to fit a story.
-MAX_CHANCE = 0.25
+# How many unrelated children may be expected to fit a story. It must stay below how often the story is true:
+# one child in twenty has a second record at a school, while most who arrive in mid-year come from another.
+MAX_CHANCE_AT_ONE_SCHOOL = 0.05
+MAX_CHANCE_OF_MOVE = 0.25
 # A new school may open its record some days before the old one closes, or some weeks after.
 HANDOVER_DAYS_EARLY, HANDOVER_DAYS_LATE = 7, 21
 # Joins from this month on are changes of school rather than the start of the year.
@@ -71,10 +73,10 @@ def _linked(enrollments: DataFrame, rules: Rules) -> DataFrame:
     flagged = filler_ids(enrollments).flag(enrollments, "filler")
     unidentified = flagged.where(F.col("filler") | F.col("sal_run").isNull())
     dates = {name: parse_date(repair_date_text(text)) for name, text in DATE_COLUMNS.items()}
-    records = stored(_with_stay(stored(unidentified.withColumns(dates).withColumn("birth_year", F.year("born")))))
+    records = _with_stay(stored(unidentified.withColumns(dates).withColumn("birth_year", F.year("born"))).rows)
 
     stays = stored(
-        records.rows.groupBy("stay", "born", "birth_year").agg(
+        records.groupBy("stay", "born", "birth_year").agg(
             F.min("src_order").alias("stay_id"),
             F.min("joined").alias("joined"),
             F.when(F.count("withdrawn") == F.count("*"), F.max("withdrawn")).alias("withdrawn"),
@@ -82,30 +84,33 @@ def _linked(enrollments: DataFrame, rules: Rules) -> DataFrame:
             F.max("cod_region").alias("cod_region"),
         )
     )
-    numbered = Lookup(stays.rows.select("stay", "stay_id"), ["stay"], stays.n_bytes).attach(records.rows)
-    children = connected_components(_moves_between(stays, rules)).renamed(node="stay_id")
+    numbered = Lookup(stays.rows.select("stay", "stay_id"), ["stay"], stays.n_bytes).attach(records)
+    children = connected_components(_moves_between(stays.rows, rules)).renamed(node="stay_id")
     return children.attach(numbered).withColumn("child_id", F.coalesce("root", "stay_id"))
 
 
-def _with_stay(records: Measured) -> DataFrame:
+def _with_stay(records: DataFrame) -> DataFrame:
     """Add `stay`, a key that one child's records at one school share.
 
-    At a school with so many unidentified children that birthdays coincide, only records that agree in
-    everything share one.
+    At a school with so many unidentified children that birthdays coincide, records must also agree in
+    grade and dates. Where even that is common, each record stays alone.
     """
-    cohort = ["rbd", "birth_year"]
-    birthdays = records.rows.groupBy(*cohort).agg(F.count_distinct("born").alias("n_birthdays"))
-    crowded = (F.col("n_birthdays") - 1) / _DAYS_PER_YEAR > MAX_CHANCE
+    cohort, entry = ["rbd", "birth_year"], ["cod_ens", "cod_gra", "joined", "withdrawn"]
+    chance = ((F.count_distinct("born") - 1) / _DAYS_PER_YEAR).alias("chance")
+    rows = records
+    for crowded, pool in {"crowded_school": cohort, "common_entry": cohort + entry}.items():
+        pools = records.groupBy(*pool).agg(chance).where(F.col("chance") > MAX_CHANCE_AT_ONE_SCHOOL)
+        rows = Lookup.computed(pools, pool).flag(rows, crowded, counted_on=records)
     stay = F.struct(
         "born",
         "rbd",
-        F.when(crowded, F.struct("cod_ens", "cod_gra", "joined", "withdrawn")).alias("entry"),
-        F.when(F.col("born").isNull(), F.col("src_order")).alias("alone"),
+        F.when(F.col("crowded_school"), F.struct(*entry)).alias("entry"),
+        F.when(F.col("common_entry") | F.col("born").isNull(), F.col("src_order")).alias("alone"),
     )
-    return Lookup(birthdays, cohort, records.n_bytes).attach(records.rows).withColumn("stay", stay)
+    return rows.withColumn("stay", stay)
 
 
-def _moves_between(stays: Measured, rules: Rules) -> DataFrame:
+def _moves_between(stays: DataFrame, rules: Rules) -> DataFrame:
     """Link each arrival to the departure just before it among the stays of one birth date and grade."""
     joined, withdrawn, region = F.col("joined"), F.col("withdrawn"), F.col("cod_region")
     mid_year = joined >= str(date(rules.school_year, MID_YEAR_MONTH, 1))
@@ -119,7 +124,7 @@ def _moves_between(stays: Measured, rules: Rules) -> DataFrame:
         event(handover=False, arrives=False, day=joined + 1),
         event(handover=False, arrives=True, day=F.when(mid_year, joined)),
     ]
-    events = stays.rows.dropna(subset="born").select("*", unfold(kinds)).dropna(subset="day")
+    events = stays.dropna(subset="born").select("*", unfold(kinds)).dropna(subset="day")
     events = events.where(F.col("arrives") | (F.col("handover") == withdrawn.isNotNull())).drop("stay")
 
     pool = ["handover", "area", "cod_gra", "birth_year"]
@@ -131,5 +136,5 @@ def _moves_between(stays: Measured, rules: Rules) -> DataFrame:
     leavers = events.groupBy(*pool).agg(F.count_if(~F.col("arrives")).alias("n_leavers"))
     season = F.when(F.col("handover"), (HANDOVER_DAYS_EARLY + HANDOVER_DAYS_LATE) / _DAYS_PER_YEAR).otherwise(1)
     chance = (F.col("n_leavers") - 1) / _DAYS_PER_YEAR * season
-    likely = Lookup(leavers, pool, 2 * stays.n_bytes).attach(pairs, spread_by="stay_id").where(chance <= MAX_CHANCE)
+    likely = Lookup.computed(leavers, pool).attach(pairs, spread_by="stay_id").where(chance <= MAX_CHANCE_OF_MOVE)
     return likely.select(F.col("previous.stay_id").alias("source"), F.col("stay_id").alias("target"))

@@ -75,9 +75,14 @@ def read_levelled(spark: SparkSession, source: Source, rules: Rules = RULES_2019
     return with_levels(read_table(spark, source, "enrollments"), levels, rules)
 
 
+def seat_merits() -> dict[str, Column]:
+    """What decides between candidates: the latest join date, then the highest school id, then the earlier record."""
+    return {"joined": F.col("joined"), "rbd_2019": F.col("rbd_2019"), "earlier": lowest_wins("src_order")}
+
+
 def seat_preference() -> Column:
-    """The latest join date wins, then the highest school id, then the earlier record."""
-    return F.struct("joined", "rbd_2019", lowest_wins("src_order").alias("earlier"))
+    """The merits as one value, of which the largest wins."""
+    return F.struct(*(merit.alias(name) for name, merit in seat_merits().items()))
 
 
 def has_candidate() -> Column:

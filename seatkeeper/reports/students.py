@@ -15,6 +15,7 @@ from seatkeeper.plans.roster import (
     has_candidate,
     read_levelled,
     record_outcome,
+    seat_merits,
     seat_preference,
 )
 from seatkeeper.plans.routes import ROUTE_KEY, all_routes, level_runs
@@ -31,8 +32,8 @@ def _candidates_along(records: DataFrame, routes: DataFrame) -> DataFrame:
 def continuity_candidates(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """List every seat that a student could keep, ranked in `choice`; choice 1 is the roster."""
     routes = all_routes(read_table(spark, source, "mergers"), read_table(spark, source, "supplied_offer"))
-    candidates = _candidates_along(read_levelled(spark, source, rules), routes).withColumn("merit", seat_preference())
-    ranked = in_sequence(candidates, ["sal_run"], ["merit"], descending=True, weight="n_candidates")
+    candidates = _candidates_along(read_levelled(spark, source, rules), routes).withColumns(seat_merits())
+    ranked = in_sequence(candidates, ["sal_run"], list(seat_merits()), descending=True, weight="n_candidates")
     choices = F.sequence(F.col("position") - F.col("n_candidates") + 1, "position")
     return ranked.select("sal_run", F.explode(choices).alias("choice"), "src_order", "rbd", "joined", *SEAT)
 

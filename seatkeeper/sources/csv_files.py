@@ -4,7 +4,7 @@ import csv
 import logging
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,8 +90,8 @@ class CsvSource:
         return {name: _SPARK_TYPES[kind] for name, kind in zip(text.columns, found)}
 
     def preview(self, spark: SparkSession, n_rows: int = 1) -> DataFrame:
-        """The first records of one file as text, to check that the source parses."""
-        return self.read(spark).limit(n_rows)
+        """The first records of one file as text, to check that the source parses without scanning it."""
+        return replace(self, quoted_line_breaks=True).read(spark).limit(n_rows)
 
     def _files(self, spark: SparkSession) -> list[DataFile]:
         files = [file for file in Location(spark, self.path).files() if file.size]

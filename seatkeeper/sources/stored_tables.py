@@ -18,7 +18,9 @@ from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import join_matching_nulls
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """A committed folder. Its `kind` is 'rows', or 'snapshot' for a whole table as it stood after that batch."""
+
     batch: int
     kind: str
     folder: str
@@ -32,10 +34,10 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def commits(self, before: int | None = None) -> list[_Commit]:
+    def commits(self, before: int | None = None) -> list[Commit]:
         """The committed folders in order, optionally only those of batches below `before`."""
-        markers = (file.name for file in Location(self.spark, f"{self.path}/commits").files())
-        commits = (_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in markers)
+        markers = Location(self.spark, f"{self.path}/commits").names()
+        commits = (Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in markers)
         return [commit for commit in commits if before is None or commit.batch < before]
 
     def append(self, rows: DataFrame, batch: int, kind: str = "rows") -> None:
@@ -48,7 +50,7 @@ class BatchTable:
         rows.select(*self.schema.names).write.parquet(f"{self.path}/batches/{folder}")
         Location(self.spark, f"{self.path}/commits/{folder}").touch()
 
-    def read(self, commits: Sequence[_Commit] | None = None) -> DataFrame:
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
         folders = (commit.folder for commit in (self.commits() if commits is None else commits))
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/batches/{name}" for name in folders))
@@ -99,7 +101,7 @@ class KeyedTable:
         if len(self._since_base()) > self._compact_after:
             self._batches.append(_marked(self.read(), batch, None), batch, "snapshot")
 
-    def _since_base(self, before: int | None = None) -> list[_Commit]:
+    def _since_base(self, before: int | None = None) -> list[Commit]:
         commits = self._batches.commits(before)
         bases = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(bases, default=0) :]

@@ -19,6 +19,13 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert {"batch_job", "count_by_region", "roster_stream"} <= set(descriptions)
 
 
+def test_a_raw_file_is_previewed(spark, tmp_path, capsys):
+    assert main(["peek", write_example(tmp_path)["schools"], "--types"]) == 0
+    printed = capsys.readouterr().out
+    assert printed.startswith("delimiter: ,\ntypes: rbd bigint, nombre string")
+    assert "Escuela Ñandú" in printed and "Liceo" not in printed
+
+
 def test_the_batch_job_runs_from_nine_paths(inputs, tmp_path, capsys):
     assert main(["run", "batch_job", *inputs, "--output", str(tmp_path)]) == 0
     assert (delivered_text(tmp_path / OFFER_FILE), delivered_text(tmp_path / ROSTER_FILE)) == (OFFER, ROSTER)
