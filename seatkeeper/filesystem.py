@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_HIDDEN = ("_", ".")
-
 
 class DataFile(NamedTuple):
     """A listed file. `name` is URL-encoded, as in Spark's `_metadata.file_name`."""
@@ -47,19 +45,13 @@ class Location:
         for status in self._fs.listStatus(self._path) if self.exists() else ():
             path = status.getPath()
             name = path.toUri().getRawPath().rpartition("/")[2]
-            if status.isFile() and not name.startswith(_HIDDEN):
+            if status.isFile() and not name.startswith(("_", ".")):
                 found.append(DataFile(path.toString(), name, status.getLen()))
         return sorted(found)
 
-    def names(self) -> list[str]:
-        """Only the visible names in this folder, in order. They cross from the JVM in one piece, however many."""
-        if not self.exists():
-            return []
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = jvm.org.apache.hadoop.util.StringUtils.join("\n", jvm.java.util.Arrays.asList(paths))
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(_HIDDEN))
+    def n_entries(self) -> int:
+        """How much this folder holds, which is far cheaper to ask than what."""
+        return len(self._fs.listStatus(self._path)) if self.exists() else 0
 
     def move_to(self, target: "Location") -> None:
         """Rename to `target`, which must not exist yet."""

@@ -33,11 +33,15 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._markers: set[str] = set()
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The committed folders in order, optionally only those of batches below `before`."""
-        markers = Location(self.spark, f"{self.path}/commits").names()
-        commits = (Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in markers)
+        folder = Location(self.spark, f"{self.path}/commits")
+        # Markers are only ever added, so their number tells whether the remembered ones are all.
+        if folder.n_entries() != len(self._markers):
+            self._markers = {file.name for file in folder.files()}
+        commits = sorted(Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in self._markers)
         return [commit for commit in commits if before is None or commit.batch < before]
 
     def append(self, rows: DataFrame, batch: int, kind: str = "rows") -> None:
@@ -49,6 +53,7 @@ class BatchTable:
         folder = f"{batch:010d}-{kind}-{uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(f"{self.path}/batches/{folder}")
         Location(self.spark, f"{self.path}/commits/{folder}").touch()
+        self._markers = self._markers | {folder}
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
