@@ -31,6 +31,11 @@ def first_record(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def second_record(text: ColumnOrName) -> Column:
+    """The record after the header, found without cutting up the rest of the file; empty if there is none."""
+    return F.regexp_extract(text, rf"\A[\r\n]*+{_RECORD}[\r\n]++({_RECORD})", 1)
+
+
 def split_records(text: ColumnOrName) -> Column:
     """All records of a file's text. Line breaks within quotes stay, empty lines go."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -1,13 +1,13 @@
 """Looking into the raw files that schools send, before loading them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.delimited import null_if_token, split_fields
+from seatkeeper.functions.delimited import null_if_token, second_record, split_fields
 from seatkeeper.functions.inference import narrowest_type
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed
-from seatkeeper.sources.deliveries import content_digest, explode_records, file_records, with_format, with_status
+from seatkeeper.sources.deliveries import content_digest, explode_records, file_text, with_format, with_status
 from seatkeeper.sources.tables import Source, read_table
 
 
@@ -20,7 +20,7 @@ def csv_detect_format(spark: SparkSession, source: Source) -> DataFrame:
 def csv_preview(spark: SparkSession, source: Source, n_columns: int = 3) -> DataFrame:
     """Show the first columns of every readable file, with their values in its first record."""
     files = with_format(read_table(spark, source, "deliveries"))
-    first = files.withColumn("fields", split_fields(F.get(file_records(), 1), "delimiter"))
+    first = files.withColumn("fields", split_fields(second_record(file_text()), "delimiter"))
     names = F.posexplode(F.slice("column_names", 1, n_columns)).alias("index", "column_name")
     return first.select("file_id", "fields", names).select(
         "file_id",
@@ -32,27 +32,28 @@ def csv_preview(spark: SparkSession, source: Source, n_columns: int = 3) -> Data
 
 def csv_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Report for every file whether it loads, why not, how many records are ragged and which file it copies."""
-    width = F.array_size("column_names")
+    deliveries = read_table(spark, source, "deliveries")
+    files = checkpointed(with_status(deliveries).select("file_id", "status", "missing", content_digest().alias("sha")))
+    originals = files.rows.groupBy("sha").agg(F.min("file_id").alias("original"))
+    compared = Lookup(originals, ["sha"], files.n_bytes).attach(files.rows, spread_by="file_id")
+    audit = compared.join(_record_counts(deliveries), "file_id", "left")
+    return audit.withColumn("copy_of", F.nullif("original", "file_id")).drop("sha", "original")
 
-    def surplus_fields(record: Column) -> Column:
-        return F.array_size(split_fields(record, "delimiter")) - width
 
-    surplus = F.when(width.isNotNull(), F.transform(file_records(), surplus_fields))
-    measured = with_status(read_table(spark, source, "deliveries")).withColumn("surplus", surplus)
-    files = checkpointed(
-        measured.select(
-            "file_id",
-            "status",
-            "missing",
-            (F.array_size("surplus") - 1).cast("bigint").alias("n_records"),
-            F.array_size(F.filter("surplus", lambda n: n < 0)).cast("bigint").alias("n_short"),
-            F.array_size(F.filter("surplus", lambda n: n > 0)).cast("bigint").alias("n_long"),
-            content_digest().alias("digest"),
+def _record_counts(deliveries: DataFrame) -> DataFrame:
+    """Per readable file, its data records and how many of them are shorter or longer than the header."""
+    files = with_format(deliveries).withColumn("width", F.array_size("column_names"))
+    surplus = F.array_size("fields") - F.col("width")
+    return (
+        explode_records(files, F.col("width").isNotNull(), "width")
+        .withColumn("surplus", surplus)
+        .groupBy("file_id")
+        .agg(
+            F.max("record_no").alias("n_records"),
+            F.count_if(F.col("surplus") < 0).alias("n_short"),
+            F.count_if(F.col("surplus") > 0).alias("n_long"),
         )
     )
-    originals = files.rows.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    compared = Lookup(originals, ["digest"], files.n_bytes).attach(files.rows, spread_by="file_id")
-    return compared.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
 
 
 def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:

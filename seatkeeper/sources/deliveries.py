@@ -43,15 +43,14 @@ def content_digest() -> Column:
     return F.unhex(F.sha2("content", 256))
 
 
-def file_records() -> Column:
-    """The records of a file, header first."""
-    return split_records(F.decode("content", RAW_ENCODING))
+def file_text() -> Column:
+    return F.decode("content", RAW_ENCODING)
 
 
 def with_format(deliveries: DataFrame) -> DataFrame:
     """Add each file's `header`, `delimiter` and cleaned `column_names`; the last two are null if unreadable."""
     return (
-        deliveries.withColumn("header", first_record(F.decode("content", RAW_ENCODING)))
+        deliveries.withColumn("header", first_record(file_text()))
         .withColumn("delimiter", detect_delimiter("header"))
         .withColumn("column_names", F.transform(split_fields("header", "delimiter"), clean_name))
     )
@@ -75,7 +74,7 @@ def explode_records(files: DataFrame, wanted: Column, *carry: str) -> DataFrame:
     The choice of files sits inside the explode: as a filter it would be pushed to the scan, and parse
     every header a second time.
     """
-    records = F.posexplode(F.when(wanted, file_records())).alias("record_no", "record")
+    records = F.posexplode(F.when(wanted, split_records(file_text()))).alias("record_no", "record")
     is_large = F.length("content") > LARGE_FILE_BYTES
     small, large = (files.where(size).select("file_id", *carry, "delimiter", records) for size in (~is_large, is_large))
     dealt = large.repartition(shuffle_partitions(files.sparkSession), "file_id", "record_no")
