@@ -14,6 +14,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most jobs begin with the same stages, which then share their generated and compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A sketch for each region and administration is more than the 128 beyond which Spark would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streams keep a row per student, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
