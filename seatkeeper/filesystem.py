@@ -59,9 +59,13 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def touch(self) -> None:
-        """Create an empty file, which appears at once on object stores as well."""
-        self._fs.create(self._path, False).close()
+    def create(self, content: bytes = b"") -> None:
+        """Create a small file. An empty one appears at once, on object stores as well."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def create_temporary(self) -> None:
         """Create a new folder here that goes away when this application ends."""

@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def first_match(conditions: Mapping[object, Column], otherwise: object = None) -> Column:
     """The first key of `conditions` whose condition is true."""
     (value, condition), *others = conditions.items()

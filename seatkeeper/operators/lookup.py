@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper.operators.combine import join_matching_nulls
 from seatkeeper.operators.keys import Keyed, require_unique
-from seatkeeper.operators.scratch import checkpointed
+from seatkeeper.operators.scratch import checkpointed, stored
 from seatkeeper.session import broadcast_limit, hot_key_rows, shuffle_partitions
 
 PROBES_PER_LANE = 100
@@ -39,6 +39,12 @@ class Lookup:
         table = checkpointed(rows)
         return cls(table.rows, keys, table.n_bytes, unique)
 
+    @classmethod
+    def stored(cls, rows: DataFrame, keys: Sequence[str], unique: bool = True) -> Self:
+        """Like `computed`, into a compressed table, for a lookup that grows with the facts."""
+        table = stored(rows)
+        return cls(table.rows, keys, table.n_bytes, unique)
+
     @classmethod
     def checked(cls, *tables: Keyed) -> list[Self]:
         """Lookups for many-to-one joins. A repeated key raises `IntegrityError`, even if nothing uses it."""

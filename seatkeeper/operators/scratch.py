@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from seatkeeper.filesystem import Location
+from seatkeeper.functions.columns import quoted
 
 _WORD = 8
 
@@ -41,9 +42,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/seatkeeper-{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which goes away when this application ends."""
+    folder = new_folder(spark, purpose)
+    Location(spark, folder).create_temporary()
+    return folder
+
+
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the uncompressed size of `rows` in memory."""
-    row_bytes = " + ".join(_value_bytes(field.name, field.dataType) for field in rows.schema)
+    row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in rows.schema)
     return F.expr(f"coalesce(sum({_WORD} + {row_bytes}), 0)")
 
 
@@ -51,7 +59,8 @@ def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
         return f"{_WORD} + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return f"{2 * _WORD} + " + " + ".join(_value_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return f"{2 * _WORD} + " + " + ".join(fields)
     if isinstance(kind, ArrayType):
         item_bytes = _value_bytes("item", kind.elementType)
         return f"{2 * _WORD} + coalesce(aggregate({value}, 0, (size, item) -> size + {item_bytes}), 0)"
@@ -82,8 +91,7 @@ def stored(rows: DataFrame, **totals: Column) -> Measured:
     spark = rows.sparkSession
 
     def save(observed: DataFrame) -> DataFrame:
-        folder = new_folder(spark, "scratch")
-        Location(spark, folder).create_temporary()
+        folder = temporary_folder(spark, "scratch")
         observed.write.parquet(folder, mode="append")
         return spark.read.schema(rows.schema).parquet(folder)
 

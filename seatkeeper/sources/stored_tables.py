@@ -52,7 +52,7 @@ class BatchTable:
             return
         folder = f"{batch:010d}-{kind}-{uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(f"{self.path}/batches/{folder}")
-        Location(self.spark, f"{self.path}/commits/{folder}").touch()
+        Location(self.spark, f"{self.path}/commits/{folder}").create()
         self._markers = self._markers | {folder}
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
