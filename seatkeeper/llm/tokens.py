@@ -140,6 +140,8 @@ def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     left, right = kinds[:-1], kinds[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[: len(left)] = (left & _GAP > 0) & (right & _VISIBLE > 0)
+    # White space at the end of a text does not lead up to the first word of the next.
+    cut[text_bounds - 1] = False
     cut[1:-1] |= (left & _LETTER > 0) & (right & _STOP > 0)
     cut[text_bounds] = True
     return np.flatnonzero(cut)
