@@ -25,7 +25,7 @@ from seatkeeper.llm.web_archive import (
 )
 
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+) *(?:;[^\n]*)?\r?\n")
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
 # Beyond this a compressed body is taken for an attack, and reported instead of unpacked.
 MAX_UNPACKED_BYTES = 1 << 28
