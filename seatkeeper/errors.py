@@ -5,5 +5,13 @@ class SourceError(ValueError):
     """An input is missing, unreadable or short of a needed column."""
 
 
+class MissingColumns(SourceError):
+    """An input lacks a column that the job uses."""
+
+
 class IntegrityError(ValueError):
     """A table repeats a key, or holds a null where a value is required."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration did not settle within its safety limit."""

@@ -2,19 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    """A listed file. `name` is URL-encoded, as in Spark's `_metadata.file_name`."""
-
-    path: str
-    name: str
-    size: int
-
-
 class Location:
     """A file or folder on any file system that the session can reach."""
 
@@ -39,15 +30,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def files(self) -> list[DataFile]:
-        """This file, or the visible files directly in this folder, in name order."""
-        found = []
-        for status in self._fs.listStatus(self._path) if self.exists() else ():
-            path = status.getPath()
-            name = path.toUri().getRawPath().rpartition("/")[2]
-            if status.isFile() and not name.startswith(("_", ".")):
-                found.append(DataFile(path.toString(), name, status.getLen()))
-        return sorted(found)
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes in this file or under this folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def entry_names(self) -> list[str]:
+        """The names directly in this folder. Each takes a call to the JVM, so this is for small folders."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def n_entries(self) -> int:
         """How much this folder holds, which is far cheaper to ask than what."""

@@ -3,35 +3,37 @@
 import csv
 import logging
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from seatkeeper.errors import SourceError
-from seatkeeper.filesystem import DataFile, Location
-from seatkeeper.functions.delimited import DELIMITERS, RAW_ENCODING, ends_within_quotes, null_if_token
+from seatkeeper.errors import MissingColumns, SourceError
+from seatkeeper.filesystem import Location
+from seatkeeper.functions.columns import quoted
+from seatkeeper.functions.delimited import DELIMITERS, RAW_ENCODING, null_if_token, split_fields
 from seatkeeper.functions.inference import narrowest_type
 from seatkeeper.functions.numbers import parse_integer
 from seatkeeper.operators.combine import single_row
 from seatkeeper.operators.lookup import Lookup
+from seatkeeper.operators.scratch import Measured, checkpointed, stored
+from seatkeeper.sources.csv_records import joined_lines, leaves_quote_open, read_lines
 from seatkeeper.sources.schemas import Schema
 
 log = logging.getLogger(__name__)
 
 _SPARK_TYPES = {"empty": "string", "integer": "bigint", "number": "double", "text": "string"}
-# What a row of the file listing takes besides the name.
-_RANK_BYTES = 24
 
 
 class Header(NamedTuple):
-    """The first record of a file, as written."""
+    """The first record of a file, as written and as fields."""
 
     delimiter: str
     fields: list[str]
+    record: str
 
     @property
     def names(self) -> list[str]:
@@ -39,119 +41,178 @@ class Header(NamedTuple):
         return [field.strip().lower() for field in self.fields]
 
 
+class Intake(NamedTuple):
+    """A source that was parsed and stored, with what was counted on the way.
+
+    `n_short` and `n_long` are the records with fewer and more fields than the header, `n_unreadable` the values
+    that became null for not being of their type, and `n_null` all nulls in the columns that were read.
+    """
+
+    rows: DataFrame
+    n_records: int
+    n_short: int
+    n_long: int
+    n_unreadable: int
+    n_null: int
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A CSV file with a header, or a folder of parts that share one header and follow in name order.
 
-    Short records are padded, surplus fields dropped and unreadable numbers turned into null, unless
-    `strict` asks to fail on them. `text_columns` stay text whatever the schema says.
-
-    A file can be shared among tasks only if no record spans several lines. A quick pass over the text
-    finds that out, unless `quoted_line_breaks` says so. Files that have them must not mix line ends.
+    Short records are padded, surplus fields dropped and unreadable numbers turned into null. All three are
+    logged, or raise `SourceError` if `strict`. An unclosed quote always does. `text_columns` stay text whatever
+    the schema says. Lines end with LF or CRLF, in any mix, and the `encoding` must write those as ASCII does.
     """
 
     path: str
     encoding: str = RAW_ENCODING
     strict: bool = False
     text_columns: Collection[str] = ()
-    quoted_line_breaks: bool | None = None
 
     def header(self, spark: SparkSession) -> Header:
         """The delimiter and column names, found without scanning the data."""
-        return self._header(spark, self._files(spark)[0])
+        return self._header(spark, self._parts(spark))
 
     def read(self, spark: SparkSession, schema: Schema | None = None, optional: Collection[str] = ()) -> DataFrame:
-        """Load the columns of `schema` by their cleaned names, or all columns as text.
+        """The rows of `load`."""
+        return self.load(spark, schema, optional).rows
 
-        A repeated name means its first column, and `optional` columns are null if the header lacks
-        them. Where the schema has `src_order` and the header does not, it follows the order of the file.
+    def load(self, spark: SparkSession, schema: Schema | None = None, optional: Collection[str] = ()) -> Intake:
+        """Parse the columns of `schema`, by their cleaned names, or all columns as text, into a stored table.
+
+        That takes one pass over the files, and a second only if a quoted field holds a line break. A repeated name
+        means its first column, and `optional` columns are null if the header lacks them. Where the schema has
+        `src_order` and the header does not, it follows the order of the files.
         """
-        files = self._files(spark)
-        header = self._header(spark, files[0])
-        names = header.names
-        schema = schema or dict.fromkeys(names, "string")
-        missing = sorted(set(schema) - {*names, *optional, "src_order"})
-        if missing:
-            raise SourceError(f"{self.path} lacks the column(s) {', '.join(missing)}")
-
-        rows = self._scan(spark, header)
-        columns = {
-            name: self._typed(_field(rows.columns[names.index(name)]) if name in names else F.lit(""), name, kind)
-            for name, kind in schema.items()
-        }
-        if "src_order" in schema and "src_order" not in names:
-            return _with_file_order(rows, columns, files)
-        return _selected(rows, columns)
+        parts = self._parts(spark)
+        header = self._header(spark, parts)
+        schema = schema or dict.fromkeys(header.names, "string")
+        if missing := set(schema) - {*header.names, *optional, "src_order"}:
+            raise MissingColumns(f"{self.path} lacks the column(s) {', '.join(sorted(missing))}")
+
+        present = {name: kind for name, kind in schema.items() if name in header.names}
+        lines = read_lines(spark, self.path, self.encoding)
+        parsed = self._parsed(lines, header, present)
+        if parsed.totals["n_open"]:
+            files = Lookup.computed(parsed.rows.where("open").select("file").distinct(), ["file"])
+            plain, spanning = (files.attach(lines, how, spread_by="place") for how in ("anti", "semi"))
+            parsed = self._parsed(plain.drop("split").union(joined_lines(spanning, header.delimiter)), header, present)
+        self._require_headers(parsed, parts.n_rows if parts else 1)
+
+        values = {name: F.col(f"value{number}") for number, name in enumerate(present)}
+        absent = {name: F.lit(None).cast(kind) for name, kind in schema.items()}
+        columns = absent | {"src_order": F.col("place")} | values
+        records = _in_file_order(parsed.rows.where("not is_header"), parts)
+        rows = records.select(*(columns[name].alias(name) for name in schema))
+        intake = Intake(rows, *(parsed.totals[name] or 0 for name in Intake._fields[1:]))
+        self._report(intake, parsed.rows)
+        return intake
 
     def infer_schema(self, spark: SparkSession) -> dict[str, str]:
-        """The narrowest Spark type of each column, judged on all its values in one pass."""
+        """The narrowest Spark type of each column, judged on all its values."""
         text = self.read(spark)
-        found = text.select(*(narrowest_type(_field(name)) for name in text.columns)).first()
+        found = text.select(*(narrowest_type(quoted(name)) for name in text.columns)).first()
         return {name: _SPARK_TYPES[kind] for name, kind in zip(text.columns, found)}
 
     def preview(self, spark: SparkSession, n_rows: int = 1) -> DataFrame:
-        """The first records of one file as text, to check that the source parses without scanning it."""
-        return replace(self, quoted_line_breaks=True).read(spark).limit(n_rows)
-
-    def _files(self, spark: SparkSession) -> list[DataFile]:
-        files = [file for file in Location(spark, self.path).files() if file.size]
-        if not files:
+        """The first records of the first file as text, to check that the source parses without scanning it."""
+        parts = self._parts(spark)
+        header = self._header(spark, parts)
+        with self._first_file(spark, parts).lines(self.encoding) as lines:
+            records = list(islice(iter(lambda: _next_record(lines), ""), 1, n_rows + 1))
+        rows = single_row(spark).select(F.explode(F.lit(records).cast("array<string>")).alias("record"))
+        fields = split_fields("record", F.lit(header.delimiter))
+        names = dict.fromkeys(header.names)
+        return rows.select(*(null_if_token(F.get(fields, header.names.index(name))).alias(name) for name in names))
+
+    def _parts(self, spark: SparkSession) -> Measured | None:
+        """The `rank` of each `file` of a folder; None for a single file."""
+        location = Location(spark, self.path)
+        if not location.size():
+            raise SourceError(f"{self.path} is missing or empty")
+        if not location.is_folder():
+            return None
+        files = spark.read.format("binaryFile").load(self.path).selectExpr("path", "_metadata.file_name as file")
+        # One task ranks the names, which Spark's own listing already holds in one place.
+        parts = checkpointed(files.withColumn("rank", F.row_number().over(Window.orderBy("path"))), first=F.min("path"))
+        if not parts.n_rows:
             raise SourceError(f"{self.path} is missing or empty")
-        return files
+        return parts
 
-    def _header(self, spark: SparkSession, file: DataFile) -> Header:
-        with Location(spark, file.path).lines(self.encoding) as lines:
-            record = _first_record(lines)
+    def _first_file(self, spark: SparkSession, parts: Measured | None) -> Location:
+        return Location(spark, parts.totals["first"] if parts else self.path)
+
+    def _header(self, spark: SparkSession, parts: Measured | None) -> Header:
+        file = self._first_file(spark, parts)
+        with file.lines(self.encoding) as lines:
+            record = _next_record(lines)
         unquoted = re.sub(r'"[^"]*"', "", record)
         for delimiter in DELIMITERS:
             if delimiter in unquoted:
-                return Header(delimiter, next(csv.reader([record], delimiter=delimiter)))
-        raise SourceError(f"{file.path} has no header with one of the delimiters {' '.join(DELIMITERS)}")
-
-    def _scan(self, spark: SparkSession, header: Header) -> DataFrame:
-        """All fields as text. Spark compares each part's header with the first, if its names allow that."""
-        comparable = len(set(header.names) - {""}) == len(header.fields)
-        fields = header.fields if comparable else [f"_c{index}" for index in range(len(header.fields))]
-        return spark.read.csv(
-            self.path,
-            schema=StructType([StructField(field, StringType()) for field in fields]),
-            sep=header.delimiter,
-            encoding=self.encoding,
-            header=True,
-            enforceSchema=not comparable,
-            escape='"',
-            multiLine=self._records_span_lines(spark, header),
-            mode="FAILFAST" if self.strict else "PERMISSIVE",
+                return Header(delimiter, next(csv.reader([record], delimiter=delimiter)), record)
+        raise SourceError(f"{file} has no header with one of the delimiters {' '.join(DELIMITERS)}")
+
+    def _parsed(self, records: DataFrame, header: Header, schema: Schema) -> Measured:
+        """Store every record that is not empty, with a `valueN` for each column of `schema`, and count the faults."""
+        record = F.col("record")
+        trimmed = F.when(record.endswith("\r"), F.rtrim(record, F.lit("\r"))).otherwise(record)
+        same_length = F.octet_length(record) == len(header.record.encode())
+        split = records.withColumn("record", trimmed).where(record != "").select(
+            "file",
+            "place",
+            (same_length & (F.lower(record) == F.lower(F.lit(header.record)))).alias("is_header"),
+            leaves_quote_open(header.delimiter).alias("open"),
+            split_fields(record, F.lit(header.delimiter)).alias("fields"),
+        )
+        texts = {name: F.get("fields", header.names.index(name)) for name in schema}
+        values = {f"value{number}": self._typed(texts[name], name, schema[name]) for number, name in enumerate(schema)}
+        faults = [
+            F.when(F.col(value).isNull(), F.concat(F.lit(f"{name} is not a {kind}: "), null_if_token(texts[name])))
+            for value, (name, kind) in zip(values, schema.items())
+            if kind != "string"
+        ]
+        typed = split.withColumns(values).withColumns(
+            {
+                "surplus": F.size("fields") - len(header.fields),
+                "n_unreadable": sum((fault.isNotNull().cast("int") for fault in faults), F.lit(0)),
+                "fault": F.coalesce(*faults * self.strict, F.lit(None).cast("string")),
+            }
+        )
+        is_data = ~F.col("is_header")
+        return stored(
+            typed.drop("fields"),
+            n_open=F.count_if("open"),
+            n_records=F.count_if(is_data),
+            n_short=F.count_if(F.col("surplus") < 0),
+            n_long=F.count_if(F.col("surplus") > 0),
+            n_unreadable=F.sum(F.when(is_data, F.col("n_unreadable"))),
+            n_null=F.sum(F.when(is_data, sum(F.col(value).isNull().cast("int") for value in values))),
         )
-
-    def _records_span_lines(self, spark: SparkSession, header: Header) -> bool:
-        if self.quoted_line_breaks is not None:
-            return self.quoted_line_breaks
-        line = F.decode(F.col("value").cast("binary"), RAW_ENCODING)
-        quoted_lines = spark.read.text(self.path).where(F.col("value").contains('"'))
-        n_open = quoted_lines.where(ends_within_quotes(line, header.delimiter)).count()
-        if n_open:
-            log.warning("%s has line breaks within quotes, so each of its files is read by one task", self.path)
-        return n_open > 0
 
     def _typed(self, field: Column, name: str, kind: str) -> Column:
-        text = null_if_token(field)
         if kind == "string" or name in self.text_columns:
-            return text
-        value = parse_integer(field) if kind == "bigint" else text.try_cast(kind)
-        if not self.strict:
-            return value
-        complaint = F.concat(F.lit(f"{self.path}: {name} is not a {kind}: "), text)
-        return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
-
-
-def _field(name: str) -> Column:
-    """A column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _first_record(lines: Iterator[str]) -> str:
-    """Join lines until their quotes balance. Empty if the file has no record that could be a header."""
+            return null_if_token(field)
+        return parse_integer(field) if kind == "bigint" else null_if_token(field).try_cast(kind)
+
+    def _require_headers(self, parsed: Measured, n_files: int) -> None:
+        if parsed.n_rows - parsed.totals["n_records"] != n_files:
+            firsts = parsed.rows.groupBy("file").agg(F.min_by("is_header", "place").alias("is_header"))
+            if stray := firsts.where("not is_header").first():
+                raise SourceError(f"{stray.file} does not start with the header of {self.path} and a line feed")
+
+    def _report(self, intake: Intake, parsed: DataFrame) -> None:
+        if not (intake.n_short or intake.n_long or intake.n_unreadable):
+            return
+        found = f"{intake.n_short} short and {intake.n_long} long record(s), {intake.n_unreadable} unreadable value(s)"
+        if self.strict:
+            example = parsed.where("not is_header").agg(F.min("fault")).first()[0]
+            raise SourceError(f"{self.path} has {found}" + (f"; {example}" if example else ""))
+        log.warning("%s has %s", self.path, found)
+
+
+def _next_record(lines: Iterator[str]) -> str:
+    """Join lines until their quotes balance. Empty if no record of a plausible length follows."""
     record = ""
     for line in lines:
         record = f"{record}\n{line}" if record else line.removeprefix("\ufeff")
@@ -162,24 +223,10 @@ def _first_record(lines: Iterator[str]) -> str:
     return ""
 
 
-def _selected(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
-
-
-def _with_file_order(scan: DataFrame, columns: Mapping[str, Column], files: Sequence[DataFile]) -> DataFrame:
-    """Select `columns`, with `src_order` a number that rises through the files, without a shuffle.
-
-    The file's rank fills the high bits. The low bits are the byte offset of the row's split plus the
-    row's index in its task; a task holds fewer rows than a split has bytes, so splits cannot overlap.
-    No filter is pushed below that index, so sharing its projection also has each field parsed only once.
-    """
-    place_in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    if len(files) == 1:
-        return _selected(scan, {**columns, "src_order": place_in_file})
-
-    rows = _selected(scan, {**columns, "src_order": place_in_file, "_file": F.col("_metadata.file_name")})
-    listing = "/".join(file.name for file in files)
-    names = F.posexplode(F.split(F.lit(listing), "/")).alias("_rank", "_file")
-    ranks = Lookup(single_row(scan.sparkSession).select(names), ["_file"], len(listing) + _RANK_BYTES * len(files))
-    high_bits = F.shiftleft(F.col("_rank").cast("bigint"), 63 - len(files).bit_length())
-    return ranks.attach(rows).withColumn("src_order", high_bits + F.col("src_order")).drop("_file", "_rank")
+def _in_file_order(records: DataFrame, parts: Measured | None) -> DataFrame:
+    """Make `place` rise through all files, by putting the file's rank in its high bits."""
+    if parts is None or parts.n_rows == 1:
+        return records
+    ranked = Lookup(parts.rows.select("file", "rank"), ["file"], parts.n_bytes).attach(records, spread_by="place")
+    high_bits = F.shiftleft(F.col("rank").cast("bigint"), 63 - parts.n_rows.bit_length())
+    return ranked.withColumn("place", high_bits + F.col("place"))

@@ -71,7 +71,7 @@ RECORD_COLUMNS = ("sal_run", "rbd", "fecha_incorporacion", "fecha_retiro", "cod_
 # The enrollment columns that hold dates, by the name of the date read from each.
 DATE_COLUMNS = {"joined": "fecha_incorporacion", "withdrawn": "fecha_retiro", "born": "sal_fec_nac"}
 
-# Columns that only describe a row. An input without them still loads, and they are null.
+# Columns that only describe a row. An input may lack them unless a job declares that it `uses` them.
 OPTIONAL_COLUMNS = frozenset({"cod_region", "tipo_dependencia", "note", "nombre"})
 
 # Ids that may be text instead of numbers, as when a student id carries its check letter.

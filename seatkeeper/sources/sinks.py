@@ -2,6 +2,9 @@
 
 A result is written to a hidden folder and renamed into place when complete. What it replaces moves to
 `_superseded/` beside it and is never deleted here; how long to keep that is up to the folder's owner.
+
+Replacing takes two renames, and the path is empty for the moment between them. If the second fails, the old output
+is put back. Only a process killed in that moment leaves it empty, with the old output the newest in `_superseded/`.
 """
 
 import logging
@@ -15,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from seatkeeper.filesystem import Location
 from seatkeeper.functions.delimited import OUTPUT_DELIMITER
-from seatkeeper.operators.scratch import new_folder
+from seatkeeper.operators.scratch import new_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +41,14 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     attempt = f"{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     staging = target.beside(f"_staging/{attempt}")
     write(str(staging))
+    superseded = target.beside(f"_superseded/{attempt}")
     if target.exists():
-        target.move_to(target.beside(f"_superseded/{attempt}"))
-    staging.move_to(target)
+        target.move_to(superseded)
+    try:
+        staging.move_to(target)
+    finally:
+        if not target.exists() and superseded.exists():
+            superseded.move_to(target)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -50,6 +58,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def extend_table(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add `rows` to a small published table, in place of any with the same `keys`."""
+    spark = rows.sparkSession
+    if Location(spark, path).exists():
+        earlier, rows = spark.read.schema(rows.schema).parquet(path), stored(rows).rows
+        rows = rows.unionByName(earlier.join(rows, list(keys), "anti"))
+    publish(spark, path, rows.write.parquet)
+
+
 def write_delimited(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Publish a folder of pipe-separated UTF-8 parts, each with a header.
 

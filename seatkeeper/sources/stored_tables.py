@@ -6,25 +6,39 @@ size of the batch and not of the table. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from seatkeeper.filesystem import Location
+from seatkeeper.functions.columns import is_true
 from seatkeeper.operators.best import keep_best
-from seatkeeper.operators.combine import join_matching_nulls
+from seatkeeper.operators.combine import add_up, join_matching_nulls
+from seatkeeper.operators.lookup import Lookup
+from seatkeeper.operators.scratch import checkpointed
 
 
 class Commit(NamedTuple):
-    """A committed folder. Its `kind` is 'rows', or 'snapshot' for a whole table as it stood after that batch."""
+    """A committed folder of `n_rows`.
+
+    Its `kind` is 'rows' for one batch, 'series' for all changes since the base, or 'snapshot' for a new base.
+    """
 
     batch: int
     kind: str
+    n_rows: int
     folder: str
 
+    @classmethod
+    def of_marker(cls, name: str) -> "Commit":
+        folder, _, n_rows = name.rpartition(".")
+        batch, kind, _ = folder.split("-")
+        return cls(int(batch), kind, int(n_rows), folder)
+
 
 class BatchTable:
     """A table that batches are appended to exactly once."""
@@ -40,8 +54,8 @@ class BatchTable:
         folder = Location(self.spark, f"{self.path}/commits")
         # Markers are only ever added, so their number tells whether the remembered ones are all.
         if folder.n_entries() != len(self._markers):
-            self._markers = {file.name for file in folder.files()}
-        commits = sorted(Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in self._markers)
+            self._markers = set(folder.entry_names())
+        commits = sorted(map(Commit.of_marker, self._markers))
         return [commit for commit in commits if before is None or commit.batch < before]
 
     def append(self, rows: DataFrame, batch: int, kind: str = "rows") -> None:
@@ -50,10 +64,12 @@ class BatchTable:
             # A stateful stream saves its state only while its batch is being consumed.
             rows.write.format("noop").mode("append").save()
             return
-        folder = f"{batch:010d}-{kind}-{uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/batches/{folder}")
-        Location(self.spark, f"{self.path}/commits/{folder}").create()
-        self._markers = self._markers | {folder}
+        folder, written = f"{batch:010d}-{kind}-{uuid4().hex}", Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("n_rows"))
+        counted.write.parquet(f"{self.path}/batches/{folder}")
+        marker = f"{folder}.{written.get['n_rows']}"
+        Location(self.spark, f"{self.path}/commits/{marker}").create()
+        self._markers = self._markers | {marker}
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
@@ -61,10 +77,35 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/batches/{name}" for name in folders))
 
 
+class Arrivals(NamedTuple):
+    """The rows of a batch, computed once, and a test for the range of their first key that Parquet can skip by."""
+
+    lookup: Lookup
+    in_range: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Arrivals":
+        key = F.col(keys[0])
+        table = checkpointed(rows, low=F.min(key), high=F.max(key), n_null=F.count_if(key.isNull()))
+        low, high, n_null = map(table.totals.get, ("low", "high", "n_null"))
+        in_range = key.between(low, high) | (key.isNull() & (n_null > 0))
+        return cls(Lookup(table.rows, keys, table.n_bytes), in_range)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.lookup.rows
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key has arrived. A small batch picks them out during their scan."""
+        keys = replace(self.lookup, rows=self.rows.select(*self.lookup.keys))
+        return keys.attach(rows.where(self.in_range), "semi", spread_by=rows.columns[0])
+
+
 class KeyedTable:
-    """A table with one row per key, kept as a base and the batches of changes made since.
+    """A table with one row per key, kept as a base in key order and the batches of changes made since.
 
-    After `compact_after` batches the current rows are written as a new base, which keeps reads short.
+    Beyond `compact_after` folders the changes are combined, which keeps reads short. The base is rewritten with
+    them only once they are half as many as its rows, so small batches never pay for the whole table.
     """
 
     def __init__(
@@ -76,40 +117,63 @@ class KeyedTable:
         marks = [StructField("_batch", LongType()), StructField("_deleted", BooleanType())]
         self._batches = BatchTable(spark, path, StructType(schema.fields + marks))
 
-    def is_new(self) -> bool:
-        """Whether nothing was ever committed."""
-        return not self._batches.commits()
+    def is_new(self, before: int | None = None) -> bool:
+        """Whether nothing was ever committed, or nothing before a batch."""
+        return not self._batches.commits(before)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        commits = self._since_base(before)
-        rows = self._batches.read(commits[:1])
+    def read(self, before: int | None = None, only: Arrivals | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a batch; with `only`, just those of its keys."""
+        commits = self._needed(before)
+        rows = self._versions(commits[:1], only)
         if len(commits) > 1:
-            changes = self._batches.read(commits[1:])
+            changes = self._versions(commits[1:], only)
             untouched = join_matching_nulls(rows, changes.select(*self.keys), self.keys, "anti")
-            if len(commits) > 2:
-                values = [name for name in changes.columns if name not in self.keys]
-                changes = keep_best(changes, self.keys, F.col("_batch"), values)
-            rows = untouched.unionByName(changes)
+            rows = untouched.unionByName(self._latest(changes) if len(commits) > 2 else changes)
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
-    def written_in(self, batch: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        commits = [commit for commit in self._batches.commits() if (commit.batch, commit.kind) == (batch, "rows")]
-        return self._batches.read(commits).where(~F.col("_deleted")).select(*self.columns)
-
     def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: Column | None = None) -> None:
         """Insert or replace `rows`, which hold each key once; those that meet `delete_where` remove their key."""
         if batch is None:
             batch = max((commit.batch + 1 for commit in self._batches.commits()), default=0)
-        self._batches.append(_marked(rows, batch, delete_where), batch)
-        if len(self._since_base()) > self._compact_after:
-            self._batches.append(_marked(self.read(), batch, None), batch, "snapshot")
-
-    def _since_base(self, before: int | None = None) -> list[Commit]:
-        commits = self._batches.commits(before)
-        bases = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(bases, default=0) :]
+        self._batches.append(_marked(rows, batch, delete_where).sortWithinPartitions(*self.keys), batch)
+        base, *changes = self._needed()
+        if len(changes) >= self._compact_after:
+            if 2 * sum(commit.n_rows for commit in changes) >= base.n_rows:
+                kind, combined = "snapshot", _marked(self.read(), batch, None)
+            else:
+                kind, combined = "series", self._latest(self._batches.read(changes))
+            self._batches.append(combined.orderBy(*self.keys), batch, kind)
+
+    def improvements(self, rows: DataFrame, preference: Column, batch: int | None = None) -> DataFrame:
+        """The `rows` that are new or beat the row that their key had before `batch`, which is added as `held`."""
+        if self.is_new(batch):
+            return rows.withColumn("held", F.when(F.lit(False), F.struct(*self.columns)))
+        arrivals = Arrivals.of(rows, self.keys)
+        held = self.read(batch, arrivals).select(*self.keys, F.struct("*").alias("held"), preference.alias("_merit"))
+        contenders = join_matching_nulls(arrivals.rows, held, self.keys, "left")
+        return contenders.where(~is_true(F.col("_merit") >= preference)).drop("_merit")
+
+    def add(self, counts: DataFrame, batch: int, delete_where: Column | None = None) -> None:
+        """Add `counts`, which hold each key once, to the numbers that the table had before `batch`."""
+        if not self.is_new(batch):
+            arrivals = Arrivals.of(counts, self.keys)
+            counts = add_up([arrivals.rows, self.read(batch, arrivals)], self.keys)
+        self.upsert(counts, batch, delete_where)
+
+    def _versions(self, commits: Sequence[Commit], only: Arrivals | None) -> DataFrame:
+        rows = self._batches.read(commits)
+        return rows if only is None else only.matching(rows)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.keys]
+        return keep_best(changes, self.keys, F.col("_batch"), values)
+
+    def _needed(self, before: int | None = None) -> list[Commit]:
+        """The base, and the folders that hold the changes since."""
+        needed = []
+        for commit in self._batches.commits(before):
+            needed = [*{"rows": needed, "series": needed[:1], "snapshot": []}[commit.kind], commit]
+        return needed
 
 
 def _marked(rows: DataFrame, batch: int, delete_where: Column | None) -> DataFrame:

@@ -1,19 +1,19 @@
 """One way to name the inputs of any job, whether they are Parquet, raw CSV or DataFrames."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.errors import SourceError
+from seatkeeper.errors import MissingColumns, SourceError
 from seatkeeper.functions.numbers import parse_integer
 from seatkeeper.operators.scratch import stored
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.csv_files import CsvSource
-from seatkeeper.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TEXT_OR_NUMBER_IDS, Schema, ddl
+from seatkeeper.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TEXT_OR_NUMBER_IDS, Schema
 
 Source = str | Mapping[str, str | CsvSource | DataFrame]
 """A folder that holds `NAME.parquet` for each table, or a mapping from table names to their data.
@@ -27,32 +27,37 @@ def is_parquet(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read one input with its declared columns and types, or raise `SourceError` naming it."""
+    """Read one input with its declared columns and types, or raise `SourceError` naming it.
+
+    Only the `OPTIONAL_COLUMNS` may be absent, and are then null. Raw CSV is parsed at once, into a stored table.
+    """
     with _reading(name):
-        match _resolve(source, name):
-            case DataFrame() as rows:
-                return _conformed(rows, SCHEMAS[name])
+        match _opened(spark, source, name):
             case CsvSource() as raw:
                 return raw.read(spark, SCHEMAS[name], OPTIONAL_COLUMNS)
-            case path:
-                return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+            case rows:
+                return _conformed(rows, SCHEMAS[name])
 
 
 def open_inputs(spark: SparkSession, source: Source, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read several inputs at once, making sure that Parquet files too have the declared columns.
+    """Read several inputs at the same time and once, for a job that must know all are sound before it writes."""
+    return dict(zip(names, side_by_side(spark, *(partial(read_table, spark, source, name) for name in names))))
 
-    Spark reads a declared column that a Parquet file lacks as null, which a deliverable must not rest on.
-    """
 
-    def verified(name: str) -> DataFrame:
-        with _reading(name):
-            if isinstance(path := _resolve(source, name), str):
-                as_written = spark.read.parquet(path)
-                if not _is_as_declared(as_written, SCHEMAS[name]):
-                    return _conformed(as_written, SCHEMAS[name])
-        return read_table(spark, source, name)
+def uses(table: str, *columns: str) -> Callable[[Callable], Callable]:
+    """Declare the optional columns that a job's result rests on, so that it refuses an input without them."""
+
+    def declare(job: Callable) -> Callable:
+        @wraps(job)
+        def checked(spark: SparkSession, source: Source, *arguments, **options) -> DataFrame:
+            with _reading(table):
+                data = _opened(spark, source, table)
+                _require(columns, data.header(spark).names if isinstance(data, CsvSource) else data.columns)
+            return job(spark, source, *arguments, **options)
 
-    return dict(zip(names, side_by_side(spark, *(partial(verified, name) for name in names))))
+        return checked
+
+    return declare
 
 
 @contextmanager
@@ -60,32 +65,33 @@ def _reading(name: str) -> Iterator[None]:
     try:
         yield
     except (SourceError, AnalysisException) as error:
-        raise SourceError(f"cannot read {name}: {error}") from error
+        kind = type(error) if isinstance(error, SourceError) else SourceError
+        raise kind(f"cannot read {name}: {error}") from error
+
+
+def _require(needed: Iterable[str], found: Iterable[str]) -> None:
+    if missing := set(needed) - {name.lower() for name in found}:
+        raise MissingColumns(f"it lacks the column(s) {', '.join(sorted(missing))}")
 
 
-def _resolve(source: Source, name: str) -> str | CsvSource | DataFrame:
-    """What `source` gives for a table. A path that is left as text is Parquet."""
+def _opened(spark: SparkSession, source: Source, name: str) -> CsvSource | DataFrame:
+    """What `source` gives for a table. Parquet keeps its own schema, or a column that it lacks would read as null."""
     if not isinstance(source, Mapping):
-        return f"{source}/{name}.parquet"
+        return spark.read.parquet(f"{source}/{name}.parquet")
     if name not in source:
         raise SourceError("no path or table was given for it")
     if isinstance(source[name], DataFrame | CsvSource):
         return source[name]
     path = str(source[name])
-    return path if is_parquet(path) else CsvSource(path)
-
-
-def _is_as_declared(rows: DataFrame, schema: Schema) -> bool:
-    return rows.dtypes == list(schema.items())
+    return spark.read.parquet(path) if is_parquet(path) else CsvSource(path)
 
 
 def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
     """Any table that has the needed columns, with the declared types. NaN and junk in a number become null."""
-    if _is_as_declared(rows, schema):
+    if rows.dtypes == list(schema.items()):
         return rows
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    if missing := sorted(set(schema) - {*found, *OPTIONAL_COLUMNS, "src_order"}):
-        raise SourceError(f"it lacks the column(s) {', '.join(missing)}")
+    _require(set(schema) - {*OPTIONAL_COLUMNS, "src_order"}, found)
     if "src_order" in schema and "src_order" not in found:
         # The order in which the rows come settles ties. It is stored, since it could differ on a second reading.
         numbered = rows.select(F.monotonically_increasing_id().alias("src_order"), *filter(schema.get, found))

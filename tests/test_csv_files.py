@@ -1,6 +1,9 @@
 """Reading raw CSV exports from paths. The damaged files are made up."""
 
+import csv
 import gzip
+import io
+from random import Random
 
 import pytest
 
@@ -40,15 +43,15 @@ def test_a_file_without_a_known_delimiter_is_unreadable(spark, source, text):
         source(text).read(spark)
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [None, True])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_values_keep_accents_spaces_and_quotes_while_ragged_records_are_evened(
-    spark, source, line_end, quoted_line_breaks
-):
+def test_values_keep_accents_spaces_and_quotes_while_ragged_records_are_evened(spark, source, line_end, caplog):
     lines = ["id;t;ID", "1; Ñandú ;x", '2.0;"a;""b""";x', "", "3-K;C:\\;x;surplus", "4", "NA;#N/A N/A;x", '6;"";x']
-    raw = source(line_end.join(lines), quoted_line_breaks=quoted_line_breaks)
+    raw = source(line_end.join(lines))
     expected = [(" Ñandú ", 1), ('a;"b"', 2), ("C:\\", None), (None, 4), (None, None), (None, 6)]
-    assert_rows(raw.read(spark, {"t": "string", "id": "bigint"}), expected)
+    rows, *counts = raw.load(spark, {"t": "string", "id": "bigint"})
+    assert_rows(rows, expected)
+    assert counts == [6, 1, 1, 1, 5]
+    assert caplog.messages == [f"{raw.path} has 1 short and 1 long record(s), 1 unreadable value(s)"]
 
 
 def test_line_ends_may_be_mixed(spark, source):
@@ -61,10 +64,30 @@ def test_a_file_with_quoted_line_breaks_is_not_cut_apart(spark, source):
     assert_rows(raw.read(spark), [("1", "dos\nlíneas"), ("2", "x")])
 
 
-def test_file_order_survives_splits_and_parts(spark, tmp_path):
+@pytest.fixture
+def session(spark):
+    """A session that cuts even small files into many splits."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+def test_records_that_span_lines_and_splits_are_read_as_one_reader_would(session, source):
+    random = Random(1)
+    fields = ["x", '5" disk', '"a;b"', '"a\nb"', '"\r\n\n"', '"""\n"""', '"\n;"', '"' + 'long;""line""\n' * 120 + '"']
+    records = (";".join([str(n), *random.choices(fields, [90, 9, 9, 9, 9, 9, 9, 1], k=2)]) for n in range(200))
+    text = "n;a;b\n" + "".join(record + random.choice(["\n", "\r\n"]) for record in records)
+    rows = source(text).read(session, {"src_order": "bigint", "n": "string", "a": "string", "b": "string"})
+    assert [list(row[1:]) for row in sorted(rows_of(rows))] == list(csv.reader(io.StringIO(text), delimiter=";"))[1:]
+
+
+def test_a_file_without_line_feeds_is_refused(spark, source):
+    with pytest.raises(SourceError, match="line feed"):
+        source("a;b\r1;2\r").read(spark)
+
+
+def test_file_order_survives_splits_and_parts(session, tmp_path):
     bounds = [0, 900, 905, 905, 2000]
     for part, (first, end) in enumerate(zip(bounds, bounds[1:])):
         (tmp_path / f"part {part}.csv").write_text("n|m\n" + "".join(f"{n}|\n" for n in range(first, end)))
@@ -78,7 +101,7 @@ def test_file_order_survives_splits_and_parts(spark, tmp_path):
 def test_a_part_with_another_header_fails_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a;b\n1;2\n")
     (tmp_path / "2.csv").write_text("b;a\n2;1\n")
-    with pytest.raises(Exception, match="2.csv"):
+    with pytest.raises(SourceError, match="2.csv"):
         CsvSource(str(tmp_path)).read(spark).collect()
 
 
@@ -98,5 +121,5 @@ def test_types_are_inferred_from_every_value(spark, source):
 
 
 def test_strict_reading_names_the_bad_value(spark, source):
-    with pytest.raises(Exception, match="sal_run is not a bigint: 17-K"):
+    with pytest.raises(SourceError, match="sal_run is not a bigint: 17-K"):
         source("sal_run;rbd\n17-K;1\n", strict=True).read(spark, {"sal_run": "bigint"}).collect()
