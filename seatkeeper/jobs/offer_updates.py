@@ -3,11 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from seatkeeper.functions.columns import is_true
-from seatkeeper.operators.lookup import Lookup
 from seatkeeper.plans.offer import OFFER_COLUMNS, OFFER_KEY, OfferPlan, line_preference, winning_lines
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.sinks import output_folder
@@ -15,22 +12,21 @@ from seatkeeper.sources.stored_tables import KeyedTable
 from seatkeeper.sources.tables import Source
 
 
+def winning_line_schema(catalog: DataFrame) -> StructType:
+    """A course with its seats and the line that it rests on. Course codes have the catalog's type."""
+    names = (*OFFER_COLUMNS, "id_log_cupo", "src_order")
+    fields = [catalog.schema[name] if name in catalog.columns else StructField(name, LongType()) for name in names]
+    return StructType(fields)
+
+
 def stored_offer(catalog: DataFrame, folder: str) -> KeyedTable:
-    """The offer kept in `folder`, with the line that each course rests on. Course codes have the catalog's type."""
-    fields = [
-        catalog.schema[name] if name in catalog.columns else StructField(name, LongType())
-        for name in (*OFFER_COLUMNS, "id_log_cupo", "src_order")
-    ]
-    return KeyedTable(catalog.sparkSession, f"{folder}/offer", StructType(fields), OFFER_KEY)
+    """The offer kept in `folder`."""
+    return KeyedTable(catalog.sparkSession, f"{folder}/offer", winning_line_schema(catalog), OFFER_KEY)
 
 
-def merge_lines(offer: KeyedTable, valid_lines: DataFrame, batch: int | None = None) -> None:
+def merge_lines(table: KeyedTable, best_lines: DataFrame, batch: int | None = None) -> None:
     """Store the lines that beat the stored line of their course. Late older lines and replays change nothing."""
-    arrivals = Lookup.computed(winning_lines(valid_lines), OFFER_KEY)
-    # A small batch picks its courses out of the stored offer during the scan, which is then not shuffled.
-    held = arrivals.attach(offer.read(), "semi").select(*OFFER_KEY, line_preference().alias("held"))
-    contenders = arrivals.rows.join(held, list(OFFER_KEY), "left")
-    offer.upsert(contenders.where(~is_true(F.col("held") >= line_preference())), batch)
+    table.upsert(table.improvements(best_lines, line_preference(), batch), batch)
 
 
 def update_offer(
@@ -47,5 +43,5 @@ def update_offer(
     plan = OfferPlan(spark, source, rules)
     offer = stored_offer(plan.lookups.catalog.rows, output_folder(spark, output))
     for lines in batches:
-        merge_lines(offer, plan.valid(lines))
+        merge_lines(offer, winning_lines(plan.valid(lines)))
     return offer.read()

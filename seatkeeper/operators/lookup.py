@@ -15,8 +15,6 @@ from seatkeeper.session import broadcast_limit, hot_key_rows, shuffle_partitions
 PROBES_PER_LANE = 100
 # The busiest keys get lanes; any other key holds less than one row in this many and needs none.
 MAX_HOT_KEYS = 10_000
-# A stream cannot be counted beforehand, so all its keys get the same number of lanes.
-STREAM_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -66,18 +64,21 @@ class Lookup:
         if self.n_bytes <= broadcast_limit(facts.sparkSession):
             return join_matching_nulls(facts, F.broadcast(self.rows), self.keys, how)
 
-        sides = (facts, self.rows)
-        if facts.isStreaming:
-            facts, rows = (side.withColumn("_lanes", F.lit(STREAM_LANES)) for side in sides)
-        else:
-            hot = F.broadcast(self._hot_keys(facts if counted_on is None else counted_on))
-            facts, rows = (join_matching_nulls(side, hot, self.keys, "left") for side in sides)
+        hot = F.broadcast(self._hot_keys(facts if counted_on is None else counted_on))
+        facts, rows = (join_matching_nulls(side, hot, self.keys, "left") for side in (facts, self.rows))
         lanes = F.coalesce("_lanes", F.lit(1)).cast("bigint")
         dealt = facts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes)).drop("_lanes")
         copied = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
         joined = join_matching_nulls(dealt, copied.hint(self._strategy(facts)), [*self.keys, "_lane"], how)
         return joined.drop("_lane")
 
+    def narrowed_to(self, facts: DataFrame, key: str) -> Self:
+        """Without the rows whose `key` the facts lack, so that a small batch does not shuffle a large lookup."""
+        if self.n_bytes <= broadcast_limit(facts.sparkSession):
+            return self
+        used = Lookup.computed(facts.select(key).distinct(), [key])
+        return self.computed(used.attach(self.rows, "semi", spread_by=self.keys[-1]), self.keys, self.unique)
+
     def flag(
         self, facts: DataFrame, name: str, *, spread_by: str = "src_order", counted_on: DataFrame | None = None
     ) -> DataFrame:
@@ -89,7 +90,7 @@ class Lookup:
         """A hash join spares sorting the facts, but cannot spill: each task's share of the lookup must be small."""
         spark = facts.sparkSession
         small_shares = self.unique and self.n_bytes <= broadcast_limit(spark) * shuffle_partitions(spark)
-        return "shuffle_hash" if small_shares and not facts.isStreaming else "merge"
+        return "shuffle_hash" if small_shares else "merge"
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The busiest keys with their number of lanes, checkpointed so that both sides see the same.

@@ -70,10 +70,12 @@ def line_outcome() -> Column:
     return label("stage", {stage: outcome for outcome, stage in LINE_STAGES.items()})
 
 
-def winning_lines(valid_lines: DataFrame) -> DataFrame:
-    """The offer that valid lines give, with the `id_log_cupo` and `src_order` of each course's line."""
-    best = keep_best(valid_lines, OFFER_KEY, line_preference(), ["seats", "id_log_cupo", "src_order"])
+def winning_lines(valid_lines: DataFrame, per_declaration: bool = False) -> DataFrame:
+    """The offer that valid lines give, or each declaration by itself, with the line that won each course."""
+    keys = [*OFFER_KEY, "id_log_cupo"] if per_declaration else OFFER_KEY
+    columns = [name for name in ("seats", "id_log_cupo", "src_order") if name not in keys]
     total = whole_number("seats", "the number of seats").alias("total_cupos")
+    best = keep_best(valid_lines, keys, line_preference(), columns)
     return best.select(*OFFER_KEY, total, "id_log_cupo", "src_order")
 
 
@@ -89,7 +91,7 @@ class CourseLookups(NamedTuple):
         return cls(*guarded_lookups(spark, source, "annexes", "course_catalog", "schools"))
 
     def publishable(self, lines: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
-        """The `lines`, which may be a stream, that are valid once their declaration is published."""
+        """The `lines` that are valid once their declaration is published."""
         keyed = with_campus(typed_lines(lines, rules).where(has_seats()), self.annexes, rules)
         return self.schools.attach(self.catalog.attach(keyed, "inner"), "semi", counted_on=lines)
 

@@ -6,6 +6,7 @@ the next level. A student's *winner* is chosen among the candidates only, so a s
 record has no continuity keeps the seat of an older one. All records without an id count as one student.
 """
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +105,7 @@ class RosterPlan:
     """The roster rules over one set of inputs. Creating it checks the level codes and works out the routes.
 
     `offer` takes the place of the supplied offer. Methods apply to the source's enrollments, or to other
-    `records`, which may be a stream.
+    `records`.
     """
 
     def __init__(self, spark: SparkSession, source: Source, rules: Rules = RULES_2019, offer: DataFrame | None = None):
@@ -123,6 +124,12 @@ class RosterPlan:
     def enrollments(self) -> DataFrame:
         return read_table(self._spark, self._source, "enrollments")
 
+    def narrowed_to(self, records: DataFrame) -> "RosterPlan":
+        """The plan for one batch of `records` in place of the enrollments, with only the routes of their schools."""
+        plan = copy(self)
+        plan.enrollments, plan.routes = records, self.routes.narrowed_to(records, "rbd")
+        return plan
+
     def levelled(self, records: DataFrame | None = None) -> DataFrame:
         """Every record with its dates, levels and flags."""
         return with_levels(self.enrollments if records is None else records, self.levels, self.rules)

@@ -20,6 +20,7 @@ ROSTER_FUNNEL = {
     "n_candidates": "3. Con Nivel, Edad y Oferta Validada",
     "n_students": "4. Continuidad Asegurada Final",
 }
+RECORD_COUNTS = ("n_raw", "n_active_regular", "n_eligible", "n_candidates")
 OFFER_FUNNEL = ("raw", "published", "with_seats", "in_catalog", "school_listed", "offered")
 
 # The steps of the audit trail under their published names, with the columns known at each.
@@ -37,7 +38,7 @@ def intake_counts() -> list[Column]:
 
 
 def record_counts() -> list[Column]:
-    """Aggregates over assessed records that add up across any split of them."""
+    """The `RECORD_COUNTS`: aggregates over assessed records that add up across any split of them."""
     return [
         *intake_counts(),
         F.count_if("eligible").alias("n_eligible"),

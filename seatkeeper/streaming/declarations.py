@@ -1,18 +1,19 @@
 """Jobs on the streams of course lines and of declaration log rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.jobs.offer_updates import merge_lines, stored_offer
-from seatkeeper.operators.combine import unfold
-from seatkeeper.operators.lookup import STREAM_LANES
+from seatkeeper.jobs.offer_updates import merge_lines, stored_offer, winning_line_schema
+from seatkeeper.operators.best import keep_best
+from seatkeeper.operators.combine import unfold, union_all
+from seatkeeper.operators.scratch import checkpointed
 from seatkeeper.plans.declarations import VERSION_KEY, latest_versions, publications, typed_log
-from seatkeeper.plans.offer import OFFER_KEY, CourseLookups
+from seatkeeper.plans.offer import OFFER_KEY, CourseLookups, line_preference, winning_lines
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
+from seatkeeper.sources.stored_tables import Arrivals, KeyedTable
 from seatkeeper.sources.tables import Source
-from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current, lane
+from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current
 
 
 def offer_stream(
@@ -20,19 +21,37 @@ def offer_stream(
 ) -> StreamJob:
     """Keep the stored offer current. A line takes effect once its declaration is published, whichever comes first.
 
-    The lines of a declaration wait in several lanes of the join's state, and its publication goes to all.
+    Besides the offer, the job keeps the ids of the `published` declarations, and for each unpublished one the best
+    `waiting` line per course, which goes when the declaration is published.
     """
-    lookups = CourseLookups.checked(course_lines.sparkSession, source)
-    waiting = lookups.publishable(course_lines, rules).select(
-        *OFFER_KEY, "seats", "id_log_cupo", "src_order", lane("src_order").alias("lane")
-    )
-    announced = publications(declaration_log, rules).select("id_log_cupo", "src_order")
-    published = first_arrivals(announced, ["id_log_cupo"], "src_order").select(
-        "id_log_cupo", F.explode(F.sequence(F.lit(0), F.lit(STREAM_LANES - 1))).alias("lane")
-    )
-    offer = stored_offer(lookups.catalog.rows, output)
-    valid = waiting.join(published, ["id_log_cupo", "lane"])
-    return StreamJob(valid, "append", partial(merge_lines, offer), output, lambda: offer.read().drop("src_order"))
+    spark, declaration = course_lines.sparkSession, ["id_log_cupo"]
+    lookups = CourseLookups.checked(spark, source)
+    offer, schema = stored_offer(lookups.catalog.rows, output), winning_line_schema(lookups.catalog.rows)
+    waiting = KeyedTable(spark, f"{output}/waiting", schema, [*declaration, *OFFER_KEY])
+    announced = publications(declaration_log, rules).select(*declaration)
+    published = KeyedTable(spark, f"{output}/published", announced.schema, declaration)
+
+    def save(events: DataFrame, batch: int) -> None:
+        named = Arrivals.of(events.groupBy(*declaration).agg(F.max("publishes").alias("publishes")), declaration)
+        known = published.read(batch, named)
+        newly = named.rows.where("publishes").join(known, declaration, "anti").select(*declaration)
+        arrived = winning_lines(lookups.publishable(events, rules).dropna(subset=declaration), per_declaration=True)
+        lines = union_all([arrived, waiting.read(batch, named).withColumn("held", F.col("src_order"))])
+        best = keep_best(lines, waiting.keys, F.col("src_order"), ["total_cupos", "src_order"], held=F.max("held"))
+        best = best.join(newly.union(known).withColumn("public", F.lit(True)), declaration, "left").fillna(False)
+        best, public = checkpointed(best).rows, F.col("public")
+
+        winners = keep_best(best.where(public), OFFER_KEY, line_preference(), schema.names[len(OFFER_KEY) :])
+        changed = F.when(public, F.col("held").isNotNull()).otherwise(~F.col("held").eqNullSafe(F.col("src_order")))
+        side_by_side(
+            events.sparkSession,
+            lambda: merge_lines(offer, winners, batch),
+            lambda: waiting.upsert(best.where(changed), batch, delete_where=public),
+            lambda: published.upsert(newly, batch),
+        )
+
+    events = union_all([course_lines, announced.withColumn("publishes", F.lit(True))])
+    return StreamJob(events, "append", save, output, lambda: offer.read().drop("src_order"))
 
 
 def latest_version_stream(declaration_log: DataFrame, output: str, rules: Rules = RULES_2019) -> StreamJob:

@@ -1,12 +1,19 @@
-"""Jobs on a stream of enrollment records. `source` gives the static tables, `output` the job's folder."""
+"""Jobs on a stream of enrollment records. `source` gives the static tables, `output` the job's folder.
+
+The roster rules are applied to each batch as to any table, with only the routes of the batch's schools. A batch
+starts from the stored tables as they stood before it, so repeating it after a stop counts nothing twice.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from seatkeeper.operators.combine import add_up, join_matching_nulls
-from seatkeeper.plans.roster import SEAT, RosterPlan, typed_records
-from seatkeeper.reports.funnels import record_counts
+from seatkeeper.operators.combine import add_up
+from seatkeeper.operators.scratch import checkpointed
+from seatkeeper.plans.roster import SEAT, RosterPlan, seat_preference, typed_records
+from seatkeeper.reports.funnels import RECORD_COUNTS, record_counts
 from seatkeeper.rules import RULES_2019, Rules
+from seatkeeper.session import side_by_side
 from seatkeeper.sources.stored_tables import KeyedTable
 from seatkeeper.sources.tables import Source
 from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current
@@ -14,14 +21,24 @@ from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current
 
 def roster_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
     """Keep the stored roster current. A seat changes only when a better candidate arrives."""
-    winners = RosterPlan(enrollments.sparkSession, source, rules).winners("src_order", records=enrollments)
-    return keep_current(winners, ["sal_run"], output, "roster")
+    plan, roster = RosterPlan(enrollments.sparkSession, source, rules), _stored_winners(enrollments, output)
+
+    def save(records: DataFrame, batch: int) -> None:
+        roster.upsert(_better_seats(plan, roster, records, batch), batch)
+
+    return StreamJob(enrollments.drop("note"), "append", save, output, lambda: roster.read().drop("joined"))
 
 
 def funnel_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
     """Keep running counts of raw, active, eligible and continuing records per region."""
-    records = RosterPlan(enrollments.sparkSession, source, rules).assessed(enrollments)
-    return keep_current(records.groupBy("cod_region").agg(*record_counts()), ["cod_region"], output, "funnel")
+    spark = enrollments.sparkSession
+    plan = RosterPlan(spark, source, rules)
+    funnel = KeyedTable(spark, f"{output}/funnel", _integers("cod_region", *RECORD_COUNTS), ["cod_region"])
+
+    def save(records: DataFrame, batch: int) -> None:
+        funnel.add(plan.narrowed_to(records).assessed().groupBy("cod_region").agg(*record_counts()), batch)
+
+    return StreamJob(enrollments.drop("note"), "append", save, output, funnel.read)
 
 
 def double_enrollment_stream(enrollments: DataFrame, output: str) -> StreamJob:
@@ -35,26 +52,35 @@ def double_enrollment_stream(enrollments: DataFrame, output: str) -> StreamJob:
 
 
 def seat_demand_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
-    """Keep the number of guaranteed seats per school and level, giving a seat back when a winner changes.
-
-    Each batch starts from both tables as they stood before it, so repeating it after a stop between
-    the two writes counts nothing twice.
-    """
+    """Keep the number of guaranteed seats per school and level, giving a seat back when a winner changes."""
     spark = enrollments.sparkSession
-    winners = RosterPlan(spark, source, rules).winners(records=enrollments)
-    roster = KeyedTable(spark, f"{output}/roster", winners.schema, ["sal_run"])
-    demand = KeyedTable(spark, f"{output}/demand", _seats(winners, 1).schema, SEAT)
-
-    def save(updates: DataFrame, batch: int) -> None:
-        roster.upsert(updates, batch)
-        taken = roster.written_in(batch)
-        given_back = join_matching_nulls(roster.read(before=batch), taken.select("sal_run"), ["sal_run"], "semi")
-        shifts = add_up([_seats(taken, 1), _seats(given_back, -1)], SEAT).where(F.col("n_students") != 0)
-        counts = shifts.join(demand.read(before=batch).withColumnRenamed("n_students", "before"), list(SEAT), "left")
-        counts = counts.withColumn("n_students", F.col("n_students") + F.coalesce("before", F.lit(0)))
-        demand.upsert(counts, batch, delete_where=F.col("n_students") == 0)
-
-    return StreamJob(winners, "update", save, output, demand.read)
+    plan, roster = RosterPlan(spark, source, rules), _stored_winners(enrollments, output)
+    demand = KeyedTable(spark, f"{output}/demand", _integers(*SEAT, "n_students"), SEAT)
+
+    def save(records: DataFrame, batch: int) -> None:
+        moves = checkpointed(_better_seats(plan, roster, records, batch)).rows
+        shifts = add_up([_seats(moves, 1), _seats(moves.dropna(subset="held").select("held.*"), -1)], SEAT)
+        side_by_side(
+            records.sparkSession,
+            lambda: roster.upsert(moves, batch),
+            lambda: demand.add(shifts.where(F.col("n_students") != 0), batch, delete_where=F.col("n_students") == 0),
+        )
+
+    return StreamJob(enrollments.drop("note"), "append", save, output, demand.read)
+
+
+def _integers(*names: str) -> StructType:
+    return StructType([StructField(name, LongType()) for name in names])
+
+
+def _stored_winners(enrollments: DataFrame, output: str) -> KeyedTable:
+    """The roster with all that a later candidate is measured against."""
+    fields = [enrollments.schema["sal_run"], *_integers(*SEAT, "src_order"), StructField("joined", DateType())]
+    return KeyedTable(enrollments.sparkSession, f"{output}/roster", StructType(fields), ["sal_run"])
+
+
+def _better_seats(plan: RosterPlan, roster: KeyedTable, records: DataFrame, batch: int) -> DataFrame:
+    return roster.improvements(plan.narrowed_to(records).winners("src_order", "joined"), seat_preference(), batch)
 
 
 def _seats(students: DataFrame, n_students: int) -> DataFrame:

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from seatkeeper.operators.lookup import STREAM_LANES
+from seatkeeper.session import shuffle_partitions
 from seatkeeper.sources.schemas import SCHEMAS, ddl
 from seatkeeper.sources.stored_tables import KeyedTable
 
+# A thousand years, which reaches back past 1970 from any time stamp that a file will have.
+_ANY_AGE = "365250d"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,7 +44,7 @@ class StreamJob:
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one whose time stamp is a week behind the newest."""
-    reader = spark.readStream.option("maxFileAge", "3650d")
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
@@ -57,16 +60,13 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, name: s
     return StreamJob(aggregate, "update", table.upsert, folder, table.read)
 
 
-def lane(spread_by: str) -> Column:
-    """The salted lane of a row, the same on every retry."""
-    return F.pmod(F.xxhash64(spread_by), STREAM_LANES).cast("int")
-
-
 def first_arrivals(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Let each key of a stream through once, however late its repeats come.
 
     Streaming deduplication has no map-side step, so copies are first thinned out in salted lanes, and
-    the task that owns a key sees at most one row per lane.
+    the task that owns a key sees at most one row per lane. There are as many lanes as shuffle partitions.
+    Their number may change between runs, since the second step alone decides.
     """
-    thinned = rows.withColumn("_lane", lane(spread_by)).dropDuplicates([*keys, "_lane"]).drop("_lane")
+    lane = F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)).cast("int")
+    thinned = rows.withColumn("_lane", lane).dropDuplicates([*keys, "_lane"]).drop("_lane")
     return thinned.dropDuplicates(list(keys))

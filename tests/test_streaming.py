@@ -1,6 +1,7 @@
 """Streams end in the batch result, whatever the arrival order and wherever they are stopped."""
 
 import inspect
+import os
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -9,15 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seatkeeper import IntegrityError
+from seatkeeper import IntegrityError, RosterPlan
 from seatkeeper.catalog import stream_jobs
 from seatkeeper.sources.schemas import SCHEMAS
-from seatkeeper.sources.stored_tables import KeyedTable
+from seatkeeper.sources.stored_tables import BatchTable, KeyedTable
 from seatkeeper.statements import statement
 from seatkeeper.streaming.job import StreamJob, read_stream
 from tests.compare import assert_matches, assert_rows
 from tests.example import RAW_FILES, write_example
-from tests.tables import arrow_table
+from tests.tables import arrow_table, frame
 
 
 def streamed_tables(name: str) -> list[str]:
@@ -34,7 +35,11 @@ def build(spark, name: str, source, folder: Path) -> StreamJob:
 def land(folder: Path, table: str, rows: list[tuple]) -> None:
     landing = folder / "landing" / table
     landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+    number = len(list(landing.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], rows), landing / f"{number}.parquet")
+    # Every file after the first is as late as a file can be.
+    if number:
+        os.utime(landing / f"{number}.parquet", (0, 0))
 
 
 def record(src_order: int, student: int, rbd: int, joined: str, withdrawn: str | None = None) -> tuple:
@@ -104,3 +109,25 @@ def test_lookup_keys_are_checked_before_a_stream_starts(spark, tmp_path, name, t
     repeated = RAW_FILES[table] + RAW_FILES[table].splitlines()[-1]
     with pytest.raises(IntegrityError, match=table):
         build(spark, name, write_example(tmp_path, **{table: repeated}), tmp_path)
+
+
+def test_a_batch_is_joined_with_the_routes_of_its_own_schools_only(crowded_spark, awkward):
+    plan = RosterPlan(crowded_spark, awkward)
+    narrowed = plan.narrowed_to(frame(crowded_spark, [record(1, 7, 1, "2018-03-01")], **SCHEMAS["enrollments"]))
+    assert_rows(narrowed.routes.rows, plan.routes.rows.where("rbd = 1").collect())
+    assert narrowed.routes.n_bytes < plan.routes.n_bytes / 10
+
+
+def test_only_the_best_lines_of_unpublished_declarations_wait(spark, tmp_path):
+    def rows_written(table: str) -> list[int]:
+        return [commit.n_rows for commit in BatchTable(spark, f"{tmp_path}/output/{table}", None).commits()]
+
+    for batch, flags in enumerate([[0], [1, 1], [0, 1]]):
+        orders = range(100 * batch, 100 * batch + 100)
+        land(tmp_path, "course_lines", [(n, 5, 100, None, 110, 1, "0", 3, 1, str(n + 1)) for n in orders])
+        land(tmp_path, "declaration_log", [(n, 100, 5, None, flag) for n, flag in zip(orders, flags)])
+        if not batch:
+            job = build(spark, "offer_stream", write_example(tmp_path), tmp_path)
+        assert_rows(job.catch_up(), [(100, 1, 9001, orders.stop, 5)] if batch else [])
+    # One line waits, is removed on publication, and no later line joins it.
+    assert (rows_written("waiting"), rows_written("published")) == ([1, 1, 0], [0, 1, 0])
