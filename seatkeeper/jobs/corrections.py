@@ -5,17 +5,18 @@ record remembers in `corrected_by` which correction it holds, and only a later o
 files may be merged in any order, and any number of times.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.columns import first_match, is_true
+from seatkeeper.functions.columns import first_match, is_true, lowest_wins
 from seatkeeper.jobs.ingest import load_deliveries
 from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.lookup import Lookup
+from seatkeeper.plans.roster import seat_preference
 from seatkeeper.sources.schemas import RECORD_COLUMNS
-from seatkeeper.sources.sinks import output_folder, write_table
-from seatkeeper.sources.stored_tables import KeyedTable
+from seatkeeper.sources.sinks import extend_table, output_folder
+from seatkeeper.sources.stored_tables import Arrivals, KeyedTable
 from seatkeeper.sources.tables import Source, read_table
 
 CORRECTION_KEY = ("sal_run", "rbd")
@@ -23,18 +24,41 @@ CORRECTED_COLUMNS = tuple(name for name in RECORD_COLUMNS if name not in CORRECT
 _STAMP = "struct<sent_at: timestamp_ntz, file_id: bigint, record_no: bigint>"
 
 
-def load_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str) -> Lookup:
-    """The last correction per student and school, typed like `enrollments`.
+def load_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str) -> DataFrame:
+    """Every `correction` in the files, typed like `enrollments`, with the `stamp` that orders them.
 
-    Files that do not load, and records without a student or a school, are quarantined in `folder`.
+    Files that do not load, and records without a student or a school, are added to the quarantine in `folder`.
     """
     records = load_deliveries(deliveries, folder, dict(enrollments.dtypes))
     usable = F.col("sal_run").isNotNull() & F.col("rbd").isNotNull()
-    write_table(records.where(~usable), f"{folder}/quarantined_records.parquet")
-    stamped = records.where(usable).withColumns(
-        {"stamp": F.struct("sent_at", "file_id", "record_no"), "correction": F.struct(*CORRECTED_COLUMNS)}
-    )
-    return Lookup.computed(keep_best(stamped, CORRECTION_KEY, F.col("stamp"), ["stamp", "correction"]), CORRECTION_KEY)
+    extend_table(records.where(~usable), f"{folder}/quarantined_records.parquet", ["file_id", "record_no"])
+    stamp, correction = F.struct("sent_at", "file_id", "record_no"), F.struct(*CORRECTED_COLUMNS)
+    return records.where(usable).select(*CORRECTION_KEY, stamp.alias("stamp"), correction.alias("correction"))
+
+
+def last_corrections(corrections: DataFrame) -> Lookup:
+    """The one that counts for each student and school."""
+    last = keep_best(corrections, CORRECTION_KEY, F.col("stamp"), ["stamp", "correction"])
+    return Lookup.computed(last, CORRECTION_KEY)
+
+
+def remembered_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str) -> tuple[Arrivals, DataFrame]:
+    """The students whom the files name, and their corrections from these files and those of all earlier runs.
+
+    `folder` keeps the last correction per student, school and `day`, which is counted from 1970.
+    """
+    key = [*CORRECTION_KEY, "day"]
+    dated = load_corrections(deliveries, enrollments, folder).withColumn("day", F.unix_date(F.to_date("stamp.sent_at")))
+    daily = keep_best(dated, key, F.col("stamp"), ["stamp", "correction"])
+    table = KeyedTable(deliveries.sparkSession, f"{folder}/corrections", daily.schema, key)
+    table.upsert(table.improvements(daily, F.col("stamp")))
+    students = Arrivals.of(dated.select("sal_run").distinct(), ["sal_run"])
+    return students, table.read(only=students)
+
+
+def corrected_seat_preference() -> Column:
+    """Inserted records have no place in the file, so they lose its ties, and among them the lower school wins."""
+    return F.struct(seat_preference().alias("seat"), lowest_wins("rbd").alias("lower_school"))
 
 
 def uncorrected(enrollments: DataFrame) -> DataFrame:
@@ -63,7 +87,7 @@ def enrollment_corrections_merge(spark: SparkSession, source: Source, output: st
     table = KeyedTable(spark, f"{folder}/enrollments", enrollments.schema, ["src_order", *CORRECTION_KEY])
     if table.is_new():
         table.upsert(enrollments)
-    corrections = load_corrections(read_table(spark, source, "deliveries"), enrollments, folder)
+    corrections = last_corrections(load_corrections(read_table(spark, source, "deliveries"), enrollments, folder))
     table.upsert(with_corrections(table.read(), corrections).where("changed"))
 
     actions = {"inserted": F.col("src_order").isNull(), "kept": F.col("corrected_by").isNull()}

@@ -8,16 +8,16 @@ from seatkeeper.operators.scratch import stored
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.deliveries import explode_records, loaded_records, rejected_files, with_format
 from seatkeeper.sources.schemas import SCHEMAS, Schema
-from seatkeeper.sources.sinks import output_folder, publish, write_table
+from seatkeeper.sources.sinks import extend_table, output_folder, publish, write_table
 from seatkeeper.sources.tables import Source, read_table
 
 
 def load_deliveries(deliveries: DataFrame, folder: str, schema: Schema = SCHEMAS["enrollments"]) -> DataFrame:
-    """Store the records of the files that load, quarantine the other files, and return the records."""
+    """Store the records of the files that load, add the other files to the quarantine, and return the records."""
     records, _ = side_by_side(
         deliveries.sparkSession,
         lambda: write_table(loaded_records(deliveries, schema), f"{folder}/delivered_records.parquet"),
-        lambda: write_table(rejected_files(deliveries), f"{folder}/quarantined_files.parquet"),
+        lambda: extend_table(rejected_files(deliveries), f"{folder}/quarantined_files.parquet", ["file_id"]),
     )
     return records
 

@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.columns import first_match, lowest_wins
-from seatkeeper.jobs.corrections import load_corrections, uncorrected, with_corrections
+from seatkeeper.functions.columns import first_match
+from seatkeeper.jobs.corrections import (
+    corrected_seat_preference,
+    last_corrections,
+    remembered_corrections,
+    uncorrected,
+    with_corrections,
+)
 from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.keys import Keyed, require_unique
-from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import stored
 from seatkeeper.plans.offer import OfferPlan
-from seatkeeper.plans.roster import ROSTER_COLUMNS, SEAT, RosterPlan, seat_preference
+from seatkeeper.plans.roster import ROSTER_COLUMNS, SEAT, RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.schemas import RECORD_COLUMNS
@@ -62,19 +67,19 @@ def roster_refresh_on_offer_change(
 
 
 def _corrected_students(enrollments: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
-    """All records, after the corrections, of the students whom the files name."""
-    corrections = load_corrections(deliveries, enrollments, folder)
-    named = Lookup(corrections.rows.select("sal_run").distinct(), ["sal_run"], corrections.n_bytes)
-    records = with_corrections(uncorrected(named.attach(enrollments, "semi")), corrections)
+    """All records of the students whom the files name, after the corrections of this run and of earlier ones."""
+    students, corrections = remembered_corrections(deliveries, enrollments, folder)
+    records = with_corrections(uncorrected(students.lookup.attach(enrollments, "semi")), last_corrections(corrections))
     return stored(records.select("src_order", *RECORD_COLUMNS)).rows
 
 
 def roster_upsert_corrections(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
-    """Apply all files that schools have sent so far to the stored roster, and compare every student's seats.
+    """Apply files from schools to the stored roster, and compare every student's seats.
 
-    Only the students that the files name go through the rules again.
+    Only the students that the files name go through the rules again. Earlier runs' files keep their effect, so
+    files may come in any number of runs, in any order and more than once.
     """
     folder = output_folder(spark, output)
     plan = RosterPlan(spark, source, rules)
@@ -83,9 +88,7 @@ def roster_upsert_corrections(
         lambda: stored_roster(plan, folder),
         lambda: _corrected_students(plan.enrollments, read_table(spark, source, "deliveries"), folder),
     )
-    # Inserted records have no place in the file, so they lose its ties, and among them the lower school wins.
-    preference = F.struct(seat_preference().alias("seat"), lowest_wins("rbd"))
-    winners = keep_best(plan.candidates(records), ["sal_run"], preference, SEAT)
+    winners = keep_best(plan.candidates(records), ["sal_run"], corrected_seat_preference(), SEAT)
 
     old, named = roster.read(), records.select("sal_run").distinct()
     changes = stored(seat_changes(old.join(named, "sal_run", "semi"), winners)).rows

@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatkeeper import RosterPlan
+from seatkeeper.filesystem import Location
 from seatkeeper.jobs.corrections import enrollment_corrections_merge
 from seatkeeper.jobs.offer_updates import update_offer
 from seatkeeper.jobs.outcomes import course_line_outcomes, enrollment_outcomes
 from seatkeeper.jobs.roster_updates import roster_refresh_on_offer_change, roster_upsert_corrections, stored_roster
 from seatkeeper.quality.duplicates import lookup_key_audit
 from seatkeeper.sources.sinks import read_delimited, write_delimited, write_table
-from seatkeeper.sources.stored_tables import KeyedTable
+from seatkeeper.sources.stored_tables import Arrivals, BatchTable, KeyedTable
 from seatkeeper.sources.tables import read_table
 from seatkeeper.statements import composed, statement
-from tests.compare import assert_matches, assert_rows
+from tests.compare import assert_matches, assert_rows, physical_plan
 from tests.example import delivered_text
 from tests.tables import frame, with_tables
 
@@ -53,6 +54,35 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, tmp_path)
     assert_rows(spark.read.parquet(str(replaced)), [(1, "first")])
 
 
+def test_the_old_output_comes_back_if_the_second_rename_fails(spark, tmp_path, monkeypatch):
+    path, move = f"{tmp_path}/table.parquet", Location.move_to
+    write_table(pairs(spark, (1, "first")), path)
+
+    def all_but_staged(location, target):
+        if "_staging" in str(location):
+            raise OSError("the store is away")
+        move(location, target)
+
+    monkeypatch.setattr(Location, "move_to", all_but_staged)
+    with pytest.raises(OSError, match="away"):
+        write_table(pairs(spark, (2, "second")), path)
+    assert_rows(spark.read.parquet(path), [(1, "first")])
+
+
+def test_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
+    table, state = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=3), {}
+    for changes in [dict.fromkeys(range(100), "old"), {1: "a"}, {2: None}, {1: "b"}, {None: "c"}, {3: None}, {2: "d"}]:
+        table.upsert(pairs(spark, *changes.items()), delete_where=F.col("value").isNull())
+        state |= changes
+    assert_rows(table.read(), [(key, value) for key, value in state.items() if value])
+    assert max(commit.n_rows for commit in BatchTable(spark, str(tmp_path), None).commits()[1:]) == 4
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+    some = table.read(only=Arrivals.of(pairs(spark, (1, ""), (3, ""), (7, "")), ["key"]))
+    assert_rows(some, [(1, "b"), (7, "old")])
+    assert "GreaterThanOrEqual(key,1), LessThanOrEqual(key,7)" in physical_plan(some, "formatted")
+
+
 def test_a_keyed_table_follows_a_dictionary_through_upserts_deletes_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=3)
     batches = [{1: "a", None: "b", 2: "c"}, {1: None, 3: "d"}, {None: "e"}, {1: "f", 2: None}, {None: None}, {2: "g"}]
@@ -94,8 +124,13 @@ def test_corrections_may_be_merged_newest_first_and_twice(spark, awkward, tmp_pa
     assert_matches(spark.read.parquet(f"{tmp_path}/quarantined_records.parquet"), unusable, awkward)
 
 
-def test_corrections_reach_the_stored_roster_once(spark, awkward, tmp_path):
-    roster_upsert_corrections(spark, awkward, tmp_path)
+@pytest.mark.parametrize("order", [1, -1])
+def test_corrections_reach_the_stored_roster_once_from_separate_runs(spark, awkward, tmp_path, order):
+    files = read_table(spark, awkward, "deliveries")
+    for condition in ["sent_at < '2019-01-03'", "sent_at >= '2019-01-03'"][::order]:
+        roster_upsert_corrections(spark, with_tables(awkward, deliveries=files.where(condition)), tmp_path)
+    rejected = composed("-- uses: csv_load_audit\nSELECT file_id FROM csv_load_audit WHERE status <> 'loaded'")
+    assert_matches(spark.read.parquet(f"{tmp_path}/quarantined_files.parquet").select("file_id"), rejected, awkward)
     assert_rows(roster_upsert_corrections(spark, awkward, tmp_path).select("change").distinct(), [("same",)])
     kept = """-- uses: roster_upsert_corrections
         SELECT sal_run, rbd_2019, cod_nivel_2019 FROM roster_upsert_corrections WHERE change <> 'delete'"""
