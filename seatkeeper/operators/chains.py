@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import lowest_wins
 from seatkeeper.operators.best import keep_top
+from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.lookup import Lookup
-from seatkeeper.operators.scratch import Measured, until_stable
+from seatkeeper.operators.scratch import Measured, stored
+from seatkeeper.session import side_by_side
 
 
 def reachable_ends(links: DataFrame, within: Sequence[str] = (), nearest: int | None = None) -> DataFrame:
@@ -18,32 +20,66 @@ def reachable_ends(links: DataFrame, within: Sequence[str] = (), nearest: int |
     The columns `within` separate independent graphs. With `nearest`, only that many ends per source are
     given: those with the fewest hops, then the highest ones.
 
-    In each pass a node takes over the ends known to the nodes it points at, and points past those that
-    have a single way onward. Its reach so doubles while its open links never multiply, where a transitive
-    closure would hold all pairs along a chain.
+    In each pass a node takes over the ends that the nodes it points at have just found, and only paths that are
+    new or shorter are written. Links also point past the nodes that have a single way onward. Their reach so
+    doubles while they never multiply, where a transitive closure would hold all pairs along a chain.
     """
-    node, arrived = [*within, "source"], F.col("arrived")
-
-    def extend(paths: Measured) -> DataFrame:
-        ends, under_way = paths.rows.where(arrived), paths.rows.where(~arrived)
-        single = F.count("*") == 1
-        onward = under_way.groupBy(*node, "arrived").agg(
-            F.when(single, F.min("target")).otherwise(F.col("source")).alias("target"),
-            F.when(single, F.min("hops")).otherwise(0).alias("hops"),
-        )
-        beyond = Lookup(ends.unionByName(onward), node, paths.n_bytes, unique=False)
-        first_legs = under_way.select(*node, F.col("target").alias("via"), "hops")
-        joined = beyond.renamed(source="via", hops="further").attach(first_legs, "inner", spread_by="source")
-        longer = joined.withColumn("hops", F.col("hops") + F.col("further")).select(*ends.columns)
-        known = ends.union(longer.where(arrived | (F.col("source") != F.col("target"))))
-        shortest = known.groupBy(*node, "target", "arrived").agg(F.min("hops").alias("hops"))
-        return shortest if nearest is None else _without_far_ends(shortest, node, nearest)
-
-    start = links.select(*node, "target", "arrived", F.lit(1).cast("bigint").alias("hops"))
-    return until_stable(start, extend, watched=arrived).rows.where(arrived).drop("arrived")
-
-
-def _without_far_ends(paths: DataFrame, node: Sequence[str], nearest: int) -> DataFrame:
-    """Keep all open links. An end beyond a node's nearest is beyond them for all who come through it, too."""
-    grouped = paths.withColumn("open_to", F.when(~F.col("arrived"), F.col("target")))
-    return keep_top(grouped, [*node, "open_to"], F.struct(lowest_wins("hops"), "target"), nearest).select(paths.columns)
+    node = [*within, "source"]
+    path = [*node, "target", "hops"]
+    start = stored(links.select(*node, "target", F.lit(1).cast("bigint").alias("hops"), "arrived"))
+    found = [start._replace(rows=start.rows.where("arrived").select(*path))]
+    under_way = start._replace(rows=start.rows.where("not arrived").select(*path))
+    # No chain is longer than this many doublings, whereas the links of a ring would move for ever.
+    jumps_left = start.n_rows.bit_length()
+
+    def extend() -> Measured:
+        return stored(_new_paths(under_way, found, node, nearest))
+
+    def jump() -> Measured:
+        if not jumps_left:
+            return under_way._replace(totals={"n_moved": 0})
+        return stored(_jumped(under_way, node), n_moved=F.count_if("moved"))
+
+    while found[-1].n_rows and under_way.n_rows:
+        frontier, under_way = side_by_side(links.sparkSession, extend, jump)
+        found.append(frontier)
+        jumps_left = max(jumps_left - 1, 0) if under_way.totals["n_moved"] else 0
+    shortest = union_all(paths.rows for paths in found).groupBy(*node, "target").agg(F.min("hops").alias("hops"))
+    return _nearest_ends(shortest, node, nearest)
+
+
+def _continued(links: DataFrame, beyond: Lookup, node: Sequence[str]) -> DataFrame:
+    """Each link followed by each path of `beyond` that starts at its target."""
+    first_legs = links.select(*node, F.col("target").alias("via"), "hops")
+    joined = beyond.renamed(source="via", hops="further").attach(first_legs, "inner", spread_by="source")
+    return joined.withColumn("hops", F.col("hops") + F.col("further"))
+
+
+def _new_paths(under_way: Measured, found: list[Measured], node: Sequence[str], nearest: int | None) -> DataFrame:
+    """Links that have just moved have yet to hear of all their targets' ends; after that the latest suffice."""
+    known = union_all(paths.rows for paths in found)
+    told = found if under_way.totals.get("n_moved") else found[-1:]
+    beyond = Lookup(union_all(paths.rows for paths in told), node, sum(paths.n_bytes for paths in told), unique=False)
+    offers = _continued(under_way.rows, beyond, node).select(*node, "target", "hops")
+    best = union_all([offers, known.withColumn("before", F.col("hops"))]).groupBy(*node, "target")
+    best = _nearest_ends(best.agg(F.min("hops").alias("hops"), F.min("before").alias("before")), node, nearest)
+    return best.where(~F.col("hops").eqNullSafe(F.col("before"))).drop("before")
+
+
+def _jumped(under_way: Measured, node: Sequence[str]) -> DataFrame:
+    """The links led past targets with a single way onward, without those whose target has none."""
+    single = F.count("*") == 1
+    onward = under_way.rows.groupBy(*node).agg(
+        F.when(single, F.min("target")).otherwise(F.col("source")).alias("target"),
+        F.when(single, F.min("hops")).otherwise(0).alias("hops"),
+    )
+    longer = _continued(under_way.rows, Lookup(onward, node, under_way.n_bytes), node)
+    distinct = longer.where(F.col("source") != F.col("target")).groupBy(*node, "target")
+    return distinct.agg(F.min("hops").alias("hops"), F.bool_or(F.col("further") > 0).alias("moved"))
+
+
+def _nearest_ends(paths: DataFrame, node: Sequence[str], nearest: int | None) -> DataFrame:
+    """An end beyond a node's nearest is beyond them for all who come through it, too."""
+    if nearest is None:
+        return paths
+    return keep_top(paths, node, F.struct(lowest_wins("hops"), "target"), nearest).drop("position")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper.errors import ConvergenceError
 from seatkeeper.functions.columns import lottery, lowest_wins
 from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import add_up
@@ -12,13 +13,15 @@ from seatkeeper.operators.scratch import Measured, stored
 
 # Some nodes sit out each pass, or two neighbours would swap labels forever.
 MOVING_SHARE = 0.8
+# The restless nodes fall by about a third in each pass, so even a billion nodes should need a quarter of this.
+MAX_PASSES = 200
 
 
-def propagate_labels(links: DataFrame, max_passes: int = 20, tolerance: float = 0.02) -> Lookup:
+def propagate_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> Lookup:
     """For each `node` of the links `source`, `target`, `weight`, the `label` of its community.
 
-    Nodes keep joining the community that they are tied to most beyond chance, until no more than a share
-    of `tolerance` wants to change. The same links always give the same labels.
+    Nodes keep joining the community that they are tied to most beyond chance, until none wants to change.
+    If some still do after `max_passes`, it raises `ConvergenceError`. The same links always give the same labels.
     """
     edges = stored(add_up([both_ways(links, "weight")], ["source", "target"]), weight=F.sum("weight"))
     sizes = edges.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("size"))
@@ -27,9 +30,9 @@ def propagate_labels(links: DataFrame, max_passes: int = 20, tolerance: float =
         moves = lottery(f"pass {number}", "node") < MOVING_SHARE
         moved = _wishes(edges, labels).withColumn("label", F.when(moves, F.col("wanted")).otherwise(F.col("held")))
         labels = stored(moved, restless=F.count_if(F.col("wanted") != F.col("held")))
-        if labels.totals["restless"] <= tolerance * labels.n_rows:
-            break
-    return Lookup(labels.rows.select("node", "label"), ["node"], labels.n_bytes)
+        if not labels.totals["restless"]:
+            return Lookup(labels.rows.select("node", "label"), ["node"], labels.n_bytes)
+    raise ConvergenceError(f"the communities are not settled after {max_passes} passes")
 
 
 def _wishes(edges: Measured, labels: Measured) -> DataFrame:

@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from seatkeeper.operators import cycles, scratch
+from seatkeeper import ConvergenceError
+from seatkeeper.operators import chains, cycles, scratch
 from seatkeeper.operators.chains import reachable_ends
 from seatkeeper.operators.communities import propagate_labels
 from seatkeeper.operators.components import connected_components
@@ -57,30 +58,43 @@ def link_table(spark, links):
 
 @pytest.fixture
 def passes(monkeypatch) -> Counter:
-    """Counts the tables that the loops store."""
+    """Counts the tables that the loops store, and among them the passes that found paths and those paths."""
     counter, store = Counter(), scratch.stored
 
     def counting(rows, **totals):
+        table = store(rows, **totals)
         counter["stored"] += 1
-        return store(rows, **totals)
+        if rows.columns == ["source", "target", "hops"]:
+            counter.update(frontiers=1, paths=table.n_rows)
+        return table
 
-    for module in (cycles, scratch):
+    for module in (chains, cycles, scratch):
         monkeypatch.setattr(module, "stored", counting)
     return counter
 
 
-@pytest.mark.parametrize(("graph", "nearest"), [(tangles, None), (tangles, 2), (long_ways, None), (long_ways, 2)])
-def test_ends_are_found_with_their_fewest_hops_within_few_passes(spark, passes, graph, nearest):
-    reach = distances(graph())
-    expected = []
+def check_ends(spark, links, nearest=None) -> int:
+    reach, expected = distances(links), []
     for start, reached in reach.items():
         ends = sorted((node for node in reached if node not in reach), key=lambda node: (reached[node], -node))
         expected += [(start, node, reached[node]) for node in ends[:nearest]]
+    marked = [(source, target, int(target not in reach)) for source, target in links]
+    table = frame(spark, marked, source="bigint", target="bigint", end="bigint").selectExpr("*", "end = 1 as arrived")
+    assert_rows(reachable_ends(table, nearest=nearest), expected)
+    return len(expected)
+
+
+@pytest.mark.parametrize(("graph", "nearest"), [(tangles, None), (tangles, 2), (long_ways, None), (long_ways, 2)])
+def test_ends_are_found_with_their_fewest_hops_within_few_passes(spark, passes, graph, nearest):
+    check_ends(spark, graph(), nearest)
+    assert 0 < passes["frontiers"] <= 13
+
 
-    marked = [(source, target, int(target not in reach)) for source, target in graph()]
-    links = frame(spark, marked, source="bigint", target="bigint", end="bigint").selectExpr("*", "end = 1 as arrived")
-    assert_rows(reachable_ends(links, nearest=nearest), expected)
-    assert passes["stored"] <= 14
+def test_a_chain_that_forks_at_every_step_writes_each_path_once(spark, passes):
+    ladder = [(2 * step + a, 2 * step + 2 + b) for step in range(48) for a in (0, 1) for b in (0, 1)]
+    n_paths, n_given = check_ends(spark, ladder), 4
+    assert passes["paths"] == n_paths - n_given
+    assert passes["stored"] == passes["frontiers"] + 2
 
 
 @pytest.mark.parametrize("graph", [tangles, long_ways])
@@ -110,3 +124,5 @@ def test_communities_are_found_despite_a_hub_and_do_not_depend_on_the_layout(spa
     assert all(len({labels[school] for school in town}) == 1 for town in towns)
     assert len({labels[town[0]] for town in towns}) == len(towns)
     assert_rows(propagate_labels(table.repartition(3)).rows, labels.items())
+    with pytest.raises(ConvergenceError):
+        propagate_labels(table, max_passes=2)
