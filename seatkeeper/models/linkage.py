@@ -1,23 +1,24 @@
 """Telling apart the children behind records that have no student id, or a filler id.
 
 The roster treats all records with one id as one student, so these children share a single seat. Without
-names, the evidence is a shared birth date together with one of three stories:
+names, the evidence is a shared birth date together with one of four stories:
 
-- *same_school*: the records are at one school, as after a double entry or a change of class;
+- *double entry*: one school opens the records on the same day;
+- *return*: a school closes a record and later opens another;
 - *handover*: one school closes a record at about the time another opens one in the same grade;
-- *left_open*: a record is never closed, and in mid-year another school of the region opens one.
+- *left open*: a record is never closed, and in mid-year another school of the region opens one in the same grade.
 
-A story counts only where it is unlikely to be chance, judged by how many children born that year could
-tell the same one. Records are compared with their neighbour in time, never all with all.
+The same records are linked however many others there are. What grows with the crowd is the `chance` that unrelated
+children fit a story, and that is reported. Records are compared with their neighbour in time, never all with all.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.dates import parse_date, repair_date_text
-from seatkeeper.operators.combine import unfold
+from seatkeeper.operators.combine import unfold, union_all
 from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import stored
@@ -25,14 +26,8 @@ from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.plans.roster import SEAT, RosterPlan
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.schemas import DATE_COLUMNS
-from seatkeeper.sources.tables import Source, read_table
-
-# Typing errors give a real student two or three birth dates; an id with more belongs to nobody.
-MAX_BIRTH_DATES = 4
-# How many unrelated children may be expected to fit a story. It must stay below how often the story is true:
-# one child in twenty has a second record at a school, while most who arrive in mid-year come from another.
-MAX_CHANCE_AT_ONE_SCHOOL = 0.05
-MAX_CHANCE_OF_MOVE = 0.25
+from seatkeeper.sources.tables import Source, read_table, uses
+
 # A new school may open its record some days before the old one closes, or some weeks after.
 HANDOVER_DAYS_EARLY, HANDOVER_DAYS_LATE = 7, 21
 # Joins from this month on are changes of school rather than the start of the year.
@@ -40,26 +35,33 @@ MID_YEAR_MONTH = 4
 _DAYS_PER_YEAR = 365
 
 
-def filler_ids(enrollments: DataFrame) -> Lookup:
+def filler_ids(enrollments: DataFrame, rules: Rules = RULES_2019) -> Lookup:
     """The student ids that too many birth dates share to be one child's."""
     births = enrollments.dropna(subset="sal_run").groupBy("sal_run")
     counted = births.agg(F.count_distinct(parse_date("sal_fec_nac")).alias("n_birth_dates"))
-    return Lookup.computed(counted.where(F.col("n_birth_dates") > MAX_BIRTH_DATES).select("sal_run"), ["sal_run"])
+    fillers = counted.where(F.col("n_birth_dates") > rules.max_birth_dates)
+    return Lookup.computed(fillers.select("sal_run"), ["sal_run"])
 
 
+@uses("enrollments", "cod_region")
 def unidentified_record_linkage(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Give every record with a missing or filler id a `child_id`: the lowest `src_order` among the child's records.
 
-    `n_records` and `n_schools` describe the child. A record without a readable birth date stays alone.
+    `n_records` and `n_schools` describe the child. `chance` is the probability that some unrelated child of its
+    year would fit the weakest of its links, and 0 for a single record. A record without a readable birth date
+    stays alone.
     """
     children = stored(_linked(read_table(spark, source, "enrollments"), rules))
     sizes = children.rows.groupBy("child_id").agg(
-        F.count("*").alias("n_records"), F.count_distinct("rbd").alias("n_schools")
+        F.count("*").alias("n_records"),
+        F.count_distinct("rbd").alias("n_schools"),
+        (1 - F.exp(-F.max("look_alikes"))).alias("chance"),
     )
     described = Lookup(sizes, ["child_id"], children.n_bytes).attach(children.rows)
-    return described.select("src_order", "sal_run", "rbd", "born", "child_id", "n_records", "n_schools")
+    return described.select("src_order", "sal_run", "rbd", "born", "child_id", "n_records", "n_schools", "chance")
 
 
+@uses("enrollments", "cod_region")
 def unidentified_children_seats(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """List the seats that the children behind missing and filler ids would hold if each had an id of their own."""
     plan = RosterPlan(spark, source, rules)
@@ -69,72 +71,72 @@ def unidentified_children_seats(spark: SparkSession, source: Source, rules: Rule
 
 
 def _linked(enrollments: DataFrame, rules: Rules) -> DataFrame:
-    """The unidentified records with their dates, read leniently, and their `child_id`."""
-    flagged = filler_ids(enrollments).flag(enrollments, "filler")
+    """The unidentified records with their dates, read leniently, and their `child_id`.
+
+    `look_alikes` is how many unrelated children may be expected to fit the link that ties the record in.
+    """
+    flagged = filler_ids(enrollments, rules).flag(enrollments, "filler")
     unidentified = flagged.where(F.col("filler") | F.col("sal_run").isNull())
     dates = {name: parse_date(repair_date_text(text)) for name, text in DATE_COLUMNS.items()}
-    records = _with_stay(stored(unidentified.withColumns(dates).withColumn("birth_year", F.year("born"))).rows)
-
-    stays = stored(
-        records.groupBy("stay", "born", "birth_year").agg(
-            F.min("src_order").alias("stay_id"),
-            F.min("joined").alias("joined"),
-            F.when(F.count("withdrawn") == F.count("*"), F.max("withdrawn")).alias("withdrawn"),
-            F.max("cod_gra").alias("cod_gra"),
-            F.max("cod_region").alias("cod_region"),
-        )
-    )
-    numbered = Lookup(stays.rows.select("stay", "stay_id"), ["stay"], stays.n_bytes).attach(records)
-    children = connected_components(_moves_between(stays.rows, rules)).renamed(node="stay_id")
+    alone = F.when(F.col("born").isNull(), F.col("src_order")).alias("alone")
+    keys = {"birth_year": F.year("born"), "stay": F.struct("born", "rbd", "joined", alone)}
+    records = stored(unidentified.withColumns(dates).withColumns(keys)).rows
+
+    stays = stored(_stays(records))
+    moves = stored(_moves_between(stays.rows, rules))
+    doubts = union_all([stays.rows, moves.rows.withColumnRenamed("target", "stay_id")]).groupBy("stay_id")
+    described = doubts.agg(F.max("stay").alias("stay"), F.max("look_alikes").alias("look_alikes"))
+    numbered = Lookup(described, ["stay"], stays.n_bytes).attach(records)
+    children = connected_components(moves.rows).renamed(node="stay_id")
     return children.attach(numbered).withColumn("child_id", F.coalesce("root", "stay_id"))
 
 
-def _with_stay(records: DataFrame) -> DataFrame:
-    """Add `stay`, a key that one child's records at one school share.
-
-    At a school with so many unidentified children that birthdays coincide, records must also agree in
-    grade and dates. Where even that is common, each record stays alone.
-    """
-    cohort, entry = ["rbd", "birth_year"], ["cod_ens", "cod_gra", "joined", "withdrawn"]
-    chance = ((F.count_distinct("born") - 1) / _DAYS_PER_YEAR).alias("chance")
-    rows = records
-    for crowded, pool in {"crowded_school": cohort, "common_entry": cohort + entry}.items():
-        pools = records.groupBy(*pool).agg(chance).where(F.col("chance") > MAX_CHANCE_AT_ONE_SCHOOL)
-        rows = Lookup.computed(pools, pool).flag(rows, crowded, counted_on=records)
-    stay = F.struct(
-        "born",
-        "rbd",
-        F.when(F.col("crowded_school"), F.struct(*entry)).alias("entry"),
-        F.when(F.col("common_entry") | F.col("born").isNull(), F.col("src_order")).alias("alone"),
+def _stays(records: DataFrame) -> DataFrame:
+    """One row for the records of one birth date that a school opened on one day."""
+    intake = ["rbd", "joined", "birth_year"]
+    stays = records.groupBy("stay", "born", *intake).agg(
+        F.min("src_order").alias("stay_id"),
+        F.count("*").alias("n_records"),
+        F.when(F.count("withdrawn") == F.count("*"), F.max("withdrawn")).alias("withdrawn"),
+        F.max("cod_gra").alias("grade"),
+        F.max("cod_region").alias("cod_region"),
     )
-    return rows.withColumn("stay", stay)
+    classmates = records.groupBy(*intake).agg((F.count_distinct("born") - 1).alias("n_others"))
+    stays = Lookup.computed(classmates, intake).attach(stays, spread_by="stay_id", counted_on=records)
+    look_alikes = F.when(F.col("n_records") > 1, F.col("n_others") / _DAYS_PER_YEAR).otherwise(0)
+    return stays.withColumn("look_alikes", look_alikes)
 
 
 def _moves_between(stays: DataFrame, rules: Rules) -> DataFrame:
-    """Link each arrival to the departure just before it among the stays of one birth date and grade."""
-    joined, withdrawn, region = F.col("joined"), F.col("withdrawn"), F.col("cod_region")
-    mid_year = joined >= str(date(rules.school_year, MID_YEAR_MONTH, 1))
-
-    def event(handover: bool, arrives: bool, day: Column) -> dict[str, object]:
-        return {"handover": handover, "area": None if handover else region, "arrives": arrives, "day": day}
+    """Link each arrival to the departure just before it among the stays of one birth date, story and setting.
 
+    The education type is no part of a setting, since a child who moves often changes track.
+    """
+    joined, withdrawn, grade = F.col("joined"), F.col("withdrawn"), F.col("grade")
+    mid_year = joined >= str(date(rules.school_year, MID_YEAR_MONTH, 1))
+    closing = F.when(withdrawn.isNotNull(), F.greatest(joined + 1, withdrawn - HANDOVER_DAYS_EARLY))
+
+    # Per story: the area and grade that both stays share, the day from which one is left, and the day the other starts.
+    stories = {
+        "return": (F.col("rbd"), None, closing, joined),
+        "handover": (None, grade, closing, joined),
+        "left open": (F.col("cod_region"), grade, F.when(withdrawn.isNull(), joined + 1), F.when(mid_year, joined)),
+    }
     kinds = [
-        event(handover=True, arrives=False, day=F.greatest(joined + 1, withdrawn - HANDOVER_DAYS_EARLY)),
-        event(handover=True, arrives=True, day=joined),
-        event(handover=False, arrives=False, day=joined + 1),
-        event(handover=False, arrives=True, day=F.when(mid_year, joined)),
+        {"story": story, "area": area, "level": level, "arrives": arrives, "day": day}
+        for story, (area, level, *days) in stories.items()
+        for arrives, day in zip((False, True), days)
     ]
-    events = stays.dropna(subset="born").select("*", unfold(kinds)).dropna(subset="day")
-    events = events.where(F.col("arrives") | (F.col("handover") == withdrawn.isNotNull())).drop("stay")
+    events = stays.dropna(subset="born").select("*", unfold(kinds)).dropna(subset="day").drop("stay")
 
-    pool = ["handover", "area", "cod_gra", "birth_year"]
+    pool, handover = ["story", "area", "level", "birth_year"], F.col("story") == "handover"
     order = ["day", "arrives", "stay_id"]
     timeline = in_sequence(events, [*pool, "born"], order, previous=["arrives", "stay_id", "withdrawn"])
-    in_time = ~F.col("handover") | (F.datediff(joined, "previous.withdrawn") <= HANDOVER_DAYS_LATE)
+    in_time = ~handover | (F.datediff(joined, "previous.withdrawn") <= HANDOVER_DAYS_LATE)
     pairs = timeline.where(F.col("arrives") & ~F.col("previous.arrives") & in_time)
 
     leavers = events.groupBy(*pool).agg(F.count_if(~F.col("arrives")).alias("n_leavers"))
-    season = F.when(F.col("handover"), (HANDOVER_DAYS_EARLY + HANDOVER_DAYS_LATE) / _DAYS_PER_YEAR).otherwise(1)
-    chance = (F.col("n_leavers") - 1) / _DAYS_PER_YEAR * season
-    likely = Lookup.computed(leavers, pool).attach(pairs, spread_by="stay_id").where(chance <= MAX_CHANCE_OF_MOVE)
-    return likely.select(F.col("previous.stay_id").alias("source"), F.col("stay_id").alias("target"))
+    season = F.when(handover, (HANDOVER_DAYS_EARLY + HANDOVER_DAYS_LATE) / _DAYS_PER_YEAR).otherwise(1)
+    look_alikes = ((F.col("n_leavers") - 1) / _DAYS_PER_YEAR * season).alias("look_alikes")
+    pairs = Lookup.computed(leavers, pool).attach(pairs, spread_by="stay_id")
+    return pairs.select(F.col("previous.stay_id").alias("source"), F.col("stay_id").alias("target"), look_alikes)

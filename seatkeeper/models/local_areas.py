@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from seatkeeper.models.linkage import filler_ids
 from seatkeeper.operators.combine import add_up
-from seatkeeper.operators.communities import propagate_labels
+from seatkeeper.operators.communities import MAX_PASSES, propagate_labels
 from seatkeeper.operators.components import both_ways
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed, stored
 from seatkeeper.reports.mobility import moves
+from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.tables import Source, read_table
 
 
-def transfer_communities(spark: SparkSession, source: Source) -> DataFrame:
+def transfer_communities(
+    spark: SparkSession, source: Source, rules: Rules = RULES_2019, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Group the schools into areas among which students move; a school without moves is an area of its own.
 
     One row per school. `community_rbd` is the lowest school id of its area and `n_schools` the area's size.
@@ -21,9 +24,9 @@ def transfer_communities(spark: SparkSession, source: Source) -> DataFrame:
     """
     enrollments = read_table(spark, source, "enrollments")
     # Consecutive records under a filler id are different children, not moves.
-    changes = filler_ids(enrollments).attach(moves(enrollments), "anti", spread_by="to_rbd")
+    changes = filler_ids(enrollments, rules).attach(moves(enrollments), "anti", spread_by="to_rbd")
     links = stored(changes.groupBy("from_rbd", "to_rbd").count().toDF("source", "target", "weight")).rows
-    labels = propagate_labels(links)
+    labels = propagate_labels(links, max_passes)
 
     ends = labels.renamed(node="source").attach(both_ways(links, "weight"), spread_by="target")
     ends = labels.renamed(node="target", label="other_label").attach(ends, spread_by="source")

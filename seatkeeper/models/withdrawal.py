@@ -15,7 +15,7 @@ from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed
 from seatkeeper.plans.roster import read_levelled
 from seatkeeper.rules import RULES_2019, Rules
-from seatkeeper.sources.tables import Source
+from seatkeeper.sources.tables import Source, uses
 
 TRAITS = ("cod_nivel", "cod_ens", "tipo_dependencia", "years_behind", "join_month")
 # A student who never repeated a year is this much older than their level on the age cutoff.
@@ -24,10 +24,11 @@ USUAL_AGE_ABOVE_LEVEL = 6
 SCHOOL_SHRINKAGE = 5.0
 # Added to both outcomes of every combination, so that the odds stay finite where nobody withdrew.
 PRIOR_WEIGHT = 1e-3
-# Far more than there are real codes. Junk codes beyond it are still scored, by their other traits.
-MAX_COEFFICIENTS = 1_000
+# Trait values are hashed to this many coefficients, the most that the solver takes, so every value has one.
+COEFFICIENTS = 4_096
 
 
+@uses("enrollments", "tipo_dependencia")
 def withdrawal_risk_model(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Score every regular record of an identified student with its probability of withdrawal."""
     records = _with_traits(read_levelled(spark, source, rules).where("regular").dropna(subset="sal_run"), rules)
@@ -70,12 +71,12 @@ def _log_odds(records: DataFrame) -> DataFrame:
         (F.count_if(training & F.col("withdrawn")) + PRIOR_WEIGHT).alias("n_left"),
         (F.count_if(training) + 2 * PRIOR_WEIGHT).alias("weight"),
     )
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in TRAITS))
+    tokens = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), COEFFICIENTS).cast("string") for name in TRAITS))
     combinations = checkpointed(counted.withColumns({"tokens": tokens, "label": F.col("n_left") / F.col("weight")}))
     if not combinations.n_rows:
         return combinations.rows.select(*TRAITS, F.lit(0.0).alias("log_odds"))
 
-    one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_COEFFICIENTS)
+    one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=COEFFICIENTS)
     encoded = one_hot.fit(combinations.rows).transform(combinations.rows)
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", linkPredictionCol="log_odds", regParam=1e-4, tol=1e-2

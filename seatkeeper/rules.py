@@ -20,6 +20,10 @@ class Rules:
     main_campus: int = 1
     # Filler codes that schools type for a course without a specialty.
     specialty_fillers: tuple[int, ...] = (99, 999, 9999, 99999)
+    # Spark patterns of further ways to write a time in the declaration log, such as "dd/MM/yyyy HH:mm".
+    log_time_formats: tuple[str, ...] = ()
+    # Typing errors give a real student two or three birth dates; an id with more than this is a filler.
+    max_birth_dates: int = 4
 
     @property
     def school_year(self) -> int:

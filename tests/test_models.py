@@ -1,6 +1,7 @@
 """The models, judged on rows that they did not see and against simple baselines."""
 
 from collections import Counter
+from datetime import date, timedelta
 from math import comb
 
 import numpy as np
@@ -64,6 +65,14 @@ def test_withdrawal_risk_does_not_see_the_outcomes_of_held_out_students(spark, a
     assert after == pytest.approx(before)
 
 
+def test_the_rarest_of_over_a_thousand_trait_values_still_affects_the_risk(spark, awkward):
+    outcomes = [(code, None) for code in range(1050) for _ in range(12)] + [(-1, "2018-06-01")] * 10 + [(-2, None)] * 10
+    rows = [(n, n, 1, None, left, 110, 1, None, 13, code, None) for n, (code, left) in enumerate(outcomes)]
+    source = with_tables(awkward, enrollments=frame(spark, rows, **SCHEMAS["enrollments"]))
+    risk = dict(rows_of(withdrawal_risk_model(spark, source).select("src_order", "risk")))
+    assert risk[len(rows) - 11] > 100 * risk[len(rows) - 1]
+
+
 def test_imputed_levels_beat_guessing_by_age(spark, given):
     predicted = level_imputation_model(spark, given).toPandas().set_index("src_order")
     records = regular_records(given).query("born.notna()")
@@ -147,19 +156,42 @@ def test_local_areas_ignore_filler_and_missing_ids(crowded_spark):
     assert_rows(areas, [*first_town, *second_town, (20, 20, 1, 0, 0)])
 
 
-def test_linkage_reunites_students_whose_ids_were_hidden(spark, given):
+# Three times the crowd has three times the coincidences for each true pair.
+@pytest.mark.parametrize(("hidden_share", "precision", "recall"), [(0.1, 0.8, 0.65), (0.3, 0.6, 0.6)])
+def test_linkage_reunites_students_whose_ids_were_hidden(spark, given, hidden_share, precision, recall):
     enrollments = read_table(spark, given, "enrollments")
     ids = dict(rows_of(enrollments.select("src_order", "sal_run")))
     (filler, _), *_ = Counter(filter(None, ids.values())).most_common(1)
-    masked = enrollments.withColumn("sal_run", F.when(lottery("hide", "sal_run") >= 0.1, F.col("sal_run")))
-
-    linked = rows_of(unidentified_record_linkage(spark, {"enrollments": masked}).select("src_order", "child_id"))
-    known = [(ids[order], child) for order, child in linked if ids[order] not in (None, filler)]
-    true_pairs, found_pairs, right_pairs = (
-        sum(comb(n, 2) for n in Counter(keys).values()) for keys in (*zip(*known), known)
-    )
-    assert right_pairs / found_pairs > 0.8
-    assert right_pairs / true_pairs > 0.65
+    masked = enrollments.withColumn("sal_run", F.when(lottery("hide", "sal_run") >= hidden_share, F.col("sal_run")))
+
+    children = unidentified_record_linkage(spark, {"enrollments": masked}).select("src_order", "child_id", "chance")
+    linked = [row for row in rows_of(children) if ids[row[0]] not in (None, filler)]
+
+    def pair_counts(max_chance: float) -> list[int]:
+        known = [(ids[order], child) for order, child, chance in linked if chance <= max_chance]
+        return [sum(comb(n, 2) for n in Counter(keys).values()) for keys in (*zip(*known), known)]
+
+    true_pairs, found_pairs, right_pairs = pair_counts(1)
+    assert right_pairs / found_pairs > precision
+    assert right_pairs / true_pairs > recall
+    _, sure_pairs, rightly_sure_pairs = pair_counts(0.03)
+    assert rightly_sure_pairs / sure_pairs > max(0.8, right_pairs / found_pairs)
+
+
+def test_the_same_records_are_linked_in_any_crowd_while_their_chance_grows(spark):
+    def entry(rbd: int, born: object, joined: str = "2018-03-01") -> tuple:
+        return None, rbd, joined, None, 110, 1, str(born), 13, 1, None
+
+    copy_and_move = [entry(100, "2011-01-01")] * 2 + [entry(100, "2011-01-02"), entry(99, "2011-01-02", "2018-08-01")]
+    chances = []
+    for n_others in (10, 100, 10_000):
+        others = [entry(100 + n // 360, date(2011, 1, 3) + timedelta(n % 360)) for n in range(n_others)]
+        rows = [(n, *row) for n, row in enumerate(copy_and_move + others)]
+        source = {"enrollments": frame(spark, rows, **SCHEMAS["enrollments"])}
+        linked = sorted(unidentified_record_linkage(spark, source).where("n_records > 1").collect())
+        assert [(row.src_order, row.child_id) for row in linked] == [(0, 0), (1, 0), (2, 2), (3, 2)]
+        chances.append([row.chance for row in linked])
+    assert (np.diff(chances, axis=0) > 0).all() and max(chances[0]) < 0.05 and min(chances[-1]) > 0.5
 
 
 def test_linked_children_stop_sharing_a_seat(crowded_spark, tmp_path):
