@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper.catalog import batch_jobs, stream_jobs
 from seatkeeper.errors import IntegrityError, SourceError
+from seatkeeper.jobs.intake import RawSource, land_sources
 from seatkeeper.rules import RULES_2019
 from seatkeeper.session import build_session
 from seatkeeper.sources.csv_files import CsvSource
@@ -51,6 +52,14 @@ def _peek(options: Namespace) -> None:
     raw.preview(spark, options.rows).show(options.rows, truncate=False)
 
 
+def _land(options: Namespace) -> None:
+    sources = [RawSource(name, name, path) for name, path in options.input]
+    outcomes = land_sources(build_session("seatkeeper land"), sources, options.output)
+    outcomes.show(len(sources), truncate=False)
+    if not outcomes.where(F.col("status") != "loaded").isEmpty():
+        raise SourceError("not every source was loaded")
+
+
 def _run(options: Namespace) -> None:
     spark = build_session(f"seatkeeper {options.job}")
     job = batch_jobs()[options.job]
@@ -85,7 +94,8 @@ def _arrivals(spark: SparkSession, table: str, options: Namespace) -> DataFrame:
 
 
 def _shared_arguments(spark: SparkSession, job: Callable, options: Namespace) -> dict[str, object]:
-    rules = replace(RULES_2019, age_cutoff=options.age_cutoff, min_age=options.min_age)
+    formats = tuple(options.log_time_format)
+    rules = replace(RULES_2019, age_cutoff=options.age_cutoff, min_age=options.min_age, log_time_formats=formats)
     offered = {"source": _source(spark, options), "output": options.output, "rules": rules}
     return {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
 
@@ -114,10 +124,13 @@ def _parser() -> ArgumentParser:
         "--input", metavar="TABLE=PATH", type=_named_path, action="append", default=[], help="one input, CSV or Parquet"
     )
     shared.add_argument("--inbox", metavar="FOLDER", help="raw files from schools, to use as the deliveries table")
-    shared.add_argument("--strict", action="store_true", help="fail on unreadable numbers in CSV inputs")
+    shared.add_argument("--strict", action="store_true", help="fail on ragged records and unreadable numbers in CSV")
     shared.add_argument("--text-ids", action="store_true", help="keep student ids and course codes in CSV as text")
     shared.add_argument("--age-cutoff", metavar="YYYY-MM-DD", type=date.fromisoformat, default=RULES_2019.age_cutoff)
     shared.add_argument("--min-age", metavar="YEARS", type=int, default=RULES_2019.min_age)
+    shared.add_argument(
+        "--log-time-format", metavar="PATTERN", action="append", default=[], help="such as 'dd/MM/yyyy HH:mm'"
+    )
     shared.add_argument("--rows", metavar="N", type=int, default=20, help="how many rows of the result to print")
 
     parser = ArgumentParser(prog="seatkeeper", description=__doc__)
@@ -130,6 +143,11 @@ def _parser() -> ArgumentParser:
     peek.add_argument("--types", action="store_true", help="also infer the column types, from all values")
     peek.set_defaults(command=_peek)
 
+    land = commands.add_parser("land", help="store raw CSV inputs as typed tables, to use with --data")
+    land.add_argument("input", metavar="TABLE=PATH", type=_named_path, nargs="+")
+    land.add_argument("--output", metavar="FOLDER", required=True)
+    land.set_defaults(command=_land)
+
     run = commands.add_parser("run", parents=[shared], help="run a batch job or report")
     run.add_argument("job", metavar="JOB", choices=batch_jobs())
     run.add_argument("--output", metavar="FOLDER", help="where the job publishes its files and keeps its tables")

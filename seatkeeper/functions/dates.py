@@ -71,7 +71,8 @@ def parse_timestamp(text: ColumnOrName, *extra_formats: str) -> Column:
         )
         for pattern in extra_formats
     ]
-    return F.coalesce(standard, *others)
+    plausible = (F.when(F.year(time).between(EARLIEST_DATE.year + 1, LATEST_DATE.year - 1), time) for time in others)
+    return F.coalesce(standard, *plausible)
 
 
 def completed_years(born: ColumnOrName, on: date) -> Column:

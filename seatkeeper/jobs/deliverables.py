@@ -22,7 +22,7 @@ from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.schemas import JOB_INPUTS, OFFER_INPUTS, ROSTER_INPUTS, STUDENT_INPUTS
 from seatkeeper.sources.sinks import output_folder, read_delimited, write_delimited, write_table
-from seatkeeper.sources.tables import Source, open_inputs, read_table
+from seatkeeper.sources.tables import Source, open_inputs, read_table, uses
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,7 @@ def preenrollment_roster(
     return roster
 
 
+@uses("enrollments", "cod_region", "tipo_dependencia")
 def roster_with_attributes(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
@@ -117,6 +118,7 @@ def batch_job(spark: SparkSession, source: Source, output: str | None = None, ru
     return single_row(spark).select(audit_lines(offer_counts | roster_counts))
 
 
+@uses("enrollments", "cod_region", "tipo_dependencia")
 def continuity_report_job(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
@@ -141,6 +143,7 @@ def continuity_report_job(
     return write_table(lines.withColumn("n_text", group_thousands("n")), f"{folder}/report.parquet")
 
 
+@uses("schools", "nombre")
 def school_roster_lists(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = RULES_2019
 ) -> DataFrame:
@@ -164,6 +167,7 @@ def school_roster_lists(
     return lists.rows
 
 
+@uses("schools", "nombre")
 def school_directory(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Deliver the participating schools with their names, in `schools.csv`, and return them as read back."""
     schools = read_table(spark, source, "schools")

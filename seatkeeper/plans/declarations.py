@@ -18,9 +18,8 @@ def is_published(rules: Rules = RULES_2019) -> Column:
 
 def typed_log(log: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
     """Add `updated_at`, null where the time is unreadable, and `published`."""
-    return log.withColumns(
-        {"updated_at": parse_timestamp("fecha_ultima_actualizacion"), "published": is_published(rules)}
-    )
+    updated_at = parse_timestamp("fecha_ultima_actualizacion", *rules.log_time_formats)
+    return log.withColumns({"updated_at": updated_at, "published": is_published(rules)})
 
 
 def publications(log: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
@@ -33,11 +32,12 @@ def published_ids(log: DataFrame, rules: Rules = RULES_2019) -> Lookup:
     return Lookup.computed(publications(log, rules).select("id_log_cupo").distinct(), ["id_log_cupo"])
 
 
-def latest_versions(log: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
-    """The latest published row of each school's declaration, and `n_published`, how many there are.
+def recency(time: str = "updated_at") -> Column:
+    """A row with an unreadable time counts as the latest of all, and equal times go to the later row."""
+    return F.struct(F.col(time).isNull().alias("undated"), F.col(time).alias("time"), "src_order")
+
 
-    A row with an unreadable time counts as the latest of all, and equal times go to the later row.
-    """
-    recency = F.struct(F.col("updated_at").isNull().alias("undated"), "updated_at", "src_order")
+def latest_versions(log: DataFrame, rules: Rules = RULES_2019) -> DataFrame:
+    """The latest published row of each school's declaration, and `n_published`, how many there are."""
     published = typed_log(log, rules).where("published")
-    return keep_best(published, VERSION_KEY, recency, ["updated_at", "src_order"], n_published=F.count("*"))
+    return keep_best(published, VERSION_KEY, recency(), ["updated_at", "src_order"], n_published=F.count("*"))

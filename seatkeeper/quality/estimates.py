@@ -7,7 +7,7 @@ from seatkeeper.functions.columns import first_match
 from seatkeeper.plans.roster import ATTRIBUTES, read_levelled
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.session import side_by_side
-from seatkeeper.sources.tables import Source, read_table
+from seatkeeper.sources.tables import Source, read_table, uses
 
 # 2^15 registers give a standard error of 0.6%.
 HLL_PRECISION = 15
@@ -16,6 +16,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 5_000
 
 
+@uses("enrollments", "cod_region", "tipo_dependencia")
 def approx_students_by_area(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct students per region and administration code, with region and national subtotals."""
     records = read_table(spark, source, "enrollments").dropna(subset="sal_run")

@@ -9,7 +9,7 @@ from seatkeeper.operators.combine import union_all
 from seatkeeper.plans.roster import ATTRIBUTES, RosterPlan, has_candidate
 from seatkeeper.plans.routes import level_runs
 from seatkeeper.rules import RULES_2019, Rules
-from seatkeeper.sources.tables import Source, read_table
+from seatkeeper.sources.tables import Source, read_table, uses
 
 
 def school_level_spans(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,6 +42,7 @@ def continuity_loss_by_level(spark: SparkSession, source: Source, rules: Rules =
     return levels.withColumn("loss_rate", (F.col("n_eligible") - F.col("n_continuing")) / F.col("n_eligible"))
 
 
+@uses("enrollments", "cod_region", "tipo_dependencia")
 def continuity_rate_cube(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Measure the share of records that keep a seat by region, administration and level, with all subtotals.
 

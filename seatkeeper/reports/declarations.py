@@ -1,21 +1,24 @@
 """The history of the seat declarations, and what it leaves behind in the offer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import first_match, is_true
-from seatkeeper.functions.dates import month_ends
+from seatkeeper.functions.dates import month_ends, parse_timestamp
 from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import unfold
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.sequence import in_sequence
-from seatkeeper.plans.declarations import VERSION_KEY, latest_versions, publications, typed_log
+from seatkeeper.plans.declarations import VERSION_KEY, latest_versions, publications, recency, typed_log
 from seatkeeper.plans.offer import LINE_STAGES, OFFER_KEY, CourseLookups, OfferPlan, line_preference, winning_lines
 from seatkeeper.rules import RULES_2019, Rules
-from seatkeeper.sources.tables import Source, read_table
+from seatkeeper.sources.tables import Source, read_table, uses
 
 # Schools declare their seats from June to October.
 DECLARATION_MONTHS = range(6, 11)
+DAY_FIRST_TIMES = ("dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm")
 
 
 def latest_log_version(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
@@ -23,6 +26,30 @@ def latest_log_version(spark: SparkSession, source: Source, rules: Rules = RULES
     return latest_versions(read_table(spark, source, "declaration_log"), rules).drop("n_published")
 
 
+def log_time_repair_impact(
+    spark: SparkSession, source: Source, rules: Rules = RULES_2019, formats: Sequence[str] = DAY_FIRST_TIMES
+) -> DataFrame:
+    """List the declarations whose latest published version changes if times in further `formats` are read too.
+
+    `n_repaired` counts a declaration's published rows that only those formats can read.
+    """
+    repaired_at = parse_timestamp("fecha_ultima_actualizacion", *rules.log_time_formats, *formats)
+    log = typed_log(read_table(spark, source, "declaration_log"), rules).withColumn("repaired_at", repaired_at)
+    declarations = log.where("published").groupBy(*VERSION_KEY)
+    kept = declarations.agg(
+        F.max(recency()).alias("strict"),
+        F.max(recency("repaired_at")).alias("repaired"),
+        (F.count("repaired_at") - F.count("updated_at")).alias("n_repaired"),
+    )
+    return kept.where(F.col("strict") != F.col("repaired")).select(
+        *VERSION_KEY,
+        F.col("strict.src_order").alias("strict_src_order"),
+        F.col("repaired.src_order").alias("repaired_src_order"),
+        F.col("repaired.time").alias("repaired_at"),
+        "n_repaired",
+    )
+
+
 def declaration_publication_periods(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Turn the version log into the periods in which each declaration was public.
 
@@ -44,6 +71,7 @@ def declaration_publication_periods(spark: SparkSession, source: Source, rules:
     )
 
 
+@uses("schools", "nombre")
 def school_declaration_status(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Show how far each listed school got with declaring its seats, to chase those without an offer."""
     plan = OfferPlan(spark, source, rules)

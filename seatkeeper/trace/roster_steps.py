@@ -11,7 +11,7 @@ from seatkeeper.plans.routes import merger_destinations, offered_levels
 from seatkeeper.reports.funnels import filter_funnel
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.sources.schemas import DATE_COLUMNS, RECORD_COLUMNS
-from seatkeeper.sources.tables import Source, read_table
+from seatkeeper.sources.tables import Source, read_table, uses
 
 RECORD = ("src_order", "sal_run", "rbd")
 
@@ -99,6 +99,7 @@ def winning_records(spark: SparkSession, source: Source, rules: Rules = RULES_20
     return RosterPlan(spark, source, rules).winners("src_order", "rbd", "joined")
 
 
+@uses("enrollments", "cod_region", "tipo_dependencia")
 def labelled_roster(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
     """Show the roster with the names of each winner's region and administration."""
     names = {"region": label("cod_region", REGIONS), "administration": label("tipo_dependencia", ADMINISTRATIONS)}

@@ -34,6 +34,8 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def given() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -3,11 +3,13 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from seatkeeper import RULES_2019, CsvSource, IntegrityError, RosterPlan, SourceError
+from seatkeeper.catalog import batch_jobs
 from seatkeeper.jobs.deliverables import (
     OFFER_FILE,
     ROSTER_FILE,
@@ -19,12 +21,16 @@ from seatkeeper.jobs.deliverables import (
     roster_with_attributes,
     school_roster_lists,
 )
+from seatkeeper.jobs.intake import RawSource, land_sources
 from seatkeeper.jobs.roster_updates import roster_upsert_corrections
+from seatkeeper.reports.funnels import filter_funnel
 from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
 from seatkeeper.sources.tables import read_table
-from tests.compare import assert_rows
+from seatkeeper.statements import statement
+from tests.compare import assert_matches, assert_rows
 from tests.example import OFFER, RAW_FILES, ROSTER, delivered_text, write_example
-from tests.tables import frame
+from tests.tables import frame, with_tables
+from tests.test_statements import WITHOUT_STATEMENT
 
 
 def with_enrollments(old: str, new: str) -> str:
@@ -134,11 +140,71 @@ def test_a_bad_source_is_named_with_the_cause(spark, tmp_path, changed, complain
         preenrollment_roster(spark, write_example(tmp_path, **changed), tmp_path)
 
 
-def test_a_parquet_input_without_a_needed_column_is_refused(spark, tmp_path):
+def thousand_students(**notes: str) -> str:
+    """An enrollment file with mixed line ends, and a note for some students, named `s` and their id."""
+    header = RAW_FILES["enrollments"].partition("\n")[0]
+    records = (f"{n};100;2018-03-01;;110;1;2011-05-05;13;1;{notes.get(f's{n}', '')}" for n in range(1000))
+    return "".join(line + ("\r\n" if n % 2 else "\n") for n, line in enumerate([header, *records]))
+
+
+def test_a_quoted_line_break_among_mixed_line_ends_costs_no_seat(spark, tmp_path):
+    batch_job(spark, write_example(tmp_path, enrollments=thousand_students(s10='"ver\nficha"')), tmp_path)
+    assert delivered_text(tmp_path / ROSTER_FILE).splitlines()[1:] == [f"{n}|100|2" for n in range(1000)]
+
+
+@pytest.mark.parametrize("later_note", ["", '"a;b"'])
+def test_an_unclosed_quote_stops_the_job_before_the_roster(spark, tmp_path, later_note):
+    paths = write_example(tmp_path, enrollments=thousand_students(s10='"ver ficha', s500=later_note))
+    with pytest.raises(SourceError, match="enrollments.*never closed.*ver ficha"):
+        batch_job(spark, paths, tmp_path)
+    assert not (tmp_path / ROSTER_FILE).exists()
+
+
+def test_each_plain_source_is_read_once_also_without_broadcasts(crowded_spark, tmp_path, monkeypatch):
+    parse = CsvSource._parsed
+
+    def parse_and_empty_the_file(source, *arguments):
+        parsed = parse(source, *arguments)
+        Path(source.path).write_text("")
+        return parsed
+
+    monkeypatch.setattr(CsvSource, "_parsed", parse_and_empty_the_file)
+    report = continuity_report_job(crowded_spark, write_example(tmp_path), tmp_path)
+    assert_rows(report.where("report = 'funnel'").select("n"), [(20,), (18,), (12,), (8,)])
+
+
+def test_landed_sources_are_inputs_for_the_job_and_refused_ones_leave_nothing(spark, tmp_path, caplog):
+    paths = write_example(tmp_path, open_quote='rbd,nombre\n1,"x')
+    sources = [RawSource(name, name, path) for name, path in paths.items()]
+    sources.append(RawSource("short", "schools", paths["mergers"]))
+    sources.append(RawSource("open", "schools", f"{tmp_path}/open_quote.csv"))
+    refused = land_sources(spark, sources, tmp_path / "tables").where("n_records is null").select("source", "status")
+    assert_rows(refused, [("short", "missing_columns"), ("open", "unreadable")])
+    assert "short is refused" in caplog.text and "nombre" in caplog.text
+    assert {path.stem for path in (tmp_path / "tables").glob("*.parquet")} == set(paths)
+    continuity_report_job(spark, f"{tmp_path}/tables", tmp_path)
+    assert (delivered_text(tmp_path / OFFER_FILE), delivered_text(tmp_path / ROSTER_FILE)) == (OFFER, ROSTER)
+
+
+@pytest.mark.parametrize(
+    ("table", "column"), [("enrollments", "cod_region"), ("enrollments", "tipo_dependencia"), ("schools", "nombre")]
+)
+def test_an_optional_column_is_required_by_the_jobs_that_report_on_it(spark, awkward, table, column):
+    source = with_tables(awkward, **{table: read_table(spark, awkward, table).drop(column)})
+    # Whole records are compared there, with whichever columns they have.
+    exact_jobs = set(batch_jobs()) - WITHOUT_STATEMENT - {"duplicate_student_ids"}
+    for name in (name for name in exact_jobs if column in statement(name)):
+        with pytest.raises(SourceError, match=f"{table}.*lacks.*{column}"):
+            batch_jobs()[name](spark, source)
+    assert_matches(batch_job(spark, source), statement("batch_job"), awkward)
+
+
+@pytest.mark.parametrize("job", [preenrollment_roster, school_roster_lists, filter_funnel])
+def test_a_parquet_input_without_a_needed_column_is_refused(spark, tmp_path, job):
     paths = write_example(tmp_path)
     read_table(spark, paths, "enrollments").drop("fecha_retiro").write.parquet(f"{tmp_path}/short.parquet")
     with pytest.raises(SourceError, match="enrollments.*fecha_retiro"):
-        preenrollment_roster(spark, paths | {"enrollments": f"{tmp_path}/short.parquet"}, tmp_path)
+        job(spark, paths | {"enrollments": f"{tmp_path}/short.parquet"})
 
 
 def test_a_table_with_other_types_and_no_row_numbers_gives_the_same_roster(spark, tmp_path):

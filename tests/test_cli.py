@@ -32,6 +32,15 @@ def test_the_batch_job_runs_from_nine_paths(inputs, tmp_path, capsys):
     assert "Oferta 2019 Final" in capsys.readouterr().out
 
 
+def test_a_landed_log_is_read_with_a_further_time_format(spark, tmp_path, capsys):
+    day_first = RAW_FILES["declaration_log"].replace("sin fecha", "31/12/2018 07:30")
+    path = write_example(tmp_path, declaration_log=day_first)["declaration_log"]
+    assert main(["land", f"declaration_log={path}", "--output", str(tmp_path)]) == 0
+    assert main(["run", "latest_log_version", "--data", str(tmp_path), "--log-time-format", "dd/MM/yyyy HH:mm"]) == 0
+    assert "2018-12-31 07:30:00" in capsys.readouterr().out
+    assert main(["land", f"schools={path}", "--output", str(tmp_path)]) == 1
+
+
 def test_a_report_takes_other_rules_and_is_saved(inputs, tmp_path):
     assert main(["run", "filter_funnel", *inputs, "--age-cutoff", "2019-04-01", "--save", f"{tmp_path}/f.csv"]) == 0
     assert delivered_text(tmp_path / "f.csv").endswith("Continuidad Asegurada Final|9\n")
