@@ -1,4 +1,4 @@
-"""BM25 weights from the statistics of a whole corpus, and the inverted index of one shard of it."""
+"""BM25 weights from the statistics of a whole corpus."""
 
 from typing import NamedTuple
 
@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from seatkeeper.llm.arrays import bounds_of, from_binary, ranges, row_numbers, run_bounds, to_binary
+from seatkeeper.llm.arrays import bounds_of, from_binary, row_numbers, run_bounds, to_binary
+from seatkeeper.llm.inverted_index import Terms
 from seatkeeper.llm.tasks import Batches, map_batches, runs, slices
 from seatkeeper.llm.words import hashed_words
 
@@ -18,14 +19,6 @@ _SLOTS_PER_ROW = 1 << 14
 _N_TOTALS = 3
 
 
-class Terms(NamedTuple):
-    """The distinct terms of several documents as 32-bit hashes, each with a count or a weight."""
-
-    terms: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-
-
 def term_counts(texts: pa.Array) -> Terms:
     """How often each lower-cased word occurs in each text."""
     words = hashed_words(texts)
@@ -88,48 +81,3 @@ def _add_counts(batches: Batches) -> Batches:
         for batch in rows:
             np.add.at(counts, from_binary(batch["slots"], np.uint16)[0], from_binary(batch["counts"], np.int64)[0])
         yield pa.record_batch({"part": [part], "counts": [counts.tobytes()]})
-
-
-class ShardIndex:
-    """An inverted index over the documents of one shard, each of which it hands out once."""
-
-    def __init__(self, documents: Terms):
-        n_docs = len(documents.bounds) - 1
-        keyed = np.sort(documents.terms.astype(np.uint64) << 32 | np.arange(len(documents.terms), dtype=np.uint64))
-        lengths = np.diff(run_bounds(keyed >> 32))
-        # A term that a single document has cannot lead to another.
-        postings = (keyed & 0xFFFFFFFF).view(np.int64)[np.repeat(lengths > 1, lengths)]
-        lengths = lengths[lengths > 1]
-        self._docs = row_numbers(documents.bounds).take(postings)
-        self._weights = documents.values.take(postings).astype(np.float64)
-        self._starts, self._lengths = bounds_of(lengths), lengths
-
-        # The lists of common terms are nearly full, and much quicker to add up as dense rows.
-        common = lengths * 24 > n_docs
-        list_of_posting, dense_row = row_numbers(self._starts), np.cumsum(common) - 1
-        in_dense = common.take(list_of_posting)
-        self._dense = np.zeros((common.sum(), n_docs), np.float32)
-        self._dense[dense_row.take(list_of_posting[in_dense]), self._docs[in_dense]] = self._weights[in_dense]
-
-        def queries(chosen: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-            by_document = np.full(len(documents.terms), -1)
-            by_document[postings[chosen]] = numbers
-            places = np.flatnonzero(by_document >= 0)
-            return np.split(by_document[places], np.searchsorted(places, documents.bounds[1:-1]))
-
-        self._dense_rows = queries(in_dense, dense_row.take(list_of_posting[in_dense]))
-        self._sparse_lists = queries(~in_dense, list_of_posting[~in_dense])
-        self._barred = np.zeros(n_docs)
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other document for the query made of all terms of document `seed`."""
-        lists = self._sparse_lists[seed]
-        postings = ranges(self._starts.take(lists), self._lengths.take(lists))
-        rare = np.bincount(self._docs.take(postings), self._weights.take(postings), len(self._barred))
-        return rare + self._dense.take(self._dense_rows[seed], axis=0).sum(axis=0)
-
-    def take_best(self, scores: np.ndarray | float) -> int:
-        """Hand out the unused document with the highest score, the first of equals."""
-        best = int((self._barred + scores).argmax())
-        self._barred[best] = -np.inf
-        return best

@@ -131,12 +131,18 @@ def _read_response(source: Record) -> _Response:
     if digest_matches(payload_digest, payload) is False and not digest_matches(payload_digest, body):
         problems.append("the payload digest does not match")
     payload_digest = payload_digest or digest(payload)
-    http = {"Status-Line": status_line, "Headers": headers, "Entity-Length": len(payload), "Entity-Digest": payload_digest}
+    http = {
+        "Status-Line": status_line,
+        "Headers": headers,
+        "Entity-Length": len(payload),
+        "Entity-Digest": payload_digest,
+    }
 
     text, media_type = "", named.get("content-type", "").partition(";")[0].strip().lower()
     if media_type in _HTML_TYPES or media_type.startswith("text/"):
         try:
-            text = _decoded(_unpacked(payload, named.get("content-encoding", "").lower()), named.get("content-type", ""))
+            unpacked = _unpacked(payload, named.get("content-encoding", "").lower())
+            text = _decoded(unpacked, named.get("content-type", ""))
         except (ValueError, zlib.error) as error:
             problems.append(f"the body cannot be decoded: {error}")
     if media_type in _HTML_TYPES:

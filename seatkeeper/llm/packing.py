@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.llm.arrays import bounds_of, exponential, from_binary, mix, ranges, row_numbers, to_binary
-from seatkeeper.llm.bm25 import CorpusStatistics, ShardIndex, Terms, corpus_statistics, term_counts
+from seatkeeper.llm.bm25 import CorpusStatistics, corpus_statistics, term_counts
 from seatkeeper.llm.columns import ids_and_texts
+from seatkeeper.llm.inverted_index import InvertedIndex, Terms
 from seatkeeper.llm.tasks import ROW_BYTES, Batches, map_batches, map_slices, runs
 from seatkeeper.llm.tokens import encoder
 from seatkeeper.session import shuffle_partitions
@@ -118,7 +119,7 @@ def _pack_blocks(window: int, shard_bytes: int, batches: Batches) -> Batches:
             weights, _ = from_binary(shard["weights"], np.float16)
             terms, term_bounds = from_binary(shard["terms"], np.uint32)
             doc_tokens = np.diff(id_bounds)
-            order = fill_order(ShardIndex(Terms(terms, weights, term_bounds)), doc_tokens.tolist(), window, n_packed)
+            order = fill_order(InvertedIndex(Terms(terms, weights, term_bounds)), doc_tokens.tolist(), window, n_packed)
 
             doc_starts = n_packed + bounds_of(doc_tokens[order])
             cuts = np.union1d(doc_starts, np.arange(-(-n_packed // window) * window, doc_starts[-1], window))
@@ -150,15 +151,16 @@ def _shards(rows: Batches, shard_bytes: int) -> Iterator[pa.Table]:
     return (pa.Table.from_batches(parts) for _, parts in runs(numbered(), "shard"))
 
 
-def fill_order(index: ShardIndex, doc_tokens: list[int], window: int, n_packed: int = 0) -> np.ndarray:
+def fill_order(index: InvertedIndex, doc_tokens: list[int], window: int, n_packed: int = 0) -> np.ndarray:
     """The order in which a shard's documents fill windows, after `n_packed` ids of earlier shards.
 
     The first document is the first seed. A seed's best unused neighbours follow it until one of them reaches the
     end of the window, and that one is the next seed.
     """
-    order, scores = [], 0.0
+    order, scores, used = [], 0.0, np.zeros(len(doc_tokens))
     for _ in doc_tokens:
-        chosen = index.take_best(scores)
+        chosen = int((scores + used).argmax())
+        used[chosen] = -np.inf
         ends_window = n_packed % window + doc_tokens[chosen] >= window
         if ends_window or not order:
             scores = index.scores(chosen)

@@ -51,7 +51,8 @@ def extract_main_text(pages: DataFrame, bounds: ClassBounds = ClassBounds()) ->
     rows = Lookup.stored(templates, ["host"]).attach(rows, spread_by="page_id")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_template_classes int"
     extracted = map_slices(rows, _extract, schema)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_classes")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_classes")
 
 
 def deduce_templates(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> DataFrame:

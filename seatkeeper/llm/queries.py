@@ -71,7 +71,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "lang", "threshold", "flagged")
 
 
-def stored_tokens(spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents to a token store, and fetch every one of them back through its index."""
     vocabulary = tokenizer_file(STORE_VOCABULARY, tokenizers)
     output = output or new_folder(spark, "tokens")

@@ -60,7 +60,8 @@ def encode(texts: pa.Array, shape: Architecture) -> Encoded:
     bounds = bounds_of(n_words + shape.reach)
     rows = np.zeros((3, bounds[-1]), np.int32)
     places = ranges(bounds[:-1], n_words)
-    for target, hashes in zip(rows, (words.hashes >> 32, words.hashes & 0xFFFFFFFF, mix(words.heads & _STEM_MASK) >> 32)):
+    stems = mix(words.heads & _STEM_MASK)
+    for target, hashes in zip(rows, (words.hashes >> 32, words.hashes & 0xFFFFFFFF, stems >> 32)):
         target[places] = 1 + (hashes * (shape.table_rows - 1) >> 32)
     return Encoded(rows, bounds)
 
@@ -74,7 +75,8 @@ class TextCnn:
         self.shape = shape
         self.table = np.zeros((shape.table_rows, shape.dimensions), np.float32)
         self._used = (np.arange(shape.reach)[:, None] < widths)[:, :, None]
-        self.filters = (random.normal(0, 0.1, (shape.reach, len(widths), shape.dimensions)) * self._used).astype(np.float32)
+        noise = random.normal(0, 0.1, (shape.reach, len(widths), shape.dimensions))
+        self.filters = (noise * self._used).astype(np.float32)
         self.filters[0, :, 0] = 1
         self.filter_bias = -random.uniform(0, 1.5, len(widths))
         self.output = np.zeros(len(widths))
@@ -85,7 +87,9 @@ class TextCnn:
         responses = self._responses(self._embedded(texts), texts)
         return self._probability(self._hidden(np.maximum.reduceat(responses, texts.bounds[:-1], axis=1).T))
 
-    def gradients(self, texts: Encoded, labels: np.ndarray, evidence: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(
+        self, texts: Encoded, labels: np.ndarray, evidence: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradients of the mean log loss: for the `dense` weights, and as table rows with a change for each."""
         vectors = self._embedded(texts)
         vectors[:, 0] = evidence

@@ -109,7 +109,8 @@ class TokenStore:
         schema = "doc_id long, shard long, offset long, length long"
         found = map_groups(wanted.distinct(), "part", partial(_look_up, self.folder), schema)
         found = Lookup.computed(self.shards(), ["shard"]).attach(found, "inner", spread_by="doc_id")
-        in_file_order = found.repartition(shuffle_partitions(self.spark), "shard").sortWithinPartitions("shard", "offset")
+        by_shard = found.repartition(shuffle_partitions(self.spark), "shard")
+        in_file_order = by_shard.sortWithinPartitions("shard", "offset")
         schema = "doc_id long, start long, n_tokens long, ids binary"
         return map_batches(in_file_order, partial(_read_documents, self.folder), schema)
 

@@ -56,7 +56,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     scored = stored(score_texts(docs, network)).rows
     thresholds = calibrate_thresholds(scored.join(known.rows.where(calibrates), "doc_id"), training.min_calibration)
-    rows = Lookup.stored(thresholds, ["lang"]).attach(scored, spread_by="doc_id").fillna({"threshold": DEFAULT_THRESHOLD})
+    rows = Lookup.stored(thresholds, ["lang"]).attach(scored, spread_by="doc_id")
+    rows = rows.fillna({"threshold": DEFAULT_THRESHOLD})
     return rows.select("doc_id", "lang", "score", "threshold", (F.col("score") >= F.col("threshold")).alias("flagged"))
 
 
