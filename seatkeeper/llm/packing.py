@@ -16,12 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper.functions.columns import lottery
 from seatkeeper.llm.arrays import bounds_of, exponential, from_binary, mix, ranges, row_numbers, to_binary
 from seatkeeper.llm.bm25 import CorpusStatistics, corpus_statistics, term_counts
 from seatkeeper.llm.columns import ids_and_texts
 from seatkeeper.llm.inverted_index import InvertedIndex, Terms
 from seatkeeper.llm.tasks import ROW_BYTES, Batches, map_batches, map_slices, runs
 from seatkeeper.llm.tokens import encoder
+from seatkeeper.operators.sequence import in_sequence
 from seatkeeper.session import shuffle_partitions
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -31,6 +33,7 @@ _ROUTED_SCHEMA = (
 # A block is the run of shards that one task packs in turn. Its sequences are numbered from block * 2**32.
 MAX_BLOCK_BYTES = 128 << 20
 _SEQUENCE_BITS = 32
+_PROBES_PER_BLOCK = 64
 
 
 def pack_by_retrieval(
@@ -49,9 +52,10 @@ def pack_by_retrieval(
     statistics = corpus_statistics(texts)
     n_bytes = statistics.n_bytes + ROW_BYTES * statistics.n_docs
     n_blocks = max(math.ceil(n_bytes / MAX_BLOCK_BYTES), min(shuffle_partitions(spark), n_bytes // shard_bytes), 1)
-    route = partial(_route, spark.sparkContext.broadcast(statistics), tokenizer_path, end_id, n_blocks)
-    routed = map_slices(texts, route, _ROUTED_SCHEMA)
-    ordered = routed.repartitionById(n_blocks, F.col("block").cast("int"))
+    shared = spark.sparkContext.broadcast(statistics)
+    cuts = _block_cuts(texts, shared, n_bytes / n_blocks) if n_blocks > 1 else np.zeros(0, np.int64)
+    routed = map_slices(texts, partial(_route, shared, cuts, tokenizer_path, end_id), _ROUTED_SCHEMA)
+    ordered = routed.repartitionById(len(cuts) + 1, F.col("block").cast("int"))
     ordered = ordered.sortWithinPartitions("block", "signature", "doc_id", "ids")
     return map_batches(ordered, partial(_pack_blocks, window, shard_bytes), PIECE_SCHEMA)
 
@@ -70,24 +74,40 @@ def padded_sequences(pieces: DataFrame, *, window: int = 1024, pad_id: int = 0)
     return sequences.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), padded.alias("ids"))
 
 
-def _route(shared: Broadcast, tokenizer_path: str, end_id: int, n_blocks: int, docs: pa.RecordBatch) -> dict:
-    """Encode and weigh documents, and choose their block by their signature."""
-    statistics: CorpusStatistics = shared.value
-    weighted = statistics.weighted(term_counts(docs["text"]))
+def _block_cuts(texts: DataFrame, statistics: Broadcast[CorpusStatistics], block_bytes: float) -> np.ndarray:
+    """The ranks at which to cut the corpus into blocks of even size, from probes that are drawn by size.
+
+    The probes only decide where one task's work ends. Every document is packed.
+    """
+
+    def rank(docs: pa.RecordBatch) -> dict:
+        return {"rank": _ranks(_signatures(statistics.value.weighted(term_counts(docs["text"]))), docs["doc_id"])}
+
+    size = F.octet_length("text") + ROW_BYTES
+    probes = texts.where(lottery("block cuts", "doc_id") < size * (_PROBES_PER_BLOCK / block_bytes))
+    ranks = in_sequence(map_slices(probes, rank, "rank long"), [], ["rank"])
+    cuts = ranks.where(F.col("position") % _PROBES_PER_BLOCK == 0).select("rank")
+    return np.unique(cuts.toArrow()["rank"].to_numpy())
+
+
+def _ranks(signatures: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
+    """The order of the corpus: by signature, then at random, so that a signature's many copies can be cut apart."""
+    draws = mix(doc_ids.fill_null(0).to_numpy().view(np.uint64)) >> 33
+    return signatures.astype(np.int64) << 31 | draws.view(np.int64)
+
+
+def _route(
+    statistics: Broadcast[CorpusStatistics], cuts: np.ndarray, tokenizer_path: str, end_id: int, docs: pa.RecordBatch
+) -> dict:
+    """Encode and weigh documents, and find their block."""
+    weighted = statistics.value.weighted(term_counts(docs["text"]))
     ids, id_bounds = encoder(tokenizer_path).encode(docs["text"], end_id)
-    n_bytes = np.diff(from_binary(docs["text"])[1]) + ROW_BYTES
-    signature = _signatures(weighted)
-
-    # No more documents have a signature than have its term. They are salted down to an eighth of a block.
-    crowd_bytes = statistics.n_docs * np.exp(-statistics.idf_of(signature)) * n_bytes
-    n_salts = np.exp2(np.ceil(np.log2(np.maximum(8 * n_blocks * crowd_bytes / max(statistics.n_bytes, 1), 1))))
-    n_salts[np.diff(weighted.bounds) == 0] = 8 * n_blocks
-    salt = mix(docs["doc_id"].fill_null(0).to_numpy().view(np.uint64)) % n_salts.astype(np.uint64)
+    signatures = _signatures(weighted)
     return {
-        "block": (mix(salt << 32 | signature) % n_blocks).view(np.int64),
-        "signature": signature.astype(np.int64),
+        "block": np.searchsorted(cuts, _ranks(signatures, docs["doc_id"])),
+        "signature": signatures.astype(np.int64),
         "doc_id": docs["doc_id"],
-        "n_bytes": n_bytes,
+        "n_bytes": np.diff(from_binary(docs["text"])[1]) + ROW_BYTES,
         "id_bytes": np.full(docs.num_rows, ids.itemsize, np.int32),
         "ids": to_binary(ids, id_bounds),
         "terms": to_binary(weighted.terms, weighted.bounds),
