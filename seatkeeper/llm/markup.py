@@ -61,6 +61,15 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+    @property
+    def path(self) -> int:
+        """The path of its element, continued by the text."""
+        return _extended(~self.element.path, self.text)
+
 
 @dataclass(slots=True)
 class Page:
@@ -104,6 +113,11 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
+def _extended(path: int, step: str) -> int:
+    """Paths stay below 2**63, so that Spark's integers hold them."""
+    return xxh3_64_intdigest(step.encode(), path) >> 1
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, raw_attributes: str) -> tuple[str, bool, bool]:
     """An element's step in a path, whether it is marked as furniture, and whether it is hidden."""
@@ -166,7 +180,7 @@ class _Reader:
         if tag in CONTAINERS:
             seed ^= self._n_siblings[parent, step]
             self._n_siblings[parent, step] += 1
-        element = Element(tag, step, parent, xxh3_64_intdigest(step.encode(), seed), furniture, hidden or parent.hidden)
+        element = Element(tag, step, parent, _extended(seed, step), furniture, hidden or parent.hidden)
         if not parent.hidden:
             self.end_block()
             self.page.parts.append(element)

@@ -8,7 +8,6 @@ slots between them, and the main text is the slot that carries the most prose ac
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -16,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from seatkeeper.llm.arrays import mix
 from seatkeeper.llm.columns import valid_text_of
-from seatkeeper.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page, parse_page
+from seatkeeper.llm.markup import CONTAINERS, Block, parse_page
+from seatkeeper.llm.page_layout import Layout
 from seatkeeper.llm.tasks import map_slices
 from seatkeeper.operators.lookup import Lookup
 
@@ -87,29 +86,21 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(F.lower(name)))
 
 
-def _tokens(page: Page) -> list[int]:
-    """One token per part of the page, below 2**63 so that Spark's integers hold it."""
-    return [
-        (xxh3_64_intdigest(part.text.encode(), ~part.element.path) if type(part) is Block else part.path) >> 1
-        for part in page.parts
-    ]
-
-
 def _occurrences(pages: pa.RecordBatch) -> dict:
     """Each distinct token of each page. `prose` is what a container holds; a block has its part of it, negated."""
     rows, n_tokens = [], []
     for html in pages["html"].to_pylist():
-        layout = _Layout(parse_page(html))
-        tokens = _tokens(layout.page)
+        layout = Layout(parse_page(html))
+        tokens = [part.path for part in layout.page.parts]
         counts, prose = Counter(tokens), layout.prose(layout.content)
         n_tokens.append(len(counts))
         for place, (token, part) in enumerate(zip(tokens, layout.page.parts)):
             if count := counts.pop(token, 0):
                 if type(part) is Block:
-                    given = count * (len(part.text) - part.link_chars) * (part.element not in layout.furniture)
-                    rows += token, layout.slot[part.element].path >> 1, False, count, place, -given
+                    given = count * part.prose_chars * (part.element not in layout.furniture)
+                    rows += token, layout.slot[part.element].path, False, count, place, -given
                 else:
-                    parent = layout.slot[part.parent or part].path >> 1
+                    parent = layout.slot[part.parent or part].path
                     rows += token, parent, part.tag in CONTAINERS, count, place, prose.get(part, 0)
     token, parent, container, count, place, prose = np.array(rows, np.int64).reshape(-1, 6).T.copy()
     host, page = (np.repeat(pages[name].to_numpy(), n_tokens) for name in ("host", "page"))
@@ -161,8 +152,8 @@ def _template(classes: str | None) -> Template:
 def _extract(pages: pa.RecordBatch) -> dict:
     texts, n_classes = [], []
     for html, classes in zip(pages["html"].to_pylist(), pages["template"].to_pylist()):
-        layout, template = _Layout(parse_page(html)), _template(classes)
-        matched = template.match(_tokens(layout.page))
+        layout, template = Layout(parse_page(html)), _template(classes)
+        matched = template.match([part.path for part in layout.page.parts])
         usual_prose = template.usual_prose
         if max(usual_prose.values(), default=0) < 1:
             # No slot ever varies: the host's pages are copies of one article, which is not a template.
@@ -173,67 +164,3 @@ def _extract(pages: pa.RecordBatch) -> dict:
         n_classes.append(len(matched))
     extracted = {"text": pa.array(texts, pa.string()), "n_template_classes": pa.array(n_classes, pa.int32())}
     return {"page_id": pages["page_id"], "url": pages["url"], **extracted}
-
-
-class _Layout:
-    """A page with the `slot` (nearest container) of each element, and the `content` blocks outside `furniture`."""
-
-    def __init__(self, page: Page):
-        self.page = page
-        self.elements = [part for part in page.parts if type(part) is Element]
-        self.slot: dict[Element, Element] = {}
-        self.article: dict[Element | None, Element | None] = {None: None}
-        wrappers: set[Element] = set()
-        for element in self.elements:
-            self.slot[element] = element if element.tag in CONTAINERS else self.slot[element.parent]
-            self.article[element] = element if element.tag == "article" else self.article[element.parent]
-            # What holds the main element or an article's headline is no furniture, whatever it is called.
-            held = element if element.tag == "main" else self.article[element] if element.tag == "h1" else None
-            while held is not None and held not in wrappers:
-                wrappers.add(held)
-                held = held.parent
-
-        self.furniture: set[Element] = set()
-        for element in self.elements:
-            marked = element.parent in self.furniture or element.furniture and element not in wrappers
-            if marked and not self._is_headline(element):
-                self.furniture.add(element)
-        self.content = [block for block in page.blocks() if block.element not in self.furniture]
-
-    def _is_headline(self, element: Element) -> bool:
-        header = self.slot[element]
-        in_header = element.tag in HEADINGS and header.tag == "header" and header.parent not in self.furniture
-        return in_header and self.article[element] is not None
-
-    def _continues(self, slot: Element, sibling: Element) -> bool:
-        """Without an article element around it, a slot takes in its headline and its siblings of the same class."""
-        return self.article[slot] is None and (sibling.tag == "h1" or sibling.step == slot.step != slot.tag)
-
-    def prose(self, blocks: list[Block]) -> dict[Element, int]:
-        """The characters outside links that each slot holds."""
-        prose = defaultdict(int)
-        for block in blocks:
-            prose[self.slot[block.element]] += len(block.text) - block.link_chars
-        return prose
-
-    def main_blocks(self, filling: list[Block], usual_prose: dict[int, float]) -> Iterator[Block]:
-        """The blocks in and under the richest slot, but for the lists of links among them."""
-        prose = self.prose(filling)
-
-        def richness(slot: Element) -> float:
-            amount = prose.get(slot, 0) + usual_prose.get(slot.path >> 1, prose.get(slot, 0))
-            return 4 * amount + 200 if self.article[slot] else amount
-
-        slots = (element for element in self.elements if element.tag in CONTAINERS and element not in self.furniture)
-        best = max(slots, key=richness)
-        inside = {self.article[best] or best}
-        for element in self.elements:
-            if element.parent in inside or element.parent is best.parent and self._continues(best, element):
-                inside.add(element)
-
-        links = Counter()
-        for block in filling:
-            if block.link_chars:
-                links[self.slot[block.element]] += block.link_chars
-        menus = {slot for slot, n_chars in links.items() if n_chars > 2 * prose[slot] and slot is not best}
-        return (block for block in filling if block.element in inside and self.slot[block.element] not in menus)

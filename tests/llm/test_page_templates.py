@@ -93,6 +93,8 @@ def test_odd_pages_have_defined_texts(spark):
         ('<SCRIPT>"</p><p>"</script><p title="a>b">kept<button>no</button> on<i hidden>no</i><style>', "kept on"),
         ("<div>first</div><div>other</div>", "first"),
         ("<form><div class=sidebar-layout><article><h1>wrapped</h1></article></div></form>", "wrapped"),
+        ("<div class=sidebar-wrap><div><h1>Head</h1><p>and story</div><div>other</div></div>", "Head and story"),
+        ("<div><h1>Short</h1><ul><li>item</ul><ul><li><a href=x>menu</a></ul></div><div>a long reply", "Short item"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(long), " ".join(long)),
     ]
