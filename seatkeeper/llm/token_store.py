@@ -80,7 +80,10 @@ def write_token_store(
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. `store[doc_id]` gives one document's ids, and `fetch` any number of them in parallel."""
+    """A written store. `store[doc_id]` gives one document's ids, and `fetch` any number of them in parallel.
+
+    The first `store[doc_id]` loads the two lists of files, but neither keys nor ids.
+    """
 
     spark: SparkSession
     folder: str
