@@ -51,13 +51,10 @@ def duplicate_student_ids(spark: SparkSession, source: Source) -> DataFrame:
     """
     repeats = Lookup.computed(repeated_student_ids(spark, source), ["sal_run"])
     enrollments = read_table(spark, source, "enrollments")
-    content = F.struct(*(name for name in enrollments.columns if name not in ("src_order", "sal_run")))
-    return (
-        repeats.attach(enrollments, "inner")
-        .groupBy("sal_run", "n_records", "n_surplus")
-        .agg(
-            (F.col("n_records") - F.count_distinct(content)).alias("n_copies"),
-            F.count_distinct("rbd").alias("n_schools"),
-            F.count_distinct(parse_date("sal_fec_nac")).alias("n_birth_dates"),
-        )
+    # Copies go first, so that only narrow rows are expanded for the distinct counts.
+    variants = repeats.attach(enrollments, "inner").drop("src_order").distinct()
+    return variants.groupBy("sal_run", "n_records", "n_surplus").agg(
+        (F.col("n_records") - F.count("*")).alias("n_copies"),
+        F.count_distinct("rbd").alias("n_schools"),
+        F.count_distinct(parse_date("sal_fec_nac")).alias("n_birth_dates"),
     )
