@@ -5,11 +5,12 @@ is a connected component of these links. The components are exact for buckets of
 
 1. Exact copies are reduced to one document.
 2. Each document of a bucket is compared with the bucket's most central one. That settles nearly every bucket.
-3. In a bucket that still holds several classes, those outside its largest are compared with the other classes.
+3. In a bucket that still holds several classes, those outside its largest are compared with all the others.
 
-A pair is skipped only where it provably fails. A shingle is private if no other class has it, and a text's odds are
-the weight of its private shingles against the rest. No two texts are more similar than 1 / (1 + odds + odds). This
-clears buckets that are crowded by a common passage, and the fringe of a large group of edited copies.
+The last step leaves out a document only if it provably has no link. Two texts of different classes can have no more in
+common than the shingles that each shares with any other class, which bounds their similarity. That clears buckets
+crowded by a common passage, and most of the fringe of a large group of edited copies. What remains is compared in
+tiles of bounded size, which return only the links that join classes.
 """
 
 import math
@@ -18,27 +19,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.llm.arrays import GOLDEN_GAMMA, mix, row_numbers
 from seatkeeper.llm.columns import carried, ids_and_texts, released, valid_text_of
+from seatkeeper.llm.inverted_index import InvertedIndex, Terms
 from seatkeeper.llm.probminhash import signatures, similarity, weighted_shingles
-from seatkeeper.llm.tasks import Batches, map_batches, map_slices
+from seatkeeper.llm.tasks import ROW_BYTES, Batches, map_batches, map_groups, map_slices
 from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import Measured, stored
 
-# Rounding must not undo a similarity that equals the threshold.
-_TOLERANCE = 1e-9
+# Rounding must not undo a similarity that equals the threshold, nor a bound on it that is summed in single precision.
+_TOLERANCE, _BOUND_TOLERANCE = 1e-9, 1e-3
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """What counts as a near copy. The default bands miss a pair at 0.8 once in 5,000 times, and at 0.85 once in a million.
+    """What counts as a near copy. The default bands miss one pair in 5,000 at 0.8, and one in a million at 0.85.
 
-    The last two fields only decide how work is done: odds are computed for buckets of more than `crowd` documents,
-    and one task joins up to `links_per_task` links into classes before tasks have to compare theirs.
+    The last three fields only decide how work is done: bounds are computed for buckets of more than `crowd`
+    documents, a side of a tile has about `tile_bytes` of text, and one task joins up to `links_per_task` links into
+    classes before tasks have to compare theirs.
     """
 
     threshold: float = 0.8
@@ -46,6 +49,7 @@ class Likeness:
     bands: int = 36
     rows_per_band: int = 7
     crowd: int = 8
+    tile_bytes: int = 1 << 20
     links_per_task: int = 500_000
 
 
@@ -77,28 +81,33 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).select("*", _content(F.col("text")))
     sketches = map_slices(texts, partial(_sketch, likeness), "doc_id long, content binary, buckets array<long>")
     sketches = stored(sketches).rows
-    documents = sketches.groupBy("doc_id").agg(F.min("content").alias("content"))
-    originals = Lookup.stored(documents.groupBy("content").agg(F.min("doc_id").alias("node")), ["content"])
-
-    def of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        keys = ["node", "content"]
-        return rows.withColumnRenamed("doc_id", "node").join(nodes, keys, "semi").dropDuplicates(keys).drop("content")
-
-    members = of_nodes(sketches, originals.rows).select("node", F.explode("buckets").alias("bucket"))
-    members = _in_open_buckets(members.withColumn("class", F.col("node")))
-    corpus = stored(of_nodes(texts, originals.rows.join(members.rows.select("node").distinct(), "node"))).rows
-
-    tried = stored(_pairs_with_centres(_with_odds(members, corpus, likeness), likeness)).rows
-    roots = _components(stored(_verified(tried, corpus, likeness)), likeness)
-    members = roots.attach(members.rows, spread_by="bucket")
-    members = _in_open_buckets(members.select("node", "bucket", F.coalesce("root", "node").alias("class")))
-    if members.n_rows:
-        pairs = _pairs_across_classes(_with_odds(members, corpus, likeness), likeness)
-        links = _verified(pairs.join(tried, ["source", "target"], "anti"), corpus, likeness)
-        roots = _components(stored(links.union(roots.rows.select("node", "root"))), likeness)
-
-    placed = roots.attach(originals.rows, spread_by="content").select("content", F.coalesce("root", "node").alias("class_id"))
-    return Lookup(placed, ["content"], originals.n_bytes).attach(documents, spread_by="doc_id", counted_on=sketches)
+    content = F.min("content").alias("content")
+    copies = sketches.groupBy("doc_id").agg(content, F.min_by("buckets", "content").alias("buckets")).groupBy("content")
+    originals = stored(copies.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
+
+    roots = _roots(originals.rows, texts, likeness)
+    placed = roots.attach(originals.rows.select("content", "node"), spread_by="content")
+    classes = placed.select("content", F.coalesce("root", "node").alias("class_id"))
+    documents = sketches.groupBy("doc_id").agg(content)
+    return Lookup(classes, ["content"], originals.n_bytes).attach(documents, spread_by="doc_id", counted_on=sketches)
+
+
+def _roots(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> Lookup:
+    """The lowest node in the class of each `node` that has a near copy, as `root`."""
+    banded = originals.select("node", F.col("node").alias("class"), F.explode("buckets").alias("bucket"))
+    members = _in_open_buckets(banded)
+    wanted = originals.join(members.rows, "node", "semi").select(F.col("node").alias("doc_id"), "content")
+    corpus = texts.join(wanted, wanted.columns, "semi").dropDuplicates(wanted.columns)
+    corpus = stored(corpus.select(F.col("doc_id").alias("node"), "text")).rows
+
+    roots = _components(stored(_verified(_pairs_with_centres(members.rows), corpus, likeness)), likeness)
+    placed = roots.attach(members.rows, spread_by="bucket")
+    members = _in_open_buckets(placed.select("node", F.coalesce("root", "node").alias("class"), "bucket"))
+    if not members.n_rows:
+        return roots
+    tiles = _tiles(_unsettled(_with_limits(members, corpus, likeness), likeness).join(corpus, "node"), likeness)
+    links = map_groups(tiles, "tile", partial(_links_in_tile, likeness), "source long, target long")
+    return _components(stored(links.union(roots.rows.select("node", "root"))), likeness)
 
 
 def _sketch(likeness: Likeness, docs: pa.RecordBatch) -> dict:
@@ -117,48 +126,94 @@ def _in_open_buckets(members: DataFrame) -> Measured:
     return stored(Lookup.stored(buckets, ["bucket"]).attach(members, "inner", spread_by="node"), largest=F.max("size"))
 
 
-def _with_odds(members: Measured, corpus: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may still have a link, with their `odds`; in small buckets these are taken to be 0."""
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    """The original of a group of edited copies agrees with more of them, over all bands, than any copy does."""
+    rated = members.withColumn("agreements", F.sum("size").over(Window.partitionBy("node")))
+    centres = rated.groupBy("bucket").agg(F.max(F.struct("agreements", "node"))["node"].alias("target"))
+    pairs = Lookup.stored(centres, ["bucket"]).attach(members, "inner", spread_by="node")
+    return pairs.where(F.col("node") != F.col("target")).select(F.col("node").alias("source"), "target").distinct()
+
+
+def _with_limits(members: Measured, corpus: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each member's total `weight`, the `n_shared` shingles that another class has too, and their `excess`.
+
+    The excess is what those weigh beyond 1 each. Members of small buckets get values that rule nothing out.
+    """
     crowded = F.col("size") > likeness.crowd
-    in_small_buckets = members.rows.where(~crowded).withColumn("odds", F.lit(0.0))
-    if (members.totals["largest"] or 0) <= likeness.crowd:
-        return in_small_buckets
+    unlimited = members.rows.where(~crowded).selectExpr("*", "1d as weight", "1L as n_shared", "0d as excess")
+    if members.totals["largest"] <= likeness.crowd:
+        return unlimited
 
     def list_shingles(texts: pa.RecordBatch) -> dict:
         shingles = weighted_shingles(texts["text"], likeness.shingle_words)
-        owners = {name: texts[name].take(row_numbers(shingles.bounds)) for name in ("node", "class")}
-        return {**owners, "shingle": shingles.hashes.view(np.int64), "weight": shingles.weights}
+        rows = row_numbers(shingles.bounds)
+        owners = {name: texts[name].take(rows) for name in ("node", "class")} | {"weight": shingles.totals()[rows]}
+        return {**owners, "shingle": shingles.hashes.view(np.int64), "excess": shingles.weights - 1}
 
     crowd = corpus.join(members.rows.where(crowded).select("node", "class").distinct(), "node")
-    shingles = stored(map_slices(crowd, list_shingles, "node long, class long, shingle long, weight double")).rows
+    schema = "node long, class long, weight double, shingle long, excess double"
+    shingles = stored(map_slices(crowd, list_shingles, schema)).rows
     owners = shingles.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("several"))
-    shared = Lookup.stored(owners.where("several").select("shingle"), ["shingle"]).attach(shingles, "semi", spread_by="node")
-    odds = shared.groupBy("node").agg((1 / F.sum("weight") - 1).alias("odds")).where(_may_link(F.col("odds"), likeness))
-    return stored(members.rows.where(crowded).join(odds, "node").unionByName(in_small_buckets)).rows
-
-
-def _may_link(odds: Column, likeness: Likeness) -> Column:
-    return 1 / (1 + odds) >= likeness.threshold - 2 * _TOLERANCE
-
-
-def _pairs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct pairs of a member and an `other` in another class that its odds allow."""
-    possible = (F.col("class") != F.col("other.class")) & _may_link(F.col("odds") + F.col("other.odds"), likeness)
-    ends = F.greatest("node", "other.node").alias("source"), F.least("node", "other.node").alias("target")
-    return candidates.where(possible).select(*ends).distinct()
-
-
-def _pairs_with_centres(members: DataFrame, likeness: Likeness) -> DataFrame:
-    centres = members.groupBy("bucket").agg(F.min(F.struct("odds", "node", "class")).alias("other"))
-    return _pairs(Lookup.stored(centres, ["bucket"]).attach(members, "inner", spread_by="node"), likeness)
-
-
-def _pairs_across_classes(members: DataFrame, likeness: Likeness) -> DataFrame:
-    sizes = members.groupBy("bucket", "class").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class"))["class"].alias("class"))
-    outsiders = Lookup.stored(largest, ["bucket", "class"]).attach(members, "anti", spread_by="node")
-    outsiders = outsiders.select("bucket", F.struct("odds", "node", "class").alias("other"))
-    return _pairs(Lookup.stored(outsiders, ["bucket"], unique=False).attach(members, "inner", spread_by="node"), likeness)
+    common = Lookup.stored(owners.where("several").select("shingle"), ["shingle"])
+    shared = common.attach(shingles, "semi", spread_by="node").groupBy("node")
+    totals = F.max("weight").alias("weight"), F.count("*").alias("n_shared"), F.sum("excess").alias("excess")
+    return stored(members.rows.where(crowded).join(shared.agg(*totals), "node").unionByName(unlimited)).rows
+
+
+def _may_link[T: (Column, np.ndarray)](p: T, q: T, likeness: Likeness) -> T:
+    """Texts with at most the shares `p` and `q` of their weights in common are at most 1 / (1/p + 1/q - 1) alike."""
+    return p * q > (likeness.threshold - _BOUND_TOLERANCE) * (p + q - p * q)
+
+
+def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that the best values in their bucket could link, each with the bucket's largest class as `hub`."""
+    best_values = F.min("weight").alias("weight"), F.max("excess").alias("excess")
+    classes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"), *best_values)
+    hub = F.max(F.struct("size", "class"))["class"].alias("hub")
+    buckets = Lookup.stored(classes.groupBy("bucket").agg(hub, F.struct(*best_values).alias("best")), ["bucket"])
+
+    own_share = (F.col("n_shared") + F.col("excess")) / F.col("weight")
+    their_share = F.least((F.col("n_shared") + F.col("best.excess")) / F.col("best.weight"), F.lit(1.0))
+    hopeful = buckets.attach(members, "inner", spread_by="node").where(_may_link(own_share, their_share, likeness))
+    return hopeful.select("hub", "node", "class").distinct()
+
+
+def _tiles(around_hubs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Deal the texts around each hub so that each `probe`, one outside its class, meets all of them in some `tile`."""
+    texts, outside = stored(around_hubs).rows, F.col("class") != F.col("hub")
+    share = (F.octet_length("text") + ROW_BYTES) / likeness.tile_bytes
+    grids = texts.groupBy("hub").agg(
+        F.ceil(F.sum(share)).alias("n_rows"), F.ceil(F.sum(F.when(outside, share))).alias("n_columns")
+    )
+    placed = Lookup.stored(grids.dropna(), ["hub"]).attach(texts, "inner", spread_by="node")
+    roles = placed.withColumn("probe", F.explode(F.array_distinct(F.array(F.lit(False), outside))))
+    probe = F.col("probe")
+
+    def lines(count: str, all_of_them: Column) -> Column:
+        own = F.pmod(F.xxhash64("node"), count)
+        return F.explode(F.when(all_of_them, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array(own)))
+
+    dealt = roles.withColumn("row", lines("n_rows", probe)).withColumn("column", lines("n_columns", ~probe))
+    return dealt.select(F.xxhash64("hub", "row", "column").alias("tile"), "probe", "node", "class", "text")
+
+
+def _links_in_tile(likeness: Likeness, tile: pa.Table) -> dict:
+    """An index gives each probe's overlap with every text; those that allow a link to a new class are verified."""
+    shingles = weighted_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
+    index = InvertedIndex(Terms(np.unique(shingles.hashes, return_inverse=True)[1], shingles.weights, shingles.bounds))
+    weights = shingles.totals()
+    excess, classes, links = weights - np.diff(shingles.bounds), tile["class"].to_numpy().copy(), []
+    for probe in np.flatnonzero(tile["probe"]):
+        common = index.scores(probe)
+        own_share = np.minimum((common + excess[probe]) / weights[probe], 1)
+        hopeful = np.flatnonzero(_may_link(own_share, common / weights, likeness))
+        while len(hopeful := hopeful[classes[hopeful] != classes[probe]]):
+            other, hopeful = hopeful[0], hopeful[1:]
+            if similarity(shingles.of(probe), shingles.of(other)) >= likeness.threshold - _TOLERANCE:
+                classes[classes == classes[probe]] = classes[other]
+                links += probe, other
+    ends = tile["node"].to_numpy()[links]
+    return {"source": ends[::2], "target": ends[1::2]}
 
 
 def _verified(pairs: DataFrame, corpus: DataFrame, likeness: Likeness) -> DataFrame:

@@ -14,7 +14,7 @@ _ARRIVALS_PER_STEP = 1 << 14
 
 
 class Shingles(NamedTuple):
-    """The distinct shingles of several texts as ascending hashes, with weights that sum to 1 in each text."""
+    """The distinct shingles of several texts as ascending hashes, each with a weight of 1 or more."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -24,6 +24,9 @@ class Shingles(NamedTuple):
         own = slice(self.bounds[row], self.bounds[row + 1])
         return self.hashes[own], self.weights[own]
 
+    def totals(self) -> np.ndarray:
+        return np.add.reduceat(self.weights, self.bounds[:-1])
+
 
 def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
     """Every run of `size` lower-cased words; a text with fewer words, or none, is one shingle.
@@ -44,9 +47,7 @@ def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
     equal = run_bounds(hashes, row_numbers(bounds))
-    weights, bounds = 1 + np.log(np.diff(equal)), np.searchsorted(equal, bounds)
-    weights /= np.repeat(np.add.reduceat(weights, bounds[:-1]), np.diff(bounds))
-    return Shingles(hashes[equal[:-1]], weights, bounds)
+    return Shingles(hashes[equal[:-1]], 1 + np.log(np.diff(equal)), np.searchsorted(equal, bounds))
 
 
 def signatures(shingles: Shingles, n_registers: int) -> np.ndarray:
@@ -88,4 +89,4 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     x, y = a[1][shared], b[1][places[shared]]
     order = np.argsort(x / y)
     x, y = x[order], y[order]
-    return float((1 / ((1 - x.cumsum()) / x + (1 - y.sum() + y.cumsum()) / y)).sum())
+    return float((1 / ((a[1].sum() - x.cumsum()) / x + (b[1].sum() - y.sum() + y.cumsum()) / y)).sum())
