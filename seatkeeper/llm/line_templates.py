@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.llm.columns import carried, let, released, text_of
+from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import stored
 
@@ -34,7 +35,9 @@ class TemplateTree:
     min_docs: int = 5
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False
+) -> DataFrame:
     """Every row, with the recurring lines cut from its `text`, and with `n_lines` (before) and `n_dropped`.
 
     With `keep_first` the document with the lowest `doc_id` keeps its lines of each template, so that a text which
@@ -42,8 +45,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
     Rows equal in `doc_id` and `text` count as one document and get the same result; a null `doc_id` is an id
     like any other, and the lowest.
     """
-    lines, shapes = _parse(docs, tree)
-    recurring = _recurring(lines, shapes, tree)
+    parsed, _ = _parse(docs, tree)
+    recurring = _recurring(parsed, tree)
     if keep_first:
         recurring = recurring.where(F.col("doc") != F.col("first_doc"))
     drops = recurring.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
@@ -51,9 +54,10 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
 
     text, dropped = F.col("row.text"), F.col("dropped")
     n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    cut = let(F.split(text, "\n"), lambda lines: _without(lines, dropped))
     return released(
         rows,
-        text=F.when(dropped.isNull(), text).otherwise(let(F.split(text, "\n"), lambda all: _without(all, dropped))),
+        text=F.when(dropped.isNull(), text).otherwise(cut),
         n_lines=F.coalesce(n_lines, F.lit(0)).cast("bigint"),
         n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
     )
@@ -61,10 +65,10 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` removes: each `template` with its `n_docs` and one `example`."""
-    lines, shapes = _parse(docs, tree)
+    parsed, generalised = _parse(docs, tree)
     earliest = F.min(F.struct("doc", "line_no")).alias("at")
-    found = _recurring(lines, shapes, tree).groupBy("template_id", "n_docs").agg(earliest)
-    examples = _with_lines(docs, found).join(shapes.rows.drop("shape").distinct(), "template_id", "left")
+    found = _recurring(parsed, tree).groupBy("template_id", "n_docs").agg(earliest)
+    examples = _with_lines(docs, found).join(generalised, "template_id", "left")
     template = F.coalesce("template", F.array_join(_tokens(F.col("line")), " "))
     return examples.select(template.alias("template"), "n_docs", F.col("line").alias("example"))
 
@@ -81,18 +85,25 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _tokens(line: Column) -> Column:
     """The tokens of a line with the variable fields masked."""
 
+    def split(separator: str) -> Column:
+        return F.array_remove(F.split(line, separator), "")
+
     def masked(tokens: Column) -> Column:
+        def unless_mostly_fields(hidden: Column) -> Column:
+            return F.when(2 * F.size(F.array_remove(hidden, WILDCARD)) >= F.size(tokens), hidden).otherwise(tokens)
+
         hidden = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
-        mostly_words = lambda hidden: 2 * F.size(F.array_remove(hidden, WILDCARD)) >= F.size(tokens)
-        return let(hidden, lambda hidden: F.when(mostly_words(hidden), hidden).otherwise(tokens))
+        return let(hidden, unless_mostly_fields)
+
+    # Most lines have no field and no white space but blanks, which one look at the line shows.
+    return F.when(line.rlike(r"[\t-\r/0-9@]"), let(split(r"\s"), masked)).otherwise(split(" "))
 
-    plain = ~line.rlike(r"[\t-\r/-9@]")
-    split = lambda separator: F.array_remove(F.split(line, separator), "")
-    return F.when(plain, split(" ")).otherwise(let(split(r"\s"), masked))
 
+def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines that may recur, each with its `template_id`, and the `template` of the ids that a leaf generalised.
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, Lookup]:
-    """Every line as hashes of its leaf and its shape (its masked tokens), and the shapes that were generalised."""
+    Lines travel as hashes of their leaf and their shape, which is their masked tokens.
+    """
     numbered = docs.select(_doc_key(), text_of().alias("text"))
     numbered = numbered.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
@@ -102,17 +113,23 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, Lookup]:
 
     hashed = numbered.select("doc", "line_no", F.inline(F.transform(F.array(_tokens(F.col("line"))), routed)))
     lines = stored(hashed.where(F.col("shape").isNotNull())).rows
-    generalised = stored(_generalised(docs, lines, tree))
-    return lines, Lookup(generalised.rows, ["shape"], generalised.n_bytes)
-
 
-def _generalised(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each shape in which the leaf shows further variable fields."""
     per_doc = lines.groupBy("leaf", "shape", "doc").agg(F.min("line_no").alias("line_no"))
     # Any document with the shape will do, since they all give the same tokens.
     somewhere = [F.first(name).alias(name.rpartition(".")[2]) for name in ("doc.id", "doc.content", "line_no")]
     shapes = stored(per_doc.groupBy("leaf", "shape").agg(F.count("*").alias("n_docs"), *somewhere)).rows
+    generalised = stored(_generalised(docs, shapes, tree)).rows
+
+    # A shape that was not generalised is its own template, which recurs by itself or with those that turn into it.
+    frequent = shapes.where(F.col("n_docs") >= tree.min_docs).select("shape").union(generalised.select("template_id"))
+    names = union_all([frequent, generalised.drop("template")]).groupBy("shape")
+    names = Lookup.stored(names.agg(F.coalesce(F.max("template_id"), "shape").alias("template_id")), ["shape"])
+    parsed = names.attach(lines.drop("leaf"), "inner", spread_by="doc").drop("shape")
+    return stored(parsed).rows, generalised.drop("shape").distinct()
 
+
+def _generalised(docs: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` of each shape in which the leaf shows further variable fields."""
     # A leaf with one shape, or with too few documents for any constant, has nothing to generalise.
     leaves = shapes.groupBy("leaf").agg(F.count("*").alias("n_shapes"), F.sum("n_docs").alias("support"))
     leaves = leaves.where((F.col("n_shapes") > 1) & (F.col("support") >= tree.min_docs)).select("leaf")
@@ -139,7 +156,8 @@ def _generalised(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataF
 def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Replace the column `at`, a document and a line number, by that `line`. Each document is split once."""
     rest = [name for name in wanted.columns if name != "at"]
-    requests = wanted.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(F.struct("at.line_no", *rest)).alias("asks"))
+    asks = F.collect_list(F.struct("at.line_no", *rest)).alias("asks")
+    requests = wanted.groupBy(F.col("at.doc").alias("doc")).agg(asks)
     texts = docs.select(_doc_key(), "text").join(requests, "doc")
 
     def answered(lines: Column) -> Column:
@@ -148,11 +166,8 @@ def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select(F.inline(let(F.split("text", "\n"), answered))).drop("line_no").distinct()
 
 
-def _recurring(lines: DataFrame, shapes: Lookup, tree: TemplateTree) -> DataFrame:
+def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with the template's `n_docs` and `first_doc`."""
-    names = Lookup(shapes.rows.drop("template"), shapes.keys, shapes.n_bytes)
-    parsed = names.attach(lines, spread_by="doc")
-    parsed = parsed.select("doc", "line_no", F.coalesce("template_id", "shape").alias("template_id"))
     uses = parsed.select("template_id", "doc").distinct()
     templates = uses.groupBy("template_id").agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
     recurring = Lookup.stored(templates.where(F.col("n_docs") >= tree.min_docs), ["template_id"])
