@@ -4,9 +4,10 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017):
 
 1. Tokens with a digit, an `@` or a `://` are variable fields and become `<*>`, unless most of the line is such.
 2. The number of tokens and then the leading tokens route a line to a leaf.
-3. Within its leaf, a token is constant if enough documents have it in that position, and otherwise becomes `<*>`.
+3. Within its leaf, each further token has the support of the documents that have it in that position. The support
+   that most of a line's tokens reach is the size of its family, and a token with less is a variable field too.
    Unlike merging lines as they arrive, this gives the same templates in any order and for a leaf of any size.
-4. A line with too few constants beyond the leading tokens resembles nothing, and is its own template.
+4. A line whose family is too small resembles nothing, and is its own template.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ _VARIABLE = r"[0-9@]|://"
 class TemplateTree:
     """`depth` leading tokens choose the leaf, and a `similarity` share of the others must be constant.
 
-    A token is constant, and a template recurs, from `min_docs` documents.
+    A family counts, and a template recurs, from `min_docs` documents.
     """
 
     depth: int = 2
@@ -141,12 +142,15 @@ def _generalised(docs: DataFrame, shapes: DataFrame, tree: TemplateTree) -> Data
     fields = crowded.select("leaf", "shape", "n_docs", F.posexplode("tokens").alias("place", "token"))
     fields = fields.select("shape", "n_docs", "place", F.xxhash64("leaf", "place", "token").alias("field"))
     fields = fields.where(F.col("place") >= tree.depth)
-    constants = fields.groupBy("field").agg(F.sum("n_docs").alias("support")).where(F.col("support") >= tree.min_docs)
-    constant = Lookup.stored(constants.select("field"), ["field"]).attach(fields, "semi", spread_by="shape")
-    places = constant.groupBy("shape").agg(F.collect_list("place").alias("constant"))
-
-    tokens, n_constant, n_open = F.col("tokens"), F.size("constant"), F.size("tokens") - tree.depth
-    similar = crowded.join(places, "shape").where((n_constant >= tree.similarity * n_open) & (n_constant < n_open))
+    supports = fields.groupBy("field").agg(F.sum("n_docs").alias("support")).where(F.col("support") >= tree.min_docs)
+    common = Lookup.stored(supports, ["field"]).attach(fields, "inner", spread_by="shape").groupBy("shape")
+    ranked = common.agg(F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("ranked"))
+
+    tokens, n_open = F.col("tokens"), F.size("tokens") - tree.depth
+    family = F.get("ranked", F.ceil(tree.similarity * n_open).cast("int") - 1)["support"]
+    constant = let(family, lambda size: F.filter("ranked", lambda token: token["support"] >= size)["place"])
+    similar = crowded.join(ranked, "shape").withColumn("constant", constant)
+    similar = similar.where(F.size("constant").between(1, n_open - 1))
     variable = F.array_except(F.sequence(F.lit(tree.depth), F.size(tokens) - 1), "constant")
     template = let(variable, lambda gaps: F.array_join(_around(tokens, gaps, F.array(F.lit(WILDCARD))), " "))
     named = similar.select("shape", template.alias("template"))

@@ -1,5 +1,6 @@
 """Line templates against a plain Python tree."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from random import Random
@@ -28,9 +29,9 @@ def plain_cleaning(rows: list[tuple], tree: TemplateTree, keep_first: bool) -> l
 
     def template(shape: tuple) -> tuple:
         leaf, fields = shape[: tree.depth], list(enumerate(shape))[tree.depth :]
-        tail = [token if support[len(shape), leaf, n, token] >= tree.min_docs else None for n, token in fields]
-        similar = len(tail) - tail.count(None) >= tree.similarity * len(tail)
-        return (*leaf, *(token or WILDCARD for token in tail)) if similar else shape
+        tail = [(support[len(shape), leaf, n, token], token) for n, token in fields]
+        family = sorted(tail, reverse=True)[math.ceil(tree.similarity * len(tail)) - 1][0] if tail else 0
+        return (*leaf, *(token if n >= family else WILDCARD for n, token in tail)) if family >= tree.min_docs else shape
 
     users = defaultdict(set)
     for shape, docs in docs_with.items():
@@ -75,6 +76,13 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     assert_rows(recurring_templates(docs), expected)
 
 
+def test_fields_with_few_values_or_one_usual_value_are_variable_too(spark):
+    lines = [f"Filed under {a} by the desk in {b} today" for a in VOCABULARY[:6] for b in VOCABULARY[:6]]
+    lines += [f"Last edited by {name} some time ago" for name in ["admin"] * 20 + ["guest"]]
+    found = recurring_templates(documents(spark, enumerate(lines))).drop("example")
+    assert_rows(found, [("Filed under <*> by the desk in <*> today", 36), ("Last edited by <*> some time ago", 21)])
+
+
 def test_repeated_rows_count_once_and_repeated_ids_stay_apart(spark):
     rows = [(1, "twice")] * 2 + [(2, "menu\nown"), (2, "other\nmenu"), (None, "menu"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows))
