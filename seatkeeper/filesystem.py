@@ -38,8 +38,9 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def entry_names(self) -> list[str]:
-        """The names directly in this folder. Each takes a call to the JVM, so this is for small folders."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        """The visible names directly in this folder. Each takes a call to the JVM, so this is for small folders."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def n_entries(self) -> int:
         """How much this folder holds, which is far cheaper to ask than what."""

@@ -35,9 +35,9 @@ class Commit(NamedTuple):
 
     @classmethod
     def of_marker(cls, name: str) -> "Commit":
-        folder, _, n_rows = name.rpartition(".")
+        folder, _, n_rows = name.partition(".")
         batch, kind, _ = folder.split("-")
-        return cls(int(batch), kind, int(n_rows), folder)
+        return cls(int(batch), kind, int(n_rows or 0), folder)
 
 
 class BatchTable:
