@@ -12,6 +12,7 @@ from seatkeeper.reports.continuity import continuity_loss_by_level
 from seatkeeper.reports.declarations import latest_log_version, log_time_repair_impact, offer_as_of_month_ends
 from seatkeeper.reports.distributions import age_by_level
 from seatkeeper.reports.mobility import monthly_active_enrollment
+from seatkeeper.reports.placement import displaced_student_placement
 from seatkeeper.reports.what_if import date_repair_impact
 from seatkeeper.rules import Rules
 from seatkeeper.sources.schemas import RECORD_COLUMNS, SCHEMAS
@@ -73,6 +74,18 @@ def test_vacancies_are_not_netted_against_overbooking(spark, tables):
     assert_rows(vacancies_by_region_level(spark, source), [(13, 2, 1, 2, 3, 2), (None, 2, 0, 0, 1, 1)])
 
 
+def test_the_queue_takes_the_school_with_most_seats_first_until_none_is_left(spark, tables):
+    source = tables(
+        enrollments=[*(record(student, 300) for student in (1, 2, 3, 4)), record(5, 400, region=None)]
+        + [record(9, rbd, withdrawn="2018-05-01") for rbd in (100, 200)],
+        course_lines=[line(1, 100, 2), line(2, 200, 1)],
+        declaration_log=[(100, 1, None, 1), (200, 2, None, 1)],
+    )
+    # The MD5 digests of 4, 1, 2 and 3 begin with a8, c4, c8 and ec.
+    queue = [(4, 300, 13, 2, 1, 100), (1, 300, 13, 2, 2, 100), (2, 300, 13, 2, 3, 200), (3, 300, 13, 2, 4, None)]
+    assert_rows(displaced_student_placement(spark, source), [*queue, (5, 400, None, 2, 1, None)])
+
+
 def test_displacing_schools_tie_to_the_lower_id_and_regions_to_the_lower_code(spark, tables):
     eleven_schools = [record(rbd, rbd) for rbd in range(1, 12)] + [record(12, 11), record(13, 10, 12)]
     elsewhere = [record(14, 20, region=8), record(15, 20, region=5), record(16, 30, region=None)]
