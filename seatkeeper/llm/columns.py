@@ -25,6 +25,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text_of().alias("text"))
 
 
+def doc_key(*others: str) -> Column:
+    """A small struct `doc` that tells documents apart even where ids are null or repeat, and sorts them by id."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), *others).alias("doc")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a `value` that is computed once, even where `body` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

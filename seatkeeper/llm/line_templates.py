@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.llm.columns import carried, let, released, text_of
+from seatkeeper.llm.columns import carried, doc_key, let, released, text_of
 from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import stored
@@ -51,7 +51,7 @@ def drop_recurring_lines(
     if keep_first:
         recurring = recurring.where(F.col("doc") != F.col("first_doc"))
     drops = recurring.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
-    rows = _keyed(docs).join(drops, "doc", "left")
+    rows = docs.select(doc_key(), carried(docs)).join(drops, "doc", "left")
 
     text, dropped = F.col("row.text"), F.col("dropped")
     n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
@@ -74,15 +74,6 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return examples.select(template.alias("template"), "n_docs", F.col("line").alias("example"))
 
 
-def _doc_key() -> Column:
-    """Tells documents apart even where ids repeat, and sorts them by id."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64(text_of()).alias("content")).alias("doc")
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(_doc_key(), carried(docs))
-
-
 def _tokens(line: Column) -> Column:
     """The tokens of a line with the variable fields masked."""
 
@@ -105,7 +96,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
 
     Lines travel as hashes of their leaf and their shape, which is their masked tokens.
     """
-    numbered = docs.select(_doc_key(), text_of().alias("text"))
+    numbered = docs.select(doc_key(), text_of().alias("text"))
     numbered = numbered.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
     def routed(tokens: Column) -> Column:
@@ -162,7 +153,7 @@ def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     rest = [name for name in wanted.columns if name != "at"]
     asks = F.collect_list(F.struct("at.line_no", *rest)).alias("asks")
     requests = wanted.groupBy(F.col("at.doc").alias("doc")).agg(asks)
-    texts = docs.select(_doc_key(), "text").join(requests, "doc")
+    texts = docs.select(doc_key(), "text").join(requests, "doc")
 
     def answered(lines: Column) -> Column:
         return F.transform("asks", lambda ask: ask.withField("line", lines[ask["line_no"]]))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.columns import ColumnOrName, as_column
-from seatkeeper.llm.columns import WORD, carried, released, text_of
+from seatkeeper.llm.columns import WORD, carried, doc_key, released, text_of
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import Measured, stored
 from seatkeeper.operators.sequence import in_sequence
@@ -97,6 +97,16 @@ def mix_sources(
     return Mixture(documents, sources.rows, exponent)
 
 
+def draw_documents(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
+    """The rows that `mix_sources` draws, once per use, with their own columns untouched.
+
+    No copy of the texts is stored. Rows that are equal in `doc_id`, `source` and `text` stand in for each other.
+    """
+    uses = mix_sources(docs.select(doc_key("source"), "doc_id", "source", "text"), target, carry=["doc"]).documents
+    drawn = docs.select(doc_key("source"), carried(docs)).join(uses.groupBy("doc").count(), "doc")
+    return released(drawn.dropDuplicates(["doc"]).select("row", F.explode(F.sequence(F.lit(1), "count"))))
+
+
 def _bisect_exponent(sources: Measured, target: MixTarget) -> tuple[float, float]:
     """The lowest exponent that neither overshoots the entropy nor repeats too much, and the sum of p**exponent.
 

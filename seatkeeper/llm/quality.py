@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.llm.columns import WORD, carried, let, released, text_of
+from seatkeeper.llm.columns import WORD, carried, doc_key, let, released, text_of
 from seatkeeper.operators.scratch import stored
 
 MIN_WORDS = 20
@@ -166,9 +166,9 @@ def assess_quality(
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows that `assess_quality` keeps, with their own columns untouched."""
-    judged = assess_quality(docs.select(carried(docs), "text"), carry=["row"], **options).documents
-    return released(judged.where("kept"))
+    """The rows that `assess_quality` keeps, with their own columns untouched. No copy of the texts is stored."""
+    judged = assess_quality(docs.select(doc_key(), "text"), carry=["doc"], **options).documents
+    return released(docs.select(doc_key(), carried(docs)).join(judged.where("not kept"), "doc", "anti"))
 
 
 def text_counts(text: Column) -> Column:

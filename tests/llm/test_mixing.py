@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from seatkeeper.llm.mixing import MixTarget, mix_sources
+from seatkeeper.llm.mixing import MixTarget, draw_documents, mix_sources
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -66,6 +66,7 @@ def test_a_corpus_that_meets_the_target_is_kept_whole_with_its_odd_rows(spark):
     assert mixture.exponent == 1
     expected = [(text, source, max(len(text or ""), 1), 0, "theirs") for _, text, source, _ in rows]
     assert_rows(mixture.documents.select("text", "source", "n_tokens", "epoch", "weight"), expected)
+    assert_rows(draw_documents(docs, MixTarget(budget=2)), docs.collect() * 2)
 
 
 @pytest.mark.parametrize("n_docs", [0, 10])
