@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` vocabulary, asking the tokenizer only once for each distinct word."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -40,8 +41,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     Word-level and byte-level BPE never merge across the last white space before a word, nor from a letter to a
-    punctuation mark. Texts are cut there, and the ids of each part are remembered under its 64-bit hash. A
-    tokenizer that encodes a probe text differently in parts is given whole texts.
+    punctuation mark. Texts are cut there, except at a special token, and the ids of each part are remembered under
+    its 64-bit hash. A tokenizer that encodes a probe text differently in parts is given whole texts.
     """
 
     def __init__(self, path: str, memory_slots: int = MEMORY_SLOTS):
@@ -52,6 +53,8 @@ class Encoder:
         self._starts_word = np.array([token.startswith(_WORD_START) for token in tokens])
         self._ends_word = np.array([token.endswith(_WORD_END) for token in tokens])
         self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
+        special = (token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) or b"(?!)")
         self._memory = _WordMemory(memory_slots, self.dtype)
         self._may_cut = np.array_equal(self._by_words(pa.array([_PROBE]))[0], self._whole([_PROBE])[0])
 
@@ -66,7 +69,7 @@ class Encoder:
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts)
-        cuts = _safe_cuts(data, text_bounds)
+        cuts = _safe_cuts(data.tobytes(), text_bounds, self._special)
         step = self._memory.words_at_once
         parts = [self._recall(data, cuts[first : first + step + 1]) for first in range(0, len(cuts), step)]
         ids, lengths = map(np.concatenate, zip(*parts))
@@ -135,14 +138,17 @@ class _WordMemory:
         return self._ids.take(ranges(starts, lengths)), lengths
 
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+def _safe_cuts(data: bytes, text_bounds: np.ndarray, special: re.Pattern[bytes]) -> np.ndarray:
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
     left, right = kinds[:-1], kinds[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[: len(left)] = (left & _GAP > 0) & (right & _VISIBLE > 0)
     # White space at the end of a text does not lead up to the first word of the next.
     cut[text_bounds - 1] = False
     cut[1:-1] |= (left & _LETTER > 0) & (right & _STOP > 0)
+    # The tokenizer takes out a special token first, so the white space before one is at the end of a text too.
+    for token in special.finditer(data):
+        cut[max(token.start() - 1, 0) : token.end()] = False
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 

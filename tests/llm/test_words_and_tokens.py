@@ -29,6 +29,7 @@ def rows_of_ids(ids: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
 @settings(max_examples=400, deadline=None)
 @given(texts=tricky_texts)
 @example(texts=["\n\n", "."])
+@example(texts=["<|endoftext|>", "one\n\n<|endoftext|>two", "<|endof", "text|>"])
 def test_ids_by_words_equal_those_of_whole_texts(name, texts):
     found = rows_of_ids(*encoder(tokenizer_file(name)).encode(pa.array(texts), 7))
     assert found == [plain_ids(name, text, 7) for text in texts]
@@ -49,6 +50,14 @@ def test_a_tokenizer_that_may_not_be_cut_gets_whole_texts(tmp_path):
     assert ids[:-1].tolist() == tokenizer.encode("one, two.\nthree").ids
 
 
+def test_added_tokens_are_never_cut(tmp_path):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(VOCABULARIES[0])), "a <new page>\n\n<file.name> b"
+    tokenizer.add_special_tokens(["<new page>", "<file.name>"])
+    tokenizer.save(f"{tmp_path}/extended.json")
+    ids, _ = Encoder(f"{tmp_path}/extended.json").encode(pa.array([text]), 0)
+    assert ids[:-1].tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize(("punctuation", "pattern"), [(True, r"[^ \t\n]+"), (False, r"\w+")])
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from([*" \n\t.«—aAé7", "abcdefgh"]), max_size=30).map("".join), min_size=1))
