@@ -17,6 +17,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Any eight digits lie beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements that lay out a page, and those that structure the text within them.
 CONTAINERS = frozenset("html body div main article nav aside header footer form td center dialog menu".split())
@@ -86,7 +88,7 @@ class Page:
 
 def attributes(raw: str) -> dict[str, str]:
     """The attributes of a start tag; of two with one name the first counts."""
-    return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(_ATTRIBUTE.findall(raw))}
+    return {name.lower(): _decoded(a or b or c) for name, a, b, c in reversed(_ATTRIBUTE.findall(raw))}
 
 
 def collapsed(text: str) -> str:
@@ -102,7 +104,7 @@ def parse_page(html: str) -> Page:
     for raw_tag, raw_text, tag, raw_attributes, text in batched(rest, 5):
         if tag is None:
             if raw_tag and reader.page.title is None and raw_tag.lower() == "title":
-                reader.page.title = collapsed(unescape(raw_text))
+                reader.page.title = collapsed(_decoded(raw_text))
         elif tag[0] == "/":
             reader.end(tag[1:].lower())
         else:
@@ -113,6 +115,11 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
+def _decoded(text: str) -> str:
+    """`text` with its character references replaced; a number that is no character gives U+FFFD."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _extended(path: int, step: str) -> int:
     """Paths stay below 2**63, so that Spark's integers hold them."""
     return xxh3_64_intdigest(step.encode(), path) >> 1
@@ -144,7 +151,7 @@ class _Reader:
     def text(self, text: str) -> None:
         if not self._open[-1].hidden:
             self._owner = self._open[-1]
-            self._texts.append(unescape(text))
+            self._texts.append(_decoded(text))
             if self._in_link:
                 self._link_chars += len(self._texts[-1].strip())
 
