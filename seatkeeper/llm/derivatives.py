@@ -27,6 +27,8 @@ from seatkeeper.llm.web_archive import (
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+) *(?:;[^\n]*)?\r?\n")
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
+# What a page that declares one of these codecs is really written in, as browsers assume.
+_MEANT_CODECS = {"ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gb18030"}
 # Beyond this a compressed body is taken for an attack, and reported instead of unpacked.
 MAX_UNPACKED_BYTES = 1 << 28
 
@@ -143,7 +145,7 @@ def _read_response(source: Record) -> _Response:
         try:
             unpacked = _unpacked(payload, named.get("content-encoding", "").lower())
             text = _decoded(unpacked, named.get("content-type", ""))
-        except (ValueError, zlib.error) as error:
+        except (ValueError, LookupError, zlib.error) as error:
             problems.append(f"the body cannot be decoded: {error}")
     if media_type in _HTML_TYPES:
         page = parse_page(text)
@@ -189,10 +191,23 @@ def _decoded(body: bytes, content_type: str) -> str:
     """A byte-order mark decides, then the HTTP header, then a meta tag, and otherwise it is UTF-8."""
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
-    named = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
-    if named and not body.startswith(codecs.BOM_UTF8):
-        try:
-            return body.decode(named[1], "replace")
-        except LookupError:
-            pass
-    return body.decode("utf-8-sig", "replace")
+    if body.startswith(codecs.BOM_UTF8) or (codec := _declared_codec(body, content_type)) == "utf-8":
+        return body.decode("utf-8-sig", "replace")
+    # Some codecs let half a surrogate pair through, which no later step could encode.
+    return body.decode(codec, "replace").encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _declared_codec(body: bytes, content_type: str) -> str:
+    if in_header := _codec_in(content_type):
+        return in_header
+    in_page = _codec_in(body[:1024].decode("latin-1"))
+    # A page in which that tag could be read byte by byte is not in UTF-16, whatever it says.
+    return in_page if in_page and not in_page.startswith("utf-16") else "utf-8"
+
+
+def _codec_in(text: str) -> str | None:
+    try:
+        name = (label := _CHARSET.search(text)) and codecs.lookup(label[1]).name
+    except LookupError:
+        return None
+    return _MEANT_CODECS.get(name, name)

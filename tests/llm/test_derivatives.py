@@ -125,3 +125,19 @@ def test_a_file_that_is_cut_short_fails_with_its_name(spark, tmp_path):
 def test_no_records_give_an_empty_archive(spark, tmp_path):
     assert_rows(write_archives(build_derivatives(records(spark, [])), str(tmp_path)), [])
     assert_rows(read_archives(spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize(
+    ("charset", "body", "text"),
+    [
+        ("iso-8859-1", b"<p>\x93se\xf1al\x94", "“señal”"),
+        ("utf-7", b"<div class=+2AA->a+2AA-</div>", "a\ufffd"),
+        ("unheard-of", b"<meta charset=koi8-r><p>\xc4\xc1", "да"),
+        ("unheard-of", "<meta charset=utf-16><p>señal".encode(), "señal"),
+        ("hex", b"<p>no text codec", ""),
+    ],
+)
+def test_a_misleading_charset_stops_nothing(charset, body, text):
+    _, conversion = derive(response(body, f"Content-Type: text/html; charset={charset}"))
+    assert parse_record(conversion.record).block.decode() == text
+    assert (conversion.problem is None) == bool(text)
