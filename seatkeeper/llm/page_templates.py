@@ -57,15 +57,16 @@ def extract_main_text(pages: DataFrame, bounds: ClassBounds = ClassBounds()) ->
 def deduce_templates(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> DataFrame:
     """One row per `host` (a hash of its name) that has a template, with its `classes`, the commonest first.
 
-    An occurrence vector has an entry for each page, so it is never built. Its `trace` is the exclusive or of a hash
-    of every page and count, which tasks combine before the shuffle however large the host is. A class holds no more
-    tokens than one page, and a template no more than 1 / `min_share` average pages.
+    An occurrence vector has an entry for each page, so it is never built. Its `trace` sums a hash of every page and
+    count, which tasks combine before the shuffle however large the host is. A page is known by its content, not its
+    place, so a task that is run again adds the same. A class holds no more tokens than one page, and a template no
+    more than 1 / `min_share` average pages.
     """
     hosted = pages.select(_host().alias("host"), valid_text_of("html").alias("html")).where(F.col("host").isNotNull())
-    numbered = hosted.withColumn("page", F.monotonically_increasing_id())
-    tokens = map_slices(numbered, _occurrences, _TOKEN_SCHEMA).groupBy("host", "token", "parent", "container")
+    named = hosted.withColumn("page", F.xxhash64("html"))
+    tokens = map_slices(named, _occurrences, _TOKEN_SCHEMA).groupBy("host", "token", "parent", "container")
     tokens = tokens.agg(
-        F.bit_xor("trace").alias("trace"),
+        _sum_of_hashes("trace").alias("trace"),
         F.count("*").alias("support"),
         F.sum("place").alias("place"),
         F.sum("prose").alias("prose"),
@@ -81,6 +82,11 @@ def deduce_templates(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> D
     return frequent.groupBy("host").agg(ranked.alias("classes"))
 
 
+def _sum_of_hashes(hashes: str) -> Column:
+    """Summed in thirds, which cannot overflow. An exclusive or would let two copies of a page cancel out."""
+    return F.struct(*(F.sum(F.shiftrightunsigned(hashes, low) % (1 << 22)).alias(f"from_{low}") for low in (0, 22, 44)))
+
+
 def _host() -> Column:
     name = F.regexp_extract("url", r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     return F.when(name != "", F.xxhash64(F.lower(name)))

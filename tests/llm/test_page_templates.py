@@ -70,6 +70,16 @@ def test_tokens_with_one_occurrence_vector_form_a_class_and_other_repeats_are_co
     assert_rows(extract_main_text(pages).select("text", "n_template_classes"), expected)
 
 
+def test_classes_depend_neither_on_where_pages_lie_nor_on_their_copies(spark):
+    boxes = ["<div class=odd><p>Offer</div>", "<div class=even><p>Notice</div>"]
+    rows = [(n, "http://a.example", f"<div class=text><p>Story {n}</div>{boxes[n % 2]}") for n in range(12)] * 2
+    templates = deduce_templates(page_table(spark, rows))
+    ((_, classes),) = found = rows_of(templates)
+    assert [(entry["support"], entry["size"]) for entry in classes] == [(24, 3), (12, 3), (12, 3)]
+    assert rows_of(deduce_templates(page_table(spark, reversed(rows)).repartition(5))) == found
+    assert templates._jdf.queryExecution().analyzed().deterministic()
+
+
 def test_a_class_counts_only_in_order_within_its_parent_and_without_crossing():
     def entry(parent: int, *tokens: int) -> dict:
         return {"support": 9, "members": [{"token": token, "parent": parent, "prose": 0} for token in tokens]}
