@@ -82,7 +82,7 @@ def _stream(options: Namespace) -> None:
     if options.every is None:
         job.catch_up().show(options.rows, truncate=False)
     else:
-        job.start(processingTime=options.every).awaitTermination()
+        job.run(processingTime=options.every)
 
 
 def _arrivals(spark: SparkSession, table: str, options: Namespace) -> DataFrame:

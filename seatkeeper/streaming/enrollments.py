@@ -14,6 +14,7 @@ from seatkeeper.plans.roster import SEAT, RosterPlan, seat_preference, typed_rec
 from seatkeeper.reports.funnels import RECORD_COUNTS, record_counts
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.session import side_by_side
+from seatkeeper.sources.schemas import RECORD_COLUMNS
 from seatkeeper.sources.stored_tables import KeyedTable
 from seatkeeper.sources.tables import Source
 from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current
@@ -26,7 +27,7 @@ def roster_stream(enrollments: DataFrame, source: Source, output: str, rules: Ru
     def save(records: DataFrame, batch: int) -> None:
         roster.upsert(_better_seats(plan, roster, records, batch), batch)
 
-    return StreamJob(enrollments.drop("note"), "append", save, output, lambda: roster.read().drop("joined"))
+    return StreamJob(_needed(enrollments), "append", save, output, lambda: roster.read().drop("joined"))
 
 
 def funnel_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
@@ -38,7 +39,7 @@ def funnel_stream(enrollments: DataFrame, source: Source, output: str, rules: Ru
     def save(records: DataFrame, batch: int) -> None:
         funnel.add(plan.narrowed_to(records).assessed().groupBy("cod_region").agg(*record_counts()), batch)
 
-    return StreamJob(enrollments.drop("note"), "append", save, output, funnel.read)
+    return StreamJob(_needed(enrollments, "cod_region"), "append", save, output, funnel.read)
 
 
 def double_enrollment_stream(enrollments: DataFrame, output: str) -> StreamJob:
@@ -66,7 +67,12 @@ def seat_demand_stream(enrollments: DataFrame, source: Source, output: str, rule
             lambda: demand.add(shifts.where(F.col("n_students") != 0), batch, delete_where=F.col("n_students") == 0),
         )
 
-    return StreamJob(enrollments.drop("note"), "append", save, output, demand.read)
+    return StreamJob(_needed(enrollments), "append", save, output, demand.read)
+
+
+def _needed(enrollments: DataFrame, *attributes: str) -> DataFrame:
+    """Spark cannot see which columns a batch function will use, so it is told what to read."""
+    return enrollments.select("src_order", *RECORD_COLUMNS, *attributes)
 
 
 def _integers(*names: str) -> StructType:

@@ -1,18 +1,31 @@
 """What the streaming jobs share: their source, their sink and how they are run."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
+from seatkeeper.errors import MissingColumns
 from seatkeeper.session import shuffle_partitions
 from seatkeeper.sources.schemas import SCHEMAS, ddl
 from seatkeeper.sources.stored_tables import KeyedTable
 
 # A thousand years, which reaches back past 1970 from any time stamp that a file will have.
 _ANY_AGE = "365250d"
+# By type, a value that no record holds. The reader fills a column that a file lacks with it instead of with nulls.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "string": "'<no such column in this file>'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'1600-01-01 00:00:00.000001'",
+    # The reader cannot fill in bytes, but a delivery's content is never null.
+    "binary": "NULL",
+}
+_REFUSAL = re.compile(r"cannot read \w+: \S+/\S+ lacks the column \w+")
 
 
 @dataclass(frozen=True)
@@ -36,9 +49,18 @@ class StreamJob:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/progress")
 
+    def run(self, **trigger: str | bool) -> None:
+        """Run until the stream ends. A file that is short of a column raises `MissingColumns`."""
+        try:
+            self.start(**trigger).awaitTermination()
+        except StreamingQueryException as error:
+            if refusal := _REFUSAL.search(str(error)):
+                raise MissingColumns(refusal[0]) from error
+            raise
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
         return self.result()
 
 
@@ -49,9 +71,22 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 
 def read_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under `landing`/`table`, at any depth, with the table's declared schema."""
-    reader = file_reader(spark, files_per_batch).schema(ddl(SCHEMAS[table]))
-    return reader.parquet(f"{landing}/{table}", recursiveFileLookup=True)
+    """The Parquet files that arrive under `landing`/`table`, at any depth, with the table's declared schema.
+
+    A file that lacks a column which the job reads fails its batch, since nulls in its place could make withdrawn
+    students active. The job resumes once the file has been replaced.
+    """
+    schema = StructType.fromDDL(ddl(SCHEMAS[table]))
+    for name, kind in SCHEMAS[table].items():
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+
+    def checked(name: str, kind: str) -> Column:
+        refusal = F.format_string(f"cannot read {table}: %s lacks the column {name}", "_metadata.file_path")
+        absent = F.col(name).eqNullSafe(F.expr(_ABSENT[kind]))
+        return F.when(absent, F.raise_error(refusal)).otherwise(F.col(name)).alias(name)
+
+    rows = file_reader(spark, files_per_batch).schema(schema).parquet(f"{landing}/{table}", recursiveFileLookup=True)
+    return rows.select(*(checked(name, kind) for name, kind in SCHEMAS[table].items()))
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from seatkeeper import IntegrityError, RosterPlan
 from seatkeeper.catalog import stream_jobs
+from seatkeeper.errors import MissingColumns
 from seatkeeper.sources.schemas import SCHEMAS
 from seatkeeper.sources.stored_tables import BatchTable, KeyedTable
 from seatkeeper.statements import statement
@@ -111,6 +112,29 @@ def test_lookup_keys_are_checked_before_a_stream_starts(spark, tmp_path, name, t
         build(spark, name, write_example(tmp_path, **{table: repeated}), tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "column"),
+    [
+        ("roster_stream", "enrollments", "fecha_retiro"),
+        ("funnel_stream", "enrollments", "cod_region"),
+        ("latest_version_stream", "declaration_log", "cargado_vitrina"),
+        ("delivery_stream", "deliveries", "content"),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_its_stream_until_it_is_replaced(
+    spark, awkward, tmp_path, name, table, column
+):
+    whole, landed = pq.read_table(f"{awkward}/{table}.parquet"), tmp_path / "landing" / table / "short.parquet"
+    landed.parent.mkdir(parents=True)
+    pq.write_table(whole.drop_columns(column), landed)
+    with pytest.raises(MissingColumns, match=f"{table}: .*short.parquet lacks the column {column}"):
+        build(spark, name, awkward, tmp_path).catch_up()
+
+    unused = {"note", "tipo_dependencia"} & set(whole.column_names)
+    pq.write_table(whole.drop_columns(unused), landed)
+    assert_matches(build(spark, name, awkward, tmp_path).catch_up(), statement(name), awkward)
+
+
 def test_a_batch_is_joined_with_the_routes_of_its_own_schools_only(crowded_spark, awkward):
     plan = RosterPlan(crowded_spark, awkward)
     narrowed = plan.narrowed_to(frame(crowded_spark, [record(1, 7, 1, "2018-03-01")], **SCHEMAS["enrollments"]))
