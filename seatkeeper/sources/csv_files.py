@@ -133,7 +133,7 @@ class CsvSource:
             raise SourceError(f"{self.path} is missing or empty")
         if not location.is_folder():
             return None
-        files = spark.read.format("binaryFile").load(self.path).selectExpr("path", "_metadata.file_name as file")
+        files = spark.read.format("binaryFile").load(self.path).selectExpr("path", "_metadata.file_path as file")
         # One task ranks the names, which Spark's own listing already holds in one place.
         parts = checkpointed(files.withColumn("rank", F.row_number().over(Window.orderBy("path"))), first=F.min("path"))
         if not parts.n_rows:

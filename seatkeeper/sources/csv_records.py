@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """
     split = F.col("_metadata.file_block_start")
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         split.alias("split"),
         (split + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)).alias("place"),
         F.decode(F.col("value").cast("binary"), encoding).alias("record"),

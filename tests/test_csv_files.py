@@ -98,6 +98,15 @@ def test_file_order_survives_splits_and_parts(session, tmp_path):
     assert rows.select("src_order").distinct().count() == 2000
 
 
+def test_parts_of_one_name_in_different_partitions_are_each_read_once(spark, tmp_path):
+    for region, records in enumerate(['1|"dos\nlineas"\n2|x\n', "3|y\n"]):
+        (tmp_path / f"region={region}").mkdir()
+        (tmp_path / f"region={region}" / "part 0.csv").write_text(f"n|t\n{records}")
+
+    rows = CsvSource(str(tmp_path)).read(spark, {"src_order": "bigint", "n": "bigint", "t": "string"})
+    assert [row[1:] for row in sorted(rows_of(rows))] == [(1, "dos\nlineas"), (2, "x"), (3, "y")]
+
+
 def test_a_part_with_another_header_fails_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a;b\n1;2\n")
     (tmp_path / "2.csv").write_text("b;a\n2;1\n")
