@@ -22,22 +22,18 @@ def _students_by(roster: DataFrame, *groups: Column | str) -> DataFrame:
     return roster.groupBy(*groups).agg(F.count("*").alias("n_students"))
 
 
-def _largest_first(counts: DataFrame, code: str) -> DataFrame:
-    """Add `position` by falling `n_students`, then rising code, however many codes there are."""
-    ranked = in_sequence(counts.withColumn("fewer", -F.col("n_students")), [], ["fewer", code])
-    return ranked.select(*counts.columns, "position").orderBy("position")
-
-
 def region_counts(roster: DataFrame) -> DataFrame:
     """Seats per region code, largest first. An unknown code keeps its own row, without a name."""
     counts = _students_by(roster.dropna(subset="cod_region"), "cod_region")
-    return _largest_first(counts, "cod_region").select(
+    # This window holds one row per region code.
+    position = F.row_number().over(Window.orderBy(F.desc("n_students"), "cod_region"))
+    return counts.select(
         "cod_region",
         label("cod_region", REGIONS).alias("region"),
         "n_students",
         group_thousands("n_students").alias("n_text"),
-        F.col("position").cast("int"),
-    )
+        position.alias("position"),
+    ).orderBy("position")
 
 
 def administration_counts(roster: DataFrame) -> DataFrame:
@@ -60,8 +56,10 @@ def count_by_administration(spark: SparkSession, source: Source, rules: Rules =
 
 
 def count_by_school(spark: SparkSession, source: Source, rules: Rules = RULES_2019) -> DataFrame:
-    """Rank all schools by their number of guaranteed seats."""
-    return _largest_first(_students_by(RosterPlan(spark, source, rules).winners(), "rbd_2019"), "rbd_2019")
+    """Rank all schools by their number of guaranteed seats, then by id, however many there are."""
+    counts = _students_by(RosterPlan(spark, source, rules).winners(), "rbd_2019")
+    ranked = in_sequence(counts.withColumn("fewer", -F.col("n_students")), [], ["fewer", "rbd_2019"])
+    return ranked.select(*counts.columns, "position").orderBy("position")
 
 
 @uses("enrollments", "cod_region")
