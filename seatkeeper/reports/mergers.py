@@ -82,16 +82,24 @@ def merger_chain_lost_seats(spark: SparkSession, source: Source, rules: Rules =
     return best.rows.join(seated, "sal_run", "anti")
 
 
+def _chained(links: DataFrame) -> DataFrame:
+    """The links that continue another or are continued. Any other leads only where the roster already looks."""
+    passed = Lookup.computed(links.select("source").intersect(links.select("target")), ["source"])
+    marked = passed.flag(links, "continues", spread_by="target")
+    marked = passed.renamed(source="target").flag(marked, "continued", spread_by="source")
+    return marked.where("continues or continued").select(*links.columns)
+
+
 def _distant_routes(spark: SparkSession, source: Source, rules: Rules) -> Lookup:
     """Per school and next level, the nearest other school along the merger links that offers the level.
 
-    Each level in the list of level codes gets its own copy of the links, in which a school that offers the
+    Each level in the list of level codes gets its own copy of the chains, in which a school that offers the
     level is an end. The nearest end can be the school itself, by way of a cycle, so the two nearest always
     hold the answer.
     """
     codes = read_table(spark, source, "level_codes")
     next_levels = codes.select(F.collect_set(F.col("cod_nivel") + rules.promotion_step))
-    links = merger_links(read_table(spark, source, "mergers")).withColumn("levels", next_levels.scalar())
+    links = _chained(merger_links(read_table(spark, source, "mergers"))).withColumn("levels", next_levels.scalar())
     offer = offered_levels(read_table(spark, source, "supplied_offer"))
     offered = Lookup.computed(offer, ["rbd", "cod_nivel"]).renamed(rbd="target", cod_nivel="cod_nivel_2019")
     per_level = offered.flag(links.withColumn("cod_nivel_2019", F.explode("levels")), "arrived", spread_by="source")
