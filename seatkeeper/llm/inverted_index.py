@@ -3,6 +3,8 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from seatkeeper.llm.arrays import bounds_of, ranges, row_numbers, run_bounds
 
@@ -54,3 +56,38 @@ class InvertedIndex:
         postings = ranges(self._starts.take(lists), self._lengths.take(lists))
         rare = np.bincount(self._docs.take(postings), self._weights.take(postings), self._n_docs)
         return rare + self._dense.take(self._dense_rows[seed], axis=0).sum(axis=0)
+
+
+class QueryIndex:
+    """For each term, the queries that have it, so that a block of queries is scored against a shard at once."""
+
+    def __init__(self, queries: Terms):
+        self._n_queries = len(queries.bounds) - 1
+        order = np.argsort(queries.terms)
+        self._terms, self._lengths = np.unique(queries.terms, return_counts=True)
+        self._queries, self._starts = row_numbers(queries.bounds).take(order), bounds_of(self._lengths)
+
+    def scores(self, documents: Terms) -> np.ndarray:
+        """By query and document, the sum of the document's weights over all the terms of the query.
+
+        Half-precision weights add up exactly in doubles, so a score does not depend on the rest of the shard.
+        """
+        n_docs = len(documents.bounds) - 1
+        places = pc.index_in(pa.array(documents.terms), pa.array(self._terms)).fill_null(-1).to_numpy()
+        asked = np.flatnonzero(places >= 0)
+        lists, docs = places.take(asked), row_numbers(documents.bounds).take(asked)
+        weights = documents.values.take(asked).astype(np.float64)
+
+        n_pairs = np.bincount(lists, minlength=len(self._terms)) * self._lengths
+        common = n_pairs * _DENSE_FROM**2 > self._n_queries * n_docs
+        in_dense, lengths = common.take(lists), self._lengths[common]
+        asks, has = np.zeros((len(lengths), self._n_queries)), np.zeros((len(lengths), n_docs))
+        asks[row_numbers(bounds_of(lengths)), self._queries.take(ranges(self._starts[:-1][common], lengths))] = 1
+        has[(np.cumsum(common) - 1).take(lists[in_dense]), docs[in_dense]] = weights[in_dense]
+
+        lists, docs, weights = lists[~in_dense], docs[~in_dense], weights[~in_dense]
+        lengths = self._lengths.take(lists)
+        cells = self._queries.take(ranges(self._starts.take(lists), lengths))
+        cells += np.repeat(docs * self._n_queries, lengths)
+        rare = np.bincount(cells, np.repeat(weights, lengths), n_docs * self._n_queries)
+        return asks.T @ has + rare.reshape(n_docs, self._n_queries).T

@@ -1,13 +1,14 @@
 """Packing documents into training windows so that those which share a window are about the same things.
 
 After structured packing (Staniszewski et al., 2023): a window starts with a seed document, and BM25 retrieves
-the unused neighbours that fill it. Since each choice depends on all before it, the corpus is sharded. Documents
-are first ordered by a lexical signature, which brings similar ones together from anywhere in the corpus, and
-each shard of that order has its own inverted index. The term statistics are those of the whole corpus.
+the unused neighbours that fill it, from the whole corpus. The document that ends a window seeds the next, so windows
+form chains. Many chains grow side by side, and one pass over all shards answers the seeds of them all. The search is
+exact, so its work grows with the square of the corpus. Texts and ids stay in Spark; only a few numbers per document
+are collected, to see that none is used twice.
 """
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,24 +17,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.columns import lottery
-from seatkeeper.llm.arrays import bounds_of, exponential, from_binary, mix, ranges, row_numbers, to_binary
+from seatkeeper.llm.arrays import bounds_of, from_binary, ranges, row_numbers, to_binary
 from seatkeeper.llm.bm25 import CorpusStatistics, corpus_statistics, term_counts
 from seatkeeper.llm.columns import ids_and_texts
-from seatkeeper.llm.inverted_index import InvertedIndex, Terms
-from seatkeeper.llm.tasks import ROW_BYTES, Batches, map_batches, map_slices, runs
+from seatkeeper.llm.inverted_index import InvertedIndex
+from seatkeeper.llm.neighbours import Numbering, ShardedIndex, terms_of
+from seatkeeper.llm.tasks import ROW_BYTES, map_slices
 from seatkeeper.llm.tokens import encoder
-from seatkeeper.operators.sequence import in_sequence
+from seatkeeper.operators.scratch import stored
 from seatkeeper.session import shuffle_partitions
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_ROUTED_SCHEMA = (
-    "block long, signature long, doc_id long, n_bytes long, id_bytes int, ids binary, terms binary, weights binary"
-)
-# A block is the run of shards that one task packs in turn. Its sequences are numbered from block * 2**32.
-MAX_BLOCK_BYTES = 128 << 20
+_ENCODED_SCHEMA = "doc_id long, doc_tokens long, id_bytes int, ids binary, terms binary, weights binary"
+MAX_TASK_BYTES = 128 << 20
+# More chains need fewer passes, but each ends in a window that is not full.
+_WINDOWS_PER_CHAIN, _MAX_CHAINS = 64, 1024
+# A chain's sequences are numbered from chain * 2**32.
 _SEQUENCE_BITS = 32
-_PROBES_PER_BLOCK = 64
+# The neighbours that a pass fetches per seed at first, and at most in all. A seed that uses its own up asks again.
+_FIRST_DEPTH, _NEIGHBOURS_PER_PASS = 256, 1 << 22
 
 
 def pack_by_retrieval(
@@ -43,21 +45,31 @@ def pack_by_retrieval(
 
     A piece holds the `length` ids from `start` of its document, which has `doc_tokens` with its `end_id`. It
     lies at `offset` of `sequence_id`, and `ids` has them as little-endian 32-bit integers. The document that
-    overflows a window seeds the next, so only the last window of each block of shards is not full.
+    overflows a window seeds the next, so only the last window of each chain is not full.
 
     A null or empty text is the single `end_id`. Every row is packed, also one with a null or repeated `doc_id`.
-    Equal scores go to the lower signature, then the lower `doc_id`. Other columns are ignored.
+    Equal scores go by `doc_id`. `shard_bytes` bounds what is scored at a time. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     statistics = corpus_statistics(texts)
     n_bytes = statistics.n_bytes + ROW_BYTES * statistics.n_docs
-    n_blocks = max(math.ceil(n_bytes / MAX_BLOCK_BYTES), min(shuffle_partitions(spark), n_bytes // shard_bytes), 1)
-    shared = spark.sparkContext.broadcast(statistics)
-    cuts = _block_cuts(texts, shared, n_bytes / n_blocks) if n_blocks > 1 else np.zeros(0, np.int64)
-    routed = map_slices(texts, partial(_route, shared, cuts, tokenizer_path, end_id), _ROUTED_SCHEMA)
-    ordered = routed.repartitionById(len(cuts) + 1, F.col("block").cast("int"))
-    ordered = ordered.sortWithinPartitions("block", "signature", "doc_id", "ids")
-    return map_batches(ordered, partial(_pack_blocks, window, shard_bytes), PIECE_SCHEMA)
+    n_tasks = max(math.ceil(n_bytes / MAX_TASK_BYTES), min(shuffle_partitions(spark), n_bytes // shard_bytes), 1)
+    encode = partial(_encode, spark.sparkContext.broadcast(statistics), tokenizer_path, end_id)
+    encoded = map_slices(texts.repartition(n_tasks), encode, _ENCODED_SCHEMA)
+    rows = stored(encoded.withColumn("key", F.monotonically_increasing_id())).rows
+
+    in_order = ["doc_id", F.xxhash64("ids")]
+    listed = rows.select("key", "doc_tokens", F.struct(*in_order).alias("place")).orderBy("place").drop("place")
+    keys, doc_tokens = (column.to_numpy() for column in listed.toArrow().columns)
+    index = ShardedIndex(rows, keys, shard_bytes)
+    if 0 < n_bytes <= shard_bytes:
+        whole = InvertedIndex(terms_of(rows.orderBy(*in_order).select("terms", "weights").toArrow()))
+        order = fill_order(whole, doc_tokens.tolist(), window)
+        chains, starts = np.zeros(len(order), np.int16), bounds_of(doc_tokens[order])[np.argsort(order)]
+    else:
+        chains, starts = _grow_chains(index, doc_tokens, window)
+    cut = partial(_cut_pieces, index.numbering, spark.sparkContext.broadcast((chains, starts)), window)
+    return map_slices(rows.select("key", "doc_id", "id_bytes", "ids").repartition(n_tasks, "key"), cut, PIECE_SCHEMA)
 
 
 def padded_sequences(pieces: DataFrame, *, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -74,40 +86,13 @@ def padded_sequences(pieces: DataFrame, *, window: int = 1024, pad_id: int = 0)
     return sequences.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), padded.alias("ids"))
 
 
-def _block_cuts(texts: DataFrame, statistics: Broadcast[CorpusStatistics], block_bytes: float) -> np.ndarray:
-    """The ranks at which to cut the corpus into blocks of even size, from probes that are drawn by size.
-
-    The probes only decide where one task's work ends. Every document is packed.
-    """
-
-    def rank(docs: pa.RecordBatch) -> dict:
-        return {"rank": _ranks(_signatures(statistics.value.weighted(term_counts(docs["text"]))), docs["doc_id"])}
-
-    size = F.octet_length("text") + ROW_BYTES
-    probes = texts.where(lottery("block cuts", "doc_id") < size * (_PROBES_PER_BLOCK / block_bytes))
-    ranks = in_sequence(map_slices(probes, rank, "rank long"), [], ["rank"])
-    cuts = ranks.where(F.col("position") % _PROBES_PER_BLOCK == 0).select("rank")
-    return np.unique(cuts.toArrow()["rank"].to_numpy())
-
-
-def _ranks(signatures: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
-    """The order of the corpus: by signature, then at random, so that a signature's many copies can be cut apart."""
-    draws = mix(doc_ids.fill_null(0).to_numpy().view(np.uint64)) >> 33
-    return signatures.astype(np.int64) << 31 | draws.view(np.int64)
-
-
-def _route(
-    statistics: Broadcast[CorpusStatistics], cuts: np.ndarray, tokenizer_path: str, end_id: int, docs: pa.RecordBatch
-) -> dict:
-    """Encode and weigh documents, and find their block."""
+def _encode(statistics: Broadcast[CorpusStatistics], tokenizer_path: str, end_id: int, docs: pa.RecordBatch) -> dict:
+    """Encode and weigh documents."""
     weighted = statistics.value.weighted(term_counts(docs["text"]))
     ids, id_bounds = encoder(tokenizer_path).encode(docs["text"], end_id)
-    signatures = _signatures(weighted)
     return {
-        "block": np.searchsorted(cuts, _ranks(signatures, docs["doc_id"])),
-        "signature": signatures.astype(np.int64),
         "doc_id": docs["doc_id"],
-        "n_bytes": np.diff(from_binary(docs["text"])[1]) + ROW_BYTES,
+        "doc_tokens": np.diff(id_bounds).astype(np.int64),
         "id_bytes": np.full(docs.num_rows, ids.itemsize, np.int32),
         "ids": to_binary(ids, id_bounds),
         "terms": to_binary(weighted.terms, weighted.bounds),
@@ -115,69 +100,74 @@ def _route(
     }
 
 
-def _signatures(documents: Terms) -> np.ndarray:
-    """The term that wins a race at the speed of its weight; 0 without terms.
+@dataclass
+class _Chain:
+    number: int
+    seed: int
+    n_packed: int
+
+
+def _grow_chains(index: ShardedIndex, doc_tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's chain, and the ids before it there. Every choice is the seed's best of all unused documents."""
+    n_docs = len(doc_tokens)
+    n_chains = min(max(int(doc_tokens.sum()) // (window * _WINDOWS_PER_CHAIN), 1), _MAX_CHAINS, n_docs)
+    firsts = [number * n_docs // n_chains for number in range(n_chains)]
+    chains = [_Chain(number, first, int(doc_tokens[first])) for number, first in enumerate(firsts)]
+    unused, chain_of, starts = np.ones(n_docs, bool), np.zeros(n_docs, np.int16), np.zeros(n_docs, np.int64)
+    unused[firsts], chain_of[firsts] = False, np.arange(n_chains)
+
+    def fills_window(chain: _Chain, neighbours: np.ndarray) -> bool:
+        for chosen in neighbours[unused[neighbours]].tolist():
+            unused[chosen], chain_of[chosen], starts[chosen] = False, chain.number, chain.n_packed
+            chain.n_packed += int(doc_tokens[chosen])
+            if chain.n_packed // window > starts[chosen] // window:
+                chain.seed = chosen
+                return True
+        return False
+
+    depth = _FIRST_DEPTH
+    while n_unused := int(unused.sum()):
+        seeds = np.array([chain.seed for chain in chains])
+        if (n_chains + n_unused) * n_unused <= _NEIGHBOURS_PER_PASS:
+            # So few are left that one pass can rank them for every seed to come.
+            seeds, depth = np.concatenate([seeds, np.flatnonzero(unused)]), n_unused
+        found = index.neighbours(seeds, unused, depth)
+        growing = [chain for chain in chains if fills_window(chain, found[chain.seed])]
+        if len(growing) < 0.9 * n_chains:
+            depth = min(2 * depth, _NEIGHBOURS_PER_PASS // n_chains)
+        while growing:
+            growing = [chain for chain in growing if chain.seed in found and fills_window(chain, found[chain.seed])]
+    return chain_of, starts
+
+
+def _cut_pieces(numbering: Broadcast[Numbering], places: Broadcast[tuple], window: int, docs: pa.RecordBatch) -> dict:
+    """Cut each document where the windows of its chain end."""
+    ids, id_bounds = from_binary(docs["ids"], f"<u{docs['id_bytes'][0]}")
+    doc_tokens, numbers = np.diff(id_bounds), numbering.value.of(docs)
+    chains, starts = (values[numbers].astype(np.int64) for values in places.value)
+    ends = starts + doc_tokens
+    n_pieces = (ends - 1) // window - starts // window + 1
+    doc, sequence = row_numbers(bounds_of(n_pieces)), ranges(starts // window, n_pieces)
+    cuts = np.maximum(starts[doc], sequence * window)
+    lengths = np.minimum(ends[doc], (sequence + 1) * window) - cuts
+    return {
+        "doc_id": docs["doc_id"].take(doc),
+        "start": cuts - starts[doc],
+        "length": lengths,
+        "doc_tokens": doc_tokens[doc],
+        "sequence_id": (chains[doc] << _SEQUENCE_BITS) + sequence,
+        "offset": cuts % window,
+        "ids": to_binary(ids.astype("<u4"), bounds_of(lengths)),
+    }
+
 
-    Two documents have the same winner with a probability equal to the weighted overlap of their terms.
-    """
-    times = exponential(mix(documents.terms.astype(np.uint64))) / np.maximum(documents.values, 1e-9)
-    has_terms = np.diff(documents.bounds) > 0
-    fastest = np.zeros(len(has_terms))
-    fastest[has_terms] = np.minimum.reduceat(times, documents.bounds[:-1][has_terms])
-    rows = row_numbers(documents.bounds)
-    won = np.flatnonzero(times == fastest.take(rows))
-    signatures = np.zeros(len(has_terms), np.uint32)
-    signatures[rows[won]] = documents.terms[won]
-    return signatures
-
-
-def _pack_blocks(window: int, shard_bytes: int, batches: Batches) -> Batches:
-    for block, rows in runs(batches, "block"):
-        n_packed = 0
-        for shard in _shards(rows, shard_bytes):
-            ids, id_bounds = from_binary(shard["ids"], f"<u{shard['id_bytes'][0]}")
-            weights, _ = from_binary(shard["weights"], np.float16)
-            terms, term_bounds = from_binary(shard["terms"], np.uint32)
-            doc_tokens = np.diff(id_bounds)
-            order = fill_order(InvertedIndex(Terms(terms, weights, term_bounds)), doc_tokens.tolist(), window, n_packed)
-
-            doc_starts = n_packed + bounds_of(doc_tokens[order])
-            cuts = np.union1d(doc_starts, np.arange(-(-n_packed // window) * window, doc_starts[-1], window))
-            turn = np.searchsorted(doc_starts, cuts[:-1], side="right") - 1
-            packed = ids.take(ranges(id_bounds[order], doc_tokens[order])).astype("<u4")
-            pieces = {
-                "doc_id": shard["doc_id"].combine_chunks().take(order[turn]),
-                "start": cuts[:-1] - doc_starts[turn],
-                "length": np.diff(cuts),
-                "doc_tokens": doc_tokens[order[turn]],
-                "sequence_id": (block << _SEQUENCE_BITS) + cuts[:-1] // window,
-                "offset": cuts[:-1] % window,
-                "ids": to_binary(packed, cuts - n_packed),
-            }
-            yield pa.record_batch(pieces)
-            n_packed = int(doc_starts[-1])
-
-
-def _shards(rows: Batches, shard_bytes: int) -> Iterator[pa.Table]:
-    """Cut a block where its running size passes a multiple of `shard_bytes`, however its rows were batched."""
-
-    def numbered() -> Batches:
-        n_bytes = 0
-        for batch in rows:
-            before = n_bytes + bounds_of(batch["n_bytes"].to_numpy())
-            n_bytes = before[-1]
-            yield batch.append_column("shard", pa.array(before[:-1] // shard_bytes))
-
-    return (pa.Table.from_batches(parts) for _, parts in runs(numbered(), "shard"))
-
-
-def fill_order(index: InvertedIndex, doc_tokens: list[int], window: int, n_packed: int = 0) -> np.ndarray:
-    """The order in which a shard's documents fill windows, after `n_packed` ids of earlier shards.
+def fill_order(index: InvertedIndex, doc_tokens: list[int], window: int) -> np.ndarray:
+    """The order in which the documents fill windows when the whole corpus is one shard.
 
     The first document is the first seed. A seed's best unused neighbours follow it until one of them reaches the
     end of the window, and that one is the next seed.
     """
-    order, scores, used = [], 0.0, np.zeros(len(doc_tokens))
+    order, scores, used, n_packed = [], 0.0, np.zeros(len(doc_tokens)), 0
     for _ in doc_tokens:
         chosen = int((scores + used).argmax())
         used[chosen] = -np.inf

@@ -70,6 +70,40 @@ def test_the_index_scores_like_plain_bm25_and_fills_greedily(spark):
         assert expected[seed, order[turn]] == pytest.approx(expected[seed, order[turn:]].max(), rel=1e-4)
 
 
+def share_of_best_choices(pieces: list, scores: np.ndarray, window: int) -> float:
+    """How often a document is its seed's best among those that no other chain or earlier turn has taken."""
+    chains, best = defaultdict(list), []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.start == 0:
+            chains[piece.sequence_id >> 32].append(piece)
+    for chain in chains.values():
+        order = [piece.doc_id for piece in chain]
+        seed = order[0]
+        for turn, piece in enumerate(chain[1:], 1):
+            best.append(scores[seed, piece.doc_id] >= 0.998 * scores[seed, order[turn:]].max())
+            if piece.offset + piece.length == window:
+                seed = piece.doc_id
+    return np.mean(best)
+
+
+@pytest.mark.parametrize(("n_docs", "window"), [(300, 1024), (600, 128)])
+def test_seeds_get_their_best_neighbours_from_all_shards(spark, n_docs, window):
+    random = Random(4)
+    texts = [prose(random, random.randint(5, 40)) for _ in range(n_docs)]
+    pieces = packed(documents(spark, enumerate(texts)), window=window, shard_bytes=10_000).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(n_docs))
+    assert share_of_best_choices(pieces, plain_bm25(texts), window) == 1
+
+
+def test_a_seed_asks_again_when_its_neighbours_are_used_up(spark, monkeypatch):
+    random = Random(5)
+    docs = documents(spark, [(n, prose(random, 25, VOCABULARY[:200])) for n in range(24)])
+    in_one_pass = packed(docs, shard_bytes=4000).collect()
+    monkeypatch.setattr("seatkeeper.llm.packing._FIRST_DEPTH", 2)
+    monkeypatch.setattr("seatkeeper.llm.packing._NEIGHBOURS_PER_PASS", 16)
+    assert_rows(packed(docs, shard_bytes=4000), in_one_pass)
+
+
 def test_documents_on_one_topic_share_windows(spark):
     random, n_topics = Random(3), 20
     texts = [prose(random, 30, VOCABULARY[n % n_topics :: n_topics][:12]) for n in range(1200)]
