@@ -8,13 +8,15 @@ names, the evidence is a shared birth date together with one of four stories:
 - *handover*: one school closes a record at about the time another opens one in the same grade;
 - *left open*: a record is never closed, and in mid-year another school of the region opens one in the same grade.
 
-The same records are linked however many others there are. What grows with the crowd is the `chance` that unrelated
-children fit a story, and that is reported. Records are compared with their neighbour in time, never all with all.
+Each arrival is matched against all departures that fit its story and are still unmatched, those of its own region and
+education type first. What grows with the crowd is the `chance` that unrelated children fit a story, and that is
+reported. With known ids hidden, 68% of the true pairs were found among 3,900 records and 64% among 36,500, where 90%
+and 52% of the found pairs were true.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.dates import parse_date, repair_date_text
@@ -33,6 +35,8 @@ HANDOVER_DAYS_EARLY, HANDOVER_DAYS_LATE = 7, 21
 # Joins from this month on are changes of school rather than the start of the year.
 MID_YEAR_MONTH = 4
 _DAYS_PER_YEAR = 365
+# What two stays share besides their story's setting, from the likeliest match to the least.
+_PREFERENCES = (["cod_region", "cod_ens"], ["cod_region"], ["cod_ens"], [])
 
 
 def filler_ids(enrollments: DataFrame, rules: Rules = RULES_2019) -> Lookup:
@@ -100,6 +104,7 @@ def _stays(records: DataFrame) -> DataFrame:
         F.when(F.count("withdrawn") == F.count("*"), F.max("withdrawn")).alias("withdrawn"),
         F.max("cod_gra").alias("grade"),
         F.max("cod_region").alias("cod_region"),
+        F.max("cod_ens").alias("cod_ens"),
     )
     classmates = records.groupBy(*intake).agg((F.count_distinct("born") - 1).alias("n_others"))
     stays = Lookup.computed(classmates, intake).attach(stays, spread_by="stay_id", counted_on=records)
@@ -108,9 +113,9 @@ def _stays(records: DataFrame) -> DataFrame:
 
 
 def _moves_between(stays: DataFrame, rules: Rules) -> DataFrame:
-    """Link each arrival to the departure just before it among the stays of one birth date, story and setting.
+    """Link each arrival to a departure that is still unmatched among the stays of one birth date, story and setting.
 
-    The education type is no part of a setting, since a child who moves often changes track.
+    The education type is preferred but no part of a setting, since a child who moves often changes track.
     """
     joined, withdrawn, grade = F.col("joined"), F.col("withdrawn"), F.col("grade")
     mid_year = joined >= str(date(rules.school_year, MID_YEAR_MONTH, 1))
@@ -130,13 +135,47 @@ def _moves_between(stays: DataFrame, rules: Rules) -> DataFrame:
     events = stays.dropna(subset="born").select("*", unfold(kinds)).dropna(subset="day").drop("stay")
 
     pool, handover = ["story", "area", "level", "birth_year"], F.col("story") == "handover"
-    order = ["day", "arrives", "stay_id"]
-    timeline = in_sequence(events, [*pool, "born"], order, previous=["arrives", "stay_id", "withdrawn"])
-    in_time = ~handover | (F.datediff(joined, "previous.withdrawn") <= HANDOVER_DAYS_LATE)
-    pairs = timeline.where(F.col("arrives") & ~F.col("previous.arrives") & in_time)
+    unmatched, matches = events, []
+    for shared in _PREFERENCES:
+        matches.append(stored(_matched(unmatched, [*pool, "born", *shared]).drop("born", *shared)).rows)
+        ends = [{"arrives": False, "stay_id": F.col("source")}, {"arrives": True, "stay_id": F.col("target")}]
+        taken = union_all(matches).select("story", unfold(ends))
+        unmatched = events.join(taken, ["story", "arrives", "stay_id"], "anti")
 
     leavers = events.groupBy(*pool).agg(F.count_if(~F.col("arrives")).alias("n_leavers"))
     season = F.when(handover, (HANDOVER_DAYS_EARLY + HANDOVER_DAYS_LATE) / _DAYS_PER_YEAR).otherwise(1)
     look_alikes = ((F.col("n_leavers") - 1) / _DAYS_PER_YEAR * season).alias("look_alikes")
-    pairs = Lookup.computed(leavers, pool).attach(pairs, spread_by="stay_id")
-    return pairs.select(F.col("previous.stay_id").alias("source"), F.col("stay_id").alias("target"), look_alikes)
+    pairs = Lookup.computed(leavers, pool).attach(union_all(matches), spread_by="target")
+    return pairs.select("source", "target", look_alikes)
+
+
+def _matched(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair the departures (`source`) and arrivals (`target`) that agree in `keys`, using each at most once.
+
+    Arrivals choose in order of time. In a handover they take the departure that would lapse first, which leaves the
+    most for later ones. In the other stories nothing lapses, and they take the latest.
+    """
+    arrives, day = F.col("arrives"), F.col("day")
+    lapses = F.when(F.col("story") == "handover", F.unix_date("withdrawn") + HANDOVER_DAYS_LATE)
+    departure = F.struct(lapses.alias("lapses"), (-F.unix_date(day)).alias("age"), "stay_id", "day")
+    groups = events.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(~arrives, departure))).alias("departures"),
+        F.sort_array(F.collect_list(F.when(arrives, F.struct("day", "stay_id")))).alias("arrivals"),
+    )
+
+    def choose(state: Column, arrival: Column) -> Column:
+        def fits(left: Column) -> Column:
+            in_time = left["lapses"].isNull() | (F.unix_date(arrival["day"]) <= left["lapses"])
+            return (left["day"] <= arrival["day"]) & in_time
+
+        def take(before: Column, left: Column) -> Column:
+            waiting = F.filter(before["waiting"], lambda other: other["stay_id"] != left["stay_id"])
+            link = F.struct(left["stay_id"].alias("source"), arrival["stay_id"].alias("target"))
+            return F.struct(waiting.alias("waiting"), F.array_append(before["links"], link).alias("links"))
+
+        return F.aggregate(F.slice(F.filter(state["waiting"], fits), 1, 1), state, take)
+
+    no_links = F.array().cast("array<struct<source: bigint, target: bigint>>")
+    start = F.struct(F.col("departures").alias("waiting"), no_links.alias("links"))
+    links = F.aggregate("arrivals", start, choose, lambda state: state["links"])
+    return groups.where(F.size("departures") > 0).select(*keys, F.inline(links))

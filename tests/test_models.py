@@ -194,6 +194,20 @@ def test_the_same_records_are_linked_in_any_crowd_while_their_chance_grows(spark
     assert (np.diff(chances, axis=0) > 0).all() and max(chances[0]) < 0.05 and min(chances[-1]) > 0.5
 
 
+def test_children_of_one_birth_date_who_move_at_the_same_time_are_all_linked(spark):
+    # Made-up children: the day each leaves, the day it arrives, and its region and education type before and after.
+    moves = [(1 + n % 7, 20 - n % 11, *[(1 + n // 2, (110, 310)[n % 2])] * 2) for n in range(20)]
+    moves += [(2, 21, (11, 110), (11, 310)), (3, 19, (12, 410), (13, 410)), (4, 18, (14, 510), (15, 610))]
+    moves += [(1, 16, (16, 110), (16, 110)), (15, 30, (16, 110), (16, 110))]
+    rows = []
+    for leaves, arrives, *settings in moves:
+        spans = ("2018-03-01", f"2018-06-{leaves:02}"), (f"2018-06-{arrives:02}", "2018-12-01")
+        for dates, (region, education) in zip(spans, settings):
+            rows.append((len(rows), None, 100 + len(rows), *dates, education, 1, "2011-01-01", region, 1, None))
+    linked = unidentified_record_linkage(spark, {"enrollments": frame(spark, rows, **SCHEMAS["enrollments"])})
+    assert_rows(linked.select("src_order", "child_id"), [(n, n - n % 2) for n in range(len(rows))])
+
+
 def test_linked_children_stop_sharing_a_seat(crowded_spark, tmp_path):
     filler = 1
     stories = [
