@@ -2,7 +2,7 @@
 
 Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017):
 
-1. Tokens with a digit, an `@` or a `://` are variable fields and become `<*>`, unless most of the line is such.
+1. Tokens with a digit, an `@` or a `://` are variable fields and become `<*>`, unless the whole line is such.
 2. The number of tokens and then the leading tokens route a line to a leaf.
 3. Within its leaf, each further token has the support of the documents that have it in that position. The support
    that most of a line's tokens reach is the size of its family, and a token with less is a variable field too.
@@ -28,12 +28,15 @@ _VARIABLE = r"[0-9@]|://"
 class TemplateTree:
     """`depth` leading tokens choose the leaf, and a `similarity` share of the others must be constant.
 
-    A family counts, and a template recurs, from `min_docs` documents.
+    A family counts, and a template recurs, from `min_docs` documents. A line with `long_tokens` tokens besides its
+    fields is not repeated by chance, so it recurs from `min_long_docs`.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_docs: int = 5
+    long_tokens: int = 10
+    min_long_docs: int = 2
 
 
 def drop_recurring_lines(
@@ -42,14 +45,15 @@ def drop_recurring_lines(
     """Every row, with the recurring lines cut from its `text`, and with `n_lines` (before) and `n_dropped`.
 
     With `keep_first` the document with the lowest `doc_id` keeps its lines of each template, so that a text which
-    was copied many times survives once. Lines end at LF; blank ones are never dropped. A null text stays null.
+    was copied many times survives once. It always keeps a long line that fewer than `min_docs` documents share.
+
+    Lines end at LF; blank ones are never dropped. A null text stays null.
     Rows equal in `doc_id` and `text` count as one document and get the same result; a null `doc_id` is an id
     like any other, and the lowest.
     """
     parsed, _ = _parse(docs, tree)
-    recurring = _recurring(parsed, tree)
-    if keep_first:
-        recurring = recurring.where(F.col("doc") != F.col("first_doc"))
+    stays_once = F.lit(keep_first) | (F.col("n_docs") < tree.min_docs)
+    recurring = _recurring(parsed, tree).where(~stays_once | (F.col("doc") != F.col("first_doc")))
     drops = recurring.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     rows = docs.select(doc_key(), carried(docs)).join(drops, "doc", "left")
 
@@ -81,11 +85,11 @@ def _tokens(line: Column) -> Column:
         return F.array_remove(F.split(line, separator), "")
 
     def masked(tokens: Column) -> Column:
-        def unless_mostly_fields(hidden: Column) -> Column:
-            return F.when(2 * F.size(F.array_remove(hidden, WILDCARD)) >= F.size(tokens), hidden).otherwise(tokens)
+        def unless_only_fields(hidden: Column) -> Column:
+            return F.when(F.size(F.array_remove(hidden, WILDCARD)) > 0, hidden).otherwise(tokens)
 
         hidden = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
-        return let(hidden, unless_mostly_fields)
+        return let(hidden, unless_only_fields)
 
     # Most lines have no field and no white space but blanks, which one look at the line shows.
     return F.when(line.rlike(r"[\t-\r/0-9@]"), let(split(r"\s"), masked)).otherwise(split(" "))
@@ -101,19 +105,20 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
 
     def routed(tokens: Column) -> Column:
         leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
-        return F.struct(leaf.alias("leaf"), F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("shape"))
+        long = (F.size(F.array_remove(tokens, WILDCARD)) >= tree.long_tokens).alias("long")
+        return F.struct(leaf.alias("leaf"), F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("shape"), long)
 
     hashed = numbered.select("doc", "line_no", F.inline(F.transform(F.array(_tokens(F.col("line"))), routed)))
     lines = stored(hashed.where(F.col("shape").isNotNull())).rows
 
-    per_doc = lines.groupBy("leaf", "shape", "doc").agg(F.min("line_no").alias("line_no"))
+    per_doc = lines.groupBy("leaf", "shape", "long", "doc").agg(F.min("line_no").alias("line_no"))
     # Any document with the shape will do, since they all give the same tokens.
     somewhere = [F.first(name).alias(name.rpartition(".")[2]) for name in ("doc.id", "doc.content", "line_no")]
-    shapes = stored(per_doc.groupBy("leaf", "shape").agg(F.count("*").alias("n_docs"), *somewhere)).rows
+    shapes = stored(per_doc.groupBy("leaf", "shape", "long").agg(F.count("*").alias("n_docs"), *somewhere)).rows
     generalised = stored(_generalised(docs, shapes, tree)).rows
 
     # A shape that was not generalised is its own template, which recurs by itself or with those that turn into it.
-    frequent = shapes.where(F.col("n_docs") >= tree.min_docs).select("shape").union(generalised.select("template_id"))
+    frequent = shapes.where(_recurs(tree)).select("shape").union(generalised.select("template_id"))
     names = union_all([frequent, generalised.drop("template")]).groupBy("shape")
     names = Lookup.stored(names.agg(F.coalesce(F.max("template_id"), "shape").alias("template_id")), ["shape"])
     parsed = names.attach(lines.drop("leaf"), "inner", spread_by="doc").drop("shape")
@@ -163,10 +168,15 @@ def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with the template's `n_docs` and `first_doc`."""
-    uses = parsed.select("template_id", "doc").distinct()
-    templates = uses.groupBy("template_id").agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
-    recurring = Lookup.stored(templates.where(F.col("n_docs") >= tree.min_docs), ["template_id"])
-    return recurring.attach(parsed, "inner", spread_by="doc")
+    long = F.bool_or("long").alias("long")
+    uses = parsed.groupBy("template_id", "doc").agg(long)
+    templates = uses.groupBy("template_id").agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"), long)
+    recurring = Lookup.stored(templates.where(_recurs(tree)).drop("long"), ["template_id"])
+    return recurring.attach(parsed.drop("long"), "inner", spread_by="doc")
+
+
+def _recurs(tree: TemplateTree) -> Column:
+    return (F.col("n_docs") >= tree.min_docs) | F.col("long") & (F.col("n_docs") >= tree.min_long_docs)
 
 
 def _around(items: Column, gaps: Column, filler: Column) -> Column:

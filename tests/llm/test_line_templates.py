@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, prose, with_clash
 def plain_shape(line: str) -> tuple:
     tokens = re.findall(r"[^ \t-\r]+", line)
     masked = [WILDCARD if re.search("[0-9@]|://", token) else token for token in tokens]
-    return tuple(masked if 2 * masked.count(WILDCARD) <= len(tokens) else tokens)
+    return tuple(masked if masked.count(WILDCARD) < len(tokens) else tokens)
 
 
 def plain_cleaning(rows: list[tuple], tree: TemplateTree, keep_first: bool) -> list[tuple]:
@@ -83,6 +83,15 @@ def test_fields_with_few_values_or_one_usual_value_are_variable_too(spark):
     assert_rows(found, [("Filed under <*> by the desk in <*> today", 36), ("Last edited by <*> some time ago", 21)])
 
 
+def test_long_lines_recur_from_two_documents_and_one_constant_token_makes_a_template(spark):
+    passage = prose(Random(3), 60, line_words=60)
+    shared = f"{passage}\nThank you"
+    dated = [f"Updated 2024-01-0{n} 12:3{n}\n{n} {n}" for n in range(1, 6)]
+    cleaned = drop_recurring_lines(documents(spark, enumerate([shared, shared, *dated])))
+    expected = [shared, "Thank you", *(f"{n} {n}" for n in range(1, 6))]
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_repeated_rows_count_once_and_repeated_ids_stay_apart(spark):
     rows = [(1, "twice")] * 2 + [(2, "menu\nown"), (2, "other\nmenu"), (None, "menu"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows))
