@@ -1,7 +1,7 @@
-"""The slots of one page, the furniture that its markup names, and the choice of the slot that holds the article."""
+"""The slots of one page, the furniture that its markup names, and the choice of the slots that hold the article."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from seatkeeper.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
 
@@ -36,10 +36,13 @@ class Layout:
             prose[self.slot[block.element]] += block.prose_chars
         return prose
 
-    def main_blocks(self, filling: list[Block], usual_prose: Mapping[int, float]) -> Iterator[Block]:
-        """The blocks in and under the richest slot, but for the menus among them.
+    def main_blocks(
+        self, filling: list[Block], usual_prose: Mapping[int, float], classes: Sequence[Sequence[int]] = ()
+    ) -> Iterator[Block]:
+        """The blocks in and under the richest slot and the slots that go with it, but for the menus among them.
 
         `usual_prose` says, by path, what a slot holds on the host's other pages, which counts as much as this one.
+        `classes` has the places in the page of each valid class of the template.
         """
         prose = self.prose(filling)
         headed = {self.slot[block.element] for block in filling if block.element.tag == "h1"}
@@ -53,11 +56,36 @@ class Layout:
         slots = (element for element in self.elements if element.tag in CONTAINERS and element not in self.furniture)
         best = max(slots, key=richness)
         inside = {self._article[best] or best}
+        if self._article[best] is None:
+            inside |= self._fellow_slots(best, filling, classes, headed)
         for element in self.elements:
             if element.parent in inside or element.parent is best.parent and self._continues(best, element):
                 inside.add(element)
         return self._without_menus([block for block in filling if block.element in inside], best)
 
+    def _fellow_slots(
+        self, best: Element, filling: list[Block], classes: Sequence[Sequence[int]], headed: set[Element]
+    ) -> set[Element]:
+        """The prose slots in the class of `best`: those with more text of their own than links and template text.
+
+        A slot without a headline is also continued by its siblings of the same kind, or by any if no class holds it.
+        """
+        place = next(place for place, part in enumerate(self.page.parts) if part is best)
+        own_class = [self.page.parts[member] for places in classes if place in places for member in places]
+        fellows = {part for part in own_class if type(part) is Element}
+        if best not in headed:
+            siblings = (element for element in self.elements if element.parent is best.parent)
+            fellows.update(sibling for sibling in siblings if not own_class or sibling.step == best.step)
+        # What lies around the slot would bring in the whole page.
+        around = best
+        while (around := around.parent) is not None:
+            fellows.discard(around)
+
+        prose, all_text = self.prose(filling), Counter()
+        for block in self.content:
+            all_text[self.slot[block.element]] += block.prose_chars + block.link_chars
+        return {slot for slot in fellows if 2 * prose[slot] > all_text[slot]}
+
     def _wrappers(self) -> set[Element]:
         """What holds the main element, an article's headline, or a headline with most of the prose, is no furniture."""
         prose, wrappers = self.prose(self.page.blocks()), set()

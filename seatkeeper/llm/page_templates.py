@@ -3,7 +3,8 @@
 A token is an element or a block of text, told apart by its path in the page. Tokens that occur equally often on
 each page of a host form an equivalence class. The classes that are large, frequent and include a container were
 written by the site's template; they nest like the elements they come from. Whatever else a page holds fills the
-slots between them, and the main text is the slot that carries the most prose across the host.
+slots between them, and the main text is the slot that carries the most prose across the host, with the other prose
+slots of its class.
 """
 
 import json
@@ -22,17 +23,19 @@ from seatkeeper.llm.markup import CONTAINERS, Block, parse_page
 from seatkeeper.llm.page_layout import Layout
 from seatkeeper.llm.tasks import map_slices
 from seatkeeper.operators.lookup import Lookup
+from seatkeeper.operators.scratch import stored
 
 _TOKEN_SCHEMA = "host long, token long, parent long, container boolean, trace long, place long, prose long"
+# A template of more tokens does not travel whole with every page of its host.
+_WHOLE_TEMPLATE_TOKENS = 2000
 
 
 @dataclass(frozen=True)
 class ClassBounds:
-    """A class of the template has `min_size` tokens, on `min_pages` pages and a `min_share` of its host's."""
+    """A class of the template has `min_size` tokens, on `min_pages` pages of a host of any size."""
 
     min_size: int = 2
     min_pages: int = 5
-    min_share: float = 0.1
 
 
 def extract_main_text(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> DataFrame:
@@ -45,9 +48,16 @@ def extract_main_text(pages: DataFrame, bounds: ClassBounds = ClassBounds()) ->
     A null or empty page has the empty text. Repeated rows each get their result, of equal slots the first wins,
     and other columns are ignored.
     """
-    templates = deduce_templates(pages, bounds).select("host", F.to_json("classes").alias("template"))
-    rows = pages.select("page_id", "url", _host().alias("host"), valid_text_of("html").alias("html"))
-    rows = Lookup.stored(templates, ["host"]).attach(rows, spread_by="page_id")
+    n_tokens = F.aggregate("classes.size", F.lit(0), lambda total, size: total + size)
+    templates = deduce_templates(pages, bounds).withColumn("large", n_tokens > _WHOLE_TEMPLATE_TOKENS)
+    templates = stored(templates, n_large=F.count_if("large"))
+    whole = templates.rows.where(~F.col("large")).select("host", F.to_json("classes").alias("template"))
+    hosted = pages.select("page_id", "url", _host().alias("host"), valid_text_of("html").alias("html"))
+    rows = Lookup.stored(whole, ["host"]).attach(hosted, spread_by="page_id")
+    if templates.totals["n_large"]:
+        touched = _touched_classes(hosted, templates.rows.where("large"))
+        rows = touched.attach(rows.withColumn("page", F.xxhash64("html")), spread_by="page_id")
+        rows = rows.withColumn("template", F.coalesce("template", "touched")).drop("touched")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_template_classes int"
     extracted = map_slices(rows, _extract, schema)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
@@ -59,8 +69,7 @@ def deduce_templates(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> D
 
     An occurrence vector has an entry for each page, so it is never built. Its `trace` sums a hash of every page and
     count, which tasks combine before the shuffle however large the host is. A page is known by its content, not its
-    place, so a task that is run again adds the same. A class holds no more tokens than one page, and a template no
-    more than 1 / `min_share` average pages.
+    place, so a task that is run again adds the same. A class holds no more tokens than one page.
     """
     hosted = pages.select(_host().alias("host"), valid_text_of("html").alias("html")).where(F.col("host").isNotNull())
     named = hosted.withColumn("page", F.xxhash64("html"))
@@ -76,10 +85,27 @@ def deduce_templates(pages: DataFrame, bounds: ClassBounds = ClassBounds()) -> D
     classes = classes.agg(F.sort_array(F.collect_list(member)).alias("members"), F.bool_or("container").alias("rooted"))
     classes = classes.where(F.col("rooted") & (F.size("members") >= bounds.min_size))
 
-    frequent = classes.join(hosted.groupBy("host").count(), "host")
-    frequent = frequent.where(F.col("support") >= bounds.min_share * F.col("count"))
     ranked = F.sort_array(F.collect_list(F.struct("support", F.size("members").alias("size"), "members")), asc=False)
-    return frequent.groupBy("host").agg(ranked.alias("classes"))
+    return classes.groupBy("host").agg(ranked.alias("classes"))
+
+
+def _touched_classes(pages: DataFrame, templates: DataFrame) -> Lookup:
+    """For each `page` (a hash of its html) of these templates' hosts, the classes of which it has a token."""
+    classes = stored(templates.select("host", F.posexplode("classes").alias("number", "entry")).repartition("number"))
+    members = classes.rows.select("host", "number", F.explode("entry.members.token").alias("token"))
+    pages = Lookup.stored(templates.select("host"), ["host"]).attach(pages, "semi", spread_by="page_id")
+    named = pages.select("host", F.xxhash64("html").alias("page"), "html")
+    tokens = map_slices(named, _distinct_tokens, "host long, page long, tokens array<long>")
+    tokens = stored(tokens.select("host", "page", F.explode("tokens").alias("token"))).rows
+    uses = Lookup.stored(members, ["host", "token"]).attach(tokens, "inner", spread_by="page").drop("token").distinct()
+    entries = Lookup(classes.rows, ["host", "number"], classes.n_bytes).attach(uses, "inner", spread_by="page")
+    touched = F.to_json(F.sort_array(F.collect_list("entry"), asc=False)).alias("touched")
+    return Lookup.stored(entries.groupBy("host", "page").agg(touched), ["host", "page"])
+
+
+def _distinct_tokens(pages: pa.RecordBatch) -> dict:
+    tokens = [list({part.path for part in parse_page(html).parts}) for html in pages["html"].to_pylist()]
+    return {"host": pages["host"], "page": pages["page"], "tokens": pa.array(tokens, pa.list_(pa.int64()))}
 
 
 def _sum_of_hashes(hashes: str) -> Column:
@@ -159,14 +185,15 @@ def _extract(pages: pa.RecordBatch) -> dict:
     texts, n_classes = [], []
     for html, classes in zip(pages["html"].to_pylist(), pages["template"].to_pylist()):
         layout, template = Layout(parse_page(html)), _template(classes)
-        matched = template.match([part.path for part in layout.page.parts])
-        usual_prose = template.usual_prose
-        if max(usual_prose.values(), default=0) < 1:
-            # No slot ever varies: the host's pages are copies of one article, which is not a template.
+        tokens = [part.path for part in layout.page.parts]
+        matched, usual_prose = template.match(tokens), template.usual_prose
+        slots = (layout.slot[block.element].path for block in layout.content)
+        if all(slot in usual_prose for slot in slots) and all(usual_prose.get(token, 0) < 1 for token in tokens):
+            # No slot ever varies: the pages of this layout are copies of one article, which is not a template.
             matched, usual_prose = [], {}
         constant = {id(layout.page.parts[place]) for places in matched for place in places}
         filling = [block for block in layout.content if id(block) not in constant]
-        texts.append(" ".join(block.text for block in layout.main_blocks(filling, usual_prose)))
+        texts.append(" ".join(block.text for block in layout.main_blocks(filling, usual_prose, matched)))
         n_classes.append(len(matched))
     extracted = {"text": pa.array(texts, pa.string()), "n_template_classes": pa.array(n_classes, pa.int32())}
     return {"page_id": pages["page_id"], "url": pages["url"], **extracted}

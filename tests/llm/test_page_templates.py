@@ -57,6 +57,23 @@ def test_articles_are_recovered_from_each_layout_and_from_a_host_with_two(reques
     assert_rows(found.withColumn("n_template_classes", found.n_template_classes > 0), expected)
 
 
+@pytest.mark.parametrize("n_menu_items", [1, 2100])
+def test_an_article_in_several_slots_is_whole_also_in_a_rare_layout(spark, n_menu_items):
+    menu = "<nav>" + "".join(f"<p>Item {n}" for n in range(n_menu_items)) + "</nav>"
+    usual = [(f"<div class=text><p>Story {n}</div>", f"Story {n}") for n in range(60)]
+    layout = "{menu}<div class=lead>Lead {n}</div><div class=k1><div class=body><p>The body {n}<p>Print</div></div>"
+    rare = [(layout.format(menu=menu, n=n) + f"<div>{LEGAL}</div>", f"Lead {n} The body {n}") for n in range(5)]
+    pages = page_table(spark, ((n, "http://a.example", html) for n, (html, _) in enumerate(usual + rare)))
+    expected = [(n, text) for n, (_, text) in enumerate(usual + rare)]
+    assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
+
+
+def test_copies_of_an_article_with_a_layout_of_its_own_keep_their_text(spark):
+    texts = [("text", f"Story {n}") for n in range(60)] + [("feature", "One long story.")] * 5
+    pages = page_table(spark, ((1, "http://a.example", f"<div class={name}><p>{text}</div>") for name, text in texts))
+    assert_rows(extract_main_text(pages).select("text"), [(text,) for _, text in texts])
+
+
 def test_tokens_with_one_occurrence_vector_form_a_class_and_other_repeats_are_content(spark):
     def page(n: int) -> str:
         box = "<div class=box><p>Offer</p><p>Buy now</p></div>" * (n % 2)
@@ -101,7 +118,8 @@ def test_odd_pages_have_defined_texts(spark):
         ("<p>a&amp;b&nbsp;&#233;\n\t&lt;i&gt; un<b>bro</b>ken", "a&b é <i> unbroken"),
         ("<p>one<br>next<!-- <p>no --></P><p>last", "one next last"),
         ('<SCRIPT>"</p><p>"</script><p title="a>b">kept<button>no</button> on<i hidden>no</i><style>', "kept on"),
-        ("<div>first</div><div>other</div>", "first"),
+        ("<div>first</div><div>other</div>", "first other"),
+        ("<div class=lead>lead</div><div class=body>and body</div>", "lead and body"),
         ("<form><div class=sidebar-layout><article><h1>wrapped</h1></article></div></form>", "wrapped"),
         ("<div class=sidebar-wrap><div><h1>Head</h1><p>and story</div><div>other</div></div>", "Head and story"),
         ("<div><h1>Short</h1><ul><li>item</ul><ul><li><a href=x>menu</a></ul></div><div>a long reply", "Short item"),
