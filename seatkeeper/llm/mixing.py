@@ -30,18 +30,19 @@ class MixTarget:
 
     `entropy` is a share of the highest possible, that of equal weights. `max_epochs` limits how often a source
     is gone through, and takes precedence. `budget` is the size of the mixture as a share of the corpus's tokens.
+    With None it is the largest that reaches the entropy within `max_epochs`, which the smallest source decides.
     """
 
     entropy: float = 0.99
     max_epochs: float = 4.0
-    budget: float = 1.0
+    budget: float | None = 1.0
     block_tokens: int = 1 << 16
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1:
             raise ValueError("entropy is a share between 0 and 1")
-        if not 0 < self.budget <= self.max_epochs:
+        if not 0 < (self.max_epochs if self.budget is None else self.budget) <= self.max_epochs:
             raise ValueError("the budget must be positive, and cannot be met if it exceeds max_epochs")
 
 
@@ -84,7 +85,9 @@ def mix_sources(
 
     n_all = totals.totals["total"] or 1
     weight = F.pow(F.col("n_tokens") / n_all, exponent) / normaliser
-    quota = F.least(F.round(weight * (target.budget * n_all)), F.floor(F.col("n_tokens") * target.max_epochs))
+    smallest_share = (totals.totals["smallest"] or 1) / n_all
+    budget = target.budget or target.max_epochs * normaliser * smallest_share ** (1 - exponent)
+    quota = F.least(F.round(weight * (budget * n_all)), F.floor(F.col("n_tokens") * target.max_epochs))
     sources = Lookup.stored(totals.rows.withColumns({"weight": weight, "quota": quota.cast("bigint")}), ["source"])
     documents = released(
         _draw(sources.attach(rows, "inner", spread_by="ticket"), target),
@@ -121,7 +124,7 @@ def _bisect_exponent(sources: Measured, target: MixTarget) -> tuple[float, float
 
     def too_flat(trial: Row) -> bool:
         entropy = math.log(trial.mass) - trial.exponent * trial.log_mass / trial.mass
-        epochs = target.budget * smallest_share ** (trial.exponent - 1) / trial.mass
+        epochs = (target.budget or 0) * smallest_share ** (trial.exponent - 1) / trial.mass
         return entropy > target.entropy * math.log(sources.n_rows) + 1e-12 or epochs > target.max_epochs + 1e-12
 
     low, high, normaliser = 0.0, 1.0, 1.0
