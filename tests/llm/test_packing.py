@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
@@ -70,6 +71,18 @@ def test_the_index_scores_like_plain_bm25_and_fills_greedily(spark):
         assert expected[seed, order[turn]] == pytest.approx(expected[seed, order[turn:]].max(), rel=1e-4)
 
 
+def test_corpus_statistics_take_little_more_memory_than_their_table(spark):
+    docs = documents(spark, enumerate(["one two", "two three"]))
+    tracemalloc.start()
+    try:
+        statistics = corpus_statistics(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert statistics[1:] == (2, 4, 16)
+    assert peak < 2 * statistics.idf.nbytes
+
+
 def share_of_best_choices(pieces: list, scores: np.ndarray, window: int) -> float:
     """How often a document is its seed's best among those that no other chain or earlier turn has taken."""
     chains, best = defaultdict(list), []
