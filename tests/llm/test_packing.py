@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 
 from seatkeeper.llm.bm25 import K1, B, corpus_statistics, term_counts
-from seatkeeper.llm.inverted_index import InvertedIndex
+from seatkeeper.llm.inverted_index import InvertedIndex, QueryIndex
+from seatkeeper.llm.neighbours import _Leaders
 from seatkeeper.llm.packing import fill_order, pack_by_retrieval, padded_sequences
 from seatkeeper.llm.queries import PACKING_VOCABULARY
 from seatkeeper.llm.tokens import tokenizer_file
@@ -108,6 +109,21 @@ def test_seeds_get_their_best_neighbours_from_all_shards(spark, n_docs, window):
     assert share_of_best_choices(pieces, plain_bm25(texts), window) == 1
 
 
+@pytest.mark.parametrize("depth", [1, 7, 500])
+def test_skipping_beaten_scores_keeps_the_exact_neighbours_and_their_ties(depth):
+    random = Random(6)
+    texts = [prose(random, random.randint(0, 12), VOCABULARY[:5] * 30 + VOCABULARY[:300]) for _ in range(300)]
+    seeds, counts = np.arange(0, 300, 3), [Counter(re.findall(r"\w+", text)) for text in texts]
+    queries, leaders = QueryIndex(term_counts(pa.array(texts[::3]))), _Leaders(seeds, 300, depth)
+    for first in range(0, 300, 20):
+        scores = queries.scores(term_counts(pa.array(texts[first : first + 20])))
+        leaders.add(np.arange(first, first + 20), scores.astype(np.float32))
+
+    for seed, ranks in zip(seeds, np.sort(leaders.ranks())):
+        plain = [sum(counts[(seed + step) % 300][term] for term in counts[seed]) for step in range(300)]
+        assert (ranks & 0xFFFFFFFF).tolist() == np.argsort(-np.array(plain), stable=True)[:depth].tolist()
+
+
 def test_a_seed_asks_again_when_its_neighbours_are_used_up(spark, monkeypatch):
     random = Random(5)
     docs = documents(spark, [(n, prose(random, 25, VOCABULARY[:200])) for n in range(24)])
