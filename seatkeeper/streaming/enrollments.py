@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from seatkeeper.operators.combine import add_up
-from seatkeeper.operators.scratch import checkpointed
+from seatkeeper.operators.scratch import checkpointed, stored
 from seatkeeper.plans.roster import SEAT, RosterPlan, seat_preference, typed_records
 from seatkeeper.reports.funnels import RECORD_COUNTS, record_counts
 from seatkeeper.rules import RULES_2019, Rules
 from seatkeeper.session import side_by_side
 from seatkeeper.sources.schemas import RECORD_COLUMNS
-from seatkeeper.sources.stored_tables import KeyedTable
+from seatkeeper.sources.stored_tables import Arrivals, BatchTable, KeyedTable
 from seatkeeper.sources.tables import Source
-from seatkeeper.streaming.job import StreamJob, first_arrivals, keep_current
+from seatkeeper.streaming.job import StreamJob
 
 
 def roster_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
@@ -43,13 +43,25 @@ def funnel_stream(enrollments: DataFrame, source: Source, output: str, rules: Ru
 
 
 def double_enrollment_stream(enrollments: DataFrame, output: str) -> StreamJob:
-    """Store an alert as soon as a student is active at a second school, and update it at each further one."""
-    active = typed_records(enrollments).where(F.col("active") & F.col("sal_run").isNotNull())
-    attendance = first_arrivals(active.select("sal_run", "rbd", "src_order"), ["sal_run", "rbd"], "src_order")
-    students = attendance.groupBy("sal_run").agg(
-        F.count("rbd").alias("n_schools"), F.min("rbd").alias("lowest_rbd"), F.max("rbd").alias("highest_rbd")
-    )
-    return keep_current(students.where(F.col("n_schools") > 1), ["sal_run"], output, "alerts")
+    """Store an alert as soon as a student is active at a second school, and update it at each further one.
+
+    Every student's schools are remembered in a stored table, so the job's memory does not grow with the students.
+    """
+    spark = enrollments.sparkSession
+    active = typed_records(enrollments).where(F.col("active") & F.col("sal_run").isNotNull()).select("sal_run", "rbd")
+    attendance = BatchTable(spark, f"{output}/attendance", active.schema)
+    schema = _alerts(active.withColumn("known", F.lit(False))).schema
+    alerts = KeyedTable(spark, f"{output}/alerts", schema, ["sal_run"])
+
+    def save(records: DataFrame, batch: int) -> None:
+        schools = stored(_schools_attended(attendance, records, batch)).rows
+        side_by_side(
+            records.sparkSession,
+            lambda: attendance.append(schools.where("not known"), batch),
+            lambda: alerts.upsert(_alerts(schools), batch),
+        )
+
+    return StreamJob(active, "append", save, output, alerts.read)
 
 
 def seat_demand_stream(enrollments: DataFrame, source: Source, output: str, rules: Rules = RULES_2019) -> StreamJob:
@@ -79,6 +91,26 @@ def _integers(*names: str) -> StructType:
     return StructType([StructField(name, LongType()) for name in names])
 
 
+def _schools_attended(attendance: BatchTable, records: DataFrame, batch: int) -> DataFrame:
+    """Each school of the batch's students once, and whether it was `known` before the batch."""
+    sightings = records.withColumn("known", F.lit(False))
+    if commits := attendance.commits(batch):
+        students = Arrivals.of(records.select("sal_run").distinct(), ["sal_run"])
+        sightings = sightings.unionByName(students.matching(attendance.read(commits)).withColumn("known", F.lit(True)))
+    return sightings.groupBy("sal_run", "rbd").agg(F.bool_or("known").alias("known"))
+
+
+def _alerts(schools: DataFrame) -> DataFrame:
+    """The students with several schools, of which one at least is new."""
+    students = schools.groupBy("sal_run").agg(
+        F.count("rbd").alias("n_schools"),
+        F.min("rbd").alias("lowest_rbd"),
+        F.max("rbd").alias("highest_rbd"),
+        F.bool_and("known").alias("known"),
+    )
+    return students.where("n_schools > 1 and not known").drop("known")
+
+
 def _stored_winners(enrollments: DataFrame, output: str) -> KeyedTable:
     """The roster with all that a later candidate is measured against."""
     fields = [enrollments.schema["sal_run"], *_integers(*SEAT, "src_order"), StructField("joined", DateType())]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatkeeper.errors import MissingColumns
-from seatkeeper.session import shuffle_partitions
+from seatkeeper.session import STATE_DEFAULTS, shuffle_partitions, with_defaults
 from seatkeeper.sources.schemas import SCHEMAS, ddl
 from seatkeeper.sources.stored_tables import KeyedTable
 
@@ -43,11 +43,15 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background. `trigger` is as for `DataStreamWriter.trigger`."""
+        """Run in the background. `trigger` is as for `DataStreamWriter.trigger`.
+
+        Spark keeps the stream's state on disk, unless the session names a state store of its own.
+        """
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.save)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        with with_defaults(self.rows.sparkSession, STATE_DEFAULTS):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def run(self, **trigger: str | bool) -> None:
         """Run until the stream ends. A file that is short of a column raises `MissingColumns`."""

@@ -84,6 +84,37 @@ def test_an_alert_is_stored_by_the_batch_that_reveals_it(spark, tmp_path):
         assert_rows(build(spark, "double_enrollment_stream", None, tmp_path).catch_up(), alerts)
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session that says nothing about where streams keep their state."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    return session
+
+
+def state_steps(job: StreamJob) -> list:
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"]
+
+
+def test_alerts_hold_no_student_in_memory_and_store_each_school_once(plain_spark, tmp_path):
+    for schools in ([100, 100, 200], [200, 100]):
+        land(tmp_path, "enrollments", [record(n, 7, rbd, "2018-03-01") for n, rbd in enumerate(schools)])
+        job = build(plain_spark, "double_enrollment_stream", None, tmp_path)
+        assert state_steps(job) == []
+    assert_rows(job.result(), [(7, 2, 100, 200)])
+    for table, n_rows in {"attendance": [2, 0], "alerts": [1, 0]}.items():
+        assert [commit.n_rows for commit in BatchTable(plain_spark, f"{job.folder}/{table}", None).commits()] == n_rows
+
+
+def test_state_is_kept_on_disk_in_any_session(plain_spark, tmp_path):
+    land(tmp_path, "declaration_log", [(1, 100, 5, None, 1)])
+    (step,) = state_steps(build(plain_spark, "latest_version_stream", None, tmp_path))
+    assert "rocksdbSstFileSize" in step["customMetrics"]
+    assert plain_spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_seat_is_given_back_even_if_the_job_stops_between_its_two_writes(spark, tmp_path, monkeypatch):
     land(tmp_path, "enrollments", [record(1, 7, 100, "2018-03-01")])
     job = build(spark, "seat_demand_stream", write_example(tmp_path), tmp_path)
