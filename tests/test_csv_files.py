@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from seatkeeper import CsvSource, SourceError
+from seatkeeper.sources.csv_records import joined_lines
 from tests.compare import assert_rows, rows_of
 
 
@@ -82,6 +83,30 @@ def test_records_that_span_lines_and_splits_are_read_as_one_reader_would(session
     assert [list(row[1:]) for row in sorted(rows_of(rows))] == list(csv.reader(io.StringIO(text), delimiter=";"))[1:]
 
 
+def test_regular_lines_are_not_moved_to_join_the_others(session, source, monkeypatch):
+    n_joined = []
+
+    def counting(lines, delimiter):
+        n_joined.append(lines.count())
+        return joined_lines(lines, delimiter)
+
+    monkeypatch.setattr("seatkeeper.sources.csv_files.joined_lines", counting)
+    long_field = "a" * 800 + "\n\nb\nc"
+    raw = source("n;t\n" + "1;x\n" * 300 + f'2;"{long_field}"\n\n' + "3;y\n" * 300)
+    rows, *counts = raw.load(session)
+    assert_rows(rows, [("1", "x"), ("3", "y")] * 300 + [("2", long_field)])
+    # The four lines of the long record, and the empty one after it.
+    assert (counts, n_joined) == ([601, 0, 0, 0, 0], [5])
+
+
+def test_lines_within_a_field_may_look_like_records_or_the_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('n;t\n1;"a\n8;x\nn;t\nb"\n2;y\n')
+    (tmp_path / "2.csv").write_text('n;t\n3;"c\nd"\n4\n')
+    rows, *counts = CsvSource(str(tmp_path)).load(spark)
+    assert_rows(rows, [("1", "a\n8;x\nn;t\nb"), ("2", "y"), ("3", "c\nd"), ("4", None)])
+    assert counts == [4, 1, 0, 0, 1]
+
+
 def test_a_file_without_line_feeds_is_refused(spark, source):
     with pytest.raises(SourceError, match="line feed"):
         source("a;b\r1;2\r").read(spark)
