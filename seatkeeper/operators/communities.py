@@ -15,6 +15,7 @@ from seatkeeper.operators.scratch import Measured, stored
 MOVING_SHARE = 0.8
 # The restless nodes fall by about a third in each pass, so even a billion nodes should need a quarter of this.
 MAX_PASSES = 200
+_USUAL_PASSES = MAX_PASSES // 4
 
 
 def propagate_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> Lookup:
@@ -26,6 +27,8 @@ def propagate_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> Lookup:
     edges = stored(add_up([both_ways(links, "weight")], ["source", "target"]), weight=F.sum("weight"))
     sizes = edges.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("size"))
     labels = stored(sizes.withColumn("label", F.col("node")))
+    sources = Lookup(labels.rows.select("node", "size").toDF("source", "size"), ["source"], labels.n_bytes)
+    edges = edges._replace(rows=stored(sources.attach(edges.rows, spread_by="target")).rows)
     for number in range(max_passes):
         moves = lottery(f"pass {number}", "node") < MOVING_SHARE
         moved = _wishes(edges, labels).withColumn("label", F.when(moves, F.col("wanted")).otherwise(F.col("held")))
@@ -38,18 +41,23 @@ def propagate_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> Lookup:
 def _wishes(edges: Measured, labels: Measured) -> DataFrame:
     """Per `node`, its `size`, the label it `held` and the label `wanted`, which gains the most modularity.
 
-    Subtracting the ties expected by chance keeps a hub, which is tied to everyone, from drawing all in.
+    Subtracting the ties expected by chance keeps a hub, which is tied to everyone, from drawing all in. An edge has
+    the size of its source, and a label travels with its community's volume, so the edges are joined only once.
     """
-    members = labels.rows.select("node", "size", F.col("label").alias("held"))
-    neighbours = Lookup(labels.rows.select("node", "label").toDF("target", "wanted"), ["target"], labels.n_bytes)
-    offered = neighbours.attach(edges.rows, spread_by="source").selectExpr("source as node", "wanted", "weight")
-    ties = add_up([offered, members.selectExpr("node", "held as wanted")], ["node", "wanted"])
-
-    volumes = members.groupBy(F.col("held").alias("wanted")).agg(F.sum("size").alias("volume"))
-    options = Lookup(members, ["node"], labels.n_bytes).attach(ties, spread_by="wanted")
-    options = Lookup(volumes, ["wanted"], labels.n_bytes).attach(options, spread_by="node", counted_on=ties)
-
-    stays = F.col("wanted") == F.col("held")
+    members = labels.rows.select("node", "size", F.col("label").alias("wanted"))
+    volumes = members.groupBy("wanted").agg(F.sum("size").alias("volume"))
+    members = Lookup(volumes, ["wanted"], labels.n_bytes, n_versions=_USUAL_PASSES).attach(members, spread_by="node")
+    offers = members.selectExpr("node as target", "wanted", "volume")
+    neighbours = Lookup(offers, ["target"], labels.n_bytes, n_versions=_USUAL_PASSES)
+    offered = neighbours.attach(edges.rows, spread_by="source")
+
+    own = members.withColumns({"weight": F.lit(0), "stays": F.lit(True)})
+    theirs = offered.selectExpr("source as node", "size", "wanted", "volume", "weight", "false as stays")
+    ties = own.unionByName(theirs).groupBy("node", "size", "wanted", "volume")
+    options = ties.agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
+
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("size")).otherwise(0)
     gain = F.col("weight") - others / F.lit(edges.totals["weight"]) * F.col("size")
-    return keep_best(options, ["node"], F.struct(gain, stays, lowest_wins("wanted")), ["size", "held", "wanted"])
+    preference = F.struct(gain, stays, lowest_wins("wanted"))
+    return keep_best(options, ["node"], preference, ["size", "wanted"], held=F.max(F.when(stays, F.col("wanted"))))

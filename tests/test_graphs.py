@@ -12,7 +12,7 @@ from seatkeeper.operators.chains import reachable_ends
 from seatkeeper.operators.communities import propagate_labels
 from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.cycles import links_on_cycles
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, physical_plan, rows_of
 from tests.tables import frame
 
 
@@ -126,3 +126,19 @@ def test_communities_are_found_despite_a_hub_and_do_not_depend_on_the_layout(spa
     assert_rows(propagate_labels(table.repartition(3)).rows, labels.items())
     with pytest.raises(ConvergenceError):
         propagate_labels(table, max_passes=2)
+
+
+def test_labels_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, monkeypatch):
+    session, passes = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+
+    def watched(rows, **totals):
+        if "restless" in totals:
+            passes.append(physical_plan(rows))
+        return scratch.stored(rows, **totals)
+
+    monkeypatch.setattr("seatkeeper.operators.communities.stored", watched)
+    links = session.range(200).selectExpr("id as source", "id + 1 as target", "1L as weight")
+    with pytest.raises(ConvergenceError):
+        propagate_labels(links, max_passes=1)
+    assert [plan.count("ShuffledHashJoin") >= 2 for plan in passes] == [True]
