@@ -13,6 +13,7 @@ from seatkeeper.jobs.ingest import load_deliveries
 from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import union_all
 from seatkeeper.operators.lookup import Lookup
+from seatkeeper.operators.sieve import sieved
 from seatkeeper.plans.roster import seat_preference
 from seatkeeper.sources.schemas import RECORD_COLUMNS
 from seatkeeper.sources.sinks import extend_table, output_folder
@@ -39,7 +40,7 @@ def load_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str)
 def last_corrections(corrections: DataFrame) -> Lookup:
     """The one that counts for each student and school."""
     last = keep_best(corrections, CORRECTION_KEY, F.col("stamp"), ["stamp", "correction"])
-    return Lookup.computed(last, CORRECTION_KEY)
+    return Lookup.stored(last, CORRECTION_KEY)
 
 
 def remembered_corrections(deliveries: DataFrame, enrollments: DataFrame, folder: str) -> tuple[Arrivals, DataFrame]:
@@ -86,9 +87,10 @@ def enrollment_corrections_merge(spark: SparkSession, source: Source, output: st
     enrollments = uncorrected(read_table(spark, source, "enrollments"))
     table = KeyedTable(spark, f"{folder}/enrollments", enrollments.schema, ["src_order", *CORRECTION_KEY])
     if table.is_new():
-        table.upsert(enrollments)
+        table.upsert(enrollments, sort=False)
     corrections = last_corrections(load_corrections(read_table(spark, source, "deliveries"), enrollments, folder))
-    table.upsert(with_corrections(table.read(), corrections).where("changed"))
+    concerned, _ = sieved(table.read(), corrections.rows, CORRECTION_KEY, corrections.rows.count())
+    table.upsert(with_corrections(concerned, corrections).where("changed"))
 
     actions = {"inserted": F.col("src_order").isNull(), "kept": F.col("corrected_by").isNull()}
     return table.read().select("src_order", *RECORD_COLUMNS, first_match(actions, "updated").alias("action"))

@@ -20,6 +20,7 @@ from seatkeeper.operators.best import keep_best
 from seatkeeper.operators.combine import add_up, join_matching_nulls
 from seatkeeper.operators.lookup import Lookup
 from seatkeeper.operators.scratch import checkpointed
+from seatkeeper.operators.sieve import sieved
 
 
 class Commit(NamedTuple):
@@ -127,15 +128,24 @@ class KeyedTable:
         rows = self._versions(commits[:1], only)
         if len(commits) > 1:
             changes = self._versions(commits[1:], only)
-            untouched = join_matching_nulls(rows, changes.select(*self.keys), self.keys, "anti")
+            n_changes, spared = sum(commit.n_rows for commit in commits[1:]), rows.limit(0)
+            if only is None and 2 * n_changes < commits[0].n_rows:
+                rows, spared = sieved(rows, changes, self.keys, n_changes)
+            untouched = join_matching_nulls(rows, changes.select(*self.keys), self.keys, "anti").unionByName(spared)
             rows = untouched.unionByName(self._latest(changes) if len(commits) > 2 else changes)
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: Column | None = None) -> None:
-        """Insert or replace `rows`, which hold each key once; those that meet `delete_where` remove their key."""
+    def upsert(
+        self, rows: DataFrame, batch: int | None = None, delete_where: Column | None = None, *, sort: bool = True
+    ) -> None:
+        """Insert or replace `rows`, which hold each key once; those that meet `delete_where` remove their key.
+
+        `sort` puts each file in key order, which pays only if the table is later read for some of its keys.
+        """
         if batch is None:
             batch = max((commit.batch + 1 for commit in self._batches.commits()), default=0)
-        self._batches.append(_marked(rows, batch, delete_where).sortWithinPartitions(*self.keys), batch)
+        marked = _marked(rows, batch, delete_where)
+        self._batches.append(marked.sortWithinPartitions(*self.keys) if sort else marked, batch)
         base, *changes = self._needed()
         if len(changes) >= self._compact_after:
             if 2 * sum(commit.n_rows for commit in changes) >= base.n_rows:

@@ -9,6 +9,7 @@ from seatkeeper.jobs.corrections import enrollment_corrections_merge
 from seatkeeper.jobs.offer_updates import update_offer
 from seatkeeper.jobs.outcomes import course_line_outcomes, enrollment_outcomes
 from seatkeeper.jobs.roster_updates import roster_refresh_on_offer_change, roster_upsert_corrections, stored_roster
+from seatkeeper.operators.combine import join_matching_nulls
 from seatkeeper.quality.duplicates import lookup_key_audit
 from seatkeeper.sources.sinks import read_delimited, write_delimited, write_table
 from seatkeeper.sources.stored_tables import Arrivals, BatchTable, KeyedTable
@@ -83,6 +84,23 @@ def test_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
     assert "GreaterThanOrEqual(key,1), LessThanOrEqual(key,7)" in physical_plan(some, "formatted")
 
 
+def test_many_changes_spare_most_of_a_larger_table_the_join(spark, tmp_path, monkeypatch):
+    def rows(step: int, value: str):
+        return spark.range(0, 500_000, step, 2).selectExpr("nullif(id, 0) as key", f"'{value}' as value")
+
+    def counting(left, *arguments):
+        n_joined.append(left.count())
+        return join_matching_nulls(left, *arguments)
+
+    table, n_joined = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"]), []
+    table.upsert(rows(1, "old"))
+    table.upsert(rows(5, "new"), delete_where=F.col("key") == 5)
+    monkeypatch.setattr("seatkeeper.sources.stored_tables.join_matching_nulls", counting)
+    found = table.read().groupBy("value", F.col("key") % 5 == 0).count()
+    assert_rows(found, [("old", False, 400_000), ("new", True, 99_998), ("new", None, 1)])
+    assert 100_000 <= sum(n_joined) < 140_000
+
+
 def test_a_keyed_table_follows_a_dictionary_through_upserts_deletes_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=3)
     batches = [{1: "a", None: "b", 2: "c"}, {1: None, 3: "d"}, {None: "e"}, {1: "f", 2: None}, {None: None}, {2: "g"}]
@@ -124,6 +142,12 @@ def test_corrections_may_be_merged_newest_first_and_twice(spark, awkward, tmp_pa
     assert_matches(spark.read.parquet(f"{tmp_path}/quarantined_records.parquet"), unusable, awkward)
 
 
+def test_sieving_the_records_loses_no_correction(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("seatkeeper.operators.sieve.MIN_KEYS", 1)
+    merged = enrollment_corrections_merge(spark, awkward, tmp_path)
+    assert_matches(merged, statement("enrollment_corrections_merge"), awkward)
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_corrections_reach_the_stored_roster_once_from_separate_runs(spark, awkward, tmp_path, order):
     files = read_table(spark, awkward, "deliveries")
