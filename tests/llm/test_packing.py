@@ -10,14 +10,17 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from seatkeeper.llm.arrays import bounds_of
 from seatkeeper.llm.bm25 import K1, B, corpus_statistics, term_counts
-from seatkeeper.llm.inverted_index import InvertedIndex, QueryIndex
-from seatkeeper.llm.neighbours import _Leaders
+from seatkeeper.llm.inverted_index import InvertedIndex, QueryIndex, Terms
+from seatkeeper.llm.neighbours import _Leaders, _scan
 from seatkeeper.llm.packing import fill_order, pack_by_retrieval, padded_sequences
 from seatkeeper.llm.queries import PACKING_VOCABULARY
+from seatkeeper.llm.tasks import map_batches
 from seatkeeper.llm.tokens import tokenizer_file
-from tests.compare import assert_rows, largest_task_share, rows_of
+from tests.compare import assert_rows, largest_task_share, physical_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, plain_ids, prose, unpacked_ids, with_clashing_columns
 
 
@@ -133,6 +136,59 @@ def test_a_seed_asks_again_when_its_neighbours_are_used_up(spark, monkeypatch):
     assert_rows(packed(docs, shard_bytes=4000), in_one_pass)
 
 
+def test_later_passes_leave_out_the_documents_that_are_used_up(spark, monkeypatch):
+    random, n_scanned = Random(7), []
+    docs = documents(spark, [(n, prose(random, 25, VOCABULARY[:200])) for n in range(12)])
+    in_one_pass = packed(docs, window=32, shard_bytes=1).collect()
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counting(rows, work, schema):
+        if work.func is _scan:
+            n_scanned.append(rows.count())
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr("seatkeeper.llm.neighbours.map_batches", counting)
+    monkeypatch.setattr("seatkeeper.llm.packing._NEIGHBOURS_PER_PASS", 2)
+    assert_rows(packed(docs, window=32, shard_bytes=1), in_one_pass)
+    assert n_scanned[0] == 12 and n_scanned[-1] <= 4
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_every_core_searches_its_share_of_a_corpus_that_exceeds_the_split_size(spark, monkeypatch):
+    random, session, shares = Random(10), spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+
+    def counting(rows, work, schema):
+        if work.func is _scan:
+            shares.append(Counter(rows_of(rows.select(F.spark_partition_id()))))
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr("seatkeeper.llm.neighbours.map_batches", counting)
+    packed(documents(session, [(n, prose(random, 200)) for n in range(140)]), shard_bytes=20_000)
+    assert len(shares[0]) >= min(spark.sparkContext.defaultParallelism, 7)
+
+
+def test_evenly_spread_ids_are_cut_without_a_shuffle(spark):
+    random = Random(8)
+    docs = documents(spark, [(n, prose(random, 25)) for n in range(40)])
+    assert "Exchange" not in physical_plan(packed(docs, shard_bytes=12_000))
+
+
+@pytest.mark.parametrize("asked", [0, 0.1, 1])
+def test_tiny_and_large_weights_add_up_exactly_for_common_and_rare_terms(asked):
+    random = np.random.default_rng(9)
+    # Many of these terms have the same low bits, and the first ones are in every document.
+    terms, share = np.arange(3000, dtype=np.uint32) * (1397 << 10), 20 / np.arange(1, 3001)
+    has, asks = random.random((400, 3000)) < share, random.random((256, 3000)) < share * asked
+    weights = (2.0 ** random.uniform(-20, 5, has.shape)).astype(np.float16) * has
+
+    def listed(values: np.ndarray) -> Terms:
+        return Terms(terms[values.nonzero()[1]], values[values > 0], bounds_of((values > 0).sum(axis=1)))
+
+    assert np.array_equal(QueryIndex(listed(asks)).scores(listed(weights)), weights.astype(np.float64) @ asks.T)
+
+
 def test_documents_on_one_topic_share_windows(spark):
     random, n_topics = Random(3), 20
     texts = [prose(random, 30, VOCABULARY[n % n_topics :: n_topics][:12]) for n in range(1200)]
