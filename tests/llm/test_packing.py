@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seatkeeper.llm.arrays import bounds_of
 from seatkeeper.llm.bm25 import K1, B, corpus_statistics, term_counts
 from seatkeeper.llm.inverted_index import InvertedIndex, QueryIndex, Terms
-from seatkeeper.llm.neighbours import _Leaders, _scan
+from seatkeeper.llm.neighbours import ShardedIndex, _Leaders, _scan
 from seatkeeper.llm.packing import fill_order, pack_by_retrieval, padded_sequences
 from seatkeeper.llm.queries import PACKING_VOCABULARY
 from seatkeeper.llm.tasks import map_batches
@@ -169,6 +169,41 @@ def test_every_core_searches_its_share_of_a_corpus_that_exceeds_the_split_size(s
     assert len(shares[0]) >= min(spark.sparkContext.defaultParallelism, 7)
 
 
+def one_term_index(spark, weights: np.ndarray, n_partitions: int) -> ShardedIndex:
+    """Documents in consecutive partitions that all have the same single term, with these weights."""
+    rows = [(n, 0.0, np.uint32(7).tobytes(), np.float16(weight).tobytes()) for n, weight in enumerate(weights)]
+    spread = spark.sparkContext.parallelize(rows, n_partitions)
+    docs = spark.createDataFrame(spread, "key long, kind float, terms binary, weights binary")
+    return ShardedIndex(docs, np.arange(len(rows)), np.full(len(rows), 6), 1 << 20)
+
+
+def test_a_search_shuffles_nothing(spark):
+    index, context = one_term_index(spark, np.arange(1, 41), 4), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one search")
+    try:
+        found = index.neighbours(np.array([0]), np.arange(40) > 0, 3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        index.release()
+    tracker = context.statusTracker()
+    assert found[0].tolist() == [39, 38, 37]
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("one search")} == {1}
+
+
+@pytest.mark.parametrize(("n_docs", "n_partitions"), [(2400, 8), (9000, 1)])
+def test_no_neighbour_is_lost_when_one_task_has_all_the_best(spark, n_docs, n_partitions):
+    weights, seeds = np.arange(n_docs) // 5 + 1, np.array([0, n_docs - 3])
+    unused = ~np.isin(np.arange(n_docs), [*seeds, n_docs - 10])
+    index = one_term_index(spark, weights, n_partitions)
+    try:
+        found = index.neighbours(seeds, unused, 256)
+    finally:
+        index.release()
+    for seed in seeds.tolist():
+        plain = sorted(np.flatnonzero(unused).tolist(), key=lambda n: (-weights[n], (n - seed) % n_docs))
+        assert found[seed].tolist() == plain[:256]
+
+
 def test_evenly_spread_ids_are_cut_without_a_shuffle(spark):
     random = Random(8)
     docs = documents(spark, [(n, prose(random, 25)) for n in range(40)])
